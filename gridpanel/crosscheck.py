@@ -7,27 +7,21 @@ other such files available to it under their names.
 from __future__ import annotations
 
 import re
-from functools import cache
 from pathlib import Path
 
 
-@cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
-
-
-def duckdb_sql(name: str) -> str:
-    """The statement in ``<name>.sql`` with all that it uses, ready to run over the input tables."""
+def statements(name: str) -> dict[str, str]:
+    """The statement in ``<name>.sql``, preceded by all that it uses in an order that can run."""
+    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
+    text = path.read_text(encoding="utf-8")
     steps: dict[str, str] = {}
+    for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+        for used in line.split(", "):
+            steps |= statements(used)
+    return steps | {name: text}
 
-    def add(step: str) -> None:
-        text = _files()[step].read_text(encoding="utf-8")
-        for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-            for used in line.split(", "):
-                if used not in steps:
-                    add(used)
-        steps[step] = text
 
-    add(name)
-    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+def duckdb_sql(name: str) -> str:
+    """One self-contained query for the result ``name``, over views of the input tables."""
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in statements(name).items())
+    return f"WITH {steps}\nSELECT * FROM {name}"
