@@ -72,48 +72,53 @@ EDIT_DISTANCE = Scorer(edit_score, _edit_ceiling)
 
 
 def _weighted_scores(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Score a batch, taking all pairs with the same two lengths as one rectangular array."""
-    by_lengths = defaultdict(list)
+    """Score a batch. Pairs of like lengths share padded arrays, so one long name slows no others."""
+    by_magnitude = defaultdict(list)
     for row, (one, other) in enumerate(zip(left.to_pylist(), right.to_pylist())):
         if one and other:
             short, long = (one, other) if len(one) <= len(other) else (other, one)
-            by_lengths[len(short), len(long)].append((row, short, long))
+            by_magnitude[len(short).bit_length(), len(long).bit_length()].append((row, short, long))
     scores = np.zeros(len(left), np.int32)
-    for pairs in by_lengths.values():
-        rows, *texts = zip(*pairs)
-        short, long = (np.array(side).view(np.uint32).reshape(len(rows), -1) for side in texts)
-        scores[list(rows)] = _score_equal_lengths(short, long)
+    for pairs in by_magnitude.values():
+        rows, short, long = map(np.array, zip(*pairs))
+        scores[rows] = _score_pairs(short, long)
     return pa.array(scores)
 
 
-def _score_equal_lengths(short: np.ndarray, long: np.ndarray) -> np.ndarray:
-    size, span = short.shape[1], long.shape[1]
-    whole = np.rint(200 * _common_lengths(short, long, 1, span)[:, 0] / (size + span))
-    if span < _SLICE_RATIO * size:
-        return whole
-    slice_sizes = np.minimum(size, np.arange(span, 0, -1))
-    slices = np.rint(200 * _common_lengths(short, long, span, size) / (size + slice_sizes))
-    weight = _FAR_WEIGHT if span > _FAR_RATIO * size else _SLICE_WEIGHT
-    return np.maximum(whole, np.rint(slices.max(axis=1) * weight / 100))
+def _score_pairs(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    size, span = np.strings.str_len(short), np.strings.str_len(long)
+    scores = _best_slice_ratio(short, long, span, 1)
+    sliced = span >= _SLICE_RATIO * size
+    if sliced.any():
+        ratio = _best_slice_ratio(short[sliced], long[sliced], size[sliced], span.max())
+        weight = np.where(span > _FAR_RATIO * size, _FAR_WEIGHT, _SLICE_WEIGHT)[sliced]
+        scores[sliced] = np.maximum(scores[sliced], np.rint(ratio * weight / 100))
+    return scores
 
 
-def _common_lengths(short: np.ndarray, long: np.ndarray, slices: int, width: int) -> np.ndarray:
-    """Longest common subsequence of each short text with the first slices of its long text.
+def _best_slice_ratio(
+    short: np.ndarray, long: np.ndarray, width: np.ndarray, starts: int
+) -> np.ndarray:
+    """Each short text's best ratio with the slices of its long text that begin before ``starts``.
 
-    This is the bit-vector method of Crochemore, Iliopoulos, Pinzon and Reid (2001), in which
-    every carry out of the top bit lengthens the subsequence by one.
+    Common subsequences are measured by the bit-vector method of Crochemore, Iliopoulos, Pinzon
+    and Reid (2001), in which every carry out of the top bit lengthens the subsequence by one.
     """
-    pairs, size = short.shape
-    word = np.uint64 if size < 64 else object
-    places = np.zeros((pairs, slices + width), word)
-    for place in range(size):
-        places[:, : long.shape[1]] |= (long == short[:, place, None]).astype(word) << place
-    all_bits = (1 << size) - 1
-    unmatched = np.full((pairs, slices), all_bits, word)
-    lengths = np.zeros((pairs, slices), word)
-    for step in range(width):
-        hits = unmatched & places[:, step : step + slices]
+    letters, others = (texts.view(np.uint32).reshape(len(texts), -1) for texts in (short, long))
+    bits = letters.shape[1]
+    word = np.min_scalar_type(1 << bits)
+    places = np.zeros((len(short), others.shape[1] + starts), word)
+    for place in range(bits):
+        is_equal = (others == letters[:, place, None]) & (others != 0)
+        places[:, : others.shape[1]] |= is_equal.astype(word) << place
+    all_bits = (1 << bits) - 1
+    unmatched = np.full((len(short), starts), all_bits, word)
+    common = np.zeros_like(unmatched)
+    for step in range(width.max()):
+        hits = (unmatched & places[:, step : step + starts]) * (step < width)[:, None]
         carried = unmatched + hits
-        lengths += carried >> size
+        common += carried >> bits
         unmatched = (carried | (unmatched ^ hits)) & all_bits
-    return lengths.astype(np.int64)
+    remaining = np.strings.str_len(long)[:, None] - np.arange(starts)
+    lengths = np.strings.str_len(short)[:, None] + np.clip(remaining, 0, width[:, None])
+    return np.rint(200 * common.astype(float) / lengths).max(axis=1)

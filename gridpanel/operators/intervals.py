@@ -21,7 +21,7 @@ def expand_intervals(df: DataFrame, start: str, end: str) -> DataFrame:
     day. A missing end, or one on an earlier date, touches none. Times reversed within one day
     give negative minutes.
     """
-    days = _touching_a_day(df, start, end).selectExpr(
+    days = df.where(f"date({end}) >= date({start})").selectExpr(
         "*",
         f"explode(sequence(date({start}), date({end}))) AS obs_date",
         f"datediff(date({end}), date({start})) + 1 AS day_count",
@@ -30,11 +30,13 @@ def expand_intervals(df: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def day_spans(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Condense events to their ``event_count`` and ``seconds`` per key, first day and last day."""
-    return (
-        _touching_a_day(df, start, end)
-        .groupBy(*keys, day_of(start).alias("first_day"), day_of(end).alias("last_day"))
-        .agg(F.count("*").alias("event_count"), F.sum(seconds_between(start, end)).alias("seconds"))
+    """Condense events to their ``event_count`` and ``seconds`` per key, first day and last day.
+
+    Events that touch no day are kept, so that every key of ``df`` is still present.
+    """
+    spans = df.groupBy(*keys, day_of(start).alias("first_day"), day_of(end).alias("last_day"))
+    return spans.agg(
+        F.expr("count(*) AS event_count"), F.sum(seconds_between(start, end)).alias("seconds")
     )
 
 
@@ -48,7 +50,8 @@ def daily_totals(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     days = "datediff(last_day, first_day) + 1"
     share = f"CAST(CAST(seconds AS DECIMAL(37, 18)) / (60 * ({days})) AS DECIMAL(37, 18))"
     changes = (
-        spans.withColumn("share", F.expr(share))
+        spans.where("last_day >= first_day")
+        .withColumn("share", F.expr(share))
         .selectExpr(
             *keys,
             "stack(2, first_day, event_count, share, last_day + 1, -event_count, -share)"
@@ -158,17 +161,13 @@ def summarize_within(
     )
     running = running_sum(materialize(instants), [key], "day", "instant", ["seen", "total"])
     totals = Lookup(running.selectExpr(key, "instant", "struct(seen, total) AS so_far")).join_side
-    count = "at_end.seen - at_start.seen"
+    count = "greatest(at_end.seen - at_start.seen, 0)"
     return (
         intervals.join(totals.toDF(key, start, "at_start"), [key, start], "left")
         .join(totals.toDF(key, end, "at_end"), [key, end], "left")
         .selectExpr(
             *intervals.columns,
-            f"coalesce({count}, 0) AS value_count",
+            f"{count} AS value_count",
             f"try_divide(double(at_end.total - at_start.total), {count}) AS value_mean",
         )
     )
-
-
-def _touching_a_day(df: DataFrame, start: str, end: str) -> DataFrame:
-    return df.where(f"date({end}) >= date({start})")

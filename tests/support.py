@@ -46,6 +46,12 @@ def landed(files: Mapping[str, str]) -> list[tuple[str, int, str]]:
     ]
 
 
+def report(header: str, *records: str, line_end: str = "\n") -> str:
+    """The text of a report, with its banner, envelopes and footer added."""
+    lines = ["C,TEST", f"I,GROUP,TABLE,1,{header}", *(f"D,GROUP,TABLE,1,{r}" for r in records)]
+    return line_end.join([*lines, f'C,"END OF REPORT",{len(lines) + 1}'])
+
+
 def zipped(members: Mapping[str, str | bytes]) -> bytes:
     """An uncompressed ZIP archive, in which a test can find and damage a member's bytes."""
     content = io.BytesIO()
