@@ -1,48 +1,55 @@
-"""CSV fields as expressions, for files whose columns differ and so cannot share one scan.
+"""CSV fields as SQL expressions, for files whose columns differ and so cannot share one scan.
 
-``split_fields`` leaves the quotes on. Only the fields that a job picks are then converted, with
-``field_text`` or ``field_number``. All patterns are possessive and run in linear time.
+Each function takes and returns SQL text. ``split_fields`` leaves the quotes on. Only the fields
+that a job picks are then converted, with ``field_text`` or ``field_number``. All patterns are
+possessive and run in linear time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
+_QUOTES = r'\A"|"("?)'
 _CLOSED_QUOTES = r'(?:"[^"]*+")*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_CLOSED_QUOTES}(?!")[^,]*+,)*+{_CLOSED_QUOTES}"[^"]*+\z'
 _NUMBER_CHARACTERS = r'\A[-+.0-9eE" \t]++\z'
 
 
-def without_line_end(line: Column) -> Column:
-    """A line without the carriage return that may close it."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
+def split_fields(record: str) -> str:
+    """The fields of one record, still quoted, without the carriage return that may close it.
 
-def split_fields(record: Column) -> Column:
-    """The fields of one record, still quoted. A quote opens only at the start of a field."""
-    return F.regexp_extract_all(F.concat(F.lit(","), without_line_end(record)), F.lit(_FIELD), 1)
+    A quote opens only at the start of a field. Most records have no comma within quotes, and
+    those take a plain split, which is much faster than the pattern.
+    """
+    text = rf"IF(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
+    is_quoted_comma = "(piece, place) -> place % 2 = 1 AND contains(piece, ',')"
+    return f"""IF(
+        size(filter(split({record}, '"'), {is_quoted_comma})) = 0,
+        split({text}, ','),
+        regexp_extract_all(concat(',', {text}), r'{_FIELD}', 1)
+    )"""
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> str:
     """The text of a field, unquoted and untrimmed; null if it is absent or empty."""
-    unquoted = F.regexp_replace(field, r'\A"|"("?)', "$1")
-    text = F.when(field.startswith('"'), unquoted).otherwise(field)
-    return F.when(~field.isin("", '"', '""'), text)
+    return f"""CASE
+        WHEN {field} IN ('', '"', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN regexp_replace({field}, r'{_QUOTES}', '$1')
+        ELSE {field}
+    END"""
 
 
-def field_number(field: Column) -> Column:
+def field_number(field: str) -> str:
     """The number in a field; null if it is absent, empty, NaN or not a decimal number."""
-    number = F.replace(field, F.lit('"')).try_cast("double")
-    return F.when(field.rlike(_NUMBER_CHARACTERS), number)
+    number = f"""try_cast(replace({field}, '"') AS DOUBLE)"""
+    return f"IF({field} RLIKE r'{_NUMBER_CHARACTERS}', {number}, NULL)"
 
 
-def text_fields(record: Column) -> Column:
+def text_fields(record: str) -> str:
     """All fields of one record as text."""
-    return F.transform(split_fields(record), field_text)
+    return f"transform({split_fields(record)}, field -> {field_text('field')})"
 
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+def ends_in_quotes(line: str, starts_in_quotes: bool) -> str:
     """Whether a quoted field is still open at the end of a line."""
-    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_ENDS_IN_QUOTES)
+    text = f"""concat('"', {line})""" if starts_in_quotes else line
+    return f"{text} RLIKE r'{_ENDS_IN_QUOTES}'"

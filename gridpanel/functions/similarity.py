@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,12 +28,12 @@ class Scorer:
     """A similarity measure, with the bound that lets a join rule pairs out unscored.
 
     ``score`` takes the names of two text columns. ``ceiling`` takes SQL for the number of
-    characters that two texts share, the shorter length and the longer length, and gives a
-    score that such a pair cannot exceed.
+    characters that two texts share, the shorter length and the longer length, and gives SQL
+    for a score that such a pair cannot exceed.
     """
 
     score: Callable[[str, str], Column]
-    ceiling: Callable[[str, str, str], Column]
+    ceiling: Callable[[str, str, str], str]
 
 
 def weighted_score(left: str, right: str) -> Column:
@@ -53,18 +52,18 @@ def edit_score(left: str, right: str) -> Column:
     return F.expr(f"CAST(rint(100D * {kept} / greatest({longer}, 1)) AS INT)")
 
 
-def _weighted_ceiling(shared: str, shorter: str, longer: str) -> Column:
+def _weighted_ceiling(shared: str, shorter: str, longer: str) -> str:
     whole = f"rint(200D * {shared} / greatest({shorter} + {longer}, 1))"
     best_slice = f"rint(200D * {shared} / greatest({shorter} + {shared}, 1))"
     weight = (
         f"CASE WHEN {longer} > {_FAR_RATIO}D * {shorter} THEN {_FAR_WEIGHT} "
         f"WHEN {longer} >= {_SLICE_RATIO}D * {shorter} THEN {_SLICE_WEIGHT} ELSE 0 END"
     )
-    return F.expr(f"greatest({whole}, rint({best_slice} * {weight} / 100))")
+    return f"greatest({whole}, rint({best_slice} * {weight} / 100))"
 
 
-def _edit_ceiling(shared: str, shorter: str, longer: str) -> Column:
-    return F.expr(f"rint(100D * least({shared}, {shorter}) / greatest({longer}, 1))")
+def _edit_ceiling(shared: str, shorter: str, longer: str) -> str:
+    return f"rint(100D * least({shared}, {shorter}) / greatest({longer}, 1))"
 
 
 WEIGHTED = Scorer(weighted_score, _weighted_ceiling)
@@ -72,16 +71,16 @@ EDIT_DISTANCE = Scorer(edit_score, _edit_ceiling)
 
 
 def _weighted_scores(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Score a batch. Pairs of like lengths share padded arrays, so one long name slows no others."""
-    by_magnitude = defaultdict(list)
-    for row, (one, other) in enumerate(zip(left.to_pylist(), right.to_pylist())):
-        if one and other:
-            short, long = (one, other) if len(one) <= len(other) else (other, one)
-            by_magnitude[len(short).bit_length(), len(long).bit_length()].append((row, short, long))
+    """Score a batch in groups of like lengths, so that one long name does not pad all others."""
+    one, other = (side.fill_null("").to_numpy(zero_copy_only=False) for side in (left, right))
+    sizes = np.array([[*map(len, one)], [*map(len, other)]])
+    short, long = np.where(sizes[0] <= sizes[1], (one, other), (other, one))
+    magnitudes = np.frexp(np.sort(sizes, axis=0))[1]
     scores = np.zeros(len(left), np.int32)
-    for pairs in by_magnitude.values():
-        rows, short, long = map(np.array, zip(*pairs))
-        scores[rows] = _score_pairs(short, long)
+    for low, high in set(zip(*magnitudes.tolist())):
+        rows = (magnitudes[0] == low) & (magnitudes[1] == high)
+        if low > 0:
+            scores[rows] = _score_pairs(short[rows].astype(str), long[rows].astype(str))
     return pa.array(scores)
 
 

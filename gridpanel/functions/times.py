@@ -35,8 +35,8 @@ def month_label(day: str) -> Column:
 
 
 def month_number(time: Column | str) -> Column:
-    """The year and month as one integer, such as 202403."""
-    return F.year(time) * 100 + F.month(time)
+    """The months since the start of year 0, so that each year begins at a multiple of 12."""
+    return F.year(time) * 12 + F.month(time) - 1
 
 
 def season_of(time: str) -> Column:
@@ -62,9 +62,18 @@ def day_fraction(time: str) -> Column:
     return F.expr(f"{_second_of_day(time)} / (24 * 60 * 60)")
 
 
+def interval_start(time: str, minutes: int) -> Column:
+    """The last multiple of ``minutes`` after midnight; a time exactly on one stays."""
+    return _on_step(time, minutes, "floor")
+
+
 def interval_end(time: str, minutes: int) -> Column:
     """The next multiple of ``minutes`` after midnight; a time exactly on one stays."""
-    steps = f"ceil({_second_of_day(time)} / {60 * minutes:d})"
+    return _on_step(time, minutes, "ceil")
+
+
+def _on_step(time: str, minutes: int, rounding: str) -> Column:
+    steps = f"{rounding}({_second_of_day(time)} / {60 * minutes:d})"
     return F.expr(f"{_midnight(time)} + INTERVAL {minutes:d} MINUTES * {steps}")
 
 

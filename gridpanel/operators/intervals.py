@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpanel.functions.numbers import known
-from gridpanel.functions.times import day_of, minutes_between, seconds_between
+from gridpanel.functions.times import day_of, interval_start, minutes_between, seconds_between
 from gridpanel.operators.ordered import running_sum
 from gridpanel.operators.reshape import union_by_name
 from gridpanel.storage.scratch import Lookup, materialize
 
+# Times are joined by slots of this length. It affects only speed, best near the readings' spacing.
+_SLOT_MINUTES = 5
+
 
 def expand_intervals(df: DataFrame, start: str, end: str) -> DataFrame:
     """Repeat each row for every day it touches, with an equal share of its minutes.
@@ -147,27 +150,47 @@ def summarize_within(
     """Add the ``value_count`` and ``value_mean`` of the key's readings in ``(start, end]``.
 
     A range join would pair each interval with all its readings. Here each looks up the running
-    totals at its two ends instead, which are decimals so that their difference is exact.
-    ``intervals`` is read twice, so it should be a stored table.
+    totals at its two ends instead, in a table that grows with the calendar but not with the
+    number of intervals. ``intervals`` is read twice, so it should be a stored table.
     """
-    ends = intervals.selectExpr(key, f"explode(array({start}, {end})) AS instant")
+    slotted = intervals.withColumns(
+        {f"{side}_slot": interval_start(side, _SLOT_MINUTES) for side in (start, end)}
+    )
+    slots = slotted.selectExpr(key, f"explode(array({start}_slot, {end}_slot)) AS instant")
     values = readings.select(key, F.col(time).alias("instant"), known(value).alias("value"))
+    totals = Lookup(_totals_by_slot(union_by_name([values, slots]), key)).join_side
+    for side in (start, end):
+        in_force = (
+            f"{key} = {side}_key AND {side}_slot = {side}_in"
+            f" AND {side} >= by_{side}.since AND ({side} >= by_{side}.until) IS NOT TRUE"
+        )
+        named = totals.toDF(f"{side}_key", f"{side}_in", f"by_{side}")
+        slotted = slotted.join(named, F.expr(in_force), "left")
+    count = f"greatest(by_{end}.seen - by_{start}.seen, 0)"
+    return slotted.selectExpr(
+        *intervals.columns,
+        f"{count} AS value_count",
+        f"try_divide(double(by_{end}.total - by_{start}.total), {count}) AS value_mean",
+    )
+
+
+def _totals_by_slot(values: DataFrame, key: str) -> DataFrame:
+    """For each instant: its slot, and the count and sum so far with the time for which they hold.
+
+    The sums are decimals, so that the difference of two large ones loses nothing.
+    """
     instants = (
-        union_by_name([values, ends])
-        .dropna(subset=[key, "instant"])
+        values.dropna(subset=[key, "instant"])
         .groupBy(key, "instant")
         .agg(F.expr("count(value) AS seen"), F.expr("CAST(sum(value) AS DECIMAL(38, 14)) AS total"))
         .withColumn("day", day_of("instant"))
     )
     running = running_sum(materialize(instants), [key], "day", "instant", ["seen", "total"])
-    totals = Lookup(running.selectExpr(key, "instant", "struct(seen, total) AS so_far")).join_side
-    count = "greatest(at_end.seen - at_start.seen, 0)"
-    return (
-        intervals.join(totals.toDF(key, start, "at_start"), [key, start], "left")
-        .join(totals.toDF(key, end, "at_end"), [key, end], "left")
-        .selectExpr(
-            *intervals.columns,
-            f"{count} AS value_count",
-            f"try_divide(double(at_end.total - at_start.total), {count}) AS value_mean",
-        )
+    until = F.lead("instant").over(Window.partitionBy(key, "day").orderBy("instant"))
+    return running.select(
+        key,
+        interval_start("instant", _SLOT_MINUTES).alias("slot"),
+        F.struct(
+            F.col("instant").alias("since"), until.alias("until"), "seen", "total"
+        ).alias("so_far"),
     )

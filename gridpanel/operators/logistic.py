@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.sources.tables import literal_table
+from gridpanel.operators.reshape import literal_table
 
 INTERCEPT = "intercept"
 
@@ -20,7 +20,7 @@ _WEIGHT_DECIMALS = 6
 def fit_logistic(
     examples: DataFrame, features: Sequence[str], label: str, ridge: float
 ) -> dict[str, float]:
-    """The intercept and feature weights that predict a boolean ``label``, which must take both values.
+    """The intercept and weights that predict a boolean ``label``, which must take both values.
 
     Fitting scans the examples once per step, so they should be a stored table.
     """
@@ -39,8 +39,7 @@ def log_odds(weights: Mapping[str, float]) -> Column:
 
 def weights_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
     """A model as ``(term, weight)`` rows."""
-    rows = ({"term": term, "weight": weight} for term, weight in weights.items())
-    return literal_table(spark, rows, "term string, weight double")
+    return literal_table(spark, weights.items(), "term string, weight double")
 
 
 def read_weights(table: DataFrame) -> dict[str, float]:

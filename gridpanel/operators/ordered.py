@@ -90,7 +90,11 @@ def episodes(
     """
     gap = f"INTERVAL {max_gap_minutes:d} MINUTES"
     single = df.selectExpr(
-        *keys, f"{time} AS first_time", f"{time} AS last_time", "1L AS row_count", f"{value} AS peak"
+        *keys,
+        f"{time} AS first_time",
+        f"{time} AS last_time",
+        "1L AS row_count",
+        f"{value} AS peak",
     )
     daily = _join_runs(single, keys, "date(first_time)", gap)
     inside_day = f"date(first_time - {gap}) = date(last_time + {gap})"

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.numbers import known
 from gridpanel.operators.ordered import range_blocks
-from gridpanel.operators.reshape import stack_columns
-from gridpanel.sources.tables import literal_table
+from gridpanel.operators.reshape import literal_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_COLUMNS = ("n", *QUARTILES, "whisker_low", "whisker_high", "outlier_count")
@@ -61,9 +60,11 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def profile_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column, with its counts, mean, sample deviation, extremes and quartiles."""
-    keys = ["column_name"]
-    counted = _counted(stack_columns(df, [], columns, "column_name"), keys, "value")
+    """Per numeric column: its counts, mean, sample deviation, extremes and quartiles."""
+    keys = ["column_no"]
+    numbers = ", ".join(f"double(`{name}`)" for name in columns)
+    values = df.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)")
+    counted = _counted(values, keys, "value")
     described = (
         counted.join(_quantiles(counted.where("value IS NOT NULL"), keys, QUARTILES), keys, "left")
         .groupBy(*keys, "n", *QUARTILES)
@@ -75,9 +76,7 @@ def profile_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("max(value) AS max_value"),
         )
     )
-    names = literal_table(
-        df.sparkSession, ({"column_name": name} for name in columns), "column_name string"
-    )
+    names = literal_table(df.sparkSession, enumerate(columns), "column_no int, column_name string")
     return names.join(described, keys, "left").selectExpr(
         "column_name",
         "coalesce(n, 0) AS n",

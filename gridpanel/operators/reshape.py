@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few constant rows, such as the labels of a report, built without Python workers."""
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(text), ArrayType(row_type)))
+    )
+
+
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a costly column that will be filtered on.
+
+    The optimizer copies an ordinary column's expression into every filter that uses it. It does
+    not do so with the output of a generator, here one that yields a single value.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
@@ -32,12 +52,10 @@ def outer_panel(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return grouped.agg(*(F.expr(f"max(`{name}`) AS `{name}`") for name in measures))
 
 
-def stack_columns(
-    df: DataFrame, keep: Sequence[str], columns: Sequence[str], label: str = "measure"
-) -> DataFrame:
-    """One row per input row and numeric column, with its name in ``label`` and a double ``value``."""
+def stack_columns(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One ``(measure, value)`` row per input row and numeric column, with values as doubles."""
     pairs = ", ".join(f"'{name}', double(`{name}`)" for name in columns)
-    return df.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS ({label}, value)")
+    return df.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (measure, value)")
 
 
 def pivot_sum(

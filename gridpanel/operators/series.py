@@ -32,7 +32,8 @@ def interpolate_linear(df: DataFrame, key: str, order: str, columns: Sequence[st
         before, after = f"`_before_{name}`", f"`_after_{name}`"
         rise = f"({after}.value - {before}.value) * (_place - {before}.place)"
         on_line = f"{before}.value + {rise} / ({after}.place - {before}.place)"
-        return f"coalesce(`{name}`, round({on_line}, {FILLED_DECIMALS}), {before}.value) AS `{name}`"
+        estimate = f"coalesce(round({on_line}, {FILLED_DECIMALS}), {before}.value)"
+        return f"coalesce(`{name}`, {estimate}) AS `{name}`"
 
     return (
         df.selectExpr("*", f"row_number() OVER {window} AS _place")

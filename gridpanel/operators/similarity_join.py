@@ -12,17 +12,19 @@ Nothing is capped or sampled: a pair is left out only when a bound proves that i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.functions.similarity import WEIGHTED, Scorer
 from gridpanel.functions.text import normalize_text
 
-# The characters of normalised names, from rare to common. The order only affects speed.
-_RARE_FIRST = "9876543210qxzjvkwyfbgpmhcdulsrntioae"
+# The characters of normalised names, from common to rare. The order only affects speed.
+_ALPHABET = "eaoitnrsludchmpgbfywkvjzxq0123456789"
 
 # The token on which names meet that have nothing in common, for the ranks that score 0.
-_NO_CHARACTER = "0L"
+_NO_CHARACTER = -1
 
 
 def best_matches(
@@ -42,7 +44,7 @@ def best_matches(
     probes, targets = _with_texts(left, right, left_name, right_name)
     floors = _floors(probes, targets, scorer, top)
     scored = _score_possible(floors, targets, tie_order, scorer, top)
-    return _ranked(scored, left, right, [F.desc("match_score"), tie_order], top)
+    return _ranked(scored, left, f"match_score DESC, `{tie_order}`", top)
 
 
 def strong_matches(
@@ -56,83 +58,106 @@ def strong_matches(
 ) -> DataFrame:
     """Like ``best_matches``, but only for left rows whose best score reaches ``min_score``.
 
-    A high fixed floor needs no first pass and rules out nearly all pairs. An equal name always wins.
+    A high fixed floor needs no first pass and rules out most pairs. An equal name always wins.
     """
     probes, targets = _with_texts(left, right, left_name, right_name)
     floors = probes.withColumn("_floor", F.lit(min_score))
     scored = _score_possible(floors, targets, tie_order, scorer, 1)
-    order = [F.desc("match_score"), F.expr("_probe != _target"), tie_order]
-    return _ranked(scored, left, right, order, 1).where(F.col("match_score") >= min_score)
+    best = _ranked(scored, left, f"match_score DESC, _probe != _target, `{tie_order}`", 1)
+    return best.where(f"match_score >= {min_score:d}")
 
 
 def _with_texts(
     left: DataFrame, right: DataFrame, left_name: str, right_name: str
 ) -> tuple[DataFrame, DataFrame]:
-    return (
-        left.withColumn("_probe", normalize_text(left_name)),
-        right.withColumn("_target", normalize_text(right_name)),
-    )
+    probes = left.withColumn("_probe", normalize_text(left_name))
+    return _on_all_cores(probes), right.withColumn("_target", normalize_text(right_name))
+
+
+def _on_all_cores(probes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Names are few bytes but much work, so adaptive execution would give them too few tasks."""
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    return probes.repartition(cores, *(keys or probes.columns))
 
 
 def _floors(probes: DataFrame, targets: DataFrame, scorer: Scorer, top: int) -> DataFrame:
     """Add ``_floor``: the ``top``-th best distinct score among names that share a trigram, or 0."""
-    trigram_index = targets.select("_target", _trigrams("_target"))
-    similar = probes.select("*", _trigrams("_probe")).join(trigram_index, "_trigram", "left")
-    return (
-        similar.drop("_trigram")
-        .distinct()
-        .withColumn("_score", scorer.score("_probe", "_target"))
-        .groupBy(*probes.columns)
-        .agg(F.expr(f"coalesce(get(sort_array(collect_set(_score), false), {top - 1}), 0) AS _floor"))
-    )
+    trigram_index = targets.selectExpr("_target", _trigrams("_target"))
+    similar = probes.selectExpr("*", _trigrams("_probe")).join(trigram_index, "_trigram", "left")
+    pairs = similar.drop("_trigram").distinct()
+    scored = pairs.withColumn("_score", scorer.score("_probe", "_target"))
+    best_first = "sort_array(collect_set(_score), false)"
+    reached = f"get({best_first}, {top - 1})" if top > 1 else "max(_score)"
+    by_probe = _on_all_cores(scored, probes.columns).groupBy(*probes.columns)
+    return by_probe.agg(F.expr(f"coalesce({reached}, 0) AS _floor"))
 
 
 def _score_possible(
     floors: DataFrame, targets: DataFrame, tie_order: str, scorer: Scorer, top: int
 ) -> DataFrame:
     """Score each pair that could reach its probe's floor, once."""
-    targets = targets.selectExpr("*", "length(_target) AS _length", f"{_tokens('_target')} AS _has")
-    earliest = targets.orderBy(tie_order).limit(top).selectExpr("*", f"{_NO_CHARACTER} AS _token")
-    token_index = targets.selectExpr("*", "explode(_has) AS _token").unionByName(earliest)
-    lengths = targets.select(F.collect_set("_length")).scalar()
+    described = targets.selectExpr(
+        "*",
+        "length(_target) AS _length",
+        f"{_tokens('_target')} AS _has",
+        f"{_signature('_has')} AS _has_bits",
+    )
+    earliest = described.orderBy(tie_order).limit(top).selectExpr("*", f"{_NO_CHARACTER}")
+    token_index = described.selectExpr("*", "explode(_has) AS _token").union(earliest)
+    lengths = described.selectExpr("collect_set(_length)").scalar()
 
-    def could_reach_floor(shared: str) -> Column:
-        sizes = "length(_probe), _length"
-        return scorer.ceiling(shared, f"least({sizes})", f"greatest({sizes})") >= F.col("_floor")
+    def could_reach_floor(shared: str) -> str:
+        sizes = "_size, _length"
+        return f"{scorer.ceiling(shared, f'least({sizes})', f'greatest({sizes})')} >= _floor"
 
     rarest_tokens = (
-        floors.withColumns({"_wants": F.expr(_tokens("_probe")), "_lengths": lengths})
-        .selectExpr(*floors.columns, "_wants", "explode(_lengths) AS _length")
+        floors.withColumn("_lengths", lengths)
+        .selectExpr(
+            "*",
+            "length(_probe) AS _size",
+            f"{_tokens('_probe')} AS _wants",
+            f"{_signature('_wants')} AS _wants_bits",
+        )
+        .selectExpr("*", "explode(_lengths) AS _length")
         .selectExpr("*", f"posexplode(array_append(_wants, {_NO_CHARACTER})) AS (_rarer, _token)")
-        .where(could_reach_floor("least(length(_probe) - _rarer, _length)"))
+        .where(could_reach_floor("least(_size - _rarer, _length)"))
     )
-    shared = "array_intersect(_wants, _has)"
+    # Tokens that fell on a bit already taken are hidden in a signature, and may all be shared.
+    hidden = "least(_size - bit_count(_wants_bits), _length - bit_count(_has_bits))"
     return (
         rarest_tokens.join(token_index, ["_token", "_length"])
-        .where(could_reach_floor(f"size({shared})"))
-        .where(f"_token = coalesce(get({shared}, 0), {_NO_CHARACTER})")
+        .where(could_reach_floor(f"(bit_count(_wants_bits & _has_bits) + {hidden})"))
+        .selectExpr(*floors.columns, *targets.columns)
+        .distinct()
         .withColumn("match_score", scorer.score("_probe", "_target"))
     )
 
 
-def _ranked(
-    scored: DataFrame, left: DataFrame, right: DataFrame, order: list[Column | str], top: int
-) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*left.columns).orderBy(*order))
-    ranked = scored.select(*left.columns, *right.columns, "match_score", rank.alias("match_rank"))
+def _ranked(scored: DataFrame, left: DataFrame, order: str, top: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {', '.join(left.columns)} ORDER BY {order})"
+    ranked = scored.selectExpr("* EXCEPT (_probe, _floor, _target)", f"{rank} AS match_rank")
     return ranked.where(f"match_rank <= {top:d}")
 
 
-def _trigrams(text: str) -> Column:
-    """One row per trigram. The padding makes the first one and two characters trigrams too."""
+def _trigrams(text: str) -> str:
+    """SQL for a row per trigram. Padding makes trigrams of the first one and two characters."""
     every = f"regexp_extract_all(concat('^^', {text}, '$'), '(?=(...))', 1)"
-    return F.expr(f"explode(array_distinct({every})) AS _trigram")
+    return f"explode(array_distinct({every})) AS _trigram"
 
 
 def _tokens(text: str) -> str:
     """SQL for a text's characters as numbers, rarest first; each repeat is a token of its own."""
-    count = f"length({text}) - length(replace({text}, letter))"
-    return f"""flatten(transform(
-        split('{_RARE_FIRST}', ''),
-        letter -> transform(array_repeat(ascii(letter), {count}), (code, seen) -> code + 128L * seen)
-    ))"""
+    numbered = f"""transform(
+        regexp_extract_all({text}, '.', 0),
+        (letter, place) -> struct(
+            instr('{_ALPHABET}', letter) - 1 AS rarity,
+            place - length(replace(left({text}, place), letter)) AS repeats
+        )
+    )"""
+    token = f"letter.rarity + {len(_ALPHABET)} * letter.repeats"
+    return f"transform(sort_array({numbered}, false), letter -> {token})"
+
+
+def _signature(tokens: str) -> str:
+    """SQL for a 64-bit word with one bit set for each token."""
+    return f"aggregate({tokens}, 0L, (bits, token) -> bits | shiftleft(1L, token % 64))"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridpanel.functions.text import base_name
 from gridpanel.functions.times import day_of, month_label
 from gridpanel.operators.parallel import spread
+from gridpanel.operators.reshape import literal_table
 from gridpanel.period import Period
 from gridpanel.schemas import MARKET_DATASETS
 from gridpanel.sources.archives import (
@@ -22,7 +23,6 @@ from gridpanel.sources.archives import (
     unpack_members,
 )
 from gridpanel.sources.reports import column_names, is_record, market_layout, parse_market_records
-from gridpanel.sources.tables import literal_table
 from gridpanel.storage.outputs import OutputFolder
 from gridpanel.storage.scratch import Lookup, materialize
 from gridpanel.storage.stored_table import StoredTable
@@ -46,11 +46,7 @@ def missing_archive_months(
     """The dataset months for which no archive has landed. Only names count, not contents."""
     labels = {dataset.name: dataset.name for dataset in MARKET_DATASETS}
     labels |= {name: f"{name}_D" for name in FORECAST_DATASETS}
-    datasets = literal_table(
-        spark,
-        ({"dataset": name, "label": label} for name, label in labels.items()),
-        "dataset string, label string",
-    )
+    datasets = literal_table(spark, labels.items(), "dataset string, label string")
     wanted = datasets.select("*", F.explode(period.months()).alias("month")).select(
         "dataset",
         month_label("month").alias("month_label"),
@@ -72,7 +68,9 @@ def read_zipped_reports(
     names = "|".join(dataset.name for dataset in MARKET_DATASETS)
     dataset = F.regexp_extract("archive_name", rf"\A{ARCHIVE_PREFIX}({names})_", 1)
     archives = spread(read_archives(spark, data_dir).where(dataset != ""), "archive_name")
-    sums = materialize(_member_day_sums(read_member_chunks(archives).withColumn("dataset", dataset)))
+    sums = materialize(
+        _member_day_sums(read_member_chunks(archives).withColumn("dataset", dataset))
+    )
     faults = sums.where("fault IS NOT NULL").select(*_MEMBER, "member_path", "fault").distinct()
     skipped = OutputFolder(spark, output_dir).report("skipped_inputs", faults)
     return (
@@ -112,7 +110,9 @@ def extract_archives(
     winners = _winning_members(members.withColumn("file_name", base_name("member_path")))
     due = winners.join(written.read(), _MEMBER, "left_anti")
     orders = Lookup(due.groupBy("archive_name").agg(F.expr("collect_list(struct(*)) AS wanted")))
-    unpacked = unpack_members(archives.join(orders.join_side, "archive_name"), out.location / "reports")
+    unpacked = unpack_members(
+        archives.join(orders.join_side, "archive_name"), out.location / "reports"
+    )
     written.merge(run, unpacked, _winning_members)
     return written.read().drop("member_no")
 

@@ -7,8 +7,7 @@ SELECT
     list_transform(
         regexp_extract_all(',' || regexp_replace(line_text, '\r$', ''), ',((?:"[^"]*"?)*[^,]*)', 1),
         lambda field: nullif(
-            CASE WHEN field[1] = '"' THEN regexp_replace(field[2:], '"("?)', '\1', 'g') ELSE field END,
-            ''
+            if(field[1] = '"', regexp_replace(field[2:], '"("?)', '\1', 'g'), field), ''
         )
     ) AS fields
 FROM landed_lines

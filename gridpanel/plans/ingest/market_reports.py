@@ -61,12 +61,13 @@ def load_market_dataset(
     spark = lines.sparkSession
     out = OutputFolder(spark, output_dir)
     reports = read_market_reports(lines, dataset)
-    by_file = reports.records.withColumn("source_file", base_name("file_path"))
-    cleaned = out.write("cleaned", by_file, partition_by=["source_file"]).drop("source_file")
+    cleaned = materialize(reports.records)
+    by_file = cleaned.withColumn("source_file", base_name("file_path"))
     daily, *_ = concurrently(
         spark,
         lambda: out.write("daily", daily_means(cleaned, dataset.daily_measures)),
         lambda: out.write("merged", cleaned, order_by=MERGED_ORDER),
+        lambda: out.write_per_value("cleaned", by_file, "source_file"),
         lambda: out.report("skipped_files", reports.skipped),
     )
     return daily

@@ -30,13 +30,17 @@ def daily_means(records: DataFrame, measures: Sequence[str]) -> DataFrame:
     return days.groupBy(*DAY_KEYS).agg(*(F.expr(f"avg({name}) AS {name}") for name in measures))
 
 
-def read_spot_prices(spark: SparkSession, data_dir: str, table: str = "dispatch_price") -> DataFrame:
+def read_spot_prices(
+    spark: SparkSession, data_dir: str, table: str = "dispatch_price"
+) -> DataFrame:
     """``(regionid, settlementdate, rrp)`` of every record in which all three are known."""
     return keyed_records(read_table(spark, data_dir, table), ["rrp"]).where("rrp IS NOT NULL")
 
 
-def read_prices_and_volumes(spark: SparkSession, data_dir: str, volumes: Sequence[str]) -> DataFrame:
-    """The records of ``rrp`` and of the given volumes in one table, each null in the other's columns.
+def read_prices_and_volumes(
+    spark: SparkSession, data_dir: str, volumes: Sequence[str]
+) -> DataFrame:
+    """The price and the volume records in one table, each null in the other's columns.
 
     Grouping this by interval relates the two feeds without pairing up their repeated records.
     """

@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT 'dispatch_price' AS table_name, regionid, settlementdate, rrp AS value FROM dispatch_price
+    SELECT 'dispatch_price' AS table_name, regionid, settlementdate, rrp AS value
+    FROM dispatch_price
     UNION ALL
     SELECT 'trading_price', regionid, settlementdate, rrp FROM trading_price
     UNION ALL

@@ -31,7 +31,7 @@ def interval_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated spot price percentiles per region and month, from one pass of mergeable sketches."""
+    """Estimated spot price percentiles per region and month, from mergeable sketches."""
     levels = F.percentile_approx("rrp", [pct / 100 for pct in PERCENTILES], PERCENTILE_ACCURACY)
     months = (
         read_spot_prices(spark, data_dir)

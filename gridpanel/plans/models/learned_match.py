@@ -93,7 +93,9 @@ def learned_substation_match(
 def candidate_pairs(codes: DataFrame, stations: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each code with its most similar station and all that start like it."""
     codes = codes.select("substationid", *_forms("substationid", "code"))
-    stations = stations.select("station_no", "station_name", "regionid", *_forms("station_name", "name"))
+    stations = stations.select(
+        "station_no", "station_name", "regionid", *_forms("station_name", "name")
+    )
     same_start = F.expr("left(code_stem, 1) = left(name_stem, 1) AND code_stem != ''")
     columns = [*codes.columns, *stations.columns]
     pairs = codes.join(stations, same_start).union(rank_stations(codes, stations).select(*columns))
@@ -123,7 +125,7 @@ def fit_match_model(pairs: DataFrame, labels: DataFrame) -> dict[str, float]:
 
 
 def choose_stations(pairs: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Each code's best candidate. Its confidence is its share of the odds, "none of them" included."""
+    """Each code's best candidate, with its share of all odds, those of no match included."""
     return (
         pairs.withColumn("odds", F.exp(log_odds(weights)))
         .groupBy("substationid")

@@ -59,7 +59,7 @@ def price_spike_classifier(
 
 
 def fit_spike_model(intervals: DataFrame) -> dict[str, float]:
-    """Logistic weights of ``is_spike`` on ``load``; just a smoothed rate if there is nothing to learn."""
+    """Logistic weights of ``is_spike`` on ``load``, or a smoothed rate if either is constant."""
     spikes, others, load_varies = intervals.selectExpr(
         "count_if(is_spike)", "count_if(NOT is_spike)", "min(load) < max(load)"
     ).first()

@@ -46,7 +46,7 @@ def outage_weather_regression(
 def demand_temperature_model(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Per region, five-minute demand fitted to ``DEMAND_TERMS`` and tested on the period's last year."""
+    """Per region, demand fitted to ``DEMAND_TERMS`` and tested on the period's last year."""
     test_from = date(period.last.year, 1, 1)
     if test_from <= period.first:
         raise ValueError("the period must start before its last year, which is kept for testing")
@@ -60,7 +60,9 @@ def demand_temperature_model(
         .join(Lookup(weather).join_side, list(DAY_KEYS))
         .withColumns({term: F.expr(value) for term, value in DEMAND_TERMS.items()})
     )
-    training = records.where(replace(period, last=test_from - timedelta(1)).holds_time("settlementdate"))
+    training = records.where(
+        replace(period, last=test_from - timedelta(1)).holds_time("settlementdate")
+    )
     testing = records.where(replace(period, first=test_from).holds_time("settlementdate"))
     fits = least_squares(training, ["regionid"], list(DEMAND_TERMS), "totaldemand")
     models = Lookup(

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpanel.operators.reshape import literal_table
 from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.plans.weather.daily import city_weather
-from gridpanel.sources.tables import literal_table
 from gridpanel.sources.weather_files import read_observations
 from gridpanel.storage.outputs import OutputFolder
 from gridpanel.storage.scratch import materialize
@@ -20,6 +22,14 @@ COORDINATES = ("maxtemp", "mintemp", "log1p(greatest(rainfall, 0))")
 _MODEL_SCHEMA = "means array<double>, scales array<double>, centres array<array<double>>"
 
 
+class RegimeModel(NamedTuple):
+    """How each coordinate is shifted and scaled, and the scaled centres from coolest to hottest."""
+
+    means: list[float]
+    scales: list[float]
+    centres: list[list[float]]
+
+
 def weather_regime_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -32,42 +42,43 @@ def weather_regime_clusters(
     The scaling and the centres are written as the one-row table ``regime_model``.
     """
     days = materialize(city_weather(read_observations(spark, data_dir), period).dropna())
-    model = OutputFolder(spark, output_dir).write("regime_model", fit_regimes(days, regimes))
-    return with_regime(days, model).select("city", "obs_date", "regime")
+    model = fit_regimes(days, regimes)
+    OutputFolder(spark, output_dir).write(
+        "regime_model", literal_table(spark, [model], _MODEL_SCHEMA)
+    )
+    return days.select("city", "obs_date", nearest_regime(model).alias("regime"))
 
 
-def fit_regimes(days: DataFrame, regimes: int) -> DataFrame:
+def fit_regimes(days: DataFrame, regimes: int) -> RegimeModel:
     """Standardise the ``COORDINATES`` of stored days and find their k-means centres."""
     scales = (f"IF(min({c}) < max({c}), try_divide(1, stddev_pop({c})), 0)" for c in COORDINATES)
-    scaling = days.selectExpr(
-        "count(*) AS day_count",
-        f"array({', '.join(f'avg({c})' for c in COORDINATES)}) AS means",
-        f"array({', '.join(scales)}) AS scales",
+    day_count, *scaling = days.selectExpr(
+        "count(*)",
+        f"array({', '.join(f'coalesce(avg({c}), 0)' for c in COORDINATES)})",
+        f"array({', '.join(scales)})",
     ).first()
-    model = {"means": scaling.means, "scales": scaling.scales, "centres": []}
-    if scaling.day_count:
-        points = _with_point(days, literal_table(days.sparkSession, [model], _MODEL_SCHEMA))
-        vectors = points.select(array_to_vector("point").alias("features"))
-        fitted = KMeans(k=regimes, seed=1, maxIter=100, tol=2e-3).fit(vectors)
-        model["centres"] = sorted(centre.tolist() for centre in fitted.clusterCenters())
-    return literal_table(days.sparkSession, [model], _MODEL_SCHEMA)
-
-
-def with_regime(days: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``regime``, the number of the model's nearest centre."""
-    squares = (f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(COORDINATES)))
-    distances = f"transform(model.centres, centre -> {' + '.join(squares)}) AS distances"
-    return (
-        _with_point(days, model)
-        .selectExpr("*", distances)
-        .selectExpr(*days.columns, "int(array_position(distances, array_min(distances))) AS regime")
-    )
+    model = RegimeModel(*scaling, centres=[[0.0] * len(COORDINATES)])
+    if not day_count:
+        return model
+    points = days.select(array_to_vector(F.array(*map(F.expr, _scaled(model)))).alias("features"))
+    fitted = KMeans(k=regimes, seed=1, maxIter=100, tol=2e-3).fit(points)
+    return model._replace(centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))
 
 
-def _with_point(days: DataFrame, model: DataFrame) -> DataFrame:
-    scaled = (
-        f"({coordinate} - model.means[{axis}]) * model.scales[{axis}]"
-        for axis, coordinate in enumerate(COORDINATES)
+def nearest_regime(model: RegimeModel) -> Column:
+    """The number, from 1, of the centre that is nearest to a day."""
+    squares = (
+        " + ".join(
+            f"pow({value} - {middle!r}D, 2)" for value, middle in zip(_scaled(model), centre)
+        )
+        for centre in model.centres
     )
-    with_model = days.withColumn("model", model.select(F.struct("*")).scalar())
-    return with_model.withColumn("point", F.expr(f"array({', '.join(scaled)})"))
+    distances = f"array({', '.join(squares)})"
+    return F.expr(f"int(array_position({distances}, array_min({distances})))")
+
+
+def _scaled(model: RegimeModel) -> list[str]:
+    return [
+        f"({coordinate} - {mean!r}D) * {scale!r}D"
+        for coordinate, mean, scale in zip(COORDINATES, model.means, model.scales)
+    ]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.functions.times import parse_time
+from gridpanel.operators.reshape import computed_once
 from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.sources.tables import read_table
 from gridpanel.storage.outputs import OutputFolder
@@ -59,12 +60,10 @@ def cleaned_outages(records: DataFrame, period: Period = STUDY_PERIOD) -> DataFr
     in_period = F.col("starttime").between(
         f"{period.first:%Y/%m/%d} 00:00:00", f"{period.last:%Y/%m/%d} 00:00:00"
     )
-    return (
-        records.where(in_period & F.col("substationid").rlike(r"\P{IsWhite_Space}"))
-        .withColumns({name: _planned_time(F.col(name)) for name in ("starttime", "endtime")})
-        .where("starttime IS NOT NULL")
-        .selectExpr(*CLEANED_COLUMNS)
-    )
+    located = records.where(in_period & F.col("substationid").rlike(r"\P{IsWhite_Space}"))
+    ended = located.withColumn("endtime", _planned_time(F.col("endtime")))
+    timed = computed_once(ended, "starttime", _planned_time(F.col("starttime")))
+    return timed.where("starttime IS NOT NULL").selectExpr(*CLEANED_COLUMNS)
 
 
 def _planned_time(text: Column) -> Column:

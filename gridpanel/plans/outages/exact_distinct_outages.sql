@@ -6,7 +6,9 @@ SELECT
     count(DISTINCT outageid) AS booking_count,
     count(DISTINCT (substationid, equipmenttype, equipmentid)) AS equipment_count
 FROM (
-    SELECT *, unnest([strftime(starttime, '%Y-%m'), strftime(starttime, '%Y'), 'all']) AS period_label
+    SELECT
+        *,
+        unnest([strftime(starttime, '%Y-%m'), strftime(starttime, '%Y'), 'all']) AS period_label
     FROM clean_outages
 )
 GROUP BY period_label

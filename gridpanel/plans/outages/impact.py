@@ -58,7 +58,10 @@ def substation_weather_sensitivity(
     )
     climates = weather.groupBy("regionid").agg(
         F.expr("count(*) AS day_count"),
-        *(F.expr(f"IF(min({w}) < max({w}), sum({w} * {w}), NULL) AS {w}_squares") for w in _WEATHER),
+        *(
+            F.expr(f"IF(min({w}) < max({w}), sum({w} * {w}), NULL) AS {w}_squares")
+            for w in _WEATHER
+        ),
     )
     mapping = map_substations(starts, read_stations(spark, data_dir))
     sums = (

@@ -10,7 +10,9 @@ WITH RECURSIVE links AS (
     GROUP BY outageid
 ),
 reached AS (
-    SELECT outageid, outageid AS final_outageid, 0::BIGINT AS hops FROM links WHERE successor IS NULL
+    SELECT outageid, outageid AS final_outageid, 0::BIGINT AS hops
+    FROM links
+    WHERE successor IS NULL
     UNION ALL
     SELECT links.outageid, final_outageid, hops + 1
     FROM links

@@ -1,4 +1,4 @@
-"""Days split into two cohorts and compared: by extreme weather, by outages and by their severity."""
+"""Days split into two cohorts and compared: by extreme weather, outages or their severity."""
 
 from __future__ import annotations
 
@@ -12,12 +12,7 @@ from gridpanel.operators.quantiles import BOX_COLUMNS, box_summary, exact_quanti
 from gridpanel.operators.reshape import stack_columns
 from gridpanel.operators.statistics import welch_ttest
 from gridpanel.period import STUDY_PERIOD, Period
-from gridpanel.plans.study.features import (
-    RAIN_AND_HEAT,
-    is_outage_day,
-    with_flags,
-    with_volatility,
-)
+from gridpanel.plans.study.features import RAIN_AND_HEAT, is_outage_day, with_flags, with_volatility
 from gridpanel.plans.study.panel import read_study_panel
 from gridpanel.schemas import OUTAGE_MEASURES
 from gridpanel.storage.scratch import materialize

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.functions.times import season_of
+from gridpanel.operators.reshape import literal_table
 from gridpanel.operators.statistics import correlation_matrix, pair_count, pearson
 from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.plans.study.features import (
@@ -19,7 +20,6 @@ from gridpanel.plans.study.features import (
 )
 from gridpanel.plans.study.panel import read_study_panel
 from gridpanel.schemas import OUTAGE_MEASURES, WEATHER_MEASURES
-from gridpanel.sources.tables import literal_table
 
 _WEATHER_AND_OUTAGES = (*WEATHER_MEASURES, *OUTAGE_MEASURES)
 _RAIN_AND_OUTAGES = ("rainfall", "outage_count")
@@ -80,7 +80,7 @@ def weather_correlations(panel: DataFrame) -> DataFrame:
 
 def correlations_by_season(panel: DataFrame) -> DataFrame:
     """``weather_correlations`` for summer and for winter, even if a season has no rows."""
-    seasons = literal_table(panel.sparkSession, ({"season": s} for s in _SEASONS), "season string")
+    seasons = literal_table(panel.sparkSession, zip(_SEASONS), "season string")
     in_season = panel.withColumn("season", season_of("obs_date")).where(f"season IN {_SEASONS}")
     return correlation_matrix(in_season, _WEATHER_AND_OUTAGES, ["season"], seasons)
 
@@ -95,7 +95,9 @@ def earlier_outage_correlations(panel: DataFrame) -> DataFrame:
     lags = ", ".join(f"{lag}, outage_lag{lag}" for lag in OUTAGE_LAGS)
     return (
         with_outage_lags(panel)
-        .selectExpr("regionid", "rrp_x", f"stack({len(OUTAGE_LAGS)}, {lags}) AS (lag_rows, earlier)")
+        .selectExpr(
+            "regionid", "rrp_x", f"stack({len(OUTAGE_LAGS)}, {lags}) AS (lag_rows, earlier)"
+        )
         .groupBy("regionid", "lag_rows")
         .agg(pair_count("earlier", "rrp_x").alias("n"), pearson("earlier", "rrp_x").alias("r"))
     )
@@ -103,11 +105,8 @@ def earlier_outage_correlations(panel: DataFrame) -> DataFrame:
 
 def outages_by_rainfall(panel: DataFrame) -> DataFrame:
     """One row for every rainfall band, empty or not. Days without outages are not in the mean."""
-    bands = literal_table(
-        panel.sparkSession,
-        ({"bin_no": no, "rainfall_bin": band} for no, band in enumerate(RAINFALL_BANDS, start=1)),
-        "bin_no int, rainfall_bin string",
-    )
+    numbered = enumerate(RAINFALL_BANDS, start=1)
+    bands = literal_table(panel.sparkSession, numbered, "bin_no int, rainfall_bin string")
     counts = panel.groupBy(rainfall_band_number().alias("bin_no")).agg(
         F.expr("count(*) AS days"),
         F.expr("count(outage_count) AS outage_days"),

@@ -76,7 +76,9 @@ def with_flags(panel: DataFrame, extremes: Extremes = STUDY_EXTREMES) -> DataFra
             "month_label": month_label("obs_date"),
             "rainfall_bin": F.element_at(F.expr(f"array{RAINFALL_BANDS}"), rainfall_band_number()),
             "outage_day": is_outage_day(),
-            "heatwave_flag": completes_streak(is_hot, "regionid", "obs_date", extremes.heatwave_days),
+            "heatwave_flag": completes_streak(
+                is_hot, "regionid", "obs_date", extremes.heatwave_days
+            ),
             "heavy_rain_flag": is_above("rainfall", heavy_from),
         }
     ).withColumn("extreme_weather", F.expr("heatwave_flag OR heavy_rain_flag"))

@@ -7,7 +7,10 @@ WITH records AS (
         COLUMNS('pre_ap_.*[^1]_price')
     FROM dispatch_price
     UNION ALL BY NAME
-    SELECT settlementdate, regionid, COLUMNS('^((?:(?:raise|lower)(?:60?sec|5min|reg))?r[ro]p)$') AS "\1_y"
+    SELECT
+        settlementdate,
+        regionid,
+        COLUMNS('^((?:(?:raise|lower)(?:60?sec|5min|reg))?r[ro]p)$') AS "\1_y"
     FROM trading_price
     UNION ALL BY NAME
     SELECT * EXCLUDE (runno, intervention, lastchanged) FROM region_summary

@@ -1,6 +1,7 @@
 -- uses: study_panel, panel_lag_features
 WITH lagged AS (
-    SELECT regionid, rrp_x, unnest([1, 2]) AS lag_rows, unnest([outage_lag1, outage_lag2]) AS earlier
+    SELECT
+        regionid, rrp_x, unnest([1, 2]) AS lag_rows, unnest([outage_lag1, outage_lag2]) AS earlier
     FROM study_panel
     JOIN panel_lag_features USING (obs_date, regionid)
 )

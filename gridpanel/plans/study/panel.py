@@ -7,9 +7,12 @@ A source that has nothing for a row leaves nulls. In particular a day without ou
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridpanel.operators.parallel import concurrently
 from gridpanel.operators.reshape import outer_panel
 from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.plans.market.daily import daily_means
@@ -27,7 +30,7 @@ from gridpanel.schemas import (
 from gridpanel.sources.tables import read_table
 from gridpanel.storage.outputs import OutputFolder
 
-# The two price feeds share measure names, so in the panel these end in _x (dispatch) or _y (trading).
+# Measures that both price feeds have end in _x (dispatch) or _y (trading) in the panel.
 _SHARED_MEASURES = set(DISPATCH_PRICE.daily_measures) & set(TRADING_PRICE.daily_measures)
 _SUFFIXES = {DISPATCH_PRICE: "_x", TRADING_PRICE: "_y"}
 
@@ -54,12 +57,7 @@ def master_panel(
 
     The period picks the weather and the outages, but market days outside it keep their rows.
     """
-    markets = [
-        market_days(read_table(spark, data_dir, dataset.table), dataset)
-        for dataset in MARKET_DATASETS
-    ]
-    weather = read_regional_weather(spark, data_dir, period)
-    panel = outer_panel([weather, read_daily_outages(spark, data_dir, period), *markets], DAY_KEYS)
+    panel = _joined_sources(spark, data_dir, period, PANEL_MEASURES, F.lit(True), all_rows=True)
     return OutputFolder(spark, output_dir).write("master_panel", panel)
 
 
@@ -75,27 +73,31 @@ def read_study_panel(
     A source with none of the measures still adds rows, which matter to lags and row counts.
     With ``all_rows=False`` such sources are not read at all.
     """
+    in_period = period.holds_time("settlementdate")
+    panel = _joined_sources(spark, data_dir, period, measures, in_period, all_rows)
+    return panel.where(period.holds_date("obs_date"))
 
-    def needed(offered) -> bool:
-        return all_rows or not set(offered).isdisjoint(measures)
-
-    sources = []
-    if needed(WEATHER_MEASURES):
-        sources.append(read_regional_weather(spark, data_dir, period))
-    if needed(OUTAGE_MEASURES):
-        outages = read_daily_outages(spark, data_dir, period)
-        sources.append(outages.where(period.holds_date("obs_date")))
-    for dataset in MARKET_DATASETS:
-        if needed(panel_names(dataset).values()):
-            records = read_table(spark, data_dir, dataset.table)
-            in_period = records.where(period.holds_time("settlementdate"))
-            sources.append(market_days(in_period, dataset, measures))
-    return outer_panel(sources, DAY_KEYS).selectExpr(*DAY_KEYS, *measures)
-
-
-def market_days(
-    records: DataFrame, dataset: MarketDataset, measures: Sequence[str] = PANEL_MEASURES
+
+def _joined_sources(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    measures: Sequence[str],
+    market_filter: Column,
+    all_rows: bool,
 ) -> DataFrame:
-    """A dataset's daily means of those panel ``measures`` that it has, under their panel names."""
-    names = {own: name for own, name in panel_names(dataset).items() if name in measures}
-    return daily_means(records, list(names)).toDF(*DAY_KEYS, *names.values())
+    def market_days(dataset: MarketDataset) -> DataFrame:
+        names = {own: name for own, name in panel_names(dataset).items() if name in measures}
+        records = read_table(spark, data_dir, dataset.table).where(market_filter)
+        return daily_means(records, list(names)).toDF(*DAY_KEYS, *names.values())
+
+    readers = {
+        WEATHER_MEASURES: partial(read_regional_weather, spark, data_dir, period),
+        OUTAGE_MEASURES: partial(read_daily_outages, spark, data_dir, period),
+        **{
+            tuple(panel_names(each).values()): partial(market_days, each)
+            for each in MARKET_DATASETS
+        },
+    }
+    needed = (read for offered, read in readers.items() if all_rows or set(offered) & set(measures))
+    return outer_panel(concurrently(spark, *needed), DAY_KEYS).selectExpr(*DAY_KEYS, *measures)

@@ -1,4 +1,4 @@
-"""The whole study through one entry point, from raw files to the flagged panel and its statistics."""
+"""The whole study in one run, from raw files to the flagged panel and its statistics."""
 
 from __future__ import annotations
 
@@ -48,7 +48,12 @@ STATISTICS = {
     "panel_missingness": overview.holes,
 }
 
-_INPUT_PATTERNS = (*RAW_FILE_PATTERNS, "landed_lines.*", "substation_gazetteer.*", "market_regions.*")
+_INPUT_PATTERNS = (
+    *RAW_FILE_PATTERNS,
+    "landed_lines.*",
+    "substation_gazetteer.*",
+    "market_regions.*",
+)
 
 
 def run_study(
@@ -62,7 +67,7 @@ def run_study(
 
     Writes the five daily tables, the substation mapping, the skipped files and cities, the uncut
     ``master_panel``, the ``flagged_panel`` and one table per entry of ``STATISTICS``. A later run
-    into the same folder reuses every finished table as long as the inputs and settings are the same.
+    into the same folder reuses every finished table unless the inputs or settings have changed.
     """
     inputs = fingerprint(Location(spark, data_dir), _INPUT_PATTERNS)
     stages = Stages(OutputFolder(spark, output_dir), f"{inputs} {period} {extremes}")
@@ -71,10 +76,15 @@ def run_study(
     flagged = stages.table("flagged_panel", partial(with_flags, in_period, extremes))
     concurrently(
         spark,
-        *(partial(stages.table, name, partial(build, flagged)) for name, build in STATISTICS.items()),
+        *(
+            partial(stages.table, name, partial(build, flagged))
+            for name, build in STATISTICS.items()
+        ),
     )
     market_measures = ("rrp_x", "rrp_y", "totaldemand")
-    return flagged.selectExpr(*DAY_KEYS, *WEATHER_MEASURES, *OUTAGE_MEASURES, *market_measures, *FLAGS)
+    return flagged.selectExpr(
+        *DAY_KEYS, *WEATHER_MEASURES, *OUTAGE_MEASURES, *market_measures, *FLAGS
+    )
 
 
 def _panel(stages: Stages, spark: SparkSession, data_dir: str, period: Period) -> DataFrame:

@@ -1,4 +1,4 @@
--- All stations ranked for each code by the weighted score, for shorter texts of up to 62 characters.
+-- All stations ranked for each code by weighted score. The shorter text must fit in 62 bits.
 -- The first entry of "common" is for the whole longer text, and the others are for its slices.
 -- uses: substation_candidates
 WITH sides AS (
@@ -34,7 +34,8 @@ scored AS (
         CASE
             WHEN s = '' THEN 0
             WHEN len(l) < 1.5 * len(s) THEN common[1]
-            WHEN len(l) > 8 * len(s) THEN greatest(common[1], round_even(6 * list_max(common[2:]) / 10, 0))
+            WHEN len(l) > 8 * len(s)
+                THEN greatest(common[1], round_even(6 * list_max(common[2:]) / 10, 0))
             ELSE greatest(common[1], round_even(9 * list_max(common[2:]) / 10, 0))
         END::INT AS match_score
     FROM compared

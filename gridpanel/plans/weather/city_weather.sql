@@ -21,7 +21,9 @@ filled AS (
         p.measure,
         coalesce(
             p.reading,
-            round(a.reading + (b.reading - a.reading) * (p.place - a.place) / (b.place - a.place), 9),
+            round(
+                a.reading + (b.reading - a.reading) * (p.place - a.place) / (b.place - a.place), 9
+            ),
             a.reading
         ) AS reading
     FROM placed AS p

@@ -13,6 +13,7 @@ from gridpanel.schemas import WEATHER_MEASURES
 from gridpanel.sources.tables import read_table
 from gridpanel.sources.weather_files import read_observations
 from gridpanel.storage.outputs import OutputFolder
+from gridpanel.storage.scratch import materialize
 
 
 def weather_daily(
@@ -25,13 +26,13 @@ def weather_daily(
     out = OutputFolder(spark, output_dir)
     observations = read_observations(spark, data_dir)
     regions = read_table(spark, data_dir, "market_regions")
-    tagged = _with_region(city_weather(observations, period), regions)
-    cities, _ = concurrently(
+    cities = materialize(_with_region(city_weather(observations, period), regions))
+    concurrently(
         spark,
-        lambda: out.write("city_weather", tagged, partition_by=["city"]),
+        lambda: out.write_per_value("city_weather", cities, "city"),
+        lambda: out.write("regional_weather", cities.where("regionid IS NOT NULL")),
         lambda: out.report("dropped_cities", rejected_cities(observations)),
     )
-    out.write("regional_weather", cities.where("regionid IS NOT NULL"))
     return cities
 
 

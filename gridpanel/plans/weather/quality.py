@@ -71,7 +71,10 @@ def weather_gap_report(
     day_count = "datediff(obs_date, date_before) - 1L"
     return (
         known_days.withColumns(
-            {"date_before": F.lag("obs_date").over(series), "place_before": F.lag("place").over(series)}
+            {
+                "date_before": F.lag("obs_date").over(series),
+                "place_before": F.lag("place").over(series),
+            }
         )
         .where(f"{day_count} > 0")
         .selectExpr(

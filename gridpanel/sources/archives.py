@@ -136,7 +136,11 @@ def _archive_rows(name: str, content: bytes, read: _Rows) -> Iterator[dict]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for number, member in enumerate(archive.infolist()):
             if member.filename.lower().endswith(".csv"):
-                identity = {"archive_name": name, "member_no": number, "member_path": member.filename}
+                identity = {
+                    "archive_name": name,
+                    "member_no": number,
+                    "member_path": member.filename,
+                }
                 with archive.open(member) as stream:
                     yield from (identity | row for row in read(stream))
 

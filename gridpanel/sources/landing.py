@@ -75,7 +75,7 @@ def in_folders(*folders: str) -> Column:
 
 
 def is_top_level_report(label: str) -> Column:
-    """Whether a line's file is a top-level CSV named after ``label``, in any case, ``#`` as ``_``."""
+    """Whether a line's file is a top-level CSV named after ``label``; ``#`` counts as ``_``."""
     path = F.col("file_path")
     words = "[_#]".join(map(re.escape, label.split("_")))
     return ~path.contains("/") & path.rlike(rf"(?is){words}.*\.csv\z")

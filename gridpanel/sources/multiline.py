@@ -43,8 +43,8 @@ def _record_pieces(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         line_block().alias("block"),
-        ends_in_quotes(F.col("line_text"), False).alias("open_if_closed"),
-        ends_in_quotes(F.col("line_text"), True).alias("open_if_open"),
+        F.expr(f"{ends_in_quotes('line_text', starts_in_quotes=False)} AS open_if_closed"),
+        F.expr(f"{ends_in_quotes('line_text', starts_in_quotes=True)} AS open_if_open"),
     )
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     in_file = Window.partitionBy("file_path").orderBy("block")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridpanel.functions.csv_fields import text_fields
 from gridpanel.schemas import OUTAGE_FIELDS
@@ -18,7 +17,7 @@ STATUS_REPORT = "NETWORK_OUTAGESTATUSCODE"
 def parse_outage_reports(lines: DataFrame) -> DataFrame:
     """The data records of all volumes. Their headers are unreliable, so values go by position."""
     records = join_continued_lines(lines.where(is_top_level_report(OUTAGE_REPORT)))
-    fields = records.where(is_record("D")).withColumn("fields", text_fields(F.col("line_text")))
+    fields = records.where(is_record("D")).selectExpr("*", f"{text_fields('line_text')} AS fields")
     return fields.selectExpr(
         "file_path",
         *(

@@ -43,10 +43,14 @@ def is_csv_file() -> Column:
     return F.expr("endswith(file_path, '.csv') OR endswith(file_path, '.CSV')")
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, the still quoted fields of each line."""
+    return lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
+
+
 def column_names(header: str) -> Column:
     """The names in a header line after its envelope, which may itself repeat one of them."""
-    fields = text_fields(F.col(header))
-    return F.filter(fields, lambda _, index: index >= ENVELOPE_FIELDS)
+    return F.expr(f"filter({text_fields(header)}, (name, index) -> index >= {ENVELOPE_FIELDS})")
 
 
 def report_headers(lines: DataFrame) -> DataFrame:
@@ -61,8 +65,8 @@ def read_text_report(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         "file_path", *(f"{_position(repr(name.upper()))} AS `{name}`" for name in columns)
     )
     records = lines.where(is_record("D")).join(layouts, "file_path", "left")
-    return records.withColumn("fields", split_fields(F.col("line_text"))).select(
-        *(field_text(F.get("fields", name)).alias(name) for name in columns)
+    return with_fields(records).selectExpr(
+        *(f"{field_text(f'get(fields, `{name}`)')} AS `{name}`" for name in columns)
     )
 
 
@@ -82,16 +86,13 @@ def market_layout(measures: Sequence[str]) -> Column:
 
 def parse_market_records(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add the keys, the measures and two fault flags to lines that carry their ``layout``."""
-    fields = F.col("fields")
-    picked = lines.withColumn("fields", split_fields(F.col("line_text"))).withColumns(
-        {
-            "time_text": field_text(F.expr("get(fields, layout.time_at)")),
-            "regionid": field_text(F.expr("get(fields, layout.region_at)")),
-            "numbers": F.transform(
-                F.transform("layout.measures_at", lambda at: F.get(fields, at)), field_number
-            ),
-            "too_long": F.expr("size(fields) > layout.width"),
-        }
+    measure_fields = "transform(layout.measures_at, place -> get(fields, place))"
+    picked = with_fields(lines).selectExpr(
+        "*",
+        f"{field_text('get(fields, layout.time_at)')} AS time_text",
+        f"{field_text('get(fields, layout.region_at)')} AS regionid",
+        f"transform({measure_fields}, field -> {field_number('field')}) AS numbers",
+        "size(fields) > layout.width AS too_long",
     )
     return picked.withColumn("settlementdate", parse_time(F.col("time_text"))).selectExpr(
         *lines.columns,

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridpanel.schemas import schema_of
@@ -23,13 +19,19 @@ CSV_DIALECT = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<table>.parquet`` from a data folder or, failing that, a headed ``<table>.csv``."""
+def table_location(spark: SparkSession, data_dir: str, table: str) -> Location:
+    """``<table>.parquet`` in a data folder or, if only that exists, a headed ``<table>.csv``."""
     folder = Location(spark, data_dir)
     parquet, csv = folder / f"{table}.parquet", folder / f"{table}.csv"
-    if not parquet.exists() and csv.exists():
-        return read_csv(csv, schema_of(table), line_end=None)
-    return parquet.read_parquet(schema_of(table))
+    return csv if not parquet.exists() and csv.exists() else parquet
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the input tables in a data folder."""
+    location = table_location(spark, data_dir, table)
+    if location.path.endswith(".csv"):
+        return read_csv(location, schema_of(table), line_end=None)
+    return location.read_parquet(schema_of(table))
 
 
 def read_csv(
@@ -44,9 +46,3 @@ def read_csv(
     return reader.csv(
         location.pattern, lineSep=line_end, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """A few constant rows, such as the labels of a report, built without Python workers."""
-    constant = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(constant))

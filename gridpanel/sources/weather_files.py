@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.functions.csv_fields import field_number, field_text, split_fields, text_fields
+from gridpanel.functions.csv_fields import field_number, field_text, text_fields
 from gridpanel.functions.numbers import known
 from gridpanel.functions.text import base_name
 from gridpanel.functions.times import date_from_parts
+from gridpanel.operators.reshape import computed_once
 from gridpanel.schemas import WEATHER_FOLDER, WEATHER_MEASURES
 from gridpanel.sources.landing import in_folders
+from gridpanel.sources.reports import with_fields
 from gridpanel.sources.tables import read_table
 from gridpanel.storage.scratch import Lookup
 
@@ -38,35 +40,34 @@ def parse_weather_files(lines: DataFrame) -> DataFrame:
     The reading is in the first column whose heading mentions rainfall or temperature.
     """
     files = lines.where(in_folders(WEATHER_FOLDER))
-    files = _label_by_file_name(files.withColumn("file_name", base_name("file_path")))
-    headers = files.where("line_no = 1").withColumn("names", text_fields(F.col("line_text")))
+    headers = files.where("line_no = 1").withColumns(
+        {"file_name": base_name("file_path"), "names": F.expr(text_fields("line_text"))}
+    )
     word = "IF(measure = 'rainfall', 'rainfall', 'temperature')"
-    layouts = headers.selectExpr(
+    mentions = f"transform(names, name -> contains(lower(name), {word}))"
+    layouts = _label_by_file_name(headers).selectExpr(
+        "file_path",
         "file_name",
+        "city",
+        "measure",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in _DATE_HEADINGS),
-        f"int(array_position(transform(names, name -> contains(lower(name), {word})), true)) - 1"
-        " AS reading_at",
-    )
-    records = (
-        files.where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
-        .join(Lookup(layouts).join_side, "file_name", "left")
-        .withColumn("fields", split_fields(F.col("line_text")))
+        f"int(array_position({mentions}, true)) - 1 AS reading_at",
     )
-    parts = (field_text(F.get("fields", f"{name}_at")).try_cast("int") for name in _DATE_HEADINGS)
-    reading = field_number(F.get("fields", "reading_at"))
-    return _observations(records, date_from_parts(*parts), reading)
+    data_lines = files.where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
+    records = with_fields(data_lines.join(Lookup(layouts).join_side, "file_path"))
+    parts = (F.expr(field_text(f"get(fields, {name}_at)")) for name in _DATE_HEADINGS)
+    day = date_from_parts(*(part.try_cast("int") for part in parts))
+    return _observations(records, day, F.expr(field_number("get(fields, reading_at)")))
 
 
 def _label_by_file_name(df: DataFrame) -> DataFrame:
     """Add the lower-case city and measure, and drop the rows of files not named that way."""
-    ending = "lower(substring_index(file_name, '_', -1))"
-    endings = tuple(f"{measure}.csv" for measure in WEATHER_MEASURES)
-    city_length = f"length(lower(file_name)) - length({ending}) - 1"
-    return df.where(f"{ending} IN {endings} AND {city_length} > 0").selectExpr(
-        "*",
-        f"left(lower(file_name), {city_length}) AS city",
-        f"substring_index({ending}, '.', 1) AS measure",
-    )
+    name = "lower(file_name)"
+    endings = {measure: f"_{measure}.csv" for measure in WEATHER_MEASURES}
+    cases = " ".join(f"WHEN endswith({name}, '{end}') THEN '{m}'" for m, end in endings.items())
+    labelled = computed_once(df, "measure", F.expr(f"CASE {cases} END"))
+    city = f"left({name}, length({name}) - length(measure) - length('_.csv'))"
+    return computed_once(labelled, "city", F.expr(city)).where("city != ''")
 
 
 def _observations(df: DataFrame, day: Column, reading: Column) -> DataFrame:

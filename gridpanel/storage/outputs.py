@@ -34,24 +34,25 @@ def output_location(spark: SparkSession, output_dir: str | None) -> Location:
 class OutputFolder:
     """Named tables under one folder. Writing a name again replaces that table and no other.
 
-    Every write returns the stored table, so later steps start from it instead of recomputing.
+    A write returns the stored table, so later steps start from it instead of recomputing.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.location = output_location(spark, output_dir)
 
-    def write(
-        self,
-        name: str,
-        df: DataFrame,
-        order_by: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Store Parquet, optionally sorted with nulls last or split into one folder per value."""
+    def write(self, name: str, df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+        """Store Parquet, optionally sorted with nulls last."""
         target = self._table_folder(name)
-        writer = _sorted(df, order_by).write.mode("overwrite")
-        writer.parquet(target.path, partitionBy=list(partition_by) or None)
-        return target.read_parquet(df.schema).selectExpr(*(f"`{name}`" for name in df.columns))
+        _sorted(df, order_by).write.mode("overwrite").parquet(target.path)
+        return target.read_parquet(df.schema)
+
+    def write_per_value(self, name: str, df: DataFrame, column: str) -> None:
+        """Store Parquet in one subfolder per value of a column.
+
+        Nothing is shuffled, so a value with many rows is still written by many tasks.
+        """
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self._table_folder(name).path, partitionBy=column)
 
     def write_csv(self, name: str, df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Store headed UTF-8 CSV. Every value survives, except that empty text becomes null."""
@@ -66,7 +67,9 @@ class OutputFolder:
         example = stored.first()
         if example is not None:
             where = self.location / name
-            logger.warning("%s such as %r; all are in %s", name.replace("_", " "), example[0], where)
+            logger.warning(
+                "%s such as %r; all are in %s", name.replace("_", " "), example[0], where
+            )
         return stored
 
     def _table_folder(self, name: str) -> Location:

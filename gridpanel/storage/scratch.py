@@ -43,7 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def split_by(df: DataFrame, number: Column) -> dict[int, DataFrame]:
-    """The rows for each of a never-null integer's few values, in order, from one pass over ``df``."""
+    """The rows for each of a never-null integer's few values, in order, from a single pass."""
     folder = scratch_folder(df.sparkSession)
     df.withColumn("split", number).write.mode("append").parquet(folder.path, partitionBy="split")
     return {

@@ -46,7 +46,10 @@ class Stages:
         return self._stage(name, build, self._out.report)
 
     def _stage(
-        self, name: str, build: Callable[[], DataFrame], store: Callable[[str, DataFrame], DataFrame]
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        store: Callable[[str, DataFrame], DataFrame],
     ) -> DataFrame:
         location = self._out.location / name
         schema = self._journal.state["schemas"].get(name)
@@ -56,5 +59,7 @@ class Stages:
         stored = store(name, build())
         with self._lock:
             state = self._journal.state
-            self._journal.save(state | {"schemas": state["schemas"] | {name: stored.schema.toDDL()}})
+            self._journal.save(
+                state | {"schemas": state["schemas"] | {name: stored.schema.toDDL()}}
+            )
         return stored

@@ -21,14 +21,18 @@ class StoredTable:
     and a repeated delivery is ignored. One job writes at a time. Superseded folders are left
     for readers that still use them.
 
-    ``part`` is an integer expression with few values. It must be the same for all rows of a key.
+    ``part`` is an integer expression with few values, which must be the same for all rows of a
+    key. A part spans ``part_width`` of its values; the first delivery fixes that for good.
     """
 
-    def __init__(self, location: Location, schema: str, part: Column | None = None):
+    def __init__(
+        self, location: Location, schema: str, part: Column | None = None, part_width: int = 1
+    ):
         self._location = location
         self._schema = schema
-        self._part = F.lit(0) if part is None else F.coalesce(part, F.lit(0))
         self._journal = Journal(location / "_versions")
+        self.part_width = self._journal.state.get("part_width", part_width)
+        self._part = F.lit(0) if part is None else F.zeroifnull(F.floor(part / self.part_width))
 
     @property
     def deliveries(self) -> list[str]:
@@ -87,15 +91,17 @@ class StoredTable:
     def _store(self, rows: DataFrame) -> dict[str, list[str]]:
         name = f"rows-{uuid.uuid4().hex}"
         target = self._location / name
-        balanced = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(target.path)
-        return {str(part): [f"{name}/{folder}"] for part, folder in target.partitions(_PART).items()}
+        rows.withColumn(_PART, self._part).write.parquet(target.path, partitionBy=_PART)
+        return {
+            str(part): [f"{name}/{folder}"] for part, folder in target.partitions(_PART).items()
+        }
 
     def _commit(self, delivery: str, changed: dict[str, list[str]]) -> None:
         self._journal.save(
             {
                 "deliveries": [*self.deliveries, delivery],
                 "folders": self.folders | changed,
+                "part_width": self.part_width,
                 "last_parts": sorted(map(int, changed)),
             }
         )

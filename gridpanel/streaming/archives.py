@@ -39,7 +39,7 @@ def stream_ingest_archives(
 def follow_archives(
     archives: DataFrame, folder: Location, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Store the data records of each archive in a stream. A name seen in an earlier batch is ignored.
+    """Store the data records of each archive whose name no earlier batch had.
 
     Records and inventory come from one pass over a batch and are committed together.
     """

@@ -53,7 +53,7 @@ def follow_prices(
 
 
 def daily_prices(folder: Location) -> DataFrame:
-    """The number of records and the mean, least and greatest price of each stored day and region."""
+    """The record count and the mean, least and greatest price of each stored day and region."""
     mean = "try_divide(price_sum, price_count) AS mean_rrp"
     return _totals(folder).read().selectExpr(*DAY_KEYS, "row_count", mean, "min_rrp", "max_rrp")
 

@@ -9,15 +9,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gridpanel.sources.tables import table_location
 from gridpanel.storage.files import Location
 
 REPLAY_BATCHES = 3
 
+# Below this size, a history kept in monthly parts would be mostly tiny files.
+MONTHLY_FROM_BYTES = 1 << 30
+
 # Work through everything that has landed and then stop. Pass {"processingTime": ...} to keep going.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
@@ -33,6 +37,11 @@ def read_inbox(
     return reader.option("maxFileAge", "36500d").parquet(inbox.pattern)
 
 
+def months_per_part(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Whether a table that starts from this history is best kept by month (1) or by year (12)."""
+    return 1 if table_location(spark, data_dir, table).size_bytes() >= MONTHLY_FROM_BYTES else 12
+
+
 def replay_batch(arrival: Column) -> Column:
     """Deal arrival numbers, such as years, out over the batches of a replay."""
     return F.coalesce(F.pmod(arrival, F.lit(REPLAY_BATCHES)), F.lit(0))

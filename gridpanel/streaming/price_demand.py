@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpanel.functions.numbers import known
-from gridpanel.functions.times import interval_end
+from gridpanel.functions.times import interval_end, month_number
 from gridpanel.operators.parallel import concurrently
 from gridpanel.operators.reshape import union_tagged
 from gridpanel.sources.tables import read_table
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
 from gridpanel.storage.stored_table import StoredTable
-from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, replay, start_stream
+from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, months_per_part, replay, start_stream
 
 # Records pair only if they were published at most this far apart.
 PAIRING_MINUTES = 60
@@ -51,7 +51,8 @@ def stream_price_demand_join(
     prices, summaries = concurrently(
         spark, lambda: feed("dispatch_price", ["rrp"]), lambda: feed("region_summary", _VOLUMES)
     )
-    follow_feeds(prices, summaries, folder).awaitTermination()
+    months = months_per_part(spark, data_dir, "dispatch_price")
+    follow_feeds(prices, summaries, folder, months).awaitTermination()
     return stored_pairs(folder).read()
 
 
@@ -59,17 +60,17 @@ def follow_feeds(
     prices: DataFrame,
     summaries: DataFrame,
     folder: Location,
+    part_months: int = 1,
     trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Remember each batch of the two feeds, and store the pairs that it completes."""
-    history = StoredTable(folder / "feed_history", _FEED_SCHEMA, F.year("settlementdate"))
-    pairs = stored_pairs(folder)
+    history = _by_month(folder / "feed_history", _FEED_SCHEMA, part_months)
+    pairs = stored_pairs(folder, history.part_width)
 
     def add(delivery: str, batch: DataFrame) -> None:
         history.append(delivery, _condensed(batch))
         touched = history.last_parts
-        runs = history.read_last_delivery().select(*_RUN)
-        formed = _pairs(history.read(touched).join(runs, _RUN, "left_semi"))
+        formed = _pairs(history.read_last_delivery(), history.read(touched))
         pairs.append(delivery, formed.subtract(pairs.read(touched)))
 
     feeds = {
@@ -79,9 +80,13 @@ def follow_feeds(
     return start_stream(union_tagged(feeds, "feed"), folder, add, trigger)
 
 
-def stored_pairs(folder: Location) -> StoredTable:
+def stored_pairs(folder: Location, part_months: int = 1) -> StoredTable:
     """The distinct pairs formed so far."""
-    return StoredTable(folder / "price_demand_pairs", _PAIR_SCHEMA, F.year("settlementdate"))
+    return _by_month(folder / "price_demand_pairs", _PAIR_SCHEMA, part_months)
+
+
+def _by_month(location: Location, schema: str, part_months: int) -> StoredTable:
+    return StoredTable(location, schema, month_number("settlementdate"), part_months)
 
 
 def _condensed(records: DataFrame) -> DataFrame:
@@ -89,24 +94,27 @@ def _condensed(records: DataFrame) -> DataFrame:
     return (
         records.dropna(subset=[*_RUN, "lastchanged"])
         .withColumns({name: known(name) for name in _VALUES})
-        .groupBy(*_RUN, *_VALUES, "feed", interval_end("lastchanged", PAIRING_MINUTES).alias("slot"))
+        .groupBy(
+            *_RUN, *_VALUES, "feed", interval_end("lastchanged", PAIRING_MINUTES).alias("slot")
+        )
         .agg(F.expr("min(lastchanged) AS earliest"), F.expr("max(lastchanged) AS latest"))
     )
 
 
-def _pairs(history: DataFrame) -> DataFrame:
-    """Two time ranges, each shorter than the span, hold a pair exactly if they come within it."""
+def _pairs(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """Pair the new records with those of the other feed in the same or a neighbouring slot.
+
+    Two time ranges, each shorter than the pairing span, hold a pair exactly if they come within it.
+    """
     span = f"INTERVAL {PAIRING_MINUTES} MINUTES"
-    prices = history.where("feed = 'price'").selectExpr(
+    seeking = arrived.selectExpr(
         *_RUN,
-        "rrp",
+        "IF(feed = 'price', 'demand', 'price') AS feed",
         f"explode(array(slot - {span}, slot, slot + {span})) AS slot",
-        f"earliest - {span} AS pairs_from",
-        f"latest + {span} AS pairs_until",
+        f"struct(earliest, latest, {', '.join(_VALUES)}) AS new",
     )
-    demands = history.where("feed = 'demand'").select(*_RUN, *_VOLUMES, "slot", "earliest", "latest")
     return (
-        prices.join(demands, [*_RUN, "slot"])
-        .where("latest >= pairs_from AND earliest <= pairs_until")
-        .select(*_RUN, *_VALUES)
+        seeking.join(history, [*_RUN, "feed", "slot"])
+        .where(f"latest >= new.earliest - {span} AND earliest <= new.latest + {span}")
+        .selectExpr(*_RUN, *(f"coalesce(new.{name}, {name}) AS {name}" for name in _VALUES))
     )

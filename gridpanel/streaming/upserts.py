@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.functions.times import day_of, parse_time
+from gridpanel.functions.times import day_of, month_number, parse_time
 from gridpanel.plans.market.daily import keyed_records
 from gridpanel.schemas import DAY_KEYS, schema_of
 from gridpanel.sources.tables import read_table
@@ -13,7 +13,7 @@ from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
 from gridpanel.storage.scratch import split_by
 from gridpanel.storage.stored_table import StoredTable
-from gridpanel.streaming.inbox import replay_batch
+from gridpanel.streaming.inbox import months_per_part, replay_batch
 
 VERSION_KEY = ("outageid", "substationid", "equipmenttype", "equipmentid", "starttime")
 
@@ -21,14 +21,18 @@ VERSION_KEY = ("outageid", "substationid", "equipmenttype", "equipmentid", "star
 VERSION_RANK = ("lastchanged", "outagestatuscode", "endtime")
 
 _VOLUMES = ("totaldemand", "availablegeneration")
-_DEMAND_TOTALS = ("row_count", *(f"{name}_{kind}" for name in _VOLUMES for kind in ("count", "sum")))
+_DEMAND_TOTALS = (
+    "row_count",
+    *(f"{name}_{kind}" for name in _VOLUMES for kind in ("count", "sum")),
+)
 
 
 def upsert_outage_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the outage history in several deliveries, and give the latest version of each record."""
-    table = stored_outage_versions(output_location(spark, output_dir))
+    """Apply the outage history in several deliveries, and give each record's latest version."""
+    months = months_per_part(spark, data_dir, "outage_detail")
+    table = stored_outage_versions(output_location(spark, output_dir), months)
     records = read_table(spark, data_dir, "outage_detail").select(*VERSION_KEY, *VERSION_RANK)
     batch = replay_batch(F.year(parse_time(F.col("lastchanged"))))
     for number, delivery in split_by(records, batch).items():
@@ -36,11 +40,12 @@ def upsert_outage_versions(
     return table.read()
 
 
-def stored_outage_versions(folder: Location) -> StoredTable:
-    """The latest version of each outage record, in parts by the year of its planned start."""
-    schema = schema_of("outage_detail", *VERSION_KEY, "endtime", "outagestatuscode")
-    start_year = F.year(parse_time(F.col("starttime")))
-    return StoredTable(folder / "outage_versions", f"{schema}, lastchanged timestamp_ntz", start_year)
+def stored_outage_versions(folder: Location, part_months: int = 1) -> StoredTable:
+    """The latest version of each outage record, in parts by the month of its planned start."""
+    as_received = schema_of("outage_detail", *VERSION_KEY, "endtime", "outagestatuscode")
+    schema = f"{as_received}, lastchanged timestamp_ntz"
+    start_month = month_number(parse_time(F.col("starttime")))
+    return StoredTable(folder / "outage_versions", schema, start_month, part_months)
 
 
 def deliver_outage_records(table: StoredTable, delivery: str, records: DataFrame) -> None:
@@ -63,7 +68,9 @@ def upsert_daily_demand(
 
 def stored_demand_totals(folder: Location) -> StoredTable:
     """Counts and sums per day and region. Unlike means, late rows can simply be added to them."""
-    totals = (f"{name} {'double' if name.endswith('_sum') else 'bigint'}" for name in _DEMAND_TOTALS)
+    totals = (
+        f"{name} {'double' if name.endswith('_sum') else 'bigint'}" for name in _DEMAND_TOTALS
+    )
     schema = ", ".join(["obs_date date", "regionid string", *totals])
     return StoredTable(folder / "daily_demand", schema, F.year("obs_date"))
 
@@ -75,7 +82,11 @@ def deliver_demand_records(table: StoredTable, delivery: str, records: DataFrame
         .groupBy(day_of("settlementdate").alias("obs_date"), "regionid")
         .agg(
             F.expr("count(*) AS row_count"),
-            *(F.expr(f"{kind}({name}) AS {name}_{kind}") for name in _VOLUMES for kind in ("count", "sum")),
+            *(
+                F.expr(f"{kind}({name}) AS {name}_{kind}")
+                for name in _VOLUMES
+                for kind in ("count", "sum")
+            ),
         )
     )
     table.merge(delivery, days, _added_totals)
@@ -93,4 +104,6 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def _added_totals(days: DataFrame) -> DataFrame:
-    return days.groupBy(*DAY_KEYS).agg(*(F.expr(f"sum({name}) AS {name}") for name in _DEMAND_TOTALS))
+    return days.groupBy(*DAY_KEYS).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in _DEMAND_TOTALS)
+    )

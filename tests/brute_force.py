@@ -13,7 +13,9 @@ from fractions import Fraction
 
 
 def normalized(name: str | None) -> str:
-    return "".join(letter for letter in (name or "").lower() if letter.isascii() and letter.isalnum())
+    return "".join(
+        letter for letter in (name or "").lower() if letter.isascii() and letter.isalnum()
+    )
 
 
 def common_length(a: str, b: str) -> int:

@@ -91,7 +91,9 @@ def _same(one: object, other: object) -> bool:
 
 
 def _order(row: tuple) -> list:
-    return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is not None, round(value, 6) if isinstance(value, float) else value) for value in row
+    ]
 
 
 def _arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:

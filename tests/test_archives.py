@@ -17,7 +17,9 @@ from gridpanel.sources import archives
 from tests import brute_force
 from tests.support import assert_rows, at, report, write_tables, zipped
 
-PRICES = report("SETTLEMENTDATE,REGIONID,RRP", *(f'"2020/01/01 12:00:00",R1,{n}' for n in range(100)))
+PRICES = report(
+    "SETTLEMENTDATE,REGIONID,RRP", *(f'"2020/01/01 12:00:00",R1,{n}' for n in range(100))
+)
 
 
 def sample_archives(data_dir):
@@ -26,7 +28,9 @@ def sample_archives(data_dir):
 
 
 def with_archives(folder: Path, contents: dict[str, bytes]) -> str:
-    return write_tables(folder, report_archives=[(name, at("2020-01-01"), data) for name, data in contents.items()])
+    return write_tables(
+        folder, report_archives=[(name, at("2020-01-01"), data) for name, data in contents.items()]
+    )
 
 
 def files_in(folder: Path) -> dict[str, bytes]:
@@ -34,18 +38,28 @@ def files_in(folder: Path) -> dict[str, bytes]:
 
 
 def test_extracted_files_are_the_winning_members(spark, data_dir, tmp_path):
-    members = sorted((name, *member) for name, found in sample_archives(data_dir).items() for member in found or [])
+    members = sorted(
+        (name, *member)
+        for name, found in sample_archives(data_dir).items()
+        for member in found or []
+    )
     winners = {Path(path).name: (name, path, data) for name, path, data in members}
     assert_rows(
         jobs.extract_archives(spark, data_dir, str(tmp_path)),
-        [(file, name, path, len(data), hashlib.sha256(data).hexdigest()) for file, (name, path, data) in winners.items()],
+        [
+            (file, name, path, len(data), hashlib.sha256(data).hexdigest())
+            for file, (name, path, data) in winners.items()
+        ],
     )
     assert files_in(tmp_path / "reports") == {file: data for file, (*_, data) in winners.items()}
 
 
 def test_extraction_resumes_and_leaves_finished_work_alone(spark, tmp_path, monkeypatch):
     out = tmp_path / "out put"
-    first = {"b.zip": zipped({"deep/x.csv": "from b", "y.CSV": "kept", "z.txt": "no"}), "bad.zip": b""}
+    first = {
+        "b.zip": zipped({"deep/x.csv": "from b", "y.CSV": "kept", "z.txt": "no"}),
+        "bad.zip": b"",
+    }
     data_dir = with_archives(tmp_path / "first", first)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(archive_jobs, "unpack_members", lambda *_: 1 / 0)
@@ -53,12 +67,18 @@ def test_extraction_resumes_and_leaves_finished_work_alone(spark, tmp_path, monk
     assert jobs.extract_archives(spark, data_dir, str(out)).count() == 2
     written_at = (out / "reports/y.CSV").stat().st_mtime_ns
 
-    later = {"a.zip": zipped({"y.CSV": "loses"}), "b.zip": b"not opened again", "c.zip": zipped({"x.csv": "from c"})}
+    later = {
+        "a.zip": zipped({"y.CSV": "loses"}),
+        "b.zip": b"not opened again",
+        "c.zip": zipped({"x.csv": "from c"}),
+    }
     files = jobs.extract_archives(spark, with_archives(tmp_path / "later", later), str(out))
     assert_rows(files.select("file_name", "archive_name"), [("x.csv", "c.zip"), ("y.CSV", "b.zip")])
     assert files_in(out / "reports") == {"x.csv": b"from c", "y.CSV": b"kept"}
     assert (out / "reports/y.CSV").stat().st_mtime_ns == written_at
-    assert_rows(spark.read.parquet(str(out / "corrupt_archives")).select("archive_name"), [("bad.zip",)])
+    assert_rows(
+        spark.read.parquet(str(out / "corrupt_archives")).select("archive_name"), [("bad.zip",)]
+    )
 
 
 def test_zipped_reports_match_brute_force(spark, data_dir):
@@ -76,10 +96,17 @@ def test_zipped_reports_match_brute_force(spark, data_dir):
 
 def test_a_fault_anywhere_skips_the_whole_member_or_archive(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "CHUNK_BYTES", 300)
-    members = {"good.csv": PRICES, "late_fault.csv": PRICES + "\nD,,,,,,,", "empty.csv": "", "binary.csv": b"\xff\n\xfe"}
+    members = {
+        "good.csv": PRICES,
+        "late_fault.csv": PRICES + "\nD,,,,,,,",
+        "empty.csv": "",
+        "binary.csv": b"\xff\n\xfe",
+    }
     contents = {
         "PUBLIC_DVD_DISPATCHPRICE_1.zip": zipped(members),
-        "PUBLIC_DVD_DISPATCHPRICE_2#.zip": zipped({"good.csv": PRICES, "note.txt": "intact"}).replace(b"intact", b"broken"),
+        "PUBLIC_DVD_DISPATCHPRICE_2#.zip": zipped(
+            {"good.csv": PRICES, "note.txt": "intact"}
+        ).replace(b"intact", b"broken"),
         "PUBLIC_DVD_DISPATCHPRICE_3.zip": zipped(members)[:-30],
         "PUBLIC_DVD_PREDISPATCHPRICE_D_4.zip": zipped(members),
     }
@@ -88,7 +115,10 @@ def test_a_fault_anywhere_skips_the_whole_member_or_archive(spark, tmp_path, mon
     daily = jobs.read_zipped_reports(spark, str(tmp_path), str(tmp_path / "out"))
     assert_rows(daily, [("DISPATCHPRICE", date(2020, 1, 1), "R1", 100, 49.5)])
     skipped = spark.read.parquet(str(tmp_path / "out/skipped_inputs")).collect()
-    assert {row.member_path or row.archive_name for row in skipped} == {*list(members)[1:], *list(contents)[1:3]}
+    assert {row.member_path or row.archive_name for row in skipped} == {
+        *list(members)[1:],
+        *list(contents)[1:3],
+    }
 
 
 def test_streamed_archives_match_brute_force(spark, data_dir):

@@ -18,7 +18,9 @@ def read(data_dir, table):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = {label: counts for label, *counts in expected(data_dir, "exact_distinct_outages").fetchall()}
+    exact = {
+        label: counts for label, *counts in expected(data_dir, "exact_distinct_outages").fetchall()
+    }
     for label, rows, *estimates in jobs.approx_distinct_outages(spark, data_dir).collect():
         true_rows, *true_counts = exact.pop(label)
         assert (rows, estimates) == (true_rows, pytest.approx(true_counts, rel=0.05, abs=2))
@@ -46,30 +48,42 @@ def test_the_quick_match_gives_up_only_weak_codes(spark, data_dir):
 
 def test_outage_regression_matches_numpy(spark, data_dir):
     predictors = ["rainfall", "maxtemp", *LAGGED_WEATHER]
-    days = expected(data_dir, "study_panel").df().merge(expected(data_dir, "panel_lag_features").df())
+    days = expected(data_dir, "study_panel").df().merge(
+        expected(data_dir, "panel_lag_features").df()
+    )
     wanted = []
     for region, rows in days.dropna(subset=[*predictors, "outage_count"]).groupby("regionid"):
-        x, y = np.column_stack([np.ones(len(rows)), rows[predictors]]), rows.outage_count.to_numpy(float)
+        x, y = np.column_stack(
+            [np.ones(len(rows)), rows[predictors]]
+        ), rows.outage_count.to_numpy(float)
         fit, _, rank, _ = np.linalg.lstsq(x, y)
         explained = 1 - np.var(y - x @ fit) / np.var(y)
         if rank == x.shape[1]:
-            wanted += [(region, *term, len(y), explained) for term in zip(["intercept", *predictors], fit)]
+            wanted += [
+                (region, *term, len(y), explained) for term in zip(["intercept", *predictors], fit)
+            ]
     assert_rows(jobs.outage_weather_regression(spark, data_dir), wanted)
 
 
 def test_demand_model_matches_numpy(spark, data_dir):
-    records = read(data_dir, "region_summary").dropna(subset=["settlementdate", "regionid", "totaldemand"])
+    records = read(data_dir, "region_summary").dropna(
+        subset=["settlementdate", "regionid", "totaldemand"]
+    )
     records["obs_date"] = records.settlementdate.dt.normalize()
     records = records.merge(expected(data_dir, "weather_daily").df().dropna(subset=["maxtemp"]))
     found = {row[0]: row[1:] for row in jobs.demand_temperature_model(spark, data_dir).collect()}
     for region, rows in records.groupby("regionid"):
         angle = 2 * np.pi * (rows.settlementdate - rows.obs_date).dt.total_seconds() / 86400
         t, y, tested = rows.maxtemp, rows.totaldemand.to_numpy(), rows.obs_date.dt.year == 2024
-        x = np.column_stack([t**0, t, t * t, rows.obs_date.dt.weekday >= 5, np.sin(angle), np.cos(angle)])
+        x = np.column_stack(
+            [t**0, t, t * t, rows.obs_date.dt.weekday >= 5, np.sin(angle), np.cos(angle)]
+        )
         fit, _, rank, _ = np.linalg.lstsq(x[~tested], y[~tested])
         error = np.sqrt(np.mean((y - x @ fit)[tested] ** 2)) if tested.any() else None
         if rank == x.shape[1]:
-            assert found.pop(region) == pytest.approx((*fit, sum(~tested), sum(tested), error), rel=1e-8)
+            assert found.pop(region) == pytest.approx(
+                (*fit, sum(~tested), sum(tested), error), rel=1e-8
+            )
     assert not found
 
 
@@ -94,7 +108,9 @@ def test_weather_regimes_are_tight_stable_and_ordered_by_heat(spark, data_dir, t
 
 def test_spike_probabilities_beat_simple_baselines(spark, data_dir):
     keys = ["regionid", "settlementdate"]
-    volumes = read(data_dir, "region_summary").groupby(keys)[["totaldemand", "availablegeneration"]].mean()
+    volumes = read(data_dir, "region_summary").groupby(keys)[
+        ["totaldemand", "availablegeneration"]
+    ].mean()
     intervals = volumes.join(read(data_dir, "dispatch_price").groupby(keys).rrp.max()).dropna()
     intervals = intervals.query("availablegeneration > 0").reset_index()
     past = intervals.settlementdate.dt.year < 2024
@@ -103,7 +119,9 @@ def test_spike_probabilities_beat_simple_baselines(spark, data_dir):
 
     def area_under_curve(scores):
         spikes, others = scored.is_spike.sum(), (~scored.is_spike).sum()
-        return (scores.rank()[scored.is_spike].sum() - spikes * (spikes + 1) / 2) / (spikes * others)
+        return (
+            scores.rank()[scored.is_spike].sum() - spikes * (spikes + 1) / 2
+        ) / (spikes * others)
 
     def log_loss(chance):
         return -np.log(np.where(scored.is_spike, chance, 1 - chance)).mean()
@@ -117,7 +135,9 @@ def test_spike_probabilities_beat_simple_baselines(spark, data_dir):
 def test_a_history_without_spikes_gives_a_small_chance(spark):
     schema = "regionid string, settlementdate timestamp_ntz, is_spike boolean, load double"
     calm = frame(spark, schema, [("R1", at("2020-01-01"), False, load / 10) for load in range(8)])
-    assert_rows(score_intervals(calm, fit_spike_model(calm)).select("spike_probability"), [(0.1,)] * 8)
+    assert_rows(
+        score_intervals(calm, fit_spike_model(calm)).select("spike_probability"), [(0.1,)] * 8
+    )
 
 
 def test_the_learned_match_beats_plain_similarity_on_held_out_codes(spark, data_dir, tmp_path):
@@ -127,12 +147,19 @@ def test_the_learned_match_beats_plain_similarity_on_held_out_codes(spark, data_
     assert sorted(learned.substationid) == sorted(plain.substationid)
     assert learned.confidence.between(0, 1).all()
     assert len(learned.merge(held_out)) > len(plain.merge(held_out))
-    assert spark.read.parquet(str(tmp_path / "holdout_accuracy")).first().code_count == len(held_out)
+    assert spark.read.parquet(
+        str(tmp_path / "holdout_accuracy")
+    ).first().code_count == len(held_out)
 
 
 def test_without_labels_every_code_gets_its_most_similar_station(spark):
     codes = frame(spark, "substationid string", [("K4_FERN",), ("--",), ("0071",)])
     schema = "station_no bigint, station_name string, regionid string"
-    pairs = candidate_pairs(codes, frame(spark, schema, [(1, None, "R1"), (2, "Fern", "R2"), (3, "Fig 71", "R3")]))
+    pairs = candidate_pairs(
+        codes, frame(spark, schema, [(1, None, "R1"), (2, "Fern", "R2"), (3, "Fig 71", "R3")])
+    )
     weights = fit_match_model(pairs, frame(spark, "substationid string, station_no bigint", []))
-    assert_rows(choose_stations(pairs, weights).drop("confidence"), [("K4_FERN", 2, "R2"), ("--", 1, "R1"), ("0071", 3, "R3")])
+    assert_rows(
+        choose_stations(pairs, weights).drop("confidence"),
+        [("K4_FERN", 2, "R2"), ("--", 1, "R1"), ("0071", 3, "R3")],
+    )

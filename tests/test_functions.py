@@ -40,12 +40,22 @@ def test_only_the_exact_time_format_is_read(spark):
 def test_impossible_dates_are_null(spark):
     parts = [[2020, 2, 29], [1, 1, 1], [2021, 2, 29], [0, 1, 1], [10000, 1, 1], [2020, None, 1]]
     built = times.date_from_parts(*(F.col("x")[index] for index in range(3)))
-    assert evaluate(spark, "array<int>", parts, built) == [date(2020, 2, 29), date(1, 1, 1), *[None] * 4]
+    assert evaluate(spark, "array<int>", parts, built) == [
+        date(2020, 2, 29),
+        date(1, 1, 1),
+        *[None] * 4,
+    ]
 
 
 def test_durations_ignore_daylight_saving(spark):
-    night = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(at("2020-10-04 02:30"), at("2020-10-04 04:00:30"))])
-    assert tuple(night.select(times.minutes_between("a", "b"), times.minutes_between("b", "a")).first()) == (90.5, -90.5)
+    night = frame(
+        spark,
+        "a timestamp_ntz, b timestamp_ntz",
+        [(at("2020-10-04 02:30"), at("2020-10-04 04:00:30"))],
+    )
+    assert tuple(
+        night.select(times.minutes_between("a", "b"), times.minutes_between("b", "a")).first()
+    ) == (90.5, -90.5)
 
 
 def test_a_time_on_a_half_hour_ends_its_own_interval(spark):
@@ -55,61 +65,114 @@ def test_a_time_on_a_half_hour_ends_its_own_interval(spark):
         at("2020-01-01 23:35"): at("2020-01-02"),
         at("1969-12-31"): at("1969-12-31"),
     }
-    assert evaluate(spark, "timestamp_ntz", cases, times.interval_end("x", 30)) == list(cases.values())
+    assert evaluate(
+        spark, "timestamp_ntz", cases, times.interval_end("x", 30)
+    ) == list(cases.values())
 
 
 def test_bins_include_only_their_lower_edge(spark):
     values = [-1.0, 0.0, 5.0, 249.9, 250.0, None, math.nan]
-    assert evaluate(spark, "double", values, numbers.bin_number("x", [0, 5, 250])) == [None, 1, 2, 2, None, None, None]
-    assert evaluate(spark, "double", values, numbers.bin_number("x", [0, math.inf])) == [None, 1, 1, 1, 1, None, None]
+    assert evaluate(spark, "double", values, numbers.bin_number("x", [0, 5, 250])) == [
+        None,
+        1,
+        2,
+        2,
+        None,
+        None,
+        None,
+    ]
+    assert evaluate(spark, "double", values, numbers.bin_number("x", [0, math.inf])) == [
+        None,
+        1,
+        1,
+        1,
+        1,
+        None,
+        None,
+    ]
 
 
 def test_a_missing_value_is_never_above_a_threshold(spark):
     values = [35.0, 35.1, None, math.nan]
-    assert evaluate(spark, "double", values, numbers.is_above("x", 35)) == [False, True, False, False]
+    assert evaluate(spark, "double", values, numbers.is_above("x", 35)) == [
+        False,
+        True,
+        False,
+        False,
+    ]
 
 
 def test_normalised_names_keep_only_ascii_letters_and_digits(spark):
     names = [" Mt_Alder-2 ", "Évrøn Côte", "--", None]
-    assert evaluate(spark, "string", names, text.normalize_text("x")) == ["mtalder2", "vrncte", "", ""]
+    assert evaluate(spark, "string", names, text.normalize_text("x")) == [
+        "mtalder2",
+        "vrncte",
+        "",
+        "",
+    ]
 
 
 def test_fields_come_back_as_the_csv_module_wrote_them(spark):
     chance = random.Random(1)
     records = [
-        ["".join(chance.choices('ab ,"\\\né', k=chance.randint(0, 5))) for _ in range(chance.randint(2, 6))]
+        [
+            "".join(chance.choices('ab ,"\\\né', k=chance.randint(0, 5)))
+            for _ in range(chance.randint(2, 6))
+        ]
         for _ in range(500)
     ]
     records.append(['say ""' * 20_000, "end"])
     lines = []
     writer = csv.writer(type("Lines", (), {"write": lines.append}))
     writer.writerows(records)
-    split = evaluate(spark, "string", [line[:-1] for line in lines], csv_fields.text_fields(F.col("x")))
+    split = evaluate(
+        spark, "string", [line[:-1] for line in lines], F.expr(csv_fields.text_fields("x"))
+    )
     assert split == [[field or None for field in record] for record in records]
 
 
 def test_only_decimal_numbers_are_numbers(spark):
     cases = {"1.5": 1.5, '"-2"': -2.0, " 3 ": 3.0, "1e3": 1000.0, ".5": 0.5}
-    cases |= dict.fromkeys(["", "N/A", "nan", "NaN", "inf", "1d", "0x1p3", "-", "1.2.3", '"1,5"', None])
-    assert evaluate(spark, "string", cases, csv_fields.field_number(F.col("x"))) == list(cases.values())
+    cases |= dict.fromkeys(
+        ["", "N/A", "nan", "NaN", "inf", "1d", "0x1p3", "-", "1.2.3", '"1,5"', None]
+    )
+    assert evaluate(
+        spark, "string", cases, F.expr(csv_fields.field_number("x"))
+    ) == list(cases.values())
 
 
 def test_weighted_scores_of_typical_codes(spark):
-    pairs = frame(spark, "a string, b string", [("mtalder", "mountalder"), ("h12fern", "fern"), ("", "fern")])
-    assert sorted(row[0] for row in pairs.select(similarity.weighted_score("a", "b")).collect()) == [0, 82, 90]
+    pairs = frame(
+        spark, "a string, b string", [("mtalder", "mountalder"), ("h12fern", "fern"), ("", "fern")]
+    )
+    assert sorted(
+        row[0] for row in pairs.select(similarity.weighted_score("a", "b")).collect()
+    ) == [0, 82, 90]
 
 
 @pytest.mark.parametrize(
     ("scorer", "slow_score"),
-    [(similarity.WEIGHTED, brute_force.weighted_score), (similarity.EDIT_DISTANCE, brute_force.edit_score)],
+    [
+        (similarity.WEIGHTED, brute_force.weighted_score),
+        (similarity.EDIT_DISTANCE, brute_force.edit_score),
+    ],
     ids=["weighted", "edit"],
 )
 def test_scores_match_brute_force_and_stay_under_their_ceiling(spark, scorer, slow_score):
     chance = random.Random(2)
     lengths = [*range(18), *range(18), 31, 32, 33, 63, 64, 65, 100]
-    texts = [["".join(chance.choices("abcd1", k=chance.choice(lengths))) for _ in "ab"] for _ in range(1500)]
-    rows = [(a, b, sum(min(a.count(letter), b.count(letter)) for letter in set(a))) for a, b in texts]
-    ceiling = scorer.ceiling("shared", "least(length(a), length(b))", "greatest(length(a), length(b))")
-    scored = frame(spark, "a string, b string, shared int", rows).select("a", "b", scorer.score("a", "b"), ceiling)
+    texts = [
+        ["".join(chance.choices("abcd1", k=chance.choice(lengths))) for _ in "ab"]
+        for _ in range(1500)
+    ]
+    rows = [
+        (a, b, sum(min(a.count(letter), b.count(letter)) for letter in set(a))) for a, b in texts
+    ]
+    ceiling = scorer.ceiling(
+        "shared", "least(length(a), length(b))", "greatest(length(a), length(b))"
+    )
+    scored = frame(spark, "a string, b string, shared int", rows).select(
+        "a", "b", scorer.score("a", "b"), F.expr(ceiling)
+    )
     for a, b, score, bound in scored.collect():
         assert score == slow_score(a, b) <= bound, (a, b)

@@ -19,7 +19,7 @@ ORIGIN, TICK = at("2020-01-20"), timedelta(hours=3)
 
 
 def invented_events():
-    """Events on a coarse clock, so that many touch, coincide or end at midnight or a month's end."""
+    """Events on a coarse clock, so that many touch, coincide or end at midnight."""
     chance = random.Random(6)
     for _ in range(250):
         start = ORIGIN + TICK * chance.randrange(900)
@@ -78,7 +78,9 @@ def test_coverage_counts_overlaps_once(events):
 def test_peak_overlap_counts_each_member_once(events):
     wanted = []
     for key in "abc":
-        timeline = {instant: members for (own, instant), members in members_open().items() if own == key}
+        timeline = {
+            instant: members for (own, instant), members in members_open().items() if own == key
+        }
         peak_at = max(sorted(timeline), key=lambda instant: len(timeline[instant]))
         wanted.append((key, len(set.union(*timeline.values())), len(timeline[peak_at]), peak_at))
     assert_rows(intervals.peak_overlap(events, "key", "member", "opens", "closes"), wanted)
@@ -86,13 +88,23 @@ def test_peak_overlap_counts_each_member_once(events):
 
 def test_readings_within_an_interval_exclude_its_start(spark):
     chance = random.Random(7)
-    known = [(chance.choice("ab"), ORIGIN + TICK * chance.randrange(900), chance.uniform(-50, 9000)) for _ in range(800)]
-    unusable = [("a", EVENTS[0][3], math.nan), ("a", ORIGIN, None), ("a", None, 1.0), (None, ORIGIN, 1.0)]
+    known = [
+        (chance.choice("ab"), ORIGIN + TICK * chance.randrange(900), chance.uniform(-50, 9000))
+        for _ in range(800)
+    ]
+    unusable = [
+        ("a", EVENTS[0][3], math.nan),
+        ("a", ORIGIN, None),
+        ("a", None, 1.0),
+        (None, ORIGIN, 1.0),
+    ]
     readings = frame(spark, "key string, time timestamp_ntz, x double", known + unusable)
     spans = [*EVENTS, (None, 0, ORIGIN - TICK, ORIGIN + TICK)]
     wanted = []
     for key, member, start, end in spans:
         values = [x for own, time, x in known if own == key and start < time <= end]
         wanted.append((key, member, start, end, len(values), fmean(values) if values else None))
-    found = intervals.summarize_within(frame(spark, SCHEMA, spans), readings, "key", "opens", "closes", "time", "x")
+    found = intervals.summarize_within(
+        frame(spark, SCHEMA, spans), readings, "key", "opens", "closes", "time", "x"
+    )
     assert_rows(found, wanted)

@@ -17,7 +17,11 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 def series(spark):
     """A hot key with full blocks, and a sparse one whose blocks hold a single row or none."""
     chance = random.Random(3)
-    times = {"hot": chance.sample(range(400), 300), "sparse": chance.sample(range(400), 25), "lone": [7]}
+    times = {
+        "hot": chance.sample(range(400), 300),
+        "sparse": chance.sample(range(400), 25),
+        "lone": [7],
+    }
     rows = [
         (key, time // 10, time, chance.choice([None, *range(-9, 30)]))
         for key in times
@@ -45,7 +49,9 @@ def test_rolling_frames_reach_across_blocks(series, size):
 
 
 def test_rows_are_numbered_in_byte_order(spark):
-    names = [f"{prefix}{number}" for prefix in ("", " ", "a", "Z", "é", "😀", "ｚ") for number in range(40)]
+    names = [
+        f"{prefix}{number}" for prefix in ("", " ", "a", "Z", "é", "😀", "ｚ") for number in range(40)
+    ]
     numbered = number_rows(frame(spark, "name string", zip(names)), ["name"], "no")
     assert_rows(numbered, zip(sorted(names, key=str.encode), range(1, len(names) + 1)))
 

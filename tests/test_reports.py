@@ -20,9 +20,18 @@ from tests.support import assert_rows, at, frame, landed, report, write_tables
 
 NOON = '"2020/01/01 12:00:00"'
 MARKET_FILES = {
-    "DISPATCHPRICE/a#1 [x].CSV": report("SETTLEMENTDATE,REGIONID,RRP,ROP", f"{NOON},R1,10,1", f"{NOON},R1,N/A"),
-    "DISPATCHPRICE/b+c%.csv": report('NOTE,"RRP",REGIONID,SETTLEMENTDATE', f'"x, ""y""",30, R1,{NOON}', ",5,,soon", line_end="\r\n"),
-    "DISPATCHPRICE/long.csv": report("SETTLEMENTDATE,REGIONID,RRP", f"{NOON},R1,7", f"{NOON},R1,7,"),
+    "DISPATCHPRICE/a#1 [x].CSV": report(
+        "SETTLEMENTDATE,REGIONID,RRP,ROP", f"{NOON},R1,10,1", f"{NOON},R1,N/A"
+    ),
+    "DISPATCHPRICE/b+c%.csv": report(
+        'NOTE,"RRP",REGIONID,SETTLEMENTDATE',
+        f'"x, ""y""",30, R1,{NOON}',
+        ",5,,soon",
+        line_end="\r\n",
+    ),
+    "DISPATCHPRICE/long.csv": report(
+        "SETTLEMENTDATE,REGIONID,RRP", f"{NOON},R1,7", f"{NOON},R1,7,"
+    ),
     "DISPATCHPRICE/keyless.csv": report("settlementdate,REGIONID,RRP", f"{NOON},R1,7"),
     "DISPATCHPRICE/page.csv": "<html>\n<p>Not found</p>",
     "DISPATCHPRICE/draft.csv.tmp": report("SETTLEMENTDATE,REGIONID,RRP", f"{NOON},R1,7"),
@@ -59,9 +68,18 @@ def test_columns_are_matched_by_name_in_each_file(spark, as_on_a_cluster):
     noon = at("2020-01-01 12:00")
     assert_rows(
         records.select("line_no", "settlementdate", "regionid", "rrp", "rop"),
-        [(3, noon, "R1", 10, 1), (4, noon, "R1", None, None), (3, noon, " R1", 30, None), (4, None, None, 5, None)],
+        [
+            (3, noon, "R1", 10, 1),
+            (4, noon, "R1", None, None),
+            (3, noon, " R1", 30, None),
+            (4, None, None, 5, None),
+        ],
     )
-    assert sorted(row.verdict for row in skipped.collect()) == ["long_record", "missing_key", "no_header"]
+    assert sorted(row.verdict for row in skipped.collect()) == [
+        "long_record",
+        "missing_key",
+        "no_header",
+    ]
 
 
 def test_a_rerun_replaces_the_daily_tables_and_never_reads_them(spark, tmp_path):
@@ -77,8 +95,13 @@ def test_a_rerun_replaces_the_daily_tables_and_never_reads_them(spark, tmp_path)
 
 def test_rejected_files_are_quarantined_whole(spark, tmp_path):
     data_dir = write_tables(tmp_path, landed_lines=landed(MARKET_FILES))
-    verdicts = {row.file_path: row.verdict for row in jobs.quarantine_reports(spark, data_dir, data_dir).collect()}
-    rejected = {path: MARKET_FILES[path] for path, verdict in verdicts.items() if verdict != "accepted"}
+    verdicts = {
+        row.file_path: row.verdict
+        for row in jobs.quarantine_reports(spark, data_dir, data_dir).collect()
+    }
+    rejected = {
+        path: MARKET_FILES[path] for path, verdict in verdicts.items() if verdict != "accepted"
+    }
     wanted = [(*line, verdicts[line[0]]) for line in landed(rejected)]
     assert_rows(spark.read.parquet(f"{data_dir}/quarantine"), wanted)
 
@@ -86,7 +109,9 @@ def test_rejected_files_are_quarantined_whole(spark, tmp_path):
 def test_raw_files_are_numbered_across_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     files = {path: text for path, text in MARKET_FILES.items() if path.count("/") == 1}
-    files["VOLUME#1.CSV"] = "\n".join(f"{number},é\r" if number % 7 else "" for number in range(2000))
+    files["VOLUME#1.CSV"] = "\n".join(
+        f"{number},é\r" if number % 7 else "" for number in range(2000)
+    )
     folder = tmp_path / "landing [1] é"
     for path, text in {**files, "notes.txt": "x", "results/part-0.csv": "x"}.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
@@ -95,7 +120,9 @@ def test_raw_files_are_numbered_across_splits(spark, tmp_path, configure):
 
 
 @pytest.mark.parametrize("block_size", [1, 7])
-def test_records_end_where_the_csv_module_ends_them(spark, monkeypatch, as_on_a_cluster, block_size):
+def test_records_end_where_the_csv_module_ends_them(
+    spark, monkeypatch, as_on_a_cluster, block_size
+):
     monkeypatch.setattr(landing, "LINES_PER_BLOCK", block_size)
     chance = random.Random(block_size)
     files = {name: "".join(chance.choices('D,,"x\n', k=1500)) + "x" for name in "abc"}
@@ -111,11 +138,20 @@ def test_records_end_where_the_csv_module_ends_them(spark, monkeypatch, as_on_a_
 def test_outage_values_go_by_position(spark):
     reason = '"one\r\nD,two, ""quoted"" \\"'
     files = {
-        "x#network#outagedetail#2.csv": report("WRONG", f"7, 007 ,,,,,,,,1.5,9999999999,,,{reason},1,,,,8,extra", "x", line_end="\r\n"),
+        "x#network#outagedetail#2.csv": report(
+            "WRONG", f"7, 007 ,,,,,,,,1.5,9999999999,,,{reason},1,,,,8,extra", "x", line_end="\r\n"
+        ),
         "old/NETWORK_OUTAGEDETAIL.CSV": report("OUTAGEID", "1"),
         "NETWORK_OUTAGEDETAIL.txt": report("OUTAGEID", "2"),
     }
-    picked = ["outageid", "substationid", "resubmitoutageid", "recalltimeday", "reason", "elementid"]
+    picked = [
+        "outageid",
+        "substationid",
+        "resubmitoutageid",
+        "recalltimeday",
+        "reason",
+        "elementid",
+    ]
     assert_rows(
         parse_outage_reports(lines_of(spark, files)).select(picked),
         [(7, " 007 ", None, None, 'one\r\nD,two, "quoted" \\', 8), (None,) * 6],
@@ -123,14 +159,18 @@ def test_outage_values_go_by_position(spark):
 
 
 def test_the_envelope_may_repeat_a_column_name(spark):
-    text = 'C\nI,NETWORK,OUTAGESTATUSCODE,1,DESCRIPTION,OUTAGESTATUSCODE\r\nD,NETWORK,OUTAGESTATUSCODE,1,"Off, for now",OFF\r'
+    envelope = "NETWORK,OUTAGESTATUSCODE,1"
+    text = f'C\nI,{envelope},DESCRIPTION,OUTAGESTATUSCODE\r\nD,{envelope},"Off, for now",OFF\r'
     codes = parse_status_codes(lines_of(spark, {"A#NETWORK_OUTAGESTATUSCODE#1.CSV": text}))
     assert_rows(codes, [("OFF", "Off, for now")])
 
 
 def test_weather_files_are_read_under_their_own_headers(spark):
     files = {
-        "weather/Port_Ash_MaxTemp.CSV": 'Day,Month,Year,"Top Temperature, C",Days of temperature\r\n01,02,2020,31.5,1\r\n\r\n30,2,2020,nan,1',
+        "weather/Port_Ash_MaxTemp.CSV": (
+            'Day,Month,Year,"Top Temperature, C",Days of temperature\r\n'
+            "01,02,2020,31.5,1\r\n\r\n30,2,2020,nan,1"
+        ),
         "weather/elm_rainfall.csv": "Year,Month,Day,Temperature\n2020,1,1,20",
         "weather/_rainfall.csv": "Year,Month,Day,Rainfall\n2020,1,1,2",
         "weather/elm_sunshine.csv": "Year,Month,Day,Rainfall\n2020,1,1,2",

@@ -13,7 +13,9 @@ def days(spark):
 
     def build(*values):
         rows = [("a", place**2, value) for place, value in enumerate(values)]
-        return frame(spark, "key string, day int, x double", [*rows, ("b", -1, 99.0), ("b", 99, 99.0)])
+        return frame(
+            spark, "key string, day int, x double", [*rows, ("b", -1, 99.0), ("b", 99, 99.0)]
+        )
 
     return build
 
@@ -45,7 +47,9 @@ def test_lags_count_rows(days):
 
 
 def test_rolling_deviation_needs_two_values(days):
-    rolled = days(10, 20, 30, None, None).withColumn("std", series.rolling_std("x", "key", "day", 3))
+    rolled = days(10, 20, 30, None, None).withColumn(
+        "std", series.rolling_std("x", "key", "day", 3)
+    )
     assert column(rolled, "std") == pytest.approx([None, 50**0.5, 10, 50**0.5, None])
 
 

@@ -13,7 +13,9 @@ from tests.support import assert_rows, frame
 def invented_names(seed: int, count: int) -> list[str | None]:
     chance = random.Random(seed)
     lengths = [1, 2, 3, 4, 5, 6, 7, 8, 9, 12, 17, 30]
-    names = ["".join(chance.choices("aabcdeefgh12 _", k=chance.choice(lengths))) for _ in range(count)]
+    names = [
+        "".join(chance.choices("aabcdeefgh12 _", k=chance.choice(lengths))) for _ in range(count)
+    ]
     return [*names, names[0].upper(), "--", "", None]
 
 
@@ -23,7 +25,9 @@ STATIONS = list(enumerate(invented_names(2, 90) + CODES[:5]))
 
 def ranking(code, slow_score):
     text = brute_force.normalized(code)
-    return sorted((-slow_score(text, brute_force.normalized(name)), no, name) for no, name in STATIONS)
+    return sorted(
+        (-slow_score(text, brute_force.normalized(name)), no, name) for no, name in STATIONS
+    )
 
 
 @pytest.fixture
@@ -48,7 +52,9 @@ def test_finds_what_scoring_every_pair_finds(sides, scorer, slow_score, top):
 
 def test_no_strong_match_is_missed(sides, as_on_a_cluster):
     winners = ((code, *ranking(code, brute_force.weighted_score)[0]) for code in CODES)
-    wanted = [(code, no, name, -negated, 1) for code, negated, no, name in winners if -negated >= 80]
+    wanted = [
+        (code, no, name, -negated, 1) for code, negated, no, name in winners if -negated >= 80
+    ]
     assert_rows(strong_matches(*sides, "code", "name", "no", 80), wanted)
 
 

@@ -31,7 +31,12 @@ def test_quantiles_of_groups_spread_over_many_blocks(spark, as_on_a_cluster):
 
 
 def test_box_summary(spark, as_on_a_cluster):
-    samples = {"outlier": [1, 2, 3, 4, 100], "on the fence": [-1, 2, 3, 4, 7], "single": [5], "none": [None]}
+    samples = {
+        "outlier": [1, 2, 3, 4, 100],
+        "on the fence": [-1, 2, 3, 4, 7],
+        "single": [5],
+        "none": [None],
+    }
     rows = frame(spark, "key string, x int", [(key, x) for key in samples for x in samples[key]])
     assert_rows(
         box_summary(rows, ["key"], "x"),
@@ -57,7 +62,13 @@ def test_profiles_cover_columns_without_values(spark):
 
 
 def test_correlations_use_pairwise_complete_rows(spark):
-    rows = [(1.0, 2.0, 0.1), (2.0, 4.0, 0.1), (3.0, 7.0, 0.1), (math.nan, 100.0, 0.1), (9.0, None, None)]
+    rows = [
+        (1.0, 2.0, 0.1),
+        (2.0, 4.0, 0.1),
+        (3.0, 7.0, 0.1),
+        (math.nan, 100.0, 0.1),
+        (9.0, None, None),
+    ]
     table = frame(spark, "x double, y double, flat double", rows).repartition(3)
     cells = {(a, b): (n, r) for a, b, n, r in correlation_matrix(table, table.columns).collect()}
     assert len(cells) == 9
@@ -74,7 +85,9 @@ def test_an_empty_table_still_has_a_matrix(spark):
 def test_welch_ttest(spark):
     rows = [(False, x, 0.1, x, x) for x in (1, 2, 3, 4)]
     rows += [(True, x, 0.7, 5 if x == 2 else None, 9) for x in (2, 4, 6, 8, 10)]
-    table = frame(spark, "flag boolean, usual int, constant double, too_few int, one_flat int", rows)
+    table = frame(
+        spark, "flag boolean, usual int, constant double, too_few int, one_flat int", rows
+    )
     tests = {row[0]: row[1:] for row in welch_ttest(table, "flag", table.columns[1:]).collect()}
     assert tests["usual"] == pytest.approx((4, 5, 2.5, 6, -2.251436, 5.520788, 0.069134), abs=1e-6)
     assert tests["constant"][4:] == tests["too_few"][4:] == (None, None, None)
@@ -94,7 +107,9 @@ def test_least_squares_fits_only_groups_with_a_unique_solution(spark):
         "flat predictor": (a, np.full(50, 0.1), y),
         "too few": (a[:2], b[:2], y[:2]),
     }
-    rows = [(key, *row) for key in groups for row in zip(*groups[key])] + [("sound", None, 1.0, 1.0)]
+    rows = [(key, *row) for key in groups for row in zip(*groups[key])] + [
+        ("sound", None, 1.0, 1.0)
+    ]
     table = frame(spark, "key string, a double, b double, y double", rows)
     fits = {fit.key: fit for fit in least_squares(table, ["key"], ["a", "b"], "y").collect()}
     wanted, (residual,), *_ = np.linalg.lstsq(np.column_stack([np.ones(50), a, b]), y)
@@ -108,11 +123,15 @@ def test_least_squares_fits_only_groups_with_a_unique_solution(spark):
 def test_outer_panel_keeps_every_key(spark):
     left = frame(spark, "key int, x double", [(1, 1.0), (2, None)])
     right = frame(spark, "key int, y string", [(2, "two"), (3, "three")])
-    assert_rows(outer_panel([left, right], ["key"]), [(1, 1.0, None), (2, None, "two"), (3, None, "three")])
+    assert_rows(
+        outer_panel([left, right], ["key"]), [(1, 1.0, None), (2, None, "two"), (3, None, "three")]
+    )
     with pytest.raises(ValueError, match="'x'"):
         outer_panel([left, left], ["key"])
 
 
 def test_pivot_tells_a_null_value_from_an_absent_row(spark):
     rows = frame(spark, "day int, region string, x int", [(1, "A", None), (1, "B", 2), (2, "C", 5)])
-    assert_rows(pivot_sum(rows, ["day"], "region", "x", {"A": "a", "B": "b"}), [(1, 0, 2), (2, None, None)])
+    assert_rows(
+        pivot_sum(rows, ["day"], "region", "x", {"A": "a", "B": "b"}), [(1, 0, 2), (2, None, None)]
+    )

@@ -41,7 +41,9 @@ def test_a_failed_delivery_leaves_the_last_table_readable(spark, open_table):
     rows = frame(spark, TOTALS, [(1, 1), (11, 1)])
     open_table().merge("first", rows, added)
     with pytest.raises(Exception, match="stopped"):
-        open_table().merge("second", rows, lambda both: both.where("raise_error('stopped') IS NULL"))
+        open_table().merge(
+            "second", rows, lambda both: both.where("raise_error('stopped') IS NULL")
+        )
     assert_rows(open_table().read(), [(1, 1), (11, 1)])
     open_table().merge("second", rows, added)
     assert_rows(open_table().read(), [(1, 2), (11, 2)])
@@ -57,9 +59,16 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     chance = random.Random(10)
-    texts = ["".join(chance.choices('a0 ,"\\\n\r\t#é😀', k=chance.randint(1, 6))) for _ in range(600)]
-    rows = [(one, at("2020-10-04 02:30:07"), other) for one, other in zip(texts, [*texts[1:], "x" * 70_000])]
-    table = frame(spark, "one string, time timestamp_ntz, other string", [*rows, ("null", None, "")])
+    texts = [
+        "".join(chance.choices('a0 ,"\\\n\r\t#é😀', k=chance.randint(1, 6))) for _ in range(600)
+    ]
+    rows = [
+        (one, at("2020-10-04 02:30:07"), other)
+        for one, other in zip(texts, [*texts[1:], "x" * 70_000])
+    ]
+    table = frame(
+        spark, "one string, time timestamp_ntz, other string", [*rows, ("null", None, "")]
+    )
     out = OutputFolder(spark, str(tmp_path))
     out.write_csv("export", table)
     assert_rows(out.write_csv("export", table), [*rows, ("null", None, None)])
@@ -72,7 +81,9 @@ def test_a_csv_header_must_fit_the_schema(spark, tmp_path):
 
 
 def test_a_small_table_may_be_given_as_csv(spark, tmp_path):
-    (tmp_path / "market_regions.csv").write_bytes(b"regionid,city,state_name\r\nR1,elm,East Vale\r\n")
+    (tmp_path / "market_regions.csv").write_bytes(
+        b"regionid,city,state_name\r\nR1,elm,East Vale\r\n"
+    )
     assert_rows(read_table(spark, str(tmp_path), "market_regions"), [("R1", "elm", "East Vale")])
 
 
@@ -91,7 +102,9 @@ def test_scratch_tables_go_to_the_sessions_shared_folder(spark, tmp_path, config
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster = Mock(
+        **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+    )
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -11,7 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from gridpanel.schemas import schema_of
 from gridpanel.storage.files import Journal, Location
-from gridpanel.streaming import archives, daily_outages, daily_prices, heatwaves, price_demand, upserts
+from gridpanel.streaming import (
+    archives,
+    daily_outages,
+    daily_prices,
+    heatwaves,
+    price_demand,
+    upserts,
+)
 from gridpanel.streaming.inbox import read_inbox
 from tests.support import assert_rows, at, frame, zipped
 
@@ -26,7 +33,9 @@ def land(spark, folder):
     """Add rows to a table's inbox, and give the inbox as a stream."""
 
     def deliver(table, *rows):
-        frame(spark, schema_of(table), rows).coalesce(1).write.parquet((folder / table).path, "append")
+        frame(spark, schema_of(table), rows).coalesce(1).write.parquet(
+            (folder / table).path, "append"
+        )
         return read_inbox(folder / table, schema_of(table))
 
     return deliver
@@ -34,7 +43,7 @@ def land(spark, folder):
 
 @pytest.fixture
 def run_with_a_stop(monkeypatch):
-    """Run a stream that stops just after its first commit, before Spark notes it, and restart it."""
+    """Stop a stream just after its first commit, before Spark notes it, and restart it."""
 
     def run(start):
         save, saves = Journal.save, count()
@@ -44,7 +53,9 @@ def run_with_a_stop(monkeypatch):
             if next(saves) == 0:
                 raise RuntimeError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             patch.setattr(Journal, "save", save_and_stop)
             start().awaitTermination()
         start().awaitTermination()
@@ -72,7 +83,9 @@ def test_new_substations_are_matched_as_they_appear(spark, folder, land, run_wit
 
     schema = "station_no bigint, station_name string, state_name string, regionid string"
     stations = frame(spark, schema, [(1, "Alder", "East", "R1"), (2, "Fern Hill", "West", "R2")])
-    daily_outages.follow_outages(land("outage_detail", outage("ALDR")), stations, folder).awaitTermination()
+    daily_outages.follow_outages(
+        land("outage_detail", outage("ALDR")), stations, folder
+    ).awaitTermination()
     later = land("outage_detail", outage("ALDR"), outage("FERN_HL"), outage("ALDER_2", None))
     run_with_a_stop(lambda: daily_outages.follow_outages(later, stations, folder))
     mapping = daily_outages.stored_mapping(folder).read().select("substationid", "regionid")
@@ -91,7 +104,10 @@ def test_an_alert_is_raised_once_by_the_batch_that_completes_it(folder, land, ru
     missing_day = readings((2, 40.0))
     run_with_a_stop(lambda: heatwaves.follow_readings(missing_day, folder))
     heatwaves.follow_readings(readings((2, 41.0), (3, 36.0), (6, 36.0)), folder).awaitTermination()
-    assert_rows(heatwaves.stored_alerts(folder).read(), [("elm", date(2020, 1, 3)), ("elm", date(2020, 1, 4))])
+    assert_rows(
+        heatwaves.stored_alerts(folder).read(),
+        [("elm", date(2020, 1, 3)), ("elm", date(2020, 1, 4))],
+    )
 
 
 def test_feeds_pair_whichever_comes_first(folder, land, run_with_a_stop):
@@ -101,11 +117,20 @@ def test_feeds_pair_whichever_comes_first(folder, land, run_with_a_stop):
         keys = {"settlementdate": interval, "regionid": "R1", "runno": run, "intervention": 0}
         return keys | {"lastchanged": published and at(f"2020-01-01 {published}")} | values
 
-    prices = land("dispatch_price", record(1, "10:00", rrp=1.0), record(2, "10:00", rrp=2.0), record(4, None, rrp=4.0))
+    prices = land(
+        "dispatch_price",
+        record(1, "10:00", rrp=1.0),
+        record(2, "10:00", rrp=2.0),
+        record(4, None, rrp=4.0),
+    )
     demand = land("region_summary", record(3, "10:59", totaldemand=30.0), record(4, "10:00"))
     price_demand.follow_feeds(prices, demand, folder).awaitTermination()
     land("dispatch_price", record(3, "09:59", rrp=math.nan))
-    land("region_summary", record(1, "11:00", totaldemand=10.0), record(2, "11:00:01", totaldemand=20.0))
+    land(
+        "region_summary",
+        record(1, "11:00", totaldemand=10.0),
+        record(2, "11:00:01", totaldemand=20.0),
+    )
     run_with_a_stop(lambda: price_demand.follow_feeds(prices, demand, folder))
     land("dispatch_price", record(1, "10:30", rrp=1.0), record(3, "10:00"))
     price_demand.follow_feeds(prices, demand, folder).awaitTermination()
@@ -119,7 +144,9 @@ def test_an_archive_that_lands_again_is_not_stored_again(folder, land, run_with_
     one = ("one.zip", None, zipped({"a/x.csv": "C\nD,1\r\nD,1\n", "empty.CSV": ""}))
     archives.follow_archives(land("report_archives", one), folder).awaitTermination()
     two = ("two.zip", None, zipped({"a/x.csv": "D,2"}))
-    later = land("report_archives", one, two, ("cut.zip", None, two[2][:20]), ("two.part", None, b""))
+    later = land(
+        "report_archives", one, two, ("cut.zip", None, two[2][:20]), ("two.part", None, b"")
+    )
     run_with_a_stop(lambda: archives.follow_archives(later, folder))
     assert_rows(
         archives.archive_outcomes(folder),
@@ -127,7 +154,11 @@ def test_an_archive_that_lands_again_is_not_stored_again(folder, land, run_with_
     )
     assert_rows(
         archives.archive_records(folder),
-        [("one.zip", "a/x.csv", 2, "D,1\r"), ("one.zip", "a/x.csv", 3, "D,1"), ("two.zip", "a/x.csv", 1, "D,2")],
+        [
+            ("one.zip", "a/x.csv", 2, "D,1\r"),
+            ("one.zip", "a/x.csv", 3, "D,1"),
+            ("two.zip", "a/x.csv", 1, "D,2"),
+        ],
     )
 
 
@@ -140,13 +171,17 @@ def test_an_older_version_never_replaces_a_newer_one(spark, folder):
         return table.read().select(*columns)
 
     deliver("first", (None, "2020/01/02 00:00:00", "NEW"), ("", "soon", "A"))
-    latest = deliver("second", (None, "2020/01/01 00:00:00", "OLD"), ("", None, "B"), ("", None, None))
+    latest = deliver(
+        "second", (None, "2020/01/01 00:00:00", "OLD"), ("", None, "B"), ("", None, None)
+    )
     assert_rows(latest, [(None, at("2020-01-02"), "NEW"), ("", None, "B")])
 
 
 def test_a_repeated_demand_delivery_changes_nothing(spark, folder):
     for name, values in (("first", [10.0, math.nan]), ("late", [40.0]), ("late", [40.0])):
-        rows = [{"settlementdate": at("2020-01-01"), "regionid": "R1", "totaldemand": x} for x in values]
+        rows = [
+            {"settlementdate": at("2020-01-01"), "regionid": "R1", "totaldemand": x} for x in values
+        ]
         table = upserts.stored_demand_totals(folder)
         upserts.deliver_demand_records(table, name, frame(spark, schema_of("region_summary"), rows))
     assert_rows(upserts.daily_demand(table), [(date(2020, 1, 1), "R1", 3, 25.0, None)])

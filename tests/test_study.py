@@ -24,16 +24,19 @@ def unpack_raw_files(data_dir: str, folder: Path) -> str:
 
 
 def load_with_sql(data_dir: str, folder: Path) -> str:
-    """Parse the landed lines into input tables with DuckDB, so that the panel's SQL applies to them."""
+    """Parse the landed lines into input tables with DuckDB, so that the panel's SQL applies."""
     write_tables(folder)
     for table in ("substation_gazetteer", "market_regions"):
         shutil.copyfile(f"{data_dir}/{table}.parquet", folder / f"{table}.parquet")
-    date_parts = "year(obs_date) AS obs_year, month(obs_date) AS obs_month, day(obs_date) AS obs_day"
-    run_keys = "obs_date::TIMESTAMP AS settlementdate, 1 AS runno, 0 AS intervention, NULL AS lastchanged"
+    date_parts = ", ".join(f"{part}(obs_date) AS obs_{part}" for part in ("year", "month", "day"))
+    run_keys = "obs_date AS settlementdate, 1 AS runno, 0 AS intervention, NULL AS lastchanged"
     tables = {
         "outage_detail": ("read_outage_reports", "*"),
         "weather_readings": ("read_weather_files", f"file_name, line_no, reading, {date_parts}"),
-        **{d.table: (f"{d.table}_daily", f"* EXCLUDE (obs_date), {run_keys}") for d in MARKET_DATASETS},
+        **{
+            d.table: (f"{d.table}_daily", f"* EXCLUDE (obs_date), {run_keys}")
+            for d in MARKET_DATASETS
+        },
     }
     for table, (source, columns) in tables.items():
         expected(data_dir, source).select(columns).to_parquet(str(folder / f"{table}.parquet"))
@@ -62,4 +65,6 @@ def test_the_study_from_raw_files_resumes_after_a_stop(spark, data_dir, tmp_path
     }.items():
         assert_matches_sql(spark.read.parquet(f"{out}/{table}"), loaded, statement)
     demand_boxes = spark.read.parquet(f"{out}/box_plots").where("measure = 'totaldemand'")
-    assert_rows(demand_boxes.drop("flag", "measure"), expected(loaded, "demand_by_outage_day").fetchall())
+    assert_rows(
+        demand_boxes.drop("flag", "measure"), expected(loaded, "demand_by_outage_day").fetchall()
+    )
