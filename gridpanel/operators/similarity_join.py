@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.similarity import WEIGHTED, Scorer
 from gridpanel.functions.text import normalize_text
+from gridpanel.storage.scratch import materialize
 
 # The characters of normalised names, from common to rare. The order only affects speed.
 _ALPHABET = "eaoitnrsludchmpgbfywkvjzxq0123456789"
@@ -27,114 +28,98 @@ _ALPHABET = "eaoitnrsludchmpgbfywkvjzxq0123456789"
 _NO_CHARACTER = -1
 
 
-def best_matches(
-    left: DataFrame,
-    right: DataFrame,
-    left_name: str,
-    right_name: str,
-    tie_order: str,
-    scorer: Scorer = WEIGHTED,
-    top: int = 1,
-) -> DataFrame:
-    """For each left row, its ``top`` right rows with their ``match_score`` and ``match_rank``.
+class NameIndex:
+    """Candidate rows, stored once with what the joins need, for any number of searches.
 
-    Names are compared after ``normalize_text``. There is no cutoff, and the lowest ``tie_order``
-    wins a tie. Left rows must be distinct, and the two sides must share no column name.
+    Names are compared after ``normalize_text``, and the lowest ``tie_order`` wins a tie. The rows
+    searched for must be distinct, and must share no column name with the candidates.
     """
-    probes, targets = _with_texts(left, right, left_name, right_name)
-    floors = _floors(probes, targets, scorer, top)
-    scored = _score_possible(floors, targets, tie_order, scorer, top)
-    return _ranked(scored, left, f"match_score DESC, `{tie_order}`", top)
-
-
-def strong_matches(
-    left: DataFrame,
-    right: DataFrame,
-    left_name: str,
-    right_name: str,
-    tie_order: str,
-    min_score: int,
-    scorer: Scorer = WEIGHTED,
-) -> DataFrame:
-    """Like ``best_matches``, but only for left rows whose best score reaches ``min_score``.
-
-    A high fixed floor needs no first pass and rules out most pairs. An equal name always wins.
-    """
-    probes, targets = _with_texts(left, right, left_name, right_name)
-    floors = probes.withColumn("_floor", F.lit(min_score))
-    scored = _score_possible(floors, targets, tie_order, scorer, 1)
-    best = _ranked(scored, left, f"match_score DESC, _probe != _target, `{tie_order}`", 1)
-    return best.where(f"match_score >= {min_score:d}")
 
+    def __init__(self, candidates: DataFrame, name: str, tie_order: str):
+        described = candidates.withColumn("_target", normalize_text(name)).selectExpr(
+            "*", "length(_target) AS _length", f"{_tokens('_target')} AS _has"
+        )
+        self._stored = materialize(described.selectExpr("*", f"{_signature('_has')} AS _has_bits"))
+        self._lengths = self._stored.selectExpr("collect_set(_length)").first()[0] or [0]
+        self._columns = candidates.columns
+        self._tie_order = tie_order
+
+    @property
+    def candidates(self) -> DataFrame:
+        return self._stored.select(*self._columns)
+
+    def best_matches(
+        self, rows: DataFrame, name: str, scorer: Scorer = WEIGHTED, top: int = 1
+    ) -> DataFrame:
+        """Each row's ``top`` candidates, however poor, with ``match_score`` and ``match_rank``."""
+        floors = self._floors(_probes(rows, name), scorer, top)
+        scored = self._score_possible(floors, scorer, top)
+        return _ranked(scored, rows.columns, f"match_score DESC, `{self._tie_order}`", top)
+
+    def strong_matches(
+        self, rows: DataFrame, name: str, min_score: int, scorer: Scorer = WEIGHTED
+    ) -> DataFrame:
+        """Like ``best_matches``, but only for the rows whose best score reaches ``min_score``.
+
+        A high fixed floor needs no first pass and rules out most pairs. An equal name always wins.
+        """
+        floors = _probes(rows, name).withColumn("_floor", F.lit(min_score))
+        order = f"match_score DESC, _probe != _target, `{self._tie_order}`"
+        best = _ranked(self._score_possible(floors, scorer, 1), rows.columns, order, 1)
+        return best.where(f"match_score >= {min_score:d}")
+
+    def _floors(self, probes: DataFrame, scorer: Scorer, top: int) -> DataFrame:
+        """Add ``_floor``: the ``top``-th best distinct score among names that share a trigram."""
+        by_trigram = self._stored.selectExpr("_target", _trigrams("_target"))
+        similar = probes.selectExpr("*", _trigrams("_probe")).join(by_trigram, "_trigram", "left")
+        pairs = similar.drop("_trigram").distinct()
+        scored = pairs.withColumn("_score", scorer.score("_probe", "_target"))
+        best_first = "sort_array(collect_set(_score), false)"
+        reached = f"get({best_first}, {top - 1})" if top > 1 else "max(_score)"
+        by_probe = _on_all_cores(scored, probes.columns).groupBy(*probes.columns)
+        return by_probe.agg(F.expr(f"coalesce({reached}, 0) AS _floor"))
+
+    def _score_possible(self, floors: DataFrame, scorer: Scorer, top: int) -> DataFrame:
+        """Score each pair that could reach its probe's floor, once."""
+
+        def could_reach_floor(shared: str) -> str:
+            ceiling = scorer.ceiling(shared, "least(_size, _length)", "greatest(_size, _length)")
+            return f"{ceiling} >= _floor"
+
+        rarest_tokens = (
+            floors.selectExpr("*", "length(_probe) AS _size", f"{_tokens('_probe')} AS _wants")
+            .selectExpr("*", f"{_signature('_wants')} AS _wants_bits")
+            .selectExpr("*", f"explode(array({', '.join(map(str, self._lengths))})) AS _length")
+            .selectExpr("*", f"posexplode(_wants || array({_NO_CHARACTER})) AS (_rarer, _token)")
+            .where(could_reach_floor("least(_size - _rarer, _length)"))
+        )
+        earliest = self._stored.orderBy(self._tie_order).limit(top)
+        by_token = self._stored.selectExpr("*", "explode(_has) AS _token").union(
+            earliest.selectExpr("*", f"{_NO_CHARACTER} AS _token")
+        )
+        # Tokens that fell on a bit already taken are hidden in a signature, and may all be shared.
+        hidden = "least(_size - bit_count(_wants_bits), _length - bit_count(_has_bits))"
+        return (
+            rarest_tokens.join(by_token, ["_token", "_length"])
+            .where(could_reach_floor(f"(bit_count(_wants_bits & _has_bits) + {hidden})"))
+            .selectExpr(*floors.columns, *self._columns, "_target")
+            .distinct()
+            .withColumn("match_score", scorer.score("_probe", "_target"))
+        )
 
-def _with_texts(
-    left: DataFrame, right: DataFrame, left_name: str, right_name: str
-) -> tuple[DataFrame, DataFrame]:
-    probes = left.withColumn("_probe", normalize_text(left_name))
-    return _on_all_cores(probes), right.withColumn("_target", normalize_text(right_name))
 
+def _probes(rows: DataFrame, name: str) -> DataFrame:
+    probes = rows.withColumn("_probe", normalize_text(name))
+    return _on_all_cores(probes, probes.columns)
 
-def _on_all_cores(probes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+
+def _on_all_cores(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Names are few bytes but much work, so adaptive execution would give them too few tasks."""
-    cores = probes.sparkSession.sparkContext.defaultParallelism
-    return probes.repartition(cores, *(keys or probes.columns))
-
-
-def _floors(probes: DataFrame, targets: DataFrame, scorer: Scorer, top: int) -> DataFrame:
-    """Add ``_floor``: the ``top``-th best distinct score among names that share a trigram, or 0."""
-    trigram_index = targets.selectExpr("_target", _trigrams("_target"))
-    similar = probes.selectExpr("*", _trigrams("_probe")).join(trigram_index, "_trigram", "left")
-    pairs = similar.drop("_trigram").distinct()
-    scored = pairs.withColumn("_score", scorer.score("_probe", "_target"))
-    best_first = "sort_array(collect_set(_score), false)"
-    reached = f"get({best_first}, {top - 1})" if top > 1 else "max(_score)"
-    by_probe = _on_all_cores(scored, probes.columns).groupBy(*probes.columns)
-    return by_probe.agg(F.expr(f"coalesce({reached}, 0) AS _floor"))
-
-
-def _score_possible(
-    floors: DataFrame, targets: DataFrame, tie_order: str, scorer: Scorer, top: int
-) -> DataFrame:
-    """Score each pair that could reach its probe's floor, once."""
-    described = targets.selectExpr(
-        "*",
-        "length(_target) AS _length",
-        f"{_tokens('_target')} AS _has",
-        f"{_signature('_has')} AS _has_bits",
-    )
-    earliest = described.orderBy(tie_order).limit(top).selectExpr("*", f"{_NO_CHARACTER}")
-    token_index = described.selectExpr("*", "explode(_has) AS _token").union(earliest)
-    lengths = described.selectExpr("collect_set(_length)").scalar()
-
-    def could_reach_floor(shared: str) -> str:
-        sizes = "_size, _length"
-        return f"{scorer.ceiling(shared, f'least({sizes})', f'greatest({sizes})')} >= _floor"
-
-    rarest_tokens = (
-        floors.withColumn("_lengths", lengths)
-        .selectExpr(
-            "*",
-            "length(_probe) AS _size",
-            f"{_tokens('_probe')} AS _wants",
-            f"{_signature('_wants')} AS _wants_bits",
-        )
-        .selectExpr("*", "explode(_lengths) AS _length")
-        .selectExpr("*", f"posexplode(array_append(_wants, {_NO_CHARACTER})) AS (_rarer, _token)")
-        .where(could_reach_floor("least(_size - _rarer, _length)"))
-    )
-    # Tokens that fell on a bit already taken are hidden in a signature, and may all be shared.
-    hidden = "least(_size - bit_count(_wants_bits), _length - bit_count(_has_bits))"
-    return (
-        rarest_tokens.join(token_index, ["_token", "_length"])
-        .where(could_reach_floor(f"(bit_count(_wants_bits & _has_bits) + {hidden})"))
-        .selectExpr(*floors.columns, *targets.columns)
-        .distinct()
-        .withColumn("match_score", scorer.score("_probe", "_target"))
-    )
-
-
-def _ranked(scored: DataFrame, left: DataFrame, order: str, top: int) -> DataFrame:
-    rank = f"row_number() OVER (PARTITION BY {', '.join(left.columns)} ORDER BY {order})"
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def _ranked(scored: DataFrame, keys: Sequence[str], order: str, top: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     ranked = scored.selectExpr("* EXCEPT (_probe, _floor, _target)", f"{rank} AS match_rank")
     return ranked.where(f"match_rank <= {top:d}")
 

@@ -21,9 +21,10 @@ from gridpanel.operators.logistic import (
     read_weights,
     weights_table,
 )
+from gridpanel.operators.similarity_join import NameIndex
 from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.plans.outages.cleaning import read_cleaned_outages
-from gridpanel.plans.substations.matching import rank_stations, read_stations
+from gridpanel.plans.substations.matching import read_stations
 from gridpanel.sources.tables import read_table
 from gridpanel.storage.outputs import OutputFolder
 from gridpanel.storage.scratch import materialize
@@ -90,17 +91,16 @@ def learned_substation_match(
     return chosen.join(codes.where("in_use"), "substationid", "left_semi")
 
 
-def candidate_pairs(codes: DataFrame, stations: DataFrame) -> DataFrame:
+def candidate_pairs(codes: DataFrame, stations: NameIndex) -> DataFrame:
     """The ``FEATURES`` of each code with its most similar station and all that start like it."""
     codes = codes.select("substationid", *_forms("substationid", "code"))
-    stations = stations.select(
-        "station_no", "station_name", "regionid", *_forms("station_name", "name")
-    )
+    name_forms = _forms("station_name", "name")
     same_start = F.expr("left(code_stem, 1) = left(name_stem, 1) AND code_stem != ''")
-    columns = [*codes.columns, *stations.columns]
-    pairs = codes.join(stations, same_start).union(rank_stations(codes, stations).select(*columns))
+    alike = codes.join(stations.candidates.select("*", *name_forms), same_start)
+    most_similar = stations.best_matches(codes, "substationid").drop("match_score", "match_rank")
     return (
-        pairs.distinct()
+        alike.unionByName(most_similar.select("*", *name_forms))
+        .distinct()
         .withColumn("score", weighted_score("code_text", "name_text"))
         .selectExpr(
             "substationid",

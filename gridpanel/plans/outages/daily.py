@@ -40,8 +40,7 @@ def outages_daily(
     """
     out = OutputFolder(spark, output_dir)
     outages = read_cleaned_outages(spark, data_dir, period)
-    spans = substation_spans(outages)
-    mapping = Lookup(map_substations(spans, read_stations(spark, data_dir)))
+    spans, mapping = _spans_and_mapping(outages, data_dir)
     daily, _ = concurrently(
         spark,
         lambda: out.write("daily_outages", region_days(spans, mapping.join_side), DAY_KEYS),
@@ -52,8 +51,8 @@ def outages_daily(
 
 def read_daily_outages(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     """The result of ``outages_daily`` from one scan of the history, with nothing published."""
-    spans = substation_spans(read_cleaned_outages(spark, data_dir, period))
-    return region_days(spans, map_substations(spans, read_stations(spark, data_dir)))
+    spans, mapping = _spans_and_mapping(read_cleaned_outages(spark, data_dir, period), data_dir)
+    return region_days(spans, mapping.join_side)
 
 
 def substation_spans(outages: DataFrame) -> DataFrame:
@@ -77,3 +76,11 @@ def with_regions(outages: DataFrame, mapping: Lookup) -> DataFrame:
     kept = [name for name in CLEANED_COLUMNS if name != "outageid"]
     enriched = outages.join(mapping.join_side, "substationid", "left")
     return enriched.selectExpr(*kept, "matched_station_name", "regionid")
+
+
+def _spans_and_mapping(outages: DataFrame, data_dir: str) -> tuple[DataFrame, Lookup]:
+    spark = outages.sparkSession
+    spans, stations = concurrently(
+        spark, lambda: substation_spans(outages), lambda: read_stations(spark, data_dir)
+    )
+    return spans, Lookup(map_substations(spans, stations))

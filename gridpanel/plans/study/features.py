@@ -74,7 +74,9 @@ def with_flags(panel: DataFrame, extremes: Extremes = STUDY_EXTREMES) -> DataFra
         {
             "month_no": F.month("obs_date"),
             "month_label": month_label("obs_date"),
-            "rainfall_bin": F.element_at(F.expr(f"array{RAINFALL_BANDS}"), rainfall_band_number()),
+            "rainfall_bin": F.try_element_at(
+                F.expr(f"array{RAINFALL_BANDS}"), rainfall_band_number()
+            ),
             "outage_day": is_outage_day(),
             "heatwave_flag": completes_streak(
                 is_hot, "regionid", "obs_date", extremes.heatwave_days

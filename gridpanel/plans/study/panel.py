@@ -29,6 +29,7 @@ from gridpanel.schemas import (
 )
 from gridpanel.sources.tables import read_table
 from gridpanel.storage.outputs import OutputFolder
+from gridpanel.storage.scratch import materialize
 
 # Measures that both price feeds have end in _x (dispatch) or _y (trading) in the panel.
 _SHARED_MEASURES = set(DISPATCH_PRICE.daily_measures) & set(TRADING_PRICE.daily_measures)
@@ -86,13 +87,18 @@ def _joined_sources(
     market_filter: Column,
     all_rows: bool,
 ) -> DataFrame:
+    """Reduce each needed source to a small daily table, all side by side, and join those."""
+
+    def weather_days() -> DataFrame:
+        return materialize(read_regional_weather(spark, data_dir, period))
+
     def market_days(dataset: MarketDataset) -> DataFrame:
         names = {own: name for own, name in panel_names(dataset).items() if name in measures}
         records = read_table(spark, data_dir, dataset.table).where(market_filter)
-        return daily_means(records, list(names)).toDF(*DAY_KEYS, *names.values())
+        return materialize(daily_means(records, list(names)).toDF(*DAY_KEYS, *names.values()))
 
     readers = {
-        WEATHER_MEASURES: partial(read_regional_weather, spark, data_dir, period),
+        WEATHER_MEASURES: weather_days,
         OUTAGE_MEASURES: partial(read_daily_outages, spark, data_dir, period),
         **{
             tuple(panel_names(each).values()): partial(market_days, each)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridpanel.operators.parallel import concurrently
 from gridpanel.operators.reshape import outer_panel
+from gridpanel.operators.similarity_join import NameIndex
 from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.plans.market.daily import daily_means
 from gridpanel.plans.outages.cleaning import cleaned_outages
@@ -104,7 +105,7 @@ def _weather(stages: Stages, lines: DataFrame, regions: DataFrame, period: Perio
     return stages.table("daily_weather", lambda: regional_weather(observations, regions, period))
 
 
-def _outages(stages: Stages, lines: DataFrame, stations: DataFrame, period: Period) -> DataFrame:
+def _outages(stages: Stages, lines: DataFrame, stations: NameIndex, period: Period) -> DataFrame:
     outages = stages.table(
         "cleaned_outages", lambda: cleaned_outages(parse_outage_reports(lines), period)
     )

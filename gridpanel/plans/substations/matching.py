@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridpanel.functions.similarity import EDIT_DISTANCE, WEIGHTED, Scorer
-from gridpanel.operators.similarity_join import best_matches, strong_matches
+from gridpanel.functions.similarity import EDIT_DISTANCE
+from gridpanel.operators.similarity_join import NameIndex
 from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.plans.outages.cleaning import read_cleaned_outages
 from gridpanel.sources.tables import read_table
@@ -15,8 +15,6 @@ from gridpanel.storage.outputs import OutputFolder
 # A match that scores less deserves a look by a person.
 STRONG_SCORE = 80
 
-_MATCH_ON = {"left_name": "substationid", "right_name": "station_name", "tie_order": "station_no"}
-
 
 def substation_region_mapping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
@@ -32,7 +30,8 @@ def substation_match_edit_distance(
 ) -> DataFrame:
     """Each code's nearest station by edit distance, as a second opinion on its region."""
     codes = distinct_codes(read_cleaned_outages(spark, data_dir, period))
-    return rank_stations(codes, read_stations(spark, data_dir), EDIT_DISTANCE).selectExpr(
+    nearest = read_stations(spark, data_dir).best_matches(codes, "substationid", EDIT_DISTANCE)
+    return nearest.selectExpr(
         "substationid",
         "station_no",
         "station_name AS matched_station_name",
@@ -51,7 +50,8 @@ def substation_match_review(
         .agg(F.expr("count(*) AS outage_rows"))
     )
     return (
-        rank_stations(codes, read_stations(spark, data_dir), top=shortlist)
+        read_stations(spark, data_dir)
+        .best_matches(codes, "substationid", top=shortlist)
         .withColumn("best_score", F.max("match_score").over(Window.partitionBy(*codes.columns)))
         .where(f"best_score < {STRONG_SCORE}")
         .selectExpr(
@@ -71,22 +71,22 @@ def approx_substation_match(
 ) -> DataFrame:
     """The quick form of the mapping: every strong match is found, and weak codes get nulls."""
     codes = distinct_codes(read_cleaned_outages(spark, data_dir, period))
-    strong = strong_matches(codes, read_stations(spark, data_dir), min_score=min_score, **_MATCH_ON)
+    strong = read_stations(spark, data_dir).strong_matches(codes, "substationid", min_score)
     matched = codes.join(strong, "substationid", "left")
     return matched.select("substationid", "station_no", "regionid", "match_score")
 
 
-def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_stations(spark: SparkSession, data_dir: str) -> NameIndex:
     """``market_stations`` of the gazetteer and the regions in a data folder."""
     gazetteer = read_table(spark, data_dir, "substation_gazetteer")
     return market_stations(gazetteer, read_table(spark, data_dir, "market_regions"))
 
 
-def market_stations(gazetteer: DataFrame, regions: DataFrame) -> DataFrame:
+def market_stations(gazetteer: DataFrame, regions: DataFrame) -> NameIndex:
     """The stations whose state is exactly that of a market region, with the least such region."""
     by_state = regions.groupBy("state_name").agg(F.expr("min(regionid) AS regionid"))
-    stations = gazetteer.join(by_state, "state_name")
-    return stations.selectExpr("station_no", "station_name", "state_name", "regionid")
+    named = gazetteer.selectExpr("station_no", "station_name", "state_name")
+    return NameIndex(named.join(by_state, "state_name"), "station_name", tie_order="station_no")
 
 
 def distinct_codes(rows: DataFrame) -> DataFrame:
@@ -94,16 +94,9 @@ def distinct_codes(rows: DataFrame) -> DataFrame:
     return rows.select("substationid").distinct()
 
 
-def rank_stations(
-    codes: DataFrame, stations: DataFrame, scorer: Scorer = WEIGHTED, top: int = 1
-) -> DataFrame:
-    """The ``top`` stations for each row of distinct codes; the earliest listed wins a tie."""
-    return best_matches(codes, stations, scorer=scorer, top=top, **_MATCH_ON)
-
-
-def map_substations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+def map_substations(rows: DataFrame, stations: NameIndex) -> DataFrame:
     """One row per substation code among ``rows``, with its best station however low the score."""
-    return rank_stations(distinct_codes(rows), stations).selectExpr(
+    return stations.best_matches(distinct_codes(rows), "substationid").selectExpr(
         "substationid",
         "station_name AS matched_station_name",
         "state_name",

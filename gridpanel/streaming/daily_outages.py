@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpanel.functions.times import parse_time
+from gridpanel.operators.similarity_join import NameIndex
 from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.plans.outages.cleaning import CLEANED_COLUMNS, cleaned_outages
 from gridpanel.plans.outages.daily import region_days, substation_spans
@@ -34,7 +35,7 @@ def stream_daily_outages(
 
 def follow_outages(
     records: DataFrame,
-    stations: DataFrame,
+    stations: NameIndex,
     folder: Location,
     period: Period = STUDY_PERIOD,
     trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,

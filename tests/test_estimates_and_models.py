@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from gridpanel import jobs
+from gridpanel.operators.similarity_join import NameIndex
 from gridpanel.plans.models.learned_match import candidate_pairs, choose_stations, fit_match_model
 from gridpanel.plans.models.price_spikes import fit_spike_model, score_intervals
 from gridpanel.plans.study.features import LAGGED_WEATHER
@@ -155,9 +156,8 @@ def test_the_learned_match_beats_plain_similarity_on_held_out_codes(spark, data_
 def test_without_labels_every_code_gets_its_most_similar_station(spark):
     codes = frame(spark, "substationid string", [("K4_FERN",), ("--",), ("0071",)])
     schema = "station_no bigint, station_name string, regionid string"
-    pairs = candidate_pairs(
-        codes, frame(spark, schema, [(1, None, "R1"), (2, "Fern", "R2"), (3, "Fig 71", "R3")])
-    )
+    stations = frame(spark, schema, [(1, None, "R1"), (2, "Fern", "R2"), (3, "Fig 71", "R3")])
+    pairs = candidate_pairs(codes, NameIndex(stations, "station_name", "station_no"))
     weights = fit_match_model(pairs, frame(spark, "substationid string, station_no bigint", []))
     assert_rows(
         choose_stations(pairs, weights).drop("confidence"),

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from gridpanel.functions.similarity import EDIT_DISTANCE, WEIGHTED
-from gridpanel.operators.similarity_join import best_matches, strong_matches
+from gridpanel.operators.similarity_join import NameIndex
 from tests import brute_force
 from tests.support import assert_rows, frame
 
@@ -30,9 +30,13 @@ def ranking(code, slow_score):
     )
 
 
+def index_of(spark, stations):
+    return NameIndex(frame(spark, "no int, name string", stations), "name", "no")
+
+
 @pytest.fixture
-def sides(spark):
-    return frame(spark, "code string", zip(CODES)), frame(spark, "no int, name string", STATIONS)
+def codes(spark):
+    return frame(spark, "code string", zip(CODES))
 
 
 @pytest.mark.parametrize("top", [1, 3])
@@ -41,23 +45,22 @@ def sides(spark):
     [(WEIGHTED, brute_force.weighted_score), (EDIT_DISTANCE, brute_force.edit_score)],
     ids=["weighted", "edit"],
 )
-def test_finds_what_scoring_every_pair_finds(sides, scorer, slow_score, top):
+def test_finds_what_scoring_every_pair_finds(spark, codes, scorer, slow_score, top):
     wanted = [
         (code, no, name, -negated, rank)
         for code in CODES
         for rank, (negated, no, name) in enumerate(ranking(code, slow_score)[:top], start=1)
     ]
-    assert_rows(best_matches(*sides, "code", "name", "no", scorer, top), wanted)
+    assert_rows(index_of(spark, STATIONS).best_matches(codes, "code", scorer, top), wanted)
 
 
-def test_no_strong_match_is_missed(sides, as_on_a_cluster):
+def test_no_strong_match_is_missed(spark, codes, as_on_a_cluster):
     winners = ((code, *ranking(code, brute_force.weighted_score)[0]) for code in CODES)
     wanted = [
         (code, no, name, -negated, 1) for code, negated, no, name in winners if -negated >= 80
     ]
-    assert_rows(strong_matches(*sides, "code", "name", "no", 80), wanted)
+    assert_rows(index_of(spark, STATIONS).strong_matches(codes, "code", 80), wanted)
 
 
-def test_without_candidates_there_are_no_rows(sides):
-    codes, stations = sides
-    assert best_matches(codes, stations.where("no < 0"), "code", "name", "no").isEmpty()
+def test_without_candidates_there_are_no_rows(spark, codes):
+    assert index_of(spark, []).best_matches(codes, "code").isEmpty()

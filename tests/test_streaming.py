@@ -9,6 +9,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridpanel.operators.similarity_join import NameIndex
 from gridpanel.schemas import schema_of
 from gridpanel.storage.files import Journal, Location
 from gridpanel.streaming import (
@@ -82,7 +83,8 @@ def test_new_substations_are_matched_as_they_appear(spark, folder, land, run_wit
         return {"substationid": code, "starttime": "2020/01/01 10:00:00", "endtime": end}
 
     schema = "station_no bigint, station_name string, state_name string, regionid string"
-    stations = frame(spark, schema, [(1, "Alder", "East", "R1"), (2, "Fern Hill", "West", "R2")])
+    rows = frame(spark, schema, [(1, "Alder", "East", "R1"), (2, "Fern Hill", "West", "R2")])
+    stations = NameIndex(rows, "station_name", "station_no")
     daily_outages.follow_outages(
         land("outage_detail", outage("ALDR")), stations, folder
     ).awaitTermination()
