@@ -1,6 +1,7 @@
 """Every job in one place. A job is called as ``job(spark, data_dir)`` and returns a DataFrame."""
 
 from gridpanel.plans.ingest.archives import (
+    audit_extracted_reports,
     extract_archives,
     missing_archive_months,
     read_zipped_reports,
@@ -70,6 +71,7 @@ from gridpanel.plans.study.run import run_study
 from gridpanel.plans.substations.codes import substation_alias_groups, substation_list
 from gridpanel.plans.substations.matching import (
     approx_substation_match,
+    region_match_exposure,
     substation_match_edit_distance,
     substation_match_review,
     substation_region_mapping,
@@ -88,6 +90,7 @@ __all__ = [
     "approx_distinct_outages",
     "approx_price_quantiles",
     "approx_substation_match",
+    "audit_extracted_reports",
     "city_heatwave_spells",
     "city_heavy_rain_days",
     "clean_outages",
@@ -135,6 +138,7 @@ __all__ = [
     "read_outage_reports",
     "read_weather_files",
     "read_zipped_reports",
+    "region_match_exposure",
     "region_summary_daily",
     "report_schema_drift",
     "reserve_price_correlation",

@@ -22,8 +22,16 @@ from gridpanel.sources.archives import (
     read_member_chunks,
     unpack_members,
 )
-from gridpanel.sources.reports import column_names, is_record, market_layout, parse_market_records
-from gridpanel.storage.outputs import OutputFolder
+from gridpanel.sources.landing import scan_raw_files
+from gridpanel.sources.reports import (
+    column_names,
+    declared_line_count,
+    is_header,
+    is_record,
+    market_layout,
+    parse_market_records,
+)
+from gridpanel.storage.outputs import OutputFolder, output_location
 from gridpanel.storage.scratch import Lookup, materialize
 from gridpanel.storage.stored_table import StoredTable
 
@@ -117,6 +125,26 @@ def extract_archives(
     return written.read().drop("member_no")
 
 
+def audit_extracted_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Unpack the archives, then read the flat folder back and check every report in it.
+
+    A checksum only shows that a member is what was packed. ``footer_ok`` shows that the report was
+    complete by then. An empty file has no lines, and so neither a header nor a footer.
+    """
+    folder = output_location(spark, output_dir)
+    files = extract_archives(spark, data_dir, folder.path).select("file_name", "archive_name")
+    lines = scan_raw_files(folder / "reports", patterns=())
+    findings = lines.groupBy(F.col("file_path").alias("file_name")).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_record("D")).alias("record_count"),
+        F.bool_or(is_header()).alias("has_header"),
+        (F.max_by(declared_line_count(), "line_no") == F.count("*")).alias("footer_ok"),
+    )
+    return files.join(findings, "file_name", "left").fillna(0).fillna(False)
+
+
 def _winning_members(members: DataFrame) -> DataFrame:
     winner = "max(struct(archive_name, member_path, member_no, size_bytes, sha256)) AS winner"
     return members.groupBy("file_name").agg(F.expr(winner)).select("file_name", "winner.*")

@@ -24,7 +24,7 @@ from gridpanel.sources.reports import (
     report_verdicts,
 )
 from gridpanel.storage.outputs import OutputFolder
-from gridpanel.storage.scratch import Lookup, materialize
+from gridpanel.storage.scratch import Lookup
 
 MERGED_ORDER = ("regionid", "settlementdate")
 
@@ -60,15 +60,14 @@ def load_market_dataset(
     """
     spark = lines.sparkSession
     out = OutputFolder(spark, output_dir)
-    reports = read_market_reports(lines, dataset)
-    cleaned = materialize(reports.records)
+    cleaned, skipped = read_market_reports(lines, dataset)
     by_file = cleaned.withColumn("source_file", base_name("file_path"))
     daily, *_ = concurrently(
         spark,
         lambda: out.write("daily", daily_means(cleaned, dataset.daily_measures)),
         lambda: out.write("merged", cleaned, order_by=MERGED_ORDER),
         lambda: out.write_per_value("cleaned", by_file, "source_file"),
-        lambda: out.report("skipped_files", reports.skipped),
+        lambda: out.report("skipped_files", skipped),
     )
     return daily
 
@@ -81,14 +80,9 @@ def merge_dispatch_reports(
     Records with an unreadable time or no region stay, and sort last in the ``merged`` table.
     """
     out = OutputFolder(spark, output_dir)
-    reports = read_market_reports(read_lines(spark, data_dir), DISPATCH_PRICE)
-    # A sort reads its input twice, and stored records are much cheaper to read than to parse.
-    merged, _ = concurrently(
-        spark,
-        lambda: out.write("merged", materialize(reports.records), order_by=MERGED_ORDER),
-        lambda: out.report("skipped_files", reports.skipped),
-    )
-    return merged
+    records, skipped = read_market_reports(read_lines(spark, data_dir), DISPATCH_PRICE)
+    out.report("skipped_files", skipped)
+    return out.write("merged", records, order_by=MERGED_ORDER)
 
 
 def quarantine_reports(

@@ -62,7 +62,10 @@ def fit_regimes(days: DataFrame, regimes: int) -> RegimeModel:
         return model
     points = days.select(array_to_vector(F.array(*map(F.expr, _scaled(model)))).alias("features"))
     fitted = KMeans(k=regimes, seed=1, maxIter=100, tol=2e-3).fit(points)
-    return model._replace(centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))
+    model = model._replace(centres=[centre.tolist() for centre in fitted.clusterCenters()])
+    heat = days.groupBy(nearest_regime(model)).avg("maxtemp").collect()
+    coolest_first = sorted(heat, key=lambda regime: regime[1])
+    return model._replace(centres=[model.centres[number - 1] for number, _ in coolest_first])
 
 
 def nearest_regime(model: RegimeModel) -> Column:

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpanel import __version__
 from gridpanel.operators.parallel import concurrently
 from gridpanel.operators.reshape import outer_panel
 from gridpanel.operators.similarity_join import NameIndex
@@ -71,7 +72,7 @@ def run_study(
     into the same folder reuses every finished table unless the inputs or settings have changed.
     """
     inputs = fingerprint(Location(spark, data_dir), _INPUT_PATTERNS)
-    stages = Stages(OutputFolder(spark, output_dir), f"{inputs} {period} {extremes}")
+    stages = Stages(OutputFolder(spark, output_dir), f"{__version__} {inputs} {period} {extremes}")
     panel = stages.table("master_panel", partial(_panel, stages, spark, data_dir, period))
     in_period = panel.where(period.holds_date("obs_date"))
     flagged = stages.table("flagged_panel", partial(with_flags, in_period, extremes))

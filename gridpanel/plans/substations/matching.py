@@ -44,11 +44,7 @@ def substation_match_review(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, shortlist: int = 3
 ) -> DataFrame:
     """The best few stations for each weakly matched code, with the outage rows that hang on it."""
-    codes = (
-        read_cleaned_outages(spark, data_dir, period)
-        .groupBy("substationid")
-        .agg(F.expr("count(*) AS outage_rows"))
-    )
+    codes = _counted_codes(read_cleaned_outages(spark, data_dir, period))
     return (
         read_stations(spark, data_dir)
         .best_matches(codes, "substationid", top=shortlist)
@@ -66,6 +62,26 @@ def substation_match_review(
     )
 
 
+def region_match_exposure(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
+    """How much of each region's outage count rests on weakly matched substation codes."""
+    codes = _counted_codes(read_cleaned_outages(spark, data_dir, period))
+    is_weak = f"match_score < {STRONG_SCORE}"
+    return (
+        read_stations(spark, data_dir)
+        .best_matches(codes, "substationid")
+        .groupBy("regionid")
+        .agg(
+            F.expr("count(*) AS code_count"),
+            F.expr(f"count_if({is_weak}) AS weak_code_count"),
+            F.expr("sum(outage_rows) AS row_count"),
+            F.expr(f"sum(IF({is_weak}, outage_rows, 0)) AS weak_row_count"),
+        )
+        .selectExpr("*", "weak_row_count / row_count AS weak_row_share")
+    )
+
+
 def approx_substation_match(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, min_score: int = STRONG_SCORE
 ) -> DataFrame:
@@ -103,3 +119,7 @@ def map_substations(rows: DataFrame, stations: NameIndex) -> DataFrame:
         "regionid",
         "match_score",
     )
+
+
+def _counted_codes(outages: DataFrame) -> DataFrame:
+    return outages.groupBy("substationid").agg(F.expr("count(*) AS outage_rows"))

@@ -11,6 +11,12 @@ from gridpanel.sources.weather_files import read_observations
 from gridpanel.storage.outputs import OutputFolder
 from gridpanel.storage.scratch import materialize
 
+_MEASURE_COUNT = " + ".join(f"int(bool_or(measure = '{name}'))" for name in WEATHER_MEASURES)
+_VERDICT = f"""CASE
+    WHEN {_MEASURE_COUNT} < {len(WEATHER_MEASURES)} THEN 'missing_measure'
+    WHEN bool_or(obs_date IS NULL) THEN 'bad_date'
+    ELSE 'accepted'
+END AS verdict"""
 _REJECTED = "verdict != 'accepted'"
 
 
@@ -31,25 +37,19 @@ def city_verdicts(observations: DataFrame) -> DataFrame:
     days = observations.groupBy("city", "measure", "obs_date").agg(
         F.expr("count(*) AS lines"), F.expr("count_if(reading IS NULL) AS missing")
     )
-    measures_seen = " + ".join(f"int(bool_or(measure = '{name}'))" for name in WEATHER_MEASURES)
-    counts = days.groupBy("city").agg(
-        F.expr(f"{measures_seen} AS measure_count"),
+    return days.groupBy("city").agg(
+        F.expr(_VERDICT),
+        F.expr(f"{_MEASURE_COUNT} AS measure_count"),
         F.expr("sum(lines) AS row_count"),
         F.expr("sum(IF(obs_date IS NULL, lines, 0)) AS bad_date_count"),
         F.expr("sum(missing) AS missing_count"),
         F.expr("sum(IF(obs_date IS NULL, 0, lines - 1)) AS repeated_count"),
     )
-    verdict = f"""CASE
-        WHEN measure_count < {len(WEATHER_MEASURES)} THEN 'missing_measure'
-        WHEN bad_date_count > 0 THEN 'bad_date'
-        ELSE 'accepted'
-    END AS verdict"""
-    return counts.selectExpr("city", verdict, *counts.columns[1:])
 
 
 def rejected_cities(observations: DataFrame) -> DataFrame:
-    """The rows of ``city_verdicts`` for the cities that get no daily weather."""
-    return city_verdicts(observations).where(_REJECTED)
+    """``(city, verdict)`` for the cities that get no daily weather."""
+    return observations.groupBy("city").agg(F.expr(_VERDICT)).where(_REJECTED)
 
 
 def weather_gap_report(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote, urlparse
@@ -27,16 +28,16 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     table = folder / "landed_lines.parquet"
     if table.exists():
         return table.read_parquet(schema_of("landed_lines"))
-    return scan_raw_files(folder)
+    return scan_raw_files(folder, RAW_FILE_PATTERNS)
 
 
-def scan_raw_files(folder: Location) -> DataFrame:
-    """Number the lines of the top-level CSV files and of the market and weather subfolders.
+def scan_raw_files(folder: Location, patterns: Sequence[str]) -> DataFrame:
+    """Number the lines of the files that fit a wildcard pattern or, without any, of all files.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the
     lines in the file's earlier splits, so no task has to see a whole file.
     """
-    files = folder.any_of(RAW_FILE_PATTERNS)
+    files = folder.any_of(patterns) if patterns else folder.pattern
     text = folder.spark.read.text(files, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
         text.selectExpr(

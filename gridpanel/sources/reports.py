@@ -20,7 +20,7 @@ from gridpanel.functions.times import parse_time
 from gridpanel.operators.parallel import spread
 from gridpanel.schemas import MarketDataset
 from gridpanel.sources.landing import in_folders, line_block
-from gridpanel.storage.scratch import Lookup
+from gridpanel.storage.scratch import Lookup, materialize
 
 HEADER_LINE = 2
 ENVELOPE_FIELDS = 4
@@ -38,11 +38,22 @@ def is_record(kind: str, line: str = "line_text") -> Column:
     return F.col(line).rlike(rf'\A(?:{kind}|"{kind}")(?:,|\r?\z)')
 
 
+def is_header() -> Column:
+    """Whether a line is its report's header."""
+    return (F.col("line_no") == HEADER_LINE) & is_record("I")
+
+
 def is_csv_file() -> Column:
     """Whether a line's file has one of the two endings under which reports are published."""
     return F.expr("endswith(file_path, '.csv') OR endswith(file_path, '.CSV')")
 
 
+def declared_line_count() -> Column:
+    """The number of lines that a footer gives for its file; null on any other line."""
+    footer = r'\A("?)C\1,("?)END OF REPORT\2,("?)(\d+)\3\r?\z'
+    return F.when(is_record("C"), F.regexp_extract("line_text", footer, 4).try_cast("bigint"))
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the still quoted fields of each line."""
     return lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
@@ -55,8 +66,7 @@ def column_names(header: str) -> Column:
 
 def report_headers(lines: DataFrame) -> DataFrame:
     """``(file_path, names)`` for each file that has a header."""
-    headers = lines.where(f"line_no = {HEADER_LINE}").where(is_record("I"))
-    return headers.select("file_path", column_names("line_text").alias("names"))
+    return lines.where(is_header()).select("file_path", column_names("line_text").alias("names"))
 
 
 def read_text_report(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -111,24 +121,21 @@ def report_verdicts(lines: DataFrame, datasets: Sequence[MarketDataset]) -> Data
     and ``accepted``. ``footer_ok`` tells whether the file closes with its true line count.
     """
     lines = lines.where(in_folders(*(dataset.name for dataset in datasets)))
-    return _verdicts(lines, _layouts(lines, ()), datasets)
+    return _verdicts(_parsed_lines(lines, ()), datasets)
 
 
 def read_market_reports(lines: DataFrame, dataset: MarketDataset) -> MarketReports:
-    """Parse a dataset's folder into one schema, leaving out whole files that fail validation."""
-    lines = lines.where(in_folders(dataset.name) & is_csv_file())
-    layouts = _layouts(lines, dataset.measures)
-    verdicts = _verdicts(lines, layouts, [dataset])
+    """Parse a dataset's folder into one schema, leaving out whole files that fail validation.
+
+    The text is parsed once. Verdicts and records both come from the stored result.
+    """
+    files = lines.where(in_folders(dataset.name) & is_csv_file())
+    parsed = materialize(_parsed_lines(files, dataset.measures))
+    verdicts = _verdicts(parsed, [dataset])
     skipped = Lookup(verdicts.where("verdict != 'accepted'").select("file_path", "verdict"))
-    usable = (
-        spread(lines.where(is_record("D")), "file_path", line_block())
-        .join(skipped.join_side, "file_path", "left_anti")
-        .join(layouts.join_side, "file_path")
-    )
-    records = parse_market_records(usable, dataset.measures).selectExpr(
-        "file_path", "line_no", "settlementdate", "regionid", *dataset.measures
-    )
-    return MarketReports(records, skipped.rows)
+    usable = parsed.where("is_data").join(skipped.join_side, "file_path", "left_anti")
+    keys = ("file_path", "line_no", "settlementdate", "regionid")
+    return MarketReports(usable.selectExpr(*keys, *dataset.measures), skipped.rows)
 
 
 def _position(name: str) -> str:
@@ -137,23 +144,28 @@ def _position(name: str) -> str:
     return f"IF({place} > 0, {place} + {ENVELOPE_FIELDS - 1}, NULL)"
 
 
-def _layouts(lines: DataFrame, measures: Sequence[str]) -> Lookup:
-    headers = report_headers(lines)
-    return Lookup(headers.select("file_path", market_layout(measures).alias("layout")))
+def _parsed_lines(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Every line with its values and with what it shows about its file, but without its text."""
+    layouts = report_headers(lines).select("file_path", market_layout(measures).alias("layout"))
+    described = (
+        spread(lines, "file_path", line_block())
+        .join(Lookup(layouts).join_side, "file_path", "left")
+        .withColumns(
+            {
+                "is_data": is_record("D"),
+                "declared_lines": declared_line_count(),
+                "has_header": F.expr("layout IS NOT NULL"),
+                "has_keys": F.expr("layout.time_at IS NOT NULL AND layout.region_at IS NOT NULL"),
+            }
+        )
+    )
+    return parse_market_records(described, measures).drop("line_text", "layout")
 
 
-def _verdicts(lines: DataFrame, layouts: Lookup, datasets: Sequence[MarketDataset]) -> DataFrame:
-    footer = r'\A("?)C\1,("?)END OF REPORT\2,("?)(\d+)\3\r?\z'
-    described = spread(lines, "file_path", line_block()).withColumns(
-        {
-            "is_data": is_record("D"),
-            "declared_lines": F.regexp_extract("line_text", footer, 4).try_cast("bigint"),
-        }
-    )
-    parsed = parse_market_records(described.join(layouts.join_side, "file_path", "left"), ())
+def _verdicts(parsed: DataFrame, datasets: Sequence[MarketDataset]) -> DataFrame:
     findings = parsed.groupBy("file_path").agg(
-        F.expr("bool_or(layout IS NOT NULL) AS has_header"),
-        F.expr("bool_or(layout.time_at IS NOT NULL AND layout.region_at IS NOT NULL) AS has_keys"),
+        F.expr("bool_or(has_header) AS has_header"),
+        F.expr("bool_or(has_keys) AS has_keys"),
         F.expr("bool_or(is_data AND too_long) AS too_long"),
         F.expr("bool_or(is_data AND bad_time) AS bad_time"),
         F.expr("count_if(is_data) AS record_count"),

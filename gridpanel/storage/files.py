@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -82,17 +82,24 @@ class Location:
         finally:
             stream.close()
 
-    def publish_json(self, content: dict) -> None:
-        """Create this file in one step, so that readers see all of it or nothing."""
+    def write_json(self, content: dict) -> None:
         file_system, path = self._resolve()
-        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
+        stream = file_system.create(path, False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(f"{self.path} was written by another job")
+
+    def publish(self, name: str, write: Callable[[Location], None]) -> None:
+        """Add a file or folder to this one in a single step, so that readers never see a part.
+
+        ``write`` fills a hidden draft, which then gets the name. Nothing is ever replaced.
+        """
+        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
+        write(draft)
+        file_system, path = draft._resolve()
+        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+            raise FileExistsError(f"{target} was written by another job")
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -109,6 +116,6 @@ class Journal:
         self.state = (folder / saved[-1]).read_json() if saved else {}
 
     def save(self, state: dict) -> None:
-        (self._folder / f"{self._number + 1:010d}.json").publish_json(state)
+        self._folder.publish(f"{self._number + 1:010d}.json", lambda draft: draft.write_json(state))
         self._number += 1
         self.state = state

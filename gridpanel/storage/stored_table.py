@@ -58,6 +58,13 @@ class StoredTable:
         wanted = self.folders if parts is None else map(str, parts)
         return self._scan([folder for part in wanted for folder in self.folders.get(part, [])])
 
+    def superseded(self) -> list[Location]:
+        """The folders that the table no longer uses, for its owner to remove between deliveries."""
+        current = {folder for folders in self.folders.values() for folder in folders}
+        writes = (name for name in self._location.names() if name.startswith("rows-"))
+        written = (folder for name in writes for (folder,) in self._folders_of(name).values())
+        return [self._location / folder for folder in written if folder not in current]
+
     def append(self, delivery: str, rows: DataFrame) -> None:
         """Add rows, unless this delivery is already in the table."""
         if delivery in self.deliveries:
@@ -90,11 +97,13 @@ class StoredTable:
 
     def _store(self, rows: DataFrame) -> dict[str, list[str]]:
         name = f"rows-{uuid.uuid4().hex}"
-        target = self._location / name
-        rows.withColumn(_PART, self._part).write.parquet(target.path, partitionBy=_PART)
-        return {
-            str(part): [f"{name}/{folder}"] for part, folder in target.partitions(_PART).items()
-        }
+        writer = rows.withColumn(_PART, self._part).write
+        writer.parquet((self._location / name).path, partitionBy=_PART)
+        return self._folders_of(name)
+
+    def _folders_of(self, name: str) -> dict[str, list[str]]:
+        parts = (self._location / name).partitions(_PART)
+        return {str(part): [f"{name}/{folder}"] for part, folder in parts.items()}
 
     def _commit(self, delivery: str, changed: dict[str, list[str]]) -> None:
         self._journal.save(

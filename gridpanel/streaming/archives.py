@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gridpanel.schemas import schema_of
 from gridpanel.sources.archives import chunk_lines, read_archives, read_member_chunks, zip_rows
 from gridpanel.storage.files import Location
-from gridpanel.storage.outputs import OutputFolder
+from gridpanel.storage.outputs import output_location
 from gridpanel.storage.scratch import Lookup
 from gridpanel.storage.stored_table import StoredTable
-from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, read_inbox, start_stream
+from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, land, read_inbox, start_stream
 
 # The stored table has two parts: an inventory of the archives and their members, and the records.
 _INVENTORY, _RECORDS = 0, 1
@@ -24,16 +24,15 @@ def stream_ingest_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the earlier half of the archives, then the later half, and give each one's outcome."""
-    out = OutputFolder(spark, output_dir)
+    folder = output_location(spark, output_dir)
     archives = read_archives(spark, data_dir)
     halfway = archives.select(F.expr("approx_percentile(landed_at, 0.5)")).scalar()
     is_earlier = F.col("landed_at") <= halfway
     for name, arrived in (("earlier", is_earlier), ("later", ~is_earlier)):
-        if not (out.location / f"inbox/{name}/_SUCCESS").exists():
-            out.write(f"inbox/{name}", archives.where(arrived))
-        stream = read_inbox(out.location / "inbox", schema_of("report_archives"))
-        follow_archives(stream, out.location).awaitTermination()
-    return archive_outcomes(out.location)
+        land(archives.where(arrived), folder / "inbox", name)
+        stream = read_inbox(folder / "inbox", schema_of("report_archives"))
+        follow_archives(stream, folder).awaitTermination()
+    return archive_outcomes(folder)
 
 
 def follow_archives(

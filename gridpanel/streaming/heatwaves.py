@@ -14,7 +14,6 @@ from gridpanel.sources.tables import read_table
 from gridpanel.sources.weather_files import as_observations
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
-from gridpanel.storage.scratch import materialize
 from gridpanel.storage.stored_table import StoredTable
 from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, replay, start_stream
 
@@ -60,8 +59,11 @@ def follow_readings(
     alerts = stored_alerts(folder)
 
     def store(delivery: str, batch: DataFrame) -> None:
-        # The votes advance only when a batch is computed, so a repeated one is computed as well.
-        alerts.append(delivery, materialize(batch) if delivery in alerts.deliveries else batch)
+        if delivery in alerts.deliveries:
+            # Its alerts are stored already, but the votes advance only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            alerts.append(delivery, batch)
 
     return start_stream(completed, folder, store, trigger, "update")
 

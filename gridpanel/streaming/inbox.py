@@ -47,16 +47,19 @@ def replay_batch(arrival: Column) -> Column:
     return F.coalesce(F.pmod(arrival, F.lit(REPLAY_BATCHES)), F.lit(0))
 
 
+def land(rows: DataFrame, inbox: Location, name: str, split_by: str | None = None) -> None:
+    """Put rows into an inbox as the delivery ``name``, all at once, unless it is already there."""
+    if not (inbox / name).exists():
+        inbox.publish(name, lambda draft: rows.write.parquet(draft.path, partitionBy=split_by))
+
+
 def replay(table: DataFrame, inbox: Location, arrival: Column) -> DataFrame:
     """Land all of a table in an inbox, unless an earlier run did, and stream it in several batches.
 
     Rows with the same ``arrival`` number land together, in no particular order of the numbers.
     """
-    landed = inbox / "_SUCCESS"
-    if not landed.exists():
-        writer = table.withColumn("delivery", replay_batch(arrival)).write.mode("overwrite")
-        writer.parquet(inbox.path, partitionBy="delivery")
-    file_count = len(inbox.read_parquet(table.schema).inputFiles())
+    land(table.withColumn("batch", replay_batch(arrival)), inbox, "history", split_by="batch")
+    file_count = len((inbox / "history").read_parquet(table.schema).inputFiles())
     return read_inbox(inbox, table.schema, math.ceil(file_count / REPLAY_BATCHES))
 
 

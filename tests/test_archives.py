@@ -81,6 +81,25 @@ def test_extraction_resumes_and_leaves_finished_work_alone(spark, tmp_path, monk
     )
 
 
+def test_the_audit_finds_reports_that_were_packed_incomplete(spark, tmp_path):
+    members = {
+        "whole #1.CSV": PRICES + "\n",
+        "deep/cut.csv": PRICES[:-30],
+        "page.csv": "<html>\n</html>",
+        "empty.csv": "",
+    }
+    audit = jobs.audit_extracted_reports(spark, with_archives(tmp_path, {"a.zip": zipped(members)}))
+    assert_rows(
+        audit.drop("archive_name"),
+        [
+            ("whole #1.CSV", 103, 100, True, True),
+            ("cut.csv", 102, 100, True, False),
+            ("page.csv", 2, 0, False, False),
+            ("empty.csv", 0, 0, False, False),
+        ],
+    )
+
+
 def test_zipped_reports_match_brute_force(spark, data_dir):
     measures = {"DISPATCHPRICE": "RRP", "TRADINGPRICE": "RRP", "DISPATCHREGIONSUM": "TOTALDEMAND"}
     days = defaultdict(list)

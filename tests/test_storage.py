@@ -35,6 +35,7 @@ def test_a_delivery_rewrites_only_the_parts_it_touches(spark, open_table):
     assert_rows(open_table().read(), [(None, 6), (1, 6), (11, 1), (21, 5)])
     assert open_table().read([1]).inputFiles() == untouched
     assert open_table().deliveries == ["first", "second"]
+    assert [folder.path[-6:] for folder in open_table().superseded()] == ["part=0"] * 2
 
 
 def test_a_failed_delivery_leaves_the_last_table_readable(spark, open_table):
