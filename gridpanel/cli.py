@@ -16,16 +16,17 @@ from gridpanel.storage.outputs import OutputFolder
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show its first rows. With ``--output``, also store them all as ``result``."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    job = getattr(jobs, options["job"])
+    try:
+        settings = {
+            name: _setting(name, default, options) for name, default in _defaults(job).items()
+        }
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gridpanel").setLevel(logging.INFO)
-    job = getattr(jobs, options["job"])
-    settings = {
-        name: replace(default, **{field: options[field] for field in asdict(default)})
-        if is_dataclass(default)
-        else options[name]
-        for name, default in _defaults(job).items()
-    }
     spark = build_session()
     result = job(spark, options["data_dir"], **settings)
     if options["output_dir"]:
@@ -64,6 +65,12 @@ def _add_options(command: argparse.ArgumentParser, defaults: dict[str, object])
         )
 
 
+def _setting(name: str, default: object, options: dict[str, object]) -> object:
+    if is_dataclass(default):
+        return replace(default, **{field: options[field] for field in asdict(default)})
+    return options[name]
+
+
 def _defaults(job: Callable) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
     return {each.name: each.default for each in parameters if each.default is not each.empty}

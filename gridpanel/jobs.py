@@ -6,6 +6,7 @@ from gridpanel.plans.ingest.archives import (
     missing_archive_months,
     read_zipped_reports,
 )
+from gridpanel.plans.ingest.load import load_raw_files
 from gridpanel.plans.ingest.market_reports import (
     dispatch_price_daily,
     merge_dispatch_reports,
@@ -108,6 +109,7 @@ __all__ = [
     "interval_price_volatility",
     "lagged_weather_correlation",
     "learned_substation_match",
+    "load_raw_files",
     "market_month_coverage",
     "master_panel",
     "merge_dispatch_reports",

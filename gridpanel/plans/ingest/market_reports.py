@@ -60,7 +60,7 @@ def load_market_dataset(
     """
     spark = lines.sparkSession
     out = OutputFolder(spark, output_dir)
-    cleaned, skipped = read_market_reports(lines, dataset)
+    cleaned, skipped = read_market_reports(lines, dataset, dataset.measures)
     by_file = cleaned.withColumn("source_file", base_name("file_path"))
     daily, *_ = concurrently(
         spark,
@@ -80,7 +80,8 @@ def merge_dispatch_reports(
     Records with an unreadable time or no region stay, and sort last in the ``merged`` table.
     """
     out = OutputFolder(spark, output_dir)
-    records, skipped = read_market_reports(read_lines(spark, data_dir), DISPATCH_PRICE)
+    lines = read_lines(spark, data_dir)
+    records, skipped = read_market_reports(lines, DISPATCH_PRICE, DISPATCH_PRICE.measures)
     out.report("skipped_files", skipped)
     return out.write("merged", records, order_by=MERGED_ORDER)
 

@@ -116,7 +116,7 @@ def _outages(stages: Stages, lines: DataFrame, stations: NameIndex, period: Peri
 
 def _market(stages: Stages, lines: DataFrame, dataset: MarketDataset) -> DataFrame:
     def daily() -> DataFrame:
-        reports = read_market_reports(lines, dataset)
+        reports = read_market_reports(lines, dataset, dataset.daily_measures)
         stages.report(f"skipped_{dataset.table}_files", lambda: reports.skipped)
         return daily_means(reports.records, dataset.daily_measures)
 

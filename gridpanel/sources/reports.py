@@ -24,6 +24,7 @@ from gridpanel.storage.scratch import Lookup, materialize
 
 HEADER_LINE = 2
 ENVELOPE_FIELDS = 4
+MARKET_KEYS = ("settlementdate", "regionid")
 
 
 class MarketReports(NamedTuple):
@@ -80,37 +81,49 @@ def read_text_report(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def market_layout(measures: Sequence[str]) -> Column:
-    """From a header's ``names``: its width, and the positions of the keys and the measures."""
-    wanted = ", ".join(repr(measure.upper()) for measure in measures)
+def market_layout(columns: Sequence[str]) -> Column:
+    """From a header's ``names``: its width, and the positions of the keys and of the columns."""
+    wanted = ", ".join(repr(name.upper()) for name in columns)
     return F.expr(
         f"""struct(
             size(names) + {ENVELOPE_FIELDS} AS width,
             {_position("'SETTLEMENTDATE'")} AS time_at,
             {_position("'REGIONID'")} AS region_at,
             transform(CAST(array({wanted}) AS ARRAY<STRING>), name -> {_position("name")})
-                AS measures_at
+                AS columns_at
         )"""
     )
 
 
-def parse_market_records(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add the keys, the measures and two fault flags to lines that carry their ``layout``."""
-    measure_fields = "transform(layout.measures_at, place -> get(fields, place))"
+def parse_market_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the keys, the columns and two fault flags to lines that carry their ``layout``.
+
+    All columns are read as doubles, but for the publication time ``lastchanged``.
+    """
     picked = with_fields(lines).selectExpr(
         "*",
         f"{field_text('get(fields, layout.time_at)')} AS time_text",
         f"{field_text('get(fields, layout.region_at)')} AS regionid",
-        f"transform({measure_fields}, field -> {field_number('field')}) AS numbers",
-        "size(fields) > layout.width AS too_long",
+        "transform(layout.columns_at, place -> get(fields, place)) AS wanted",
+    )
+    parsed = picked.withColumns(
+        {
+            "settlementdate": parse_time(F.col("time_text")),
+            "numbers": F.expr(f"transform(wanted, field -> {field_number('field')})"),
+        }
+    )
+    values = (
+        parse_time(F.expr(field_text(f"wanted[{index}]"))).alias(name)
+        if name == "lastchanged"
+        else F.expr(f"numbers[{index}] AS {name}")
+        for index, name in enumerate(columns)
     )
-    return picked.withColumn("settlementdate", parse_time(F.col("time_text"))).selectExpr(
+    return parsed.select(
         *lines.columns,
-        "settlementdate",
-        "regionid",
-        *(f"numbers[{index}] AS {measure}" for index, measure in enumerate(measures)),
-        "too_long",
-        "time_text IS NOT NULL AND settlementdate IS NULL AS bad_time",
+        *MARKET_KEYS,
+        *values,
+        F.expr("size(fields) > layout.width AS too_long"),
+        F.expr("time_text IS NOT NULL AND settlementdate IS NULL AS bad_time"),
     )
 
 
@@ -124,18 +137,20 @@ def report_verdicts(lines: DataFrame, datasets: Sequence[MarketDataset]) -> Data
     return _verdicts(_parsed_lines(lines, ()), datasets)
 
 
-def read_market_reports(lines: DataFrame, dataset: MarketDataset) -> MarketReports:
-    """Parse a dataset's folder into one schema, leaving out whole files that fail validation.
+def read_market_reports(
+    lines: DataFrame, dataset: MarketDataset, columns: Sequence[str]
+) -> MarketReports:
+    """Parse the keys and ``columns`` of a dataset, leaving out whole files that fail validation.
 
     The text is parsed once. Verdicts and records both come from the stored result.
     """
     files = lines.where(in_folders(dataset.name) & is_csv_file())
-    parsed = materialize(_parsed_lines(files, dataset.measures))
+    parsed = materialize(_parsed_lines(files, columns))
     verdicts = _verdicts(parsed, [dataset])
     skipped = Lookup(verdicts.where("verdict != 'accepted'").select("file_path", "verdict"))
     usable = parsed.where("is_data").join(skipped.join_side, "file_path", "left_anti")
-    keys = ("file_path", "line_no", "settlementdate", "regionid")
-    return MarketReports(usable.selectExpr(*keys, *dataset.measures), skipped.rows)
+    records = usable.selectExpr("file_path", "line_no", *MARKET_KEYS, *columns)
+    return MarketReports(records, skipped.rows)
 
 
 def _position(name: str) -> str:
@@ -144,9 +159,9 @@ def _position(name: str) -> str:
     return f"IF({place} > 0, {place} + {ENVELOPE_FIELDS - 1}, NULL)"
 
 
-def _parsed_lines(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _parsed_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every line with its values and with what it shows about its file, but without its text."""
-    layouts = report_headers(lines).select("file_path", market_layout(measures).alias("layout"))
+    layouts = report_headers(lines).select("file_path", market_layout(columns).alias("layout"))
     described = (
         spread(lines, "file_path", line_block())
         .join(Lookup(layouts).join_side, "file_path", "left")
@@ -159,7 +174,7 @@ def _parsed_lines(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
             }
         )
     )
-    return parse_market_records(described, measures).drop("line_text", "layout")
+    return parse_market_records(described, columns).drop("line_text", "layout")
 
 
 def _verdicts(parsed: DataFrame, datasets: Sequence[MarketDataset]) -> DataFrame:

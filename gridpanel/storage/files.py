@@ -29,9 +29,13 @@ class Location:
         """The path as Spark's readers need it, which take brackets and stars as wildcards."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
-    def any_of(self, patterns: Sequence[str]) -> str:
-        """A reader's path for everything in this folder that fits one of the wildcard patterns."""
-        return f"{self.pattern}/{{{','.join(patterns)}}}"
+    def any_of(self, patterns: Sequence[str]) -> list[str]:
+        """A reader's paths for everything in this folder that fits one of the wildcard patterns."""
+        wildcards = (Location(self.spark, f"{self.pattern}/{pattern}") for pattern in patterns)
+        found = [wildcard.path for wildcard in wildcards if wildcard._has_matches()]
+        if not found:
+            raise FileNotFoundError(f"{self} holds none of {', '.join(patterns)}")
+        return found
 
     def uri(self) -> str:
         """The absolute, percent-encoded URI, which names the same place on every machine."""
@@ -101,6 +105,10 @@ class Location:
         if target.exists() or not file_system.rename(path, target._resolve()[1]):
             raise FileExistsError(f"{target} was written by another job")
 
+    def _has_matches(self) -> bool:
+        file_system, path = self._resolve()
+        return bool(file_system.globStatus(path))
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

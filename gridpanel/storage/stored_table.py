@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.operators.reshape import literal_table
 from gridpanel.storage.files import Journal, Location
 
 _PART = "part"
@@ -92,8 +93,11 @@ class StoredTable:
         self._commit(delivery, changed)
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        spark = self._location.spark
+        if not folders:
+            return literal_table(spark, [], self._schema)
         paths = [(self._location / folder).pattern for folder in folders]
-        return self._location.spark.read.schema(self._schema).parquet(*paths)
+        return spark.read.schema(self._schema).parquet(*paths)
 
     def _store(self, rows: DataFrame) -> dict[str, list[str]]:
         name = f"rows-{uuid.uuid4().hex}"

@@ -64,7 +64,8 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
 
 
 def test_columns_are_matched_by_name_in_each_file(spark, as_on_a_cluster):
-    records, skipped = read_market_reports(lines_of(spark, MARKET_FILES), DISPATCH_PRICE)
+    lines = lines_of(spark, MARKET_FILES)
+    records, skipped = read_market_reports(lines, DISPATCH_PRICE, DISPATCH_PRICE.measures)
     noon = at("2020-01-01 12:00")
     assert_rows(
         records.select("line_no", "settlementdate", "regionid", "rrp", "rop"),

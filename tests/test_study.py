@@ -43,6 +43,17 @@ def load_with_sql(data_dir: str, folder: Path) -> str:
     return str(folder)
 
 
+def test_loaded_raw_files_serve_the_other_jobs(spark, data_dir, tmp_path):
+    tables = str(tmp_path / "tables")
+    counts = dict(jobs.load_raw_files(spark, data_dir, tables).collect())
+    assert counts["dispatch_price"] == len(expected(data_dir, "merge_dispatch_reports"))
+    assert spark.read.parquet(f"{tables}/region_summary.parquet").dropna().count() > 0
+    loaded = load_with_sql(data_dir, tmp_path / "loaded")
+    assert_matches_sql(jobs.master_panel(spark, tables), loaded, "master_panel")
+    with pytest.raises(ValueError, match="must differ"):
+        jobs.load_raw_files(spark, tables, tables)
+
+
 def test_the_study_from_raw_files_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
     raw = unpack_raw_files(data_dir, tmp_path / "raw")
     out = f"{raw}/results"
