@@ -30,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     result = job(spark, options["data_dir"], **settings)
     if options["output_dir"]:
-        result = OutputFolder(spark, options["output_dir"]).write("result", result)
+        out = OutputFolder(spark, options["output_dir"])
+        result = (out.write_csv if options["csv"] else out.write)("result", result)
     result.show(options["show"], truncate=40)
 
 
@@ -43,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of input tables or raw files")
         command.add_argument("--output", dest="output_dir", help="folder for the job's tables")
+        command.add_argument("--csv", action="store_true", help="store the result as headed CSV")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         for setting, default in _defaults(job).items():
             if setting != "output_dir":

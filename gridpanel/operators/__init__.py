@@ -1 +1,4 @@
-"""Reusable ``DataFrame -> DataFrame`` operators, free of any particular table's column names."""
+"""Reusable ``DataFrame -> DataFrame`` operators, tied to no particular table.
+
+Columns are passed by name, and the names should be plain SQL identifiers.
+"""

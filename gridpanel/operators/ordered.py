@@ -26,7 +26,7 @@ def range_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order."""
+    """Number all rows from 1 in the given order. Only one count per block is collected."""
     blocked = range_blocks(df, order)
     sizes = dict(blocked.groupBy("block").count().collect())
     earlier = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridpanel.functions.numbers import known
 from gridpanel.operators.ordered import range_blocks
 from gridpanel.operators.reshape import literal_table
+from gridpanel.storage.scratch import Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_COLUMNS = ("n", *QUARTILES, "whisker_low", "whisker_high", "outlier_count")
@@ -44,9 +45,10 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     them are the outliers. Null and NaN values are skipped, as are rows with a null key.
     """
     counted = _counted(df.where(known(value).isNotNull()), keys, value)
+    quartiles = Lookup(_quantiles(counted, keys, QUARTILES))
     inside = "value BETWEEN q1 - 1.5D * (q3 - q1) AND q3 + 1.5D * (q3 - q1)"
     return (
-        counted.join(_quantiles(counted, keys, QUARTILES), list(keys))
+        counted.join(quartiles.join_side, list(keys))
         .groupBy(*keys, "n", *QUARTILES)
         .agg(
             F.expr(f"{_MEAN} AS mean"),
@@ -65,8 +67,9 @@ def profile_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbers = ", ".join(f"double(`{name}`)" for name in columns)
     values = df.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)")
     counted = _counted(values, keys, "value")
+    quartiles = Lookup(_quantiles(counted.where("value IS NOT NULL"), keys, QUARTILES))
     described = (
-        counted.join(_quantiles(counted.where("value IS NOT NULL"), keys, QUARTILES), keys, "left")
+        counted.join(quartiles.join_side, keys, "left")
         .groupBy(*keys, "n", *QUARTILES)
         .agg(
             F.expr("sum(weight) FILTER (WHERE value IS NULL) AS missing_count"),
@@ -123,7 +126,7 @@ def _quantiles(counted: DataFrame, keys: Sequence[str], levels: Mapping[str, flo
     )
     in_block = Window.partitionBy(*keys, "block").orderBy("value")
     return (
-        counted.join(wanted_blocks, [*keys, "block"])
+        counted.join(Lookup(wanted_blocks).join_side, [*keys, "block"])
         .withColumn("upto", F.col("earlier") + F.sum("weight").over(in_block))
         .groupBy(*keys, "n")
         .agg(*(F.expr(f"{interpolate(place)} AS {name}") for name, place in places.items()))

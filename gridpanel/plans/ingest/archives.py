@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.text import base_name
 from gridpanel.functions.times import day_of, month_label
-from gridpanel.operators.parallel import spread
 from gridpanel.operators.reshape import literal_table
 from gridpanel.period import Period
 from gridpanel.schemas import MARKET_DATASETS
@@ -75,10 +74,10 @@ def read_zipped_reports(
     """
     names = "|".join(dataset.name for dataset in MARKET_DATASETS)
     dataset = F.regexp_extract("archive_name", rf"\A{ARCHIVE_PREFIX}({names})_", 1)
-    archives = spread(read_archives(spark, data_dir).where(dataset != ""), "archive_name")
-    sums = materialize(
-        _member_day_sums(read_member_chunks(archives).withColumn("dataset", dataset))
-    )
+    chunks = read_member_chunks(read_archives(spark, data_dir).where(dataset != ""))
+    # Parsing costs far more than inflating, so a large archive's chunks go to many tasks.
+    dealt_out = chunks.repartition(*_MEMBER, "first_line_no")
+    sums = materialize(_member_day_sums(dealt_out.withColumn("dataset", dataset)))
     faults = sums.where("fault IS NOT NULL").select(*_MEMBER, "member_path", "fault").distinct()
     skipped = OutputFolder(spark, output_dir).report("skipped_inputs", faults)
     return (
@@ -118,10 +117,8 @@ def extract_archives(
     winners = _winning_members(members.withColumn("file_name", base_name("member_path")))
     due = winners.join(written.read(), _MEMBER, "left_anti")
     orders = Lookup(due.groupBy("archive_name").agg(F.expr("collect_list(struct(*)) AS wanted")))
-    unpacked = unpack_members(
-        archives.join(orders.join_side, "archive_name"), out.location / "reports"
-    )
-    written.merge(run, unpacked, _winning_members)
+    ordered = archives.join(orders.join_side, "archive_name")
+    written.merge(run, unpack_members(ordered, out.location / "reports"), _winning_members)
     return written.read().drop("member_no")
 
 

@@ -13,7 +13,7 @@ from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.plans.market.daily import INTERVAL_KEYS, read_prices_and_volumes, read_spot_prices
 from gridpanel.schemas import DISPATCH_PRICE, RESERVE_SERVICES
 from gridpanel.sources.tables import read_table
-from gridpanel.storage.scratch import materialize
+from gridpanel.storage.scratch import Lookup, materialize
 
 INTERVAL_MINUTES = 5
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -73,7 +73,7 @@ def price_spike_episodes(spark: SparkSession, data_dir: str, quantile: float = 0
         read_spot_prices(spark, data_dir).groupBy(*INTERVAL_KEYS).agg(F.expr("max(rrp) AS rrp"))
     )
     thresholds = exact_quantiles(prices, ["regionid"], "rrp", {"threshold": quantile})
-    high = prices.join(thresholds, "regionid").where("rrp > threshold")
+    high = prices.join(Lookup(thresholds).join_side, "regionid").where("rrp > threshold")
     spikes = episodes(high, ["regionid", "threshold"], "settlementdate", "rrp", INTERVAL_MINUTES)
     return spikes.selectExpr(
         "regionid",

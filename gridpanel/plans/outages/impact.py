@@ -51,8 +51,9 @@ def substation_weather_sensitivity(
         .groupBy("substationid", day_of("starttime").alias("obs_date"))
         .agg(F.expr("count(DISTINCT outageid) AS starts"))
     )
-    starts, weather = concurrently(
+    stations, starts, weather = concurrently(
         spark,
+        lambda: read_stations(spark, data_dir),
         lambda: materialize(starts),
         lambda: materialize(_centred(read_regional_weather(spark, data_dir, period))),
     )
@@ -63,9 +64,9 @@ def substation_weather_sensitivity(
             for w in _WEATHER
         ),
     )
-    mapping = map_substations(starts, read_stations(spark, data_dir))
+    mapping = Lookup(map_substations(starts, stations).select("substationid", "regionid"))
     sums = (
-        starts.join(mapping.select("substationid", "regionid"), "substationid")
+        starts.join(mapping.join_side, "substationid")
         .join(weather, list(DAY_KEYS), "left")
         .withColumn("starts", F.expr("CAST(IF(rainfall IS NULL, 0, starts) AS DECIMAL(18, 0))"))
         .groupBy("substationid", "regionid")

@@ -100,10 +100,8 @@ def _joined_sources(
     readers = {
         WEATHER_MEASURES: weather_days,
         OUTAGE_MEASURES: partial(read_daily_outages, spark, data_dir, period),
-        **{
-            tuple(panel_names(each).values()): partial(market_days, each)
-            for each in MARKET_DATASETS
-        },
     }
+    for dataset in MARKET_DATASETS:
+        readers[tuple(panel_names(dataset).values())] = partial(market_days, dataset)
     needed = (read for offered, read in readers.items() if all_rows or set(offered) & set(measures))
     return outer_panel(concurrently(spark, *needed), DAY_KEYS).selectExpr(*DAY_KEYS, *measures)

@@ -4,20 +4,60 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-_DIRECTIONS = ("raise", "lower")
-
-RESERVE_SERVICES = tuple(
-    f"{direction}{speed}" for direction in _DIRECTIONS for speed in ("6sec", "60sec", "5min", "reg")
+# The eight reserve services, which raise or lower the frequency at different speeds.
+RESERVE_SERVICES = (
+    "raise6sec",
+    "raise60sec",
+    "raise5min",
+    "raisereg",
+    "lower6sec",
+    "lower60sec",
+    "lower5min",
+    "lowerreg",
 )
 
 # Energy and reserve prices, after (rrp) and before (rop) the market's cap and floor.
-_PRICES = tuple(f"{market}{kind}" for market in ("", *RESERVE_SERVICES) for kind in ("rrp", "rop"))
+_PRICES = (
+    "rrp",
+    "rop",
+    "raise6secrrp",
+    "raise6secrop",
+    "raise60secrrp",
+    "raise60secrop",
+    "raise5minrrp",
+    "raise5minrop",
+    "raiseregrrp",
+    "raiseregrop",
+    "lower6secrrp",
+    "lower6secrop",
+    "lower60secrrp",
+    "lower60secrop",
+    "lower5minrrp",
+    "lower5minrop",
+    "lowerregrrp",
+    "lowerregrop",
+)
 
 # Prices before administered limits, and their running totals.
-_UNADMINISTERED_PRICES = tuple(
-    f"{stage}_{market.removesuffix('sec')}_price"
-    for stage in ("pre_ap", "cumul_pre_ap")
-    for market in ("energy", *RESERVE_SERVICES)
+_UNADMINISTERED_PRICES = (
+    "pre_ap_energy_price",
+    "pre_ap_raise6_price",
+    "pre_ap_raise60_price",
+    "pre_ap_raise5min_price",
+    "pre_ap_raisereg_price",
+    "pre_ap_lower6_price",
+    "pre_ap_lower60_price",
+    "pre_ap_lower5min_price",
+    "pre_ap_lowerreg_price",
+    "cumul_pre_ap_energy_price",
+    "cumul_pre_ap_raise6_price",
+    "cumul_pre_ap_raise60_price",
+    "cumul_pre_ap_raise5min_price",
+    "cumul_pre_ap_raisereg_price",
+    "cumul_pre_ap_lower6_price",
+    "cumul_pre_ap_lower60_price",
+    "cumul_pre_ap_lower5min_price",
+    "cumul_pre_ap_lowerreg_price",
 )
 
 # Demand, supply and reserve volumes, in MW.
@@ -32,11 +72,22 @@ _VOLUMES = (
     "demand_and_nonschedgen",
     "totalintermittentgeneration",
     "aggregatedispatcherror",
-    *(
-        f"{service}{kind}"
-        for service in RESERVE_SERVICES
-        for kind in ("localdispatch", "actualavailability")
-    ),
+    "raise6seclocaldispatch",
+    "raise6secactualavailability",
+    "raise60seclocaldispatch",
+    "raise60secactualavailability",
+    "raise5minlocaldispatch",
+    "raise5minactualavailability",
+    "raisereglocaldispatch",
+    "raiseregactualavailability",
+    "lower6seclocaldispatch",
+    "lower6secactualavailability",
+    "lower60seclocaldispatch",
+    "lower60secactualavailability",
+    "lower5minlocaldispatch",
+    "lower5minactualavailability",
+    "lowerreglocaldispatch",
+    "lowerregactualavailability",
 )
 
 

@@ -34,8 +34,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
 
-_Rows = Callable[..., Iterable[dict]]
-
 MEMBER_SCHEMA = (
     "archive_name string, fault string, member_no int, member_path string, "
     "size_bytes bigint, sha256 string"
@@ -72,7 +70,8 @@ def as_archives(files: DataFrame) -> DataFrame:
 
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per archive, plus one with the size and SHA-256 of each CSV member."""
-    return _map_members(archives, _describe_member, MEMBER_SCHEMA)
+    contents = archives.select("archive_name", "zip_bytes")
+    return _flat_map(contents, _inventory, StructType.fromDDL(MEMBER_SCHEMA))
 
 
 def read_member_chunks(archives: DataFrame) -> DataFrame:
@@ -80,7 +79,9 @@ def read_member_chunks(archives: DataFrame) -> DataFrame:
 
     Every chunk carries its member's second line as ``header``, so it can be parsed alone.
     """
-    return _map_members(archives, partial(_member_chunks, size=CHUNK_BYTES), _CHUNK_SCHEMA)
+    contents = archives.select("archive_name", "zip_bytes")
+    read = partial(_archive_chunks, size=CHUNK_BYTES)
+    return _flat_map(contents, read, StructType.fromDDL(_CHUNK_SCHEMA))
 
 
 def chunk_lines(chunks: DataFrame, *columns: str) -> DataFrame:
@@ -103,12 +104,9 @@ def unpack_members(orders: DataFrame, folder: Location) -> DataFrame:
     return _flat_map(orders.select("zip_bytes", "wanted"), unpack, order_type)
 
 
-def _map_members(archives: DataFrame, read: _Rows, schema: str) -> DataFrame:
-    rows = archives.select("archive_name", "zip_bytes")
-    return _flat_map(rows, partial(_archive_rows, read=read), StructType.fromDDL(schema))
-
-
-def _flat_map(df: DataFrame, expand: _Rows, schema: StructType) -> DataFrame:
+def _flat_map(
+    df: DataFrame, expand: Callable[..., Iterable[dict]], schema: StructType
+) -> DataFrame:
     """Call ``expand`` with the columns of each row, and hand on its rows in bounded batches."""
     arrow_schema = to_arrow_schema(schema)
 
@@ -128,44 +126,43 @@ def _flat_map(df: DataFrame, expand: _Rows, schema: StructType) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
-def _archive_rows(name: str, content: bytes, read: _Rows) -> Iterator[dict]:
-    fault = _find_fault(content)
-    yield {"archive_name": name, "fault": fault}
-    if fault:
-        return
+def _inventory(name: str, content: bytes) -> list[dict]:
+    """The archive's own row, then its members'. Each decompressor has its own kinds of error."""
+    own = {"archive_name": name}
+    try:
+        return [own, *(own | member for member in _describe_members(content))]
+    except MemoryError:
+        raise
+    except Exception as error:
+        return [own | {"fault": f"{type(error).__name__}: {error}"}]
+
+
+def _describe_members(content: bytes) -> Iterator[dict]:
+    """Read every member to its end, which tests its checksum, and describe the CSV ones."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for number, member in enumerate(archive.infolist()):
+            digest, size = hashlib.sha256(), 0
+            with archive.open(member) as stream:
+                while piece := stream.read(CHUNK_BYTES):
+                    digest.update(piece)
+                    size += len(piece)
             if member.filename.lower().endswith(".csv"):
-                identity = {
-                    "archive_name": name,
+                yield {
                     "member_no": number,
                     "member_path": member.filename,
+                    "size_bytes": size,
+                    "sha256": digest.hexdigest(),
                 }
-                with archive.open(member) as stream:
-                    yield from (identity | row for row in read(stream))
 
 
-def _find_fault(content: bytes) -> str | None:
-    """Why an archive cannot be read intact. Each decompressor raises errors of its own kinds."""
-    try:
+def _archive_chunks(name: str, content: bytes, size: int) -> Iterator[dict]:
+    own, *members = _inventory(name, content)
+    yield own
+    if members:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                with archive.open(member) as stream:
-                    while stream.read(CHUNK_BYTES):
-                        pass
-    except MemoryError:
-        raise
-    except Exception as error:
-        return f"{type(error).__name__}: {error}"
-    return None
-
-
-def _describe_member(stream: io.BufferedIOBase) -> Iterator[dict]:
-    digest, size = hashlib.sha256(), 0
-    while piece := stream.read(CHUNK_BYTES):
-        digest.update(piece)
-        size += len(piece)
-    yield {"size_bytes": size, "sha256": digest.hexdigest()}
+            for member in members:
+                with archive.open(archive.infolist()[member["member_no"]]) as stream:
+                    yield from (member | chunk for chunk in _member_chunks(stream, size))
 
 
 def _member_chunks(stream: io.BufferedIOBase, size: int) -> Iterator[dict]:

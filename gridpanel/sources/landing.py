@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote, urlparse
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,27 +40,22 @@ def scan_raw_files(folder: Location, patterns: Sequence[str]) -> DataFrame:
     files = folder.any_of(patterns) if patterns else folder.pattern
     text = folder.spark.read.text(files, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
+        text.select(
+            _path_within(folder, F.col("_metadata.file_path")).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
         )
     )
-    in_file = Window.partitionBy("uri").orderBy("split_start")
-    splits = (
-        lines.groupBy("uri", "split_start")
+    split = ["file_path", "split_start"]
+    lines_so_far = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*split)
         .agg(F.count("*").alias("line_count"), F.max("serial").alias("last_serial"))
-        .select(
-            "uri",
-            "split_start",
-            _path_within(folder, F.col("uri")).alias("file_path"),
-            (F.sum("line_count").over(in_file) - F.col("last_serial")).alias("shift"),
-        )
-    )
-    return lines.join(Lookup(splits).join_side, ["uri", "split_start"]).selectExpr(
-        "file_path", "serial + shift AS line_no", "line_text"
+        .select(*split, (lines_so_far - F.col("last_serial")).alias("shift"))
     )
+    numbered = lines.join(Lookup(shifts).join_side, split)
+    return numbered.selectExpr("file_path", "serial + shift AS line_no", "line_text")
 
 
 def decode_uri(uri: Column) -> Column:
@@ -88,6 +83,6 @@ def line_block() -> Column:
 
 
 def _path_within(folder: Location, uri: Column) -> Column:
-    root = unquote(urlparse(folder.uri()).path).rstrip("/")
-    path = decode_uri(F.parse_url(uri, F.lit("PATH")))
-    return F.substr(path, F.lit(len(root) + 2))
+    depth = urlparse(folder.uri()).path.rstrip("/").count("/")
+    scheme_host_and_folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]*+){{{depth}}}/"
+    return decode_uri(F.regexp_replace(uri, scheme_host_and_folder, ""))

@@ -2,24 +2,40 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import gridpanel
 from gridpanel import jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, expected
 
-_STATED = {path.stem for path in Path(gridpanel.__file__).parent.rglob("*.sql")}
+_SQL_FILES = {path.stem for path in Path(gridpanel.__file__).parent.rglob("*.sql")}
+STATEMENTS = {name: name for name in jobs.__all__ if name in _SQL_FILES}
+STATEMENTS["stream_daily_outages"] = "outages_daily"
 
 
-@pytest.mark.parametrize("name", [name for name in jobs.__all__ if name in _STATED])
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(getattr(jobs, name)(spark, data_dir), data_dir, name)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, a few at a time, since one alone leaves most cores idle on small data."""
 
+    def run(name):
+        result = getattr(jobs, name)(spark, data_dir)
+        return result.columns, result.collect()
 
-def test_streamed_outages_equal_the_batch_result(spark, data_dir):
-    assert_matches_sql(jobs.stream_daily_outages(spark, data_dir), data_dir, "outages_daily")
+    tests = (test for test in request.session.items if test.function is test_job_matches_its_sql)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(results, data_dir, name):
+    wanted = expected(data_dir, STATEMENTS[name])
+    columns, rows = results[name].result()
+    assert columns == wanted.columns
+    assert_rows(rows, wanted.fetchall())
 
 
 def test_ttest_statistics_match_sql(spark, data_dir):
