@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# With fewer splits than this per core, a selective filter can leave most cores without rows.
+_AMPLE_SPLITS_PER_CORE = 4
+
 
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal a scan out over all cores before costly row work, unless it already has the splits."""
+    """Deal a scan out over all cores before costly row work, unless it has ample splits already."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    if scan.rdd.getNumPartitions() >= _AMPLE_SPLITS_PER_CORE * cores:
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

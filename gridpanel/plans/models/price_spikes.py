@@ -23,11 +23,13 @@ from gridpanel.storage.scratch import materialize
 SPIKE_PRICE = 300.0
 SCORE_FROM = date(2024, 1, 1)
 
-# A greater load is a faulty supply reading, which must not dominate the fit.
-_GREATEST_LOAD = 1.25
+# Rises with demand over supply and is 1 where they are equal. Unlike the plain ratio it is bounded,
+# so a faulty supply reading cannot dominate the fit.
+_LOAD = "2 * demand / (abs(demand) + supply)"
+
 # No interval is ever called certain to spike, or certain not to.
 _GREATEST_LOG_ODDS = 9.0
-_RIDGE = 1e-3
+_RIDGE = 1e-4
 
 
 def price_spike_classifier(
@@ -50,7 +52,7 @@ def price_spike_classifier(
             F.expr("avg(availablegeneration) AS supply"),
         )
         .where("is_spike IS NOT NULL AND demand IS NOT NULL AND supply > 0")
-        .withColumn("load", F.expr(f"least(greatest(demand / supply, 0), {_GREATEST_LOAD}D)"))
+        .withColumn("load", F.expr(_LOAD))
     )
     is_past = F.expr(f"settlementdate < TIMESTAMP_NTZ '{score_from}'")
     model = weights_table(spark, fit_spike_model(intervals.where(is_past)))

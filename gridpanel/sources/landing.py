@@ -11,13 +11,12 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridpanel.operators.parallel import spread
 from gridpanel.schemas import MARKET_DATASETS, WEATHER_FOLDER, schema_of
 from gridpanel.storage.files import Location
 from gridpanel.storage.scratch import Lookup, materialize
 
-# Work that needs neighbouring lines is split into blocks of this many, never into whole files.
-LINES_PER_BLOCK = 50_000
-
+_LINES_SPREAD_TOGETHER = 1_000
 _SUBFOLDERS = (*(dataset.name for dataset in MARKET_DATASETS), WEATHER_FOLDER)
 RAW_FILE_PATTERNS = ("*.[cC][sS][vV]", *(f"{folder}/*" for folder in _SUBFOLDERS))
 
@@ -77,9 +76,9 @@ def is_top_level_report(label: str) -> Column:
     return ~path.contains("/") & path.rlike(rf"(?is){words}.*\.csv\z")
 
 
-def line_block() -> Column:
-    """The block of its file that a line belongs to."""
-    return F.expr(f"line_no DIV {LINES_PER_BLOCK}")
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Use all cores for parsing even a small scan. Large files are split and small ones are not."""
+    return spread(lines, "file_path", F.expr(f"line_no DIV {_LINES_SPREAD_TOGETHER}"))
 
 
 def _path_within(folder: Location, uri: Column) -> Column:

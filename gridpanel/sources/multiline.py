@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.csv_fields import ends_in_quotes
 from gridpanel.operators.ordered import running_max
-from gridpanel.sources.landing import line_block
+from gridpanel.sources.landing import spread_lines
 from gridpanel.storage.scratch import Lookup, materialize
 
+LINES_PER_BLOCK = 50_000
+
 _BLOCK = ["file_path", "block"]
 
 
@@ -23,18 +25,18 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
 
     Only small markers and the lines of multi-line records are grouped; other text is not.
     """
-    pieces = materialize(_record_pieces(lines))
+    line, dealt_out = ["file_path", "line_no"], spread_lines(lines)
+    pieces = materialize(_record_pieces(dealt_out))
     pieces = running_max(pieces, ["file_path"], "block", "line_no", ["first_line"])
-    owners = Lookup(pieces.select("file_path", "line_no", "first_line"))
-    tagged = lines.join(owners.join_side, ["file_path", "line_no"], "left")
+    owners = Lookup(pieces.select(*line, "first_line")).join_side
     in_order = "array_sort(collect_list(struct(line_no, line_text))).line_text"
     joined = (
-        tagged.where("first_line IS NOT NULL")
+        lines.join(owners, line)
         .groupBy("file_path", "first_line")
         .agg(F.array_join(F.expr(in_order), "\n").alias("line_text"))
         .withColumnRenamed("first_line", "line_no")
     )
-    return tagged.where("first_line IS NULL").drop("first_line").unionByName(joined)
+    return dealt_out.join(owners, line, "left_anti").unionByName(joined)
 
 
 def _record_pieces(lines: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def _record_pieces(lines: DataFrame) -> DataFrame:
     markers = lines.select(
         "file_path",
         "line_no",
-        line_block().alias("block"),
+        F.expr(f"line_no DIV {LINES_PER_BLOCK} AS block"),
         F.expr(f"{ends_in_quotes('line_text', starts_in_quotes=False)} AS open_if_closed"),
         F.expr(f"{ends_in_quotes('line_text', starts_in_quotes=True)} AS open_if_open"),
     )

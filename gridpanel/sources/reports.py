@@ -3,7 +3,7 @@
 A report's first field gives the record type: ``C`` for the banner and footer, ``I`` for the
 header on line 2 and ``D`` for data. Four envelope fields precede the columns. Headers differ
 between files, so each is reduced to a *layout*, the positions of the wanted columns, which is
-joined to the file's lines. Lines stay where the scan put them, however large one file is.
+joined to the file's lines. Lines are never grouped by file, however large one file is.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from gridpanel.functions.csv_fields import field_number, field_text, split_fields, text_fields
 from gridpanel.functions.text import top_folder
 from gridpanel.functions.times import parse_time
-from gridpanel.operators.parallel import spread
 from gridpanel.schemas import MarketDataset
-from gridpanel.sources.landing import in_folders, line_block
+from gridpanel.sources.landing import in_folders, spread_lines
 from gridpanel.storage.scratch import Lookup, materialize
 
 HEADER_LINE = 2
@@ -163,7 +162,7 @@ def _parsed_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every line with its values and with what it shows about its file, but without its text."""
     layouts = report_headers(lines).select("file_path", market_layout(columns).alias("layout"))
     described = (
-        spread(lines, "file_path", line_block())
+        spread_lines(lines)
         .join(Lookup(layouts).join_side, "file_path", "left")
         .withColumns(
             {

@@ -15,7 +15,7 @@ from gridpanel.functions.text import base_name
 from gridpanel.functions.times import date_from_parts
 from gridpanel.operators.reshape import computed_once
 from gridpanel.schemas import WEATHER_FOLDER, WEATHER_MEASURES
-from gridpanel.sources.landing import in_folders
+from gridpanel.sources.landing import in_folders, spread_lines
 from gridpanel.sources.reports import with_fields
 from gridpanel.sources.tables import read_table
 from gridpanel.storage.scratch import Lookup
@@ -54,7 +54,7 @@ def parse_weather_files(lines: DataFrame) -> DataFrame:
         f"int(array_position({mentions}, true)) - 1 AS reading_at",
     )
     data_lines = files.where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
-    records = with_fields(data_lines.join(Lookup(layouts).join_side, "file_path"))
+    records = with_fields(spread_lines(data_lines).join(Lookup(layouts).join_side, "file_path"))
     parts = (F.expr(field_text(f"get(fields, {name}_at)")) for name in _DATE_HEADINGS)
     day = date_from_parts(*(part.try_cast("int") for part in parts))
     return _observations(records, day, F.expr(field_number("get(fields, reading_at)")))

@@ -23,11 +23,11 @@ _INVENTORY, _RECORDS = 0, 1
 def stream_ingest_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the earlier half of the archives, then the later half, and give each one's outcome."""
+    """Ingest the archives in two runs, those that landed earlier first, and give their outcomes."""
     folder = output_location(spark, output_dir)
     archives = read_archives(spark, data_dir)
-    halfway = archives.select(F.expr("approx_percentile(landed_at, 0.5)")).scalar()
-    is_earlier = F.col("landed_at") <= halfway
+    midpoint = archives.selectExpr("min(landed_at) + (max(landed_at) - min(landed_at)) / 2")
+    is_earlier = F.col("landed_at") <= midpoint.scalar()
     for name, arrived in (("earlier", is_earlier), ("later", ~is_earlier)):
         land(archives.where(arrived), folder / "inbox", name)
         stream = read_inbox(folder / "inbox", schema_of("report_archives"))

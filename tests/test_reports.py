@@ -11,7 +11,7 @@ import pytest
 
 from gridpanel import jobs
 from gridpanel.schemas import DISPATCH_PRICE, MARKET_DATASETS, schema_of
-from gridpanel.sources import landing
+from gridpanel.sources import landing, multiline
 from gridpanel.sources.multiline import join_continued_lines
 from gridpanel.sources.outage_reports import parse_outage_reports, parse_status_codes
 from gridpanel.sources.reports import read_market_reports, report_verdicts
@@ -124,7 +124,7 @@ def test_raw_files_are_numbered_across_splits(spark, tmp_path, configure):
 def test_records_end_where_the_csv_module_ends_them(
     spark, monkeypatch, as_on_a_cluster, block_size
 ):
-    monkeypatch.setattr(landing, "LINES_PER_BLOCK", block_size)
+    monkeypatch.setattr(multiline, "LINES_PER_BLOCK", block_size)
     chance = random.Random(block_size)
     files = {name: "".join(chance.choices('D,,"x\n', k=1500)) + "x" for name in "abc"}
     wanted = []
