@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 
@@ -20,9 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     job = getattr(jobs, options["job"])
     try:
-        settings = {
-            name: _setting(name, default, options) for name, default in _defaults(job).items()
-        }
+        settings = dict(_settings(job, options))
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -48,9 +46,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         for setting, default in _defaults(job).items():
             if setting != "output_dir":
-                _add_options(
-                    command, asdict(default) if is_dataclass(default) else {setting: default}
-                )
+                fields = asdict(default) if is_dataclass(default) else {setting: default}
+                _add_options(command, fields)
     return parser
 
 
@@ -67,10 +64,12 @@ def _add_options(command: argparse.ArgumentParser, defaults: dict[str, object])
         )
 
 
-def _setting(name: str, default: object, options: dict[str, object]) -> object:
-    if is_dataclass(default):
-        return replace(default, **{field: options[field] for field in asdict(default)})
-    return options[name]
+def _settings(job: Callable, options: dict[str, object]) -> Iterator[tuple[str, object]]:
+    for name, default in _defaults(job).items():
+        if is_dataclass(default):
+            yield name, replace(default, **{field: options[field] for field in asdict(default)})
+        else:
+            yield name, options[name]
 
 
 def _defaults(job: Callable) -> dict[str, object]:

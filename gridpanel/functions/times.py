@@ -41,10 +41,8 @@ def month_number(time: Column | str) -> Column:
 
 def season_of(time: str) -> Column:
     """``summer``, ``winter`` or ``other``, by the seasons of the southern hemisphere."""
-    return F.expr(
-        f"CASE WHEN month(`{time}`) IN {SUMMER_MONTHS} THEN 'summer' "
-        f"WHEN month(`{time}`) IN {WINTER_MONTHS} THEN 'winter' ELSE 'other' END"
-    )
+    in_summer, in_winter = (F.month(time).isin(*each) for each in (SUMMER_MONTHS, WINTER_MONTHS))
+    return F.when(in_summer, "summer").when(in_winter, "winter").otherwise("other")
 
 
 def seconds_between(start: str, end: str) -> Column:

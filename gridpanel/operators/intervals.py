@@ -187,10 +187,6 @@ def _totals_by_slot(values: DataFrame, key: str) -> DataFrame:
     )
     running = running_sum(materialize(instants), [key], "day", "instant", ["seen", "total"])
     until = F.lead("instant").over(Window.partitionBy(key, "day").orderBy("instant"))
-    return running.select(
-        key,
-        interval_start("instant", _SLOT_MINUTES).alias("slot"),
-        F.struct(
-            F.col("instant").alias("since"), until.alias("until"), "seen", "total"
-        ).alias("so_far"),
-    )
+    so_far = F.struct(F.col("instant").alias("since"), until.alias("until"), "seen", "total")
+    slot = interval_start("instant", _SLOT_MINUTES)
+    return running.select(key, slot.alias("slot"), so_far.alias("so_far"))

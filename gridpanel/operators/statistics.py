@@ -8,7 +8,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.operators.reshape import union_by_name
+from gridpanel.functions.numbers import known
+from gridpanel.operators.reshape import literal_table, stack_columns, union_by_name
 
 SMALLEST_P_VALUE = 1e-300
 
@@ -19,18 +20,13 @@ def pair_count(x: str, y: str) -> Column:
 
 
 def pearson(x: str, y: str) -> Column:
-    """Aggregate: the correlation over rows where both are known; null if either is constant there.
-
-    Constancy is decided from the extremes, as a variance can be left just above 0 by rounding.
-    """
-    varies = " AND ".join(
-        f"min(`{one}`) FILTER (WHERE `{other}` IS NOT NULL)"
-        f" < max(`{one}`) FILTER (WHERE `{other}` IS NOT NULL)"
-        for one, other in ((x, y), (y, x))
-    )
-    pair = f"`{y}`, `{x}`"
-    ratio = f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair})))"
-    return F.expr(f"IF({varies}, IF(abs({ratio}) > 1, signum({ratio}), {ratio}), NULL)")
+    """Aggregate: the correlation where both are known; null if either is constant there."""
+    complete = F.isnotnull(x) & F.isnotnull(y)
+    scale = F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x))
+    ratio = F.try_divide(F.regr_sxy(y, x), scale)
+    bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    x_varies, y_varies = (_varies(F.when(complete, F.col(name))) for name in (x, y))
+    return F.when(x_varies & y_varies, bounded)
 
 
 def correlation_matrix(
@@ -47,21 +43,20 @@ def correlation_matrix(
     rows = df.selectExpr(*by, f"array({numbers}) AS numbers")
     if groups is not None:
         rows = union_by_name([rows, groups])
-    width = len(columns)
-    cells = ", ".join(str(a * width + b) for a, b in combinations_with_replacement(range(width), 2))
-    first, second = f"int(cell DIV {width})", f"cell % {width}"
+    places = combinations_with_replacement(range(len(columns)), 2)
+    cells = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in places)
     upper_half = (
-        rows.selectExpr(*by, "numbers", f"explode(array({cells})) AS cell")
-        .selectExpr(*by, "cell", f"numbers[{first}] AS x", f"numbers[{second}] AS y")
-        .groupBy(*by, "cell")
+        rows.selectExpr(*by, "numbers", f"inline(array({cells}))")
+        .selectExpr(*by, "a", "b", "numbers[a] AS x", "numbers[b] AS y")
+        .groupBy(*by, "a", "b")
         .agg(pair_count("x", "y").alias("n"), pearson("x", "y").alias("r"))
     )
-    names = f"array({', '.join(map(repr, columns))})"
-    a, b = f"{names}[{first}]", f"{names}[{second}]"
-    mirrored = upper_half.selectExpr(
-        "*", f"explode(array_distinct(array(array({a}, {b}), array({b}, {a})))) AS pair"
+    names = F.lit(list(columns))
+    both_halves = upper_half.selectExpr("*", "explode(array_distinct(array(a, b))) AS first")
+    first, second = F.col("first"), F.expr("a + b - first")
+    return both_halves.select(
+        *by, names[first].alias("col_a"), names[second].alias("col_b"), "n", "r"
     )
-    return mirrored.selectExpr(*by, "pair[0] AS col_a", "pair[1] AS col_b", "n", "r")
 
 
 def welch_ttest(
@@ -72,36 +67,25 @@ def welch_ttest(
     ``cohorts`` names the two in the ``n_`` and ``mean_`` columns. Nulls are dropped per measure.
     The test is null if a cohort has under two values or both cohorts are constant.
     """
-
-    def summary(measure: str, member: str) -> str:
-        value = f"IF({member}, nanvl(double(`{measure}`), NULL), NULL)"
-        variance = f"var_samp({value}) * int(min({value}) < max({value}))"
-        error = f"try_divide({variance}, count({value}))"
-        return f"struct(count({value}) AS n, avg({value}) AS mean, {error} AS error)"
-
-    summaries = ", ".join(
-        f"struct('{name}' AS measure, {summary(name, f'NOT `{flag}`')} AS a,"
-        f" {summary(name, f'`{flag}`')} AS b)"
-        for name in measures
+    every_measure = literal_table(df.sparkSession, zip(measures), "measure string")
+    values = union_by_name([stack_columns(df, [flag], measures), every_measure])
+    summaries = values.groupBy("measure").agg(
+        _cohort(~F.col(flag)).alias("a"), _cohort(F.col(flag)).alias("b")
     )
-    tested = (
-        df.agg(F.expr(f"array({summaries}) AS summaries"))
-        .selectExpr("inline(summaries)")
-        .selectExpr(
-            "measure",
-            f"a.n AS n_{cohorts[0]}",
-            f"b.n AS n_{cohorts[1]}",
-            f"a.mean AS mean_{cohorts[0]}",
-            f"b.mean AS mean_{cohorts[1]}",
-            "try_divide(a.mean - b.mean, sqrt(a.error + b.error)) AS t_statistic",
-            """try_divide(
-                pow(a.error + b.error, 2),
-                try_divide(pow(a.error, 2), a.n - 1) + try_divide(pow(b.error, 2), b.n - 1)
-            ) AS degrees_of_freedom""",
-        )
-        .withColumn("p_value", _two_sided_tail("t_statistic", "degrees_of_freedom"))
+    tested = summaries.selectExpr(
+        "measure",
+        f"a.n AS n_{cohorts[0]}",
+        f"b.n AS n_{cohorts[1]}",
+        f"a.mean AS mean_{cohorts[0]}",
+        f"b.mean AS mean_{cohorts[1]}",
+        "try_divide(a.mean - b.mean, sqrt(a.error + b.error)) AS t_statistic",
+        """try_divide(
+            pow(a.error + b.error, 2),
+            try_divide(pow(a.error, 2), a.n - 1) + try_divide(pow(b.error, 2), b.n - 1)
+        ) AS degrees_of_freedom""",
     )
-    return tested.withColumn("p_value", F.expr(f"IF(p_value < {SMALLEST_P_VALUE}D, 0, p_value)"))
+    tail = _two_sided_tail("t_statistic", "degrees_of_freedom")
+    return tested.withColumn("p_value", F.when(tail < SMALLEST_P_VALUE, 0.0).otherwise(tail))
 
 
 def missingness(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -135,6 +119,18 @@ def profile_text(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _varies(value: Column) -> Column:
+    """Aggregate: decided from the extremes, as rounding can leave a variance just above 0."""
+    return F.min(value) < F.max(value)
+
+
+def _cohort(is_member: Column) -> Column:
+    """Aggregate: the count, the mean and the squared standard error of the members' ``value``."""
+    value = F.when(is_member, known("value"))
+    error = F.try_divide(F.var_samp(value) * _varies(value).cast("int"), F.count(value))
+    return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), error.alias("error"))
+
+
 def _two_sided_tail(t: str, degrees: str) -> Column:
     """Student's tail is a regularised incomplete beta function, which Spark's jars provide."""
     beta = "'org.apache.commons.math3.special.Beta', 'regularizedBeta'"

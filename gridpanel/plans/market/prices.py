@@ -41,7 +41,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select("*", F.posexplode("levels").alias("place", "rrp")).select(
         "regionid",
         month_label("month").alias("month_label"),
-        F.expr(f"array{PERCENTILES}[place] AS pct"),
+        F.get(F.lit(list(PERCENTILES)), "place").alias("pct"),
         "n",
         "rrp",
     )

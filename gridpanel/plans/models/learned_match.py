@@ -39,6 +39,7 @@ _UNTRAINED_WEIGHTS = {INTERCEPT: -8.0, "similarity": 10.0}
 
 
 def _common_start(a: str, b: str) -> str:
+    """SQL for the length of the longest start that two texts share."""
     return f"size(filter(sequence(0, length({a})), n -> startswith({b}, left({a}, n)))) - 1"
 
 

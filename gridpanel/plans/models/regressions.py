@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +38,8 @@ def outage_weather_regression(
     panel = read_study_panel(spark, data_dir, period, (*RAIN_AND_HEAT, "outage_count"))
     predictors = (*RAIN_AND_HEAT, *LAGGED_WEATHER)
     fits = least_squares(with_weather_lags(panel), ["regionid"], predictors, "outage_count")
-    terms = f"map_from_arrays(array{('intercept', *predictors)}, coefficients)"
-    return fits.selectExpr("regionid", f"explode({terms}) AS (term, coefficient)", "n", "r_squared")
+    terms = F.map_from_arrays(F.lit(["intercept", *predictors]), "coefficients")
+    return fits.select("regionid", F.explode(terms).alias("term", "coefficient"), "n", "r_squared")
 
 
 def demand_temperature_model(
@@ -50,36 +49,44 @@ def demand_temperature_model(
     test_from = date(period.last.year, 1, 1)
     if test_from <= period.first:
         raise ValueError("the period must start before its last year, which is kept for testing")
-    weather = read_regional_weather(spark, data_dir, period).select(*DAY_KEYS, "maxtemp").dropna()
-    records = (
-        keyed_records(read_table(spark, data_dir, "region_summary"), ["totaldemand"])
+    training = Period(period.first, test_from - timedelta(days=1))
+    testing = Period(test_from, period.last)
+    weather = read_regional_weather(spark, data_dir, period)
+    records = with_demand_terms(read_table(spark, data_dir, "region_summary"), weather)
+    models = Lookup(fit_demand(records.where(training.holds_time("settlementdate"))))
+    errors = demand_errors(records.where(testing.holds_time("settlementdate")), models.join_side)
+    return models.rows.join(errors, "regionid", "left").fillna({"test_count": 0})
+
+
+def with_demand_terms(records: DataFrame, weather: DataFrame) -> DataFrame:
+    """The records whose demand and temperature are known, with the ``DEMAND_TERMS`` added."""
+    temperatures = Lookup(weather.select(*DAY_KEYS, "maxtemp").dropna())
+    calendar = {
+        "obs_date": day_of("settlementdate"),
+        "day_fraction": day_fraction("settlementdate"),
+    }
+    return (
+        keyed_records(records, ["totaldemand"])
         .where("totaldemand IS NOT NULL")
-        .withColumns(
-            {"obs_date": day_of("settlementdate"), "day_fraction": day_fraction("settlementdate")}
-        )
-        .join(Lookup(weather).join_side, list(DAY_KEYS))
+        .withColumns(calendar)
+        .join(temperatures.join_side, list(DAY_KEYS))
         .withColumns({term: F.expr(value) for term, value in DEMAND_TERMS.items()})
     )
-    training = records.where(
-        replace(period, last=test_from - timedelta(1)).holds_time("settlementdate")
-    )
-    testing = records.where(replace(period, first=test_from).holds_time("settlementdate"))
-    fits = least_squares(training, ["regionid"], list(DEMAND_TERMS), "totaldemand")
-    models = Lookup(
-        fits.selectExpr(
-            "regionid",
-            "coefficients[0] AS intercept",
-            *(f"coefficients[{no}] AS b_{term}" for no, term in enumerate(DEMAND_TERMS, start=1)),
-            "n AS train_count",
-        )
-    )
-    predicted = " + ".join(["intercept", *(f"b_{term} * {term}" for term in DEMAND_TERMS)])
-    errors = (
-        testing.join(models.join_side, "regionid")
-        .groupBy("regionid")
-        .agg(
-            F.expr("count(*) AS test_count"),
-            F.expr(f"sqrt(avg(pow(totaldemand - ({predicted}), 2))) AS test_rmse"),
-        )
+
+
+def fit_demand(records: DataFrame) -> DataFrame:
+    """Each region's ``intercept``, its ``b_<term>`` slopes and its ``train_count``."""
+    return least_squares(records, ["regionid"], list(DEMAND_TERMS), "totaldemand").selectExpr(
+        "regionid",
+        "coefficients[0] AS intercept",
+        *(f"coefficients[{no}] AS b_{term}" for no, term in enumerate(DEMAND_TERMS, start=1)),
+        "n AS train_count",
     )
-    return models.rows.join(errors, "regionid", "left").fillna({"test_count": 0})
+
+
+def demand_errors(records: DataFrame, models: DataFrame) -> DataFrame:
+    """Each region's number of records, and its model's root mean squared error on them."""
+    predicted = F.col("intercept") + sum(F.col(f"b_{term}") * F.col(term) for term in DEMAND_TERMS)
+    error = F.sqrt(F.avg((F.col("totaldemand") - predicted) ** 2))
+    by_region = records.join(models, "regionid").groupBy("regionid")
+    return by_region.agg(F.count("*").alias("test_count"), error.alias("test_rmse"))

@@ -43,9 +43,8 @@ def weather_regime_clusters(
     """
     days = materialize(city_weather(read_observations(spark, data_dir), period).dropna())
     model = fit_regimes(days, regimes)
-    OutputFolder(spark, output_dir).write(
-        "regime_model", literal_table(spark, [model], _MODEL_SCHEMA)
-    )
+    model_row = literal_table(spark, [model], _MODEL_SCHEMA)
+    OutputFolder(spark, output_dir).write("regime_model", model_row)
     return days.select("city", "obs_date", nearest_regime(model).alias("regime"))
 
 
@@ -60,7 +59,7 @@ def fit_regimes(days: DataFrame, regimes: int) -> RegimeModel:
     model = RegimeModel(*scaling, centres=[[0.0] * len(COORDINATES)])
     if not day_count:
         return model
-    points = days.select(array_to_vector(F.array(*map(F.expr, _scaled(model)))).alias("features"))
+    points = days.select(array_to_vector(F.array(_scaled(model))).alias("features"))
     fitted = KMeans(k=regimes, seed=1, maxIter=100, tol=2e-3).fit(points)
     model = model._replace(centres=[centre.tolist() for centre in fitted.clusterCenters()])
     heat = days.groupBy(nearest_regime(model)).avg("maxtemp").collect()
@@ -70,18 +69,12 @@ def fit_regimes(days: DataFrame, regimes: int) -> RegimeModel:
 
 def nearest_regime(model: RegimeModel) -> Column:
     """The number, from 1, of the centre that is nearest to a day."""
-    squares = (
-        " + ".join(
-            f"pow({value} - {middle!r}D, 2)" for value, middle in zip(_scaled(model), centre)
-        )
-        for centre in model.centres
-    )
-    distances = f"array({', '.join(squares)})"
-    return F.expr(f"int(array_position({distances}, array_min({distances})))")
-
-
-def _scaled(model: RegimeModel) -> list[str]:
-    return [
-        f"({coordinate} - {mean!r}D) * {scale!r}D"
-        for coordinate, mean, scale in zip(COORDINATES, model.means, model.scales)
-    ]
+    point = _scaled(model)
+    squares = [sum((x - at) ** 2 for x, at in zip(point, centre)) for centre in model.centres]
+    distances = F.array(squares)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _scaled(model: RegimeModel) -> list[Column]:
+    axes = zip(COORDINATES, model.means, model.scales)
+    return [(F.expr(coordinate) - mean) * scale for coordinate, mean, scale in axes]

@@ -81,7 +81,8 @@ def weather_correlations(panel: DataFrame) -> DataFrame:
 def correlations_by_season(panel: DataFrame) -> DataFrame:
     """``weather_correlations`` for summer and for winter, even if a season has no rows."""
     seasons = literal_table(panel.sparkSession, zip(_SEASONS), "season string")
-    in_season = panel.withColumn("season", season_of("obs_date")).where(f"season IN {_SEASONS}")
+    labelled = panel.withColumn("season", season_of("obs_date"))
+    in_season = labelled.where(F.col("season").isin(*_SEASONS))
     return correlation_matrix(in_season, _WEATHER_AND_OUTAGES, ["season"], seasons)
 
 

@@ -69,21 +69,19 @@ def with_flags(panel: DataFrame, extremes: Extremes = STUDY_EXTREMES) -> DataFra
     rain is measured against the region's own quantile, dry days included.
     """
     is_hot = is_above("maxtemp", extremes.hot_above_celsius)
+    in_heatwave = completes_streak(is_hot, "regionid", "obs_date", extremes.heatwave_days)
     heavy_from = series_quantile("rainfall", "regionid", extremes.heavy_rain_quantile)
-    return panel.withColumns(
+    flagged = panel.withColumns(
         {
             "month_no": F.month("obs_date"),
             "month_label": month_label("obs_date"),
-            "rainfall_bin": F.try_element_at(
-                F.expr(f"array{RAINFALL_BANDS}"), rainfall_band_number()
-            ),
+            "rainfall_bin": F.try_element_at(F.lit(list(RAINFALL_BANDS)), rainfall_band_number()),
             "outage_day": is_outage_day(),
-            "heatwave_flag": completes_streak(
-                is_hot, "regionid", "obs_date", extremes.heatwave_days
-            ),
+            "heatwave_flag": in_heatwave,
             "heavy_rain_flag": is_above("rainfall", heavy_from),
         }
-    ).withColumn("extreme_weather", F.expr("heatwave_flag OR heavy_rain_flag"))
+    )
+    return flagged.withColumn("extreme_weather", F.expr("heatwave_flag OR heavy_rain_flag"))
 
 
 def with_weather_lags(panel: DataFrame) -> DataFrame:

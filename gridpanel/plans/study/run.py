@@ -37,6 +37,8 @@ from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import OutputFolder
 from gridpanel.storage.stages import Stages, fingerprint
 
+MAIN_MEASURES = (*WEATHER_MEASURES, *OUTAGE_MEASURES, "rrp_x", "rrp_y", "totaldemand")
+
 STATISTICS = {
     "box_plots": comparisons.all_box_plots,
     "outage_ttests": comparisons.outage_ttests,
@@ -76,17 +78,9 @@ def run_study(
     panel = stages.table("master_panel", partial(_panel, stages, spark, data_dir, period))
     in_period = panel.where(period.holds_date("obs_date"))
     flagged = stages.table("flagged_panel", partial(with_flags, in_period, extremes))
-    concurrently(
-        spark,
-        *(
-            partial(stages.table, name, partial(build, flagged))
-            for name, build in STATISTICS.items()
-        ),
-    )
-    market_measures = ("rrp_x", "rrp_y", "totaldemand")
-    return flagged.selectExpr(
-        *DAY_KEYS, *WEATHER_MEASURES, *OUTAGE_MEASURES, *market_measures, *FLAGS
-    )
+    builders = {name: partial(build, flagged) for name, build in STATISTICS.items()}
+    concurrently(spark, *(partial(stages.table, *builder) for builder in builders.items()))
+    return flagged.selectExpr(*DAY_KEYS, *MAIN_MEASURES, *FLAGS)
 
 
 def _panel(stages: Stages, spark: SparkSession, data_dir: str, period: Period) -> DataFrame:

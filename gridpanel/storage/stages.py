@@ -7,7 +7,6 @@ import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from gridpanel.storage.files import Journal, Location
 from gridpanel.storage.outputs import OutputFolder
@@ -26,8 +25,9 @@ def fingerprint(folder: Location, patterns: Sequence[str]) -> str:
 class Stages:
     """Tables that are each built once per ``identity``, a text for the run's inputs and settings.
 
-    A stage is recorded only after its table is complete. Another identity forgets all stages
-    before any table is replaced, so results of different inputs are never mixed.
+    A stage is recorded only after its table is complete, and reused only while the table still
+    has the recorded size. Another identity forgets all stages before any table is replaced, so
+    results of different inputs are never mixed.
     """
 
     def __init__(self, out: OutputFolder, identity: str):
@@ -35,7 +35,7 @@ class Stages:
         self._lock = threading.Lock()
         self._journal = Journal(out.location / "_progress")
         if self._journal.state.get("identity") != identity:
-            self._journal.save({"identity": identity, "schemas": {}})
+            self._journal.save({"identity": identity, "tables": {}})
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table ``name``, for which ``build`` is called only if it is not finished."""
@@ -52,14 +52,13 @@ class Stages:
         store: Callable[[str, DataFrame], DataFrame],
     ) -> DataFrame:
         location = self._out.location / name
-        schema = self._journal.state["schemas"].get(name)
-        if schema and location.exists():
+        finished = self._journal.state["tables"].get(name)
+        if finished and location.exists() and location.size_bytes() == finished["bytes"]:
             logger.info("reusing %s", location)
-            return location.read_parquet(StructType.fromDDL(schema))
+            return location.read_parquet(finished["schema"])
         stored = store(name, build())
+        record = {"schema": stored.schema.toDDL(), "bytes": location.size_bytes()}
         with self._lock:
             state = self._journal.state
-            self._journal.save(
-                state | {"schemas": state["schemas"] | {name: stored.schema.toDDL()}}
-            )
+            self._journal.save(state | {"tables": state["tables"] | {name: record}})
         return stored

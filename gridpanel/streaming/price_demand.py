@@ -94,9 +94,8 @@ def _condensed(records: DataFrame) -> DataFrame:
     return (
         records.dropna(subset=[*_RUN, "lastchanged"])
         .withColumns({name: known(name) for name in _VALUES})
-        .groupBy(
-            *_RUN, *_VALUES, "feed", interval_end("lastchanged", PAIRING_MINUTES).alias("slot")
-        )
+        .withColumn("slot", interval_end("lastchanged", PAIRING_MINUTES))
+        .groupBy(*_RUN, *_VALUES, "feed", "slot")
         .agg(F.expr("min(lastchanged) AS earliest"), F.expr("max(lastchanged) AS latest"))
     )
 

@@ -21,10 +21,13 @@ VERSION_KEY = ("outageid", "substationid", "equipmenttype", "equipmentid", "star
 VERSION_RANK = ("lastchanged", "outagestatuscode", "endtime")
 
 _VOLUMES = ("totaldemand", "availablegeneration")
-_DEMAND_TOTALS = (
-    "row_count",
-    *(f"{name}_{kind}" for name in _VOLUMES for kind in ("count", "sum")),
-)
+_DEMAND_TOTALS = {
+    "row_count": "bigint",
+    "totaldemand_count": "bigint",
+    "availablegeneration_count": "bigint",
+    "totaldemand_sum": "double",
+    "availablegeneration_sum": "double",
+}
 
 
 def upsert_outage_versions(
@@ -68,9 +71,7 @@ def upsert_daily_demand(
 
 def stored_demand_totals(folder: Location) -> StoredTable:
     """Counts and sums per day and region. Unlike means, late rows can simply be added to them."""
-    totals = (
-        f"{name} {'double' if name.endswith('_sum') else 'bigint'}" for name in _DEMAND_TOTALS
-    )
+    totals = (f"{name} {kind}" for name, kind in _DEMAND_TOTALS.items())
     schema = ", ".join(["obs_date date", "regionid string", *totals])
     return StoredTable(folder / "daily_demand", schema, F.year("obs_date"))
 
@@ -82,11 +83,8 @@ def deliver_demand_records(table: StoredTable, delivery: str, records: DataFrame
         .groupBy(day_of("settlementdate").alias("obs_date"), "regionid")
         .agg(
             F.expr("count(*) AS row_count"),
-            *(
-                F.expr(f"{kind}({name}) AS {name}_{kind}")
-                for name in _VOLUMES
-                for kind in ("count", "sum")
-            ),
+            *(F.count(name).alias(f"{name}_count") for name in _VOLUMES),
+            *(F.sum(name).alias(f"{name}_sum") for name in _VOLUMES),
         )
     )
     table.merge(delivery, days, _added_totals)
@@ -104,6 +102,4 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def _added_totals(days: DataFrame) -> DataFrame:
-    return days.groupBy(*DAY_KEYS).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in _DEMAND_TOTALS)
-    )
+    return days.groupBy(*DAY_KEYS).agg(*(F.sum(name).alias(name) for name in _DEMAND_TOTALS))

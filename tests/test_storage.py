@@ -10,6 +10,7 @@ from gridpanel.sources.tables import read_csv, read_table
 from gridpanel.storage.files import Journal, Location
 from gridpanel.storage.outputs import OutputFolder
 from gridpanel.storage.scratch import Lookup, materialize, shared_folder
+from gridpanel.storage.stages import Stages, fingerprint
 from gridpanel.storage.stored_table import StoredTable
 from tests.support import assert_rows, at, frame
 
@@ -58,6 +59,20 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Journal(Location(spark, tmp_path)).state == {"by": "one"}
 
 
+def test_a_stage_is_rebuilt_only_for_new_inputs_or_a_damaged_table(spark, tmp_path):
+    def run(value):
+        identity = fingerprint(Location(spark, tmp_path), ["*.csv", "absent/*"])
+        stages = Stages(OutputFolder(spark, str(tmp_path / "out")), identity)
+        return stages.table("stage", lambda: spark.range(value, value + 1)).first().id
+
+    (tmp_path / "one.csv").write_text("1")
+    assert [run(1), run(2)] == [1, 1]
+    (tmp_path / "two.csv").write_text("2")
+    assert run(3) == 3
+    next((tmp_path / "out/stage").glob("part-*")).write_bytes(b"")
+    assert run(4) == 4
+
+
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     chance = random.Random(10)
     texts = [

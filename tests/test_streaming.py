@@ -64,6 +64,13 @@ def run_with_a_stop(monkeypatch):
     return run
 
 
+def test_a_replay_takes_several_batches_and_a_second_one_adds_nothing(spark, data_dir, folder):
+    first = daily_prices.stream_daily_prices(spark, data_dir, folder.path).collect()
+    versions = (folder / "daily_prices/_versions").names()
+    assert_rows(daily_prices.stream_daily_prices(spark, data_dir, folder.path), first)
+    assert (folder / "daily_prices/_versions").names() == versions and len(versions) > 1
+
+
 def test_a_late_price_revises_its_day_once(folder, land, run_with_a_stop):
     def price(time, rrp):
         return {"settlementdate": time and at(time), "regionid": "R1", "rrp": rrp}
