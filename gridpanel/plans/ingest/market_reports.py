@@ -61,12 +61,11 @@ def load_market_dataset(
     spark = lines.sparkSession
     out = OutputFolder(spark, output_dir)
     cleaned, skipped = read_market_reports(lines, dataset, dataset.measures)
-    by_file = cleaned.withColumn("source_file", base_name("file_path"))
     daily, *_ = concurrently(
         spark,
         lambda: out.write("daily", daily_means(cleaned, dataset.daily_measures)),
         lambda: out.write("merged", cleaned, order_by=MERGED_ORDER),
-        lambda: out.write_per_value("cleaned", by_file, "source_file"),
+        lambda: out.write_per_value("cleaned", cleaned, "source_file", base_name("file_path")),
         lambda: out.report("skipped_files", skipped),
     )
     return daily

@@ -29,7 +29,7 @@ def weather_daily(
     cities = materialize(_with_region(city_weather(observations, period), regions))
     concurrently(
         spark,
-        lambda: out.write_per_value("city_weather", cities, "city"),
+        lambda: out.write_per_value("city_weather", cities, "series", F.col("city")),
         lambda: out.write("regional_weather", cities.where("regionid IS NOT NULL")),
         lambda: out.report("dropped_cities", rejected_cities(observations)),
     )

@@ -7,7 +7,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.sources.tables import CSV_DIALECT, read_csv
@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 # A CSV file whose values may hold line feeds cannot be split, so each one is kept small.
 CSV_RECORDS_PER_FILE = 1_000_000
 
+_LONGEST_FOLDER_NAME = 100
 _WRITTEN_BY_SPARK = re.compile(r"[._].*|part-.*|\w+=.*")
 
 
@@ -46,13 +47,14 @@ class OutputFolder:
         _sorted(df, order_by).write.mode("overwrite").parquet(target.path)
         return target.read_parquet(df.schema)
 
-    def write_per_value(self, name: str, df: DataFrame, column: str) -> None:
-        """Store Parquet in one subfolder per value of a column.
+    def write_per_value(self, name: str, df: DataFrame, label: str, value: Column) -> None:
+        """Store Parquet in one subfolder ``<label>=<value>`` per text value.
 
         Nothing is shuffled, so a value with many rows is still written by many tasks.
         """
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._table_folder(name).path, partitionBy=column)
+        writer = df.withColumn(label, _folder_name(value)).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self._table_folder(name).path, partitionBy=label)
 
     def write_csv(self, name: str, df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Store headed UTF-8 CSV. Every value survives, except that empty text becomes null."""
@@ -82,3 +84,9 @@ class OutputFolder:
 
 def _sorted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.orderBy(*map(F.asc_nulls_last, columns)) if columns else df
+
+
+def _folder_name(text: Column) -> Column:
+    """Short ASCII text as it is, and other text as a stand-in that every file system can hold."""
+    plain = F.regexp_replace(F.substring(text, 1, _LONGEST_FOLDER_NAME), "[^ -~]", "_")
+    return F.when(plain == text, text).otherwise(F.concat_ws("-", plain, F.hex(F.xxhash64(text))))

@@ -15,7 +15,7 @@ from gridpanel.sources.weather_files import as_observations
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
 from gridpanel.storage.stored_table import StoredTable
-from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, replay, start_stream
+from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, replay, small_state, start_stream
 
 
 def stream_heatwave_alerts(
@@ -65,7 +65,8 @@ def follow_readings(
         else:
             alerts.append(delivery, batch)
 
-    return start_stream(completed, folder, store, trigger, "update")
+    with small_state(readings.sparkSession):
+        return start_stream(completed, folder, store, trigger, "update")
 
 
 def stored_alerts(folder: Location) -> StoredTable:

@@ -7,7 +7,8 @@ query. The ``stream_*`` jobs use them to backfill: they replay a stored table th
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,3 +83,19 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts within this block at most one state partition per core.
+
+    A stream takes the number from the session as it starts, and every partition then writes files
+    in every batch. A setting that suits large shuffles is far too high for a small state.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

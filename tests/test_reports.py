@@ -113,7 +113,7 @@ def test_raw_files_are_numbered_across_splits(spark, tmp_path, configure):
     files["VOLUME#1.CSV"] = "\n".join(
         f"{number},é\r" if number % 7 else "" for number in range(2000)
     )
-    folder = tmp_path / "landing [1] é"
+    folder = tmp_path / "landing [1] 100%"
     for path, text in {**files, "notes.txt": "x", "results/part-0.csv": "x"}.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(text.encode())

@@ -103,6 +103,15 @@ def test_a_small_table_may_be_given_as_csv(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "market_regions"), [("R1", "elm", "East Vale")])
 
 
+def test_every_value_gets_a_portable_folder_of_its_own(spark, tmp_path):
+    cities = list(zip(["elm", "fjørd", "fjård", "a/b=c", "x" * 400]))
+    table = frame(spark, "city string", cities)
+    OutputFolder(spark, str(tmp_path)).write_per_value("cities", table, "series", F.col("city"))
+    folders = [folder.name for folder in (tmp_path / "cities").glob("series=*")]
+    assert len(folders) == 5 and "series=elm" in folders and "".join(folders).isascii()
+    assert_rows(spark.read.parquet(str(tmp_path / "cities")).select("city"), cities)
+
+
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "daily").mkdir()
     (tmp_path / "daily/notes.txt").write_text("mine")
