@@ -13,6 +13,10 @@ from gridpanel.storage.files import Journal, Location
 
 _PART = "part"
 
+# Each time a part has gained this many folders, they are rewritten as one if they are still small.
+COMPACT_EVERY = 16
+COMPACT_BELOW_BYTES = 128 * 1024 * 1024
+
 
 class StoredTable:
     """A table in parts, such as months, of which a delivery rewrites only those it touches.
@@ -71,7 +75,7 @@ class StoredTable:
         if delivery in self.deliveries:
             return
         added = self._store(rows)
-        self._commit(delivery, {part: self.folders.get(part, []) + added[part] for part in added})
+        self._commit(delivery, {part: self._compacted(part) + added[part] for part in added})
 
     def merge(
         self, delivery: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -92,6 +96,15 @@ class StoredTable:
             changed |= self._store(combine(self._scan(overlap)))
         self._commit(delivery, changed)
 
+    def _compacted(self, part: str) -> list[str]:
+        folders = self.folders.get(part, [])
+        if not folders or len(folders) % COMPACT_EVERY:
+            return folders
+        earlier, recent = folders[:-COMPACT_EVERY], folders[-COMPACT_EVERY:]
+        if sum((self._location / folder).size_bytes() for folder in recent) >= COMPACT_BELOW_BYTES:
+            return folders
+        return earlier + self._store(self._scan(recent).hint("rebalance"))[part]
+
     def _scan(self, folders: list[str]) -> DataFrame:
         spark = self._location.spark
         if not folders:

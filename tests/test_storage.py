@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.sources.tables import read_csv, read_table
+from gridpanel.storage import stored_table
 from gridpanel.storage.files import Journal, Location
 from gridpanel.storage.outputs import OutputFolder
 from gridpanel.storage.scratch import Lookup, materialize, shared_folder
@@ -39,6 +40,16 @@ def test_a_delivery_rewrites_only_the_parts_it_touches(spark, open_table):
     assert [folder.path[-6:] for folder in open_table().superseded()] == ["part=0"] * 2
 
 
+def test_small_appends_are_compacted(spark, open_table, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_EVERY", 3)
+    table = open_table()
+    for number in range(6):
+        table.append(f"batch-{number}", frame(spark, TOTALS, [(1, number)]))
+    assert len(table.folders["0"]) == 2
+    assert_rows(table.read(), [(1, number) for number in range(6)])
+    assert_rows(table.read_last_delivery(), [(1, 5)])
+
+
 def test_a_failed_delivery_leaves_the_last_table_readable(spark, open_table):
     rows = frame(spark, TOTALS, [(1, 1), (11, 1)])
     open_table().merge("first", rows, added)
