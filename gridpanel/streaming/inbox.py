@@ -12,9 +12,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from gridpanel.sources.archives import as_archives
 from gridpanel.sources.tables import table_location
 from gridpanel.storage.files import Location
 
@@ -31,11 +32,14 @@ def read_inbox(
     inbox: Location, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land anywhere under a folder, under a declared schema."""
-    reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a stream ignores files that are a week older than its newest, however new to it.
-    return reader.option("maxFileAge", "36500d").parquet(inbox.pattern)
+    return _file_stream(inbox, schema, files_per_batch).parquet(inbox.pattern)
+
+
+def read_zip_inbox(inbox: Location, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the ZIP files that land anywhere under a folder, as rows of ``report_archives``."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = _file_stream(inbox, schema, files_per_batch).option("pathGlobFilter", "*.zip")
+    return as_archives(reader.load(inbox.pattern, "binaryFile"))
 
 
 def months_per_part(spark: SparkSession, data_dir: str, table: str) -> int:
@@ -99,3 +103,13 @@ def small_state(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, usual)
+
+
+def _file_stream(
+    inbox: Location, schema: StructType | str, files_per_batch: int | None
+) -> DataStreamReader:
+    reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # By default a stream ignores files that are a week older than its newest, however new to it.
+    return reader.option("maxFileAge", "36500d")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import date
 from itertools import count
 
@@ -20,7 +21,7 @@ from gridpanel.streaming import (
     price_demand,
     upserts,
 )
-from gridpanel.streaming.inbox import read_inbox
+from gridpanel.streaming.inbox import read_inbox, read_zip_inbox
 from tests.support import assert_rows, at, frame, zipped
 
 
@@ -171,6 +172,16 @@ def test_an_archive_that_lands_again_is_not_stored_again(folder, land, run_with_
     )
 
 
+def test_zip_files_are_ingested_however_old_their_file_time(folder, tmp_path):
+    (tmp_path / "downloads").mkdir()
+    for name, file_time in (("new #1.zip", 1_700_000_000), ("old.zip", 1_500_000_000)):
+        (tmp_path / "downloads" / name).write_bytes(zipped({"x.csv": "D,1"}))
+        os.utime(tmp_path / "downloads" / name, (file_time, file_time))
+        archives.follow_archives(read_zip_inbox(folder / "downloads"), folder).awaitTermination()
+    loaded = [("new #1.zip", "loaded", 1, 1), ("old.zip", "loaded", 1, 1)]
+    assert_rows(archives.archive_outcomes(folder), loaded)
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, folder):
     def deliver(name, *versions):
         columns = ("substationid", "lastchanged", "outagestatuscode")
