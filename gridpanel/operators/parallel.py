@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,8 @@ def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions side by side, in the caller's job group."""
+    """Run independent Spark actions side by side, in the caller's job group and scratch scope."""
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [step.result() for step in running]

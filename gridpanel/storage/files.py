@@ -67,25 +67,20 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def make_temporary_child(self, label: str) -> Location:
-        """Make a new, uniquely named folder in this one, to be removed when Spark exits."""
-        child = self / f"{label}-{uuid.uuid4().hex}"
-        file_system, path = child._resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return child
-
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.pattern)
 
-    def read_json(self) -> dict:
+    def read_bytes(self) -> bytes:
         file_system, path = self._resolve()
         stream = file_system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> dict:
+        return json.loads(self.read_bytes())
+
     def write_json(self, content: dict) -> None:
         file_system, path = self._resolve()
         stream = file_system.create(path, False)
@@ -114,6 +109,24 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class OwnFolder(Location):
+    """A new, uniquely named folder. It is the only kind of path that the library removes."""
+
+    def __init__(self, parent: Location, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, (parent / self.name).path)
+        self.make_folder()
+
+    def remove_at_exit(self) -> None:
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
+
+
 class Journal:
     """A small JSON state that outlives a stop: each save adds a numbered file, the last counts."""
 

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.storage.files import Location
+from gridpanel.storage.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.gridpanel.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+_scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -26,9 +32,25 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path)
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder in shared storage that lasts until the application exits."""
-    return shared_folder(spark).make_temporary_child("scratch")
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new, empty folder in shared storage that lasts until its scope or the application ends."""
+    folder = OwnFolder(shared_folder(spark), "scratch")
+    folder.remove_at_exit()
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this block makes as soon as it ends."""
+    folders: list[OwnFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,6 +64,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return folder.read_parquet(df.schema)
 
 
+def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result, and then release the scratch tables that led to it."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, step(*arguments, **options))
+
+    return run
+
+
 def split_by(df: DataFrame, number: Column) -> dict[int, DataFrame]:
     """The rows for each of a never-null integer's few values, in order, from a single pass."""
     folder = scratch_folder(df.sparkSession)
