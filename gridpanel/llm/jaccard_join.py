@@ -22,13 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.arrays import (
-    as_lists,
-    bounds_of,
-    enumerate_stretches,
-    run_bounds,
-    text_slices,
-)
+from gridpanel.llm.arrays import as_lists, bounds_of, enumerate_stretches, run_bounds, text_slices
+from gridpanel.llm.components import components
 from gridpanel.llm.expressions import id_and_text
 from gridpanel.llm.occurrences import (
     Occurrences,
@@ -38,15 +33,16 @@ from gridpanel.llm.occurrences import (
 )
 from gridpanel.llm.selection import one_row_per_kept_id
 from gridpanel.llm.words import Words, scramble, window_hashes
-from gridpanel.operators.graph import connected_components
 from gridpanel.storage.scratch import Lookup, materialize, self_contained
 
 # A large group's members are stored in pages of about so many tokens, each with its own union.
 PAGE_TOKENS = 50_000
 
-# Each document is offered to this many groups, by keys that similar documents tend to share.
-_GROUPING_KEYS = 3
-_SETS = "doc_id long, size long, tokens array<long>, identity array<long>, keys array<long>"
+# Sets are lined up in this many orders, by keys that similar sets tend to share.
+_GROUPING_KEYS = 2
+# In each order, a set is offered to this many of the groups just before it.
+_OPEN_GROUPS = 4
+_SETS = "doc_id long, size long, tokens array<long>, keys array<long>"
 
 
 @self_contained
@@ -67,22 +63,14 @@ def find_near_duplicates(
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
     rows = docs.select(*id_and_text()).where("doc_id IS NOT NULL")
     sets = _shingle_sets(rows, _Shingler(shingle_words, min_percent))
-
-    # From here on a set is known by a number, which stays unique where ids do not.
-    contenders = sets.where("size(identity) > 0")
-    originals = contenders.groupBy("identity").agg(F.min("set_no").alias("original"))
-    copies = materialize(contenders.join(originals, "identity").select("doc_id", "original"))
-    is_original = Lookup(originals.select(F.col("original").alias("set_no"))).join_side
-    distinct = sets.join(is_original, "set_no", "left_semi")
-
-    groups = _partition(distinct, min_percent)
-    members = _with_root(distinct, groups, "set_no", "group")
-    merged = connected_components(_links_between_groups(members, min_percent))
-    classes = _with_root(_with_root(copies, groups, "original", "group"), merged, "group", "class")
-    least = classes.groupBy("class").agg(F.min("doc_id").alias("least_id"))
-    components = connected_components(classes.join(least, "class").select("doc_id", "least_id"))
-    sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
-    return _with_root(sizes, components, "doc_id", "component_id")
+    contenders = sets.where("size(keys) > 0")
+    groups = Lookup(components(_grouping_links(contenders, min_percent)))
+    members = _with_root(contenders, groups, "doc_id", "group")
+    merged = Lookup(components(_links_between_groups(members, min_percent)))
+    grouped = _with_root(sets.select("doc_id", "size"), groups, "doc_id", "group")
+    return _with_root(grouped, merged, "group", "component_id").selectExpr(
+        "doc_id", "size AS n_shingles", "component_id"
+    )
 
 
 def drop_near_duplicates(
@@ -93,8 +81,8 @@ def drop_near_duplicates(
     return one_row_per_kept_id(docs, found.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
 
-def _with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
-    joined = rows.join(Lookup(components.toDF(node, name)).join_side, node, "left")
+def _with_root(rows: DataFrame, roots: Lookup, node: str, name: str) -> DataFrame:
+    joined = rows.join(roots.join_side.toDF(node, name), node, "left")
     return joined.withColumn(name, F.coalesce(name, node))
 
 
@@ -115,42 +103,57 @@ def _shingle_sets(rows: DataFrame, shingler: _Shingler) -> DataFrame:
     return materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
 
-@self_contained
-def _partition(sets: DataFrame, percent: int) -> DataFrame:
-    """Groups as ``(node, root)``: a set joins the first holder of each of its keys if they link."""
-    keyed = materialize(sets.select("set_no", F.explode("keys").alias("key")))
-    leaders = keyed.groupBy("key").agg(F.min("set_no").alias("leader"))
-    offers = keyed.join(leaders, "key").where("set_no != leader").select("set_no", "leader")
-    pairs = Lookup(offers.distinct())
-    joining = sets.select("set_no", "size", "tokens").join(pairs.join_side, "set_no")
-    leading = sets.select(F.col("set_no").alias("leader"), F.struct("size", "tokens").alias("lead"))
-    leading = leading.join(Lookup(pairs.rows.select("leader").distinct()).join_side, "leader")
-    overlap = _overlap(F.col("tokens"), F.col("lead.tokens"))
-    links = joining.join(leading.hint("merge"), "leader").where(
-        _reaches(overlap, F.col("size"), F.col("lead.size"), percent)
+def _grouping_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Checked links from sets to the first of their group. Sorting splits a key that many share."""
+    turned = f"slice(keys || keys, turn, {_GROUPING_KEYS})"
+    lined_up = (
+        sets.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(_GROUPING_KEYS))))
+        .selectExpr("doc_id", "tokens", f"{turned} AS keys", "hash(doc_id, turn) AS place")
+        .orderBy(*(F.col("keys")[key] for key in range(_GROUPING_KEYS)), "place")
     )
-    return connected_components(links.select("set_no", "leader"))
+
+    def join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_key, leaders = None, []
+        for batch in batches:
+            links = []
+            for doc_id, key, row in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+                tokens = np.array(row.values)
+                if key != current_key:
+                    current_key, leaders = key, []
+                for rank, (leader, others) in enumerate(leaders):
+                    overlap = len(np.intersect1d(tokens, others, assume_unique=True))
+                    if (100 + percent) * overlap >= percent * (len(tokens) + len(others)):
+                        links.append({"doc_id": doc_id, "leader": leader})
+                        leaders.insert(0, leaders.pop(rank))
+                        break
+                else:
+                    leaders = [(doc_id, tokens), *leaders[: _OPEN_GROUPS - 1]]
+            if links:
+                yield pa.RecordBatch.from_pylist(links)
+
+    columns = lined_up.selectExpr("doc_id", "keys[0] AS key", "tokens")
+    return columns.mapInArrow(join_groups, "doc_id long, leader long")
 
 
-@self_contained
 def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
-    """The pairs of groups that have linked members."""
-    profiles = _profiles(members, percent)
-    queries = profiles.select("set_no", F.struct("group", "size", "tokens").alias("query"))
-    tokens, size = F.col("query.tokens"), F.col("query.size")
-    qualifies = _reaches(
-        _overlap(tokens, F.col("union")), size, F.greatest(size, "smallest"), percent
-    )
-    holds_link = F.exists(
-        "members", lambda each: _reaches(_overlap(tokens, each.tokens), size, each.size, percent)
-    )
+    """The pairs of groups that have linked members. The smaller group's members are the queries."""
+    pages = _pages(_profiles(members, percent))
+    queries = pages.selectExpr("`group` AS querying_group", "members AS queries")
+
+    def finds_link(query: Column) -> Column:
+        def links_to(member: Column) -> Column:
+            return _reaches(_overlap(query.tokens, member.tokens), query.size, member.size, percent)
+
+        bound = _overlap(F.col("union"), query.tokens)
+        qualifies = _reaches(bound, query.size, F.col("smallest"), percent)
+        return F.when(qualifies, F.exists("members", links_to)).otherwise(False)
+
     return (
-        _probe_matrix(profiles, percent)
-        .join(queries, "set_no")
-        .join(_pages(profiles), "group")
-        .where(F.when(qualifies, holds_link).otherwise(False))
-        .select("group", F.col("query.group").alias("querying_group"))
-        .distinct()
+        _probe_matrix(pages, percent)
+        .join(queries, "querying_group")
+        .join(pages, "group")
+        .where(F.exists("queries", finds_link))
+        .select("group", "querying_group")
     )
 
 
@@ -165,58 +168,62 @@ def _profiles(members: DataFrame, percent: int) -> DataFrame:
         F.expr("count(*) AS holders"), F.expr("min(`group`) < max(`group`) AS is_shared")
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
-    return materialize(
+    return (
         held.join(Lookup(holders.where("is_shared").drop("is_shared")).join_side, "token")
         .groupBy("set_no", "group", "size")
         .agg(rarest_first.alias("tokens"), F.expr("count(*) AS shared"))
         .where(100 * F.col("shared") >= percent * F.col("size"))
         .groupBy("group", "tokens")
-        .agg(F.min("size").alias("size"), F.min("set_no").alias("set_no"))
+        .agg(F.min("size").alias("size"))
     )
 
 
-def _probe_matrix(profiles: DataFrame, percent: int) -> DataFrame:
-    """``(set_no, group)`` for the other groups that may hold a link at least as large as the set.
+def _pages(profiles: DataFrame) -> DataFrame:
+    """Each group's members and the union of their tokens, stored in pages of bounded size."""
+    stored = materialize(profiles)
+    weights = stored.groupBy("group").agg(F.sum(F.size("tokens")).alias("weight"))
+    page = F.pmod(F.xxhash64("tokens"), F.ceil(F.col("weight") / PAGE_TOKENS))
+    return materialize(
+        stored.join(weights, "group")
+        .withColumn("page", page)
+        .repartition("group", "page")
+        .groupBy("group", "page", "weight")
+        .agg(
+            F.min("size").alias("smallest"),
+            F.collect_list(F.struct("size", "tokens")).alias("members"),
+        )
+        .withColumn("union", F.array_distinct(F.flatten("members.tokens")))
+    )
+
+
+def _probe_matrix(pages: DataFrame, percent: int) -> DataFrame:
+    """``(querying_group, group)`` for the groups that share a token rare enough to start a link.
 
     Two sets overlap in at most the tokens that remain from the first one they share. That gives
     each token of a set a *reach*: the largest partner that could link if it were that token.
     """
-    cells = (
-        profiles.select("*", F.posexplode("tokens").alias("rank", "token"))
-        .withColumn("remaining", (F.size("tokens") - F.col("rank")).cast("long"))
+    matrix = (
+        pages.select("group", "weight", F.inline("members"))
+        .select("group", "weight", "size", F.size("tokens"), F.posexplode("tokens"))
+        .toDF("group", "weight", "size", "shared", "rank", "token")
+        .withColumn("remaining", F.expr("bigint(shared - rank)"))
         .where(100 * F.col("remaining") >= percent * F.col("size"))
         .withColumn("reach", F.expr(f"{100 + percent:d} * remaining DIV {percent:d} - size"))
+        .groupBy("token", "group", "weight")
+        .agg(F.expr("min(size) AS size"), F.expr("max(reach) AS reach"))
+        .select("token", F.struct("weight", "group", "size", "reach").alias("cell"))
     )
-    matrix = cells.groupBy("token", "group").agg(
-        F.expr("min(size) AS smallest"),
-        F.expr("max(least(size, reach)) AS largest_query"),
-    )
-    probes = cells.where("reach >= size").selectExpr(
-        "token", "set_no", "size", "reach", "`group` AS own_group"
-    )
+    # The smaller set of a link reaches at least its own size, which few cells of a template do.
+    probes = matrix.where("cell.reach >= cell.size").withColumnRenamed("cell", "probe")
     return (
         probes.join(matrix, "token")
-        .where("`group` != own_group AND smallest <= reach AND size <= largest_query")
-        .select("set_no", "group")
+        .where("probe.group != cell.group AND cell.size <= probe.reach AND probe.size <= cell.reach")
+        .select(F.least("probe", "cell")["group"], F.greatest("probe", "cell")["group"])
+        .toDF("querying_group", "group")
         .distinct()
     )
 
 
-def _pages(profiles: DataFrame) -> DataFrame:
-    """Each group's members and the union of their tokens, in pages of bounded size."""
-    pages = F.ceil(F.sum(F.size("tokens")) / PAGE_TOKENS).alias("pages")
-    return materialize(
-        profiles.join(profiles.groupBy("group").agg(pages), "group")
-        .repartition("group", F.pmod(F.xxhash64("set_no"), "pages"))
-        .groupBy("group", F.pmod(F.xxhash64("set_no"), "pages").alias("page"))
-        .agg(
-            F.min("size").alias("smallest"),
-            F.collect_list(F.struct("size", "tokens")).alias("members"),
-        )
-        .withColumn("union", F.array_distinct(F.flatten("members.tokens")))
-    )
-
-
 class _Shingler:
     """The two passes over the texts.
 
@@ -245,13 +252,12 @@ class _Shingler:
             own = probed - batch["shared"].fill_null(0).to_numpy()
             contends = (sizes > 0) & (100 * (sizes - own) >= self.percent * sizes)
             tokens = shingles[contends[row]]
-            identity, keys = _signatures(tokens, bounds_of(sizes[contends])[:-1])
+            keys = _grouping_keys(tokens, bounds_of(sizes[contends])[:-1])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "size": sizes,
                     "tokens": _signed_lists(tokens, sizes * contends),
-                    "identity": _signed_lists(identity, 2 * contends),
                     "keys": _signed_lists(keys, _GROUPING_KEYS * contends),
                 }
             )
@@ -272,12 +278,11 @@ def _distinct(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return row[firsts], hashes[firsts]
 
 
-def _signatures(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each set, 128 bits that identify it, and grouping keys made of two min-hashes each."""
-    identity = [np.add.reduceat(values, starts) for values in (tokens, scramble(tokens))]
+def _grouping_keys(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each set's keys, which are made of two min-hashes."""
     orders = scramble(np.arange(1, 2 * _GROUPING_KEYS + 1, dtype=np.uint64)) | 1
     least = np.column_stack([np.minimum.reduceat(tokens * order, starts) for order in orders])
-    return np.column_stack(identity), scramble(least[:, ::2]) ^ least[:, 1::2]
+    return scramble(least[:, ::2]) ^ least[:, 1::2]
 
 
 def _signed_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
