@@ -30,11 +30,12 @@ _WHITESPACE = b" \t\n\v\f\r"
 _ENTRY_OVERHEAD_BYTES = 400
 # No split can divide one key, so however long its text, it fills only this part of a bucket.
 _LEAST_KEYS_PER_BUCKET = 8
+_FIRST_COUNTED_BITS = 10
 _ROWS_AT_ONCE = 512
 
 _LOG = (
     "entry long, key long, content binary, copies long, length long, best_id long, "
-    "text_sha256 string, doc_ids array<long>"
+    "n_bytes long, text_sha256 string, doc_ids array<long>"
 )
 _BUCKET = "key long, chain_position long, keep_id long, group_size long, entries array<long>"
 
@@ -77,14 +78,14 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def build_directory(entries: DataFrame, bucket_bytes: int, key_bits: int) -> np.ndarray:
-    """The bucket for each value of a key's leading bits, from entries ``(key, content)``.
+    """The bucket for each value of a key's leading bits, from entries ``(key, n_bytes)``.
 
     The directory has a few slots per bucket, so its size is that of the corpus in buckets.
     """
-    size = F.max(F.octet_length("content")) + _ENTRY_OVERHEAD_BYTES
+    size = F.max("n_bytes") + _ENTRY_OVERHEAD_BYTES
     load = F.least(size, F.lit(bucket_bytes // _LEAST_KEYS_PER_BUCKET))
-    keys = materialize(entries.groupBy("key").agg(load.alias("load")))
-    depth = 0
+    keys = entries.groupBy("key").agg(load.alias("load"))
+    depth = min(_FIRST_COUNTED_BITS, key_bits)
     while True:
         loads = np.zeros(1 << depth, np.int64)
         counted = keys.groupBy(_slot(depth, key_bits)).sum("load").toArrow()
@@ -96,14 +97,14 @@ def build_directory(entries: DataFrame, bucket_bytes: int, key_bits: int) -> np.
 
 
 def _split_buckets(slot_loads: np.ndarray, bucket_bytes: int) -> np.ndarray:
-    """Halve the overfull buckets until none is left. The others keep several slots."""
+    """From one bucket, halve the overfull ones until none is left. The deepest gets one slot."""
     load_before = bounds_of(slot_loads)
     bounds = np.array([0, len(slot_loads)])
     while True:
         widths = np.diff(bounds)
         overfull = (np.diff(load_before[bounds]) > bucket_bytes) & (widths > 1)
         if not overfull.any():
-            return np.repeat(np.arange(len(widths), dtype=np.int32), widths)
+            return np.repeat(np.arange(len(widths), dtype=np.int32), widths // widths.min())
         bounds = np.union1d(bounds, (bounds[:-1] + widths // 2)[overfull])
 
 
@@ -134,6 +135,7 @@ def _entries(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[pa.Re
             "copies": len(holders),
             "length": -negative_length,
             "best_id": best_id,
+            "n_bytes": len(content),
             "text_sha256": digest.hexdigest(),
             "doc_ids": [doc_id for _, doc_id, _ in holders],
         }

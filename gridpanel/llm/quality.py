@@ -27,8 +27,8 @@ _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:", "!?", _SYMBOLS)
 # A language's common words are sought among its short words without capitals.
 _FUNCTION_WORD = r"(?:^|[\x20\x09-\x0D])([a-z\p{Ll}\p{Lo}\p{M}]{1,6}+)(?![^\x20\x09-\x0D])"
 
-# A language needs this share of the documents to get a reference, so there are at most 1,000.
-_LEAST_LANGUAGE_SHARE = 0.001
+# References travel with the plan, so only this many labels, the most frequent, can have one.
+_MOST_LANGUAGES = 1000
 _REFERENCES = (
     "array<struct<lang string, words array<string>, "
     "word_shares array<double>, class_shares array<double>>>"
@@ -42,7 +42,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.22
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.2
     # Below this length the common words are too few to judge.
     min_words_for_word_test: int = 80
     # How many times the divergence expected from sampling is allowed on top of the distances.
@@ -123,7 +123,7 @@ def _measure_and_learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame,
     measured = _measure(docs, list(common.values()), rules)
     # Copies count once, so that one text cannot become its language's norm.
     usable = measured.where(~F.col("base_failed") & F.col("lang").isin(list(common)))
-    distinct = materialize(usable.drop("doc_id").distinct())
+    distinct = usable.drop("doc_id").distinct()
     rough = _mean_histograms(distinct, common, rules)
     typical = _with_nearest(distinct, rough, rules).where("nearest.excess <= 1")
     refined = {each.lang: each for each in _mean_histograms(typical, common, rules)}
@@ -133,21 +133,21 @@ def _measure_and_learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame,
 def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
     """For each language with enough documents, the short words that most of them use."""
     labelled = docs.select(F.col("lang").cast("string"), *id_and_text()).where("lang IS NOT NULL")
-    enough = max(rules.min_reference_documents, labelled.count() * _LEAST_LANGUAGE_SHARE)
-    languages = labelled.groupBy("lang").count().where(F.col("count") >= enough).collect()
     used = F.array_distinct(F.regexp_extract_all("text", F.lit(_FUNCTION_WORD), 1))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    # Every document also uses the empty word, which so comes first and counts the documents.
     lists = (
-        labelled.where(F.col("lang").isin([row.lang for row in languages]))
-        .select("lang", F.explode(used).alias("word"))
+        labelled.select("lang", F.explode(F.array_append(used, "")).alias("word"))
         .groupBy("lang", "word")
         .count()
         .withColumn("rank", rank)
-        .where(F.col("rank") <= rules.common_words)
+        .where(F.col("rank") <= rules.common_words + 1)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("word")))
+        .agg(F.max("count").alias("documents"), F.collect_list("word").alias("words"))
+        .where(F.col("documents") >= rules.min_reference_documents)
+        .orderBy(F.desc("documents"), "lang")
     )
-    return {row.lang: [] for row in languages} | dict(lists.collect())
+    return {row.lang: sorted(row.words)[1:] for row in lists.take(_MOST_LANGUAGES)}
 
 
 def _mean_histograms(
