@@ -2,13 +2,14 @@
 
 An archive is a row of ``(archive_name, zip_bytes)``. Python only inflates it, a piece at a
 time, so memory does not grow with the unpacked size; splitting and parsing stay in Spark.
-An archive with any damaged member is corrupt as a whole and gives one row with its ``fault``.
+An archive with any damaged member is corrupt as a whole, which its own row's ``fault`` shows.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
+import math
 import shutil
 import sys
 import uuid
@@ -27,6 +28,7 @@ from pyspark.sql.types import StructType
 from gridpanel.schemas import schema_of
 from gridpanel.sources.landing import decode_uri
 from gridpanel.storage.files import Location
+from gridpanel.storage.scratch import Lookup
 
 # Ship this module's functions with each task, so that executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,6 +56,22 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_archives(files.load(folder.pattern, recursiveFileLookup=True))
 
 
+def in_groups(archives: DataFrame, files_per_group: int) -> list[DataFrame]:
+    """``read_archives`` cut by source file, so that each group scans only its own files."""
+    count = max(math.ceil(len(archives.inputFiles()) / files_per_group), 1)
+    group = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(count))
+    return [archives.where(group == number) for number in range(count)]
+
+
+def other_archives(archives: DataFrame, known: DataFrame) -> DataFrame:
+    """The archives whose name is not among the known ones.
+
+    Names are compared on their own first, so that a long history does not get the bytes shuffled.
+    """
+    new = archives.select("archive_name").join(known, "archive_name", "left_anti")
+    return archives.join(Lookup(new).join_side, "archive_name", "left_semi")
+
+
 def zip_rows(archives: DataFrame) -> DataFrame:
     """The rows that are named as ZIP files."""
     return archives.where("endswith(archive_name, '.zip')")
@@ -77,10 +95,11 @@ def list_members(archives: DataFrame) -> DataFrame:
 def read_member_chunks(archives: DataFrame) -> DataFrame:
     """One row per archive, plus each CSV member's text in chunks of whole lines.
 
-    Every chunk carries its member's second line as ``header``, so it can be parsed alone.
+    Every chunk carries its member's second line as ``header``, so it can be parsed alone. Members
+    are inflated once, so a corrupt archive may give chunks, which the caller must drop.
     """
     contents = archives.select("archive_name", "zip_bytes")
-    read = partial(_archive_chunks, size=CHUNK_BYTES)
+    read = partial(_read_archive, read=partial(_member_chunks, size=CHUNK_BYTES))
     return _flat_map(contents, read, StructType.fromDDL(_CHUNK_SCHEMA))
 
 
@@ -92,14 +111,15 @@ def chunk_lines(chunks: DataFrame, *columns: str) -> DataFrame:
     return lines.selectExpr(*columns, "first_line_no + place AS line_no", "line_text")
 
 
-def unpack_members(orders: DataFrame, folder: Location) -> DataFrame:
+def unpack_members(orders: DataFrame, folder: Location, drafts: Location) -> DataFrame:
     """Write members into a folder as the result is computed, giving back each order once done.
 
-    ``orders`` has ``zip_bytes`` and ``wanted``, an array of structs with a ``member_no`` and a
-    ``file_name``. A file gets its name only when complete, so a lost or repeated task does no harm.
+    ``orders`` has ``zip_bytes`` and ``wanted``, an array of structs with a ``member_no`` and the
+    ``file_name``, ``size_bytes`` and ``sha256`` of its file. A file is written in ``drafts`` and
+    moved when complete, and one that is already right is left alone, so a task may run again.
     """
     folder.make_folder()
-    unpack = partial(_unpack, folder_uri=folder.uri().replace("s3a://", "s3://", 1))
+    unpack = partial(_unpack, folder_uri=folder.arrow_uri(), drafts_uri=drafts.arrow_uri())
     order_type = orders.schema["wanted"].dataType.elementType
     return _flat_map(orders.select("zip_bytes", "wanted"), unpack, order_type)
 
@@ -126,43 +146,42 @@ def _flat_map(
     return df.mapInArrow(run, schema)
 
 
-def _inventory(name: str, content: bytes) -> list[dict]:
-    """The archive's own row, then its members'. Each decompressor has its own kinds of error."""
+def _read_archive(
+    name: str, content: bytes, read: Callable[[io.BufferedIOBase], Iterable[dict]]
+) -> Iterator[dict]:
+    """The rows that ``read`` makes of each CSV member, and last the archive's own.
+
+    Every member is read to its end, which tests its checksum. Each decompressor has its own kinds
+    of error, so any of them counts as a fault.
+    """
     own = {"archive_name": name}
     try:
-        return [own, *(own | member for member in _describe_members(content))]
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for number, member in enumerate(archive.infolist()):
+                with archive.open(member) as stream:
+                    if member.filename.lower().endswith(".csv"):
+                        identity = own | {"member_no": number, "member_path": member.filename}
+                        yield from (identity | row for row in read(stream))
+                    while stream.read(CHUNK_BYTES):
+                        pass
     except MemoryError:
         raise
     except Exception as error:
-        return [own | {"fault": f"{type(error).__name__}: {error}"}]
+        own["fault"] = f"{type(error).__name__}: {error}"
+    yield own
 
 
-def _describe_members(content: bytes) -> Iterator[dict]:
-    """Read every member to its end, which tests its checksum, and describe the CSV ones."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for number, member in enumerate(archive.infolist()):
-            digest, size = hashlib.sha256(), 0
-            with archive.open(member) as stream:
-                while piece := stream.read(CHUNK_BYTES):
-                    digest.update(piece)
-                    size += len(piece)
-            if member.filename.lower().endswith(".csv"):
-                yield {
-                    "member_no": number,
-                    "member_path": member.filename,
-                    "size_bytes": size,
-                    "sha256": digest.hexdigest(),
-                }
-
-
-def _archive_chunks(name: str, content: bytes, size: int) -> Iterator[dict]:
-    own, *members = _inventory(name, content)
-    yield own
-    if members:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in members:
-                with archive.open(archive.infolist()[member["member_no"]]) as stream:
-                    yield from (member | chunk for chunk in _member_chunks(stream, size))
+def _inventory(name: str, content: bytes) -> list[dict]:
+    *members, own = _read_archive(name, content, lambda stream: [_describe(stream)])
+    return [own] if "fault" in own else [own, *members]
+
+
+def _describe(stream: io.BufferedIOBase) -> dict:
+    digest, size = hashlib.sha256(), 0
+    while piece := stream.read(CHUNK_BYTES):
+        digest.update(piece)
+        size += len(piece)
+    return {"size_bytes": size, "sha256": digest.hexdigest()}
 
 
 def _member_chunks(stream: io.BufferedIOBase, size: int) -> Iterator[dict]:
@@ -180,16 +199,25 @@ def _decode(lines: bytes) -> str:
     return lines.removesuffix(b"\n").decode("utf-8", errors="replace")
 
 
-def _unpack(content: bytes, wanted: list[dict], folder_uri: str) -> Iterator[dict]:
+def _unpack(content: bytes, wanted: list[dict], folder_uri: str, drafts_uri: str) -> Iterator[dict]:
     file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+    _, drafts = pyarrow.fs.FileSystem.from_uri(drafts_uri)
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         members = archive.infolist()
         for order in wanted:
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            with (
-                archive.open(members[order["member_no"]]) as source,
-                file_system.open_output_stream(draft, compression=None) as target,
-            ):
-                shutil.copyfileobj(source, target, CHUNK_BYTES)
-            file_system.move(draft, f"{folder}/{order['file_name']}")
+            path, draft = f"{folder}/{order['file_name']}", f"{drafts}/{uuid.uuid4().hex}"
+            if not _is_finished(file_system, path, order):
+                with (
+                    archive.open(members[order["member_no"]]) as source,
+                    file_system.open_output_stream(draft, compression=None) as target,
+                ):
+                    shutil.copyfileobj(source, target, CHUNK_BYTES)
+                file_system.move(draft, path)
             yield order
+
+
+def _is_finished(file_system: pyarrow.fs.FileSystem, path: str, order: dict) -> bool:
+    if file_system.get_file_info(path).size != order["size_bytes"]:
+        return False
+    with file_system.open_input_stream(path, compression=None) as stream:
+        return _describe(stream)["sha256"] == order["sha256"]

@@ -31,10 +31,16 @@ class Location:
 
     def any_of(self, patterns: Sequence[str]) -> list[str]:
         """A reader's paths for everything in this folder that fits one of the wildcard patterns."""
-        wildcards = (Location(self.spark, f"{self.pattern}/{pattern}") for pattern in patterns)
-        found = [wildcard.path for wildcard in wildcards if wildcard._has_matches()]
-        if not found:
-            raise FileNotFoundError(f"{self} holds none of {', '.join(patterns)}")
+        return [f"{self.pattern}/{pattern}" for pattern in patterns if self._matches(pattern)]
+
+    def hidden_files(self, patterns: Sequence[str]) -> dict[str, tuple[int, int]]:
+        """Size and time, by path, of files for which a name's leading ``*`` fits ``_`` or ``.``."""
+        found = {}
+        for subfolder, slash, name in (pattern.rpartition("/") for pattern in patterns):
+            statuses = self._matches(f"{subfolder}{slash}[_.]{name}") if name[0] == "*" else ()
+            for file in (status for status in statuses if status.isFile()):
+                path = f"{subfolder}{slash}{file.getPath().getName()}"
+                found[path] = file.getLen(), file.getModificationTime()
         return found
 
     def uri(self) -> str:
@@ -42,10 +48,22 @@ class Location:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The URI under which PyArrow reaches this place from the executors."""
+        return self.uri().replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
+    def parent(self) -> Location:
+        file_system, path = self._resolve()
+        return Location(self.spark, file_system.makeQualified(path).getParent().toString())
+
     def names(self) -> list[str]:
         """The sorted names directly in this folder; none if it does not exist."""
         file_system, path = self._resolve()
@@ -100,9 +118,14 @@ class Location:
         if target.exists() or not file_system.rename(path, target._resolve()[1]):
             raise FileExistsError(f"{target} was written by another job")
 
-    def _has_matches(self) -> bool:
+    def _delete(self) -> None:
         file_system, path = self._resolve()
-        return bool(file_system.globStatus(path))
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
+
+    def _matches(self, pattern: str) -> Sequence:
+        file_system, path = Location(self.spark, f"{self.pattern}/{pattern}")._resolve()
+        return file_system.globStatus(path) or ()
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -110,7 +133,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A new, uniquely named folder. It is the only kind of path that the library removes."""
+    """A new, uniquely named folder, which its maker may therefore remove again."""
 
     def __init__(self, parent: Location, label: str):
         self.name = f"{label}-{uuid.uuid4().hex}"
@@ -121,22 +144,33 @@ class OwnFolder(Location):
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
 
-    def remove(self) -> None:
-        file_system, path = self._resolve()
-        file_system.cancelDeleteOnExit(path)
-        file_system.delete(path, True)
+    def remove(self, subfolder: str = "") -> None:
+        (self / subfolder)._delete()
 
 
 class Journal:
-    """A small JSON state that outlives a stop: each save adds a numbered file, the last counts."""
+    """A small JSON state that outlives a stop: each save adds a numbered file, the last counts.
+
+    Of the files that it wrote itself, a journal keeps only the last two.
+    """
 
     def __init__(self, folder: Location):
         self._folder = folder
-        saved = [name for name in folder.names() if re.fullmatch(r"\d+\.json", name)]
-        self._number = int(saved[-1].removesuffix(".json")) if saved else 0
-        self.state = (folder / saved[-1]).read_json() if saved else {}
+        self._own_files: list[Location] = []
+        self._number = self._last_number()
+        self.state = (folder / f"{self._number:010d}.json").read_json() if self._number else {}
 
     def save(self, state: dict) -> None:
-        self._folder.publish(f"{self._number + 1:010d}.json", lambda draft: draft.write_json(state))
+        if self._last_number() != self._number:
+            raise FileExistsError(f"{self._folder} was written by another job")
+        name = f"{self._number + 1:010d}.json"
+        self._folder.publish(name, lambda draft: draft.write_json(state))
         self._number += 1
         self.state = state
+        self._own_files.append(self._folder / name)
+        if len(self._own_files) > 2:
+            self._own_files.pop(0)._delete()
+
+    def _last_number(self) -> int:
+        saved = (name for name in self._folder.names() if re.fullmatch(r"\d+\.json", name))
+        return max((int(name.removesuffix(".json")) for name in saved), default=0)

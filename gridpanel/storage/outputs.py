@@ -7,7 +7,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.sources.tables import CSV_DIALECT, read_csv
@@ -52,9 +52,7 @@ class OutputFolder:
 
         Nothing is shuffled, so a value with many rows is still written by many tasks.
         """
-        writer = df.withColumn(label, _folder_name(value)).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self._table_folder(name).path, partitionBy=label)
+        _per_value(df, label, value).parquet(self._table_folder(name).path)
 
     def write_csv(self, name: str, df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Store headed UTF-8 CSV. Every value survives, except that empty text becomes null."""
@@ -63,6 +61,12 @@ class OutputFolder:
         writer.options(maxRecordsPerFile=CSV_RECORDS_PER_FILE, **CSV_DIALECT).csv(target.path)
         return read_csv(target, df.schema)
 
+    def write_csv_per_value(self, name: str, df: DataFrame, label: str, value: Column) -> DataFrame:
+        """Like ``write_per_value``, as headed CSV."""
+        target, writer = self._table_folder(name), _per_value(df, label, value)
+        writer.options(maxRecordsPerFile=CSV_RECORDS_PER_FILE, **CSV_DIALECT).csv(target.path)
+        return read_csv(target, df.schema).drop(label)
+
     def report(self, name: str, problems: DataFrame) -> DataFrame:
         """Store the inputs that a job passed over, and warn if there are any."""
         stored = self.write(name, problems)
@@ -86,6 +90,11 @@ def _sorted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.orderBy(*map(F.asc_nulls_last, columns)) if columns else df
 
 
+def _per_value(df: DataFrame, label: str, value: Column) -> DataFrameWriter:
+    writer = df.withColumn(label, _folder_name(value)).write.partitionBy(label)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def _folder_name(text: Column) -> Column:
     """Short ASCII text as it is, and other text as a stand-in that every file system can hold."""
     plain = F.regexp_replace(F.substring(text, 1, _LONGEST_FOLDER_NAME), "[^ -~]", "_")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,13 @@ logger = logging.getLogger(__name__)
 def fingerprint(folder: Location, patterns: Sequence[str]) -> str:
     """A digest of the paths, sizes and times of the matching files. Contents are not read."""
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(folder.any_of(patterns))
+    paths = folder.any_of(patterns)
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds none of {', '.join(patterns)}")
+    files = reader.load(paths)
     digest = "concat(count(*), '/', bit_xor(xxhash64(path, length, modificationTime)))"
-    return files.selectExpr(digest).first()[0]
+    hidden = zlib.crc32(repr(sorted(folder.hidden_files(patterns).items())).encode())
+    return f"{files.selectExpr(digest).first()[0]}/{hidden}"
 
 
 class Stages:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.operators.reshape import literal_table
-from gridpanel.storage.files import Journal, Location
+from gridpanel.storage.files import Journal, Location, OwnFolder
+
+# Numbered deliveries must come in rising order, so only the last is remembered. Named ones may
+# come in any order.
+Delivery = int | str
 
 _PART = "part"
 
@@ -23,27 +26,36 @@ class StoredTable:
 
     A delivery writes new folders and then saves, in one step, the folders that now form the
     table and the deliveries it holds. A stop therefore leaves the last complete table readable,
-    and a repeated delivery is ignored. One job writes at a time. Superseded folders are left
-    for readers that still use them.
+    and a repeated delivery is ignored. One job writes at a time. A superseded folder is left for
+    one more delivery, for readers that still use it, and is then removed if this object wrote it.
 
-    ``part`` is an integer expression with few values, which must be the same for all rows of a
-    key. A part spans ``part_width`` of its values; the first delivery fixes that for good.
+    ``part`` is an integer expression with few values, which must be the same for all rows of a key.
     """
 
-    def __init__(
-        self, location: Location, schema: str, part: Column | None = None, part_width: int = 1
-    ):
+    def __init__(self, location: Location, schema: str, part: Column | None = None):
         self._location = location
         self._schema = schema
         self._journal = Journal(location / "_versions")
-        self.part_width = self._journal.state.get("part_width", part_width)
-        self._part = F.lit(0) if part is None else F.zeroifnull(F.floor(part / self.part_width))
+        if "part_width" in self._journal.state:
+            raise ValueError(f"{location} has the layout of version 0.1; use a new output folder")
+        self._part = F.lit(0) if part is None else F.zeroifnull(part)
+        self._own_writes: dict[OwnFolder, set[str]] = {}
 
     @property
     def deliveries(self) -> list[str]:
-        """The names of the deliveries applied so far, in order."""
+        """The named deliveries applied so far, in order."""
         return self._journal.state.get("deliveries", [])
 
+    @property
+    def next_number(self) -> int:
+        """The least delivery number that the table would still take."""
+        return self._journal.state.get("last_number", -1) + 1
+
+    def has(self, delivery: Delivery) -> bool:
+        if isinstance(delivery, int):
+            return delivery < self.next_number
+        return delivery in self.deliveries
+
     @property
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold each part now, relative to the table."""
@@ -54,6 +66,10 @@ class StoredTable:
         """The parts that the last delivery touched."""
         return self._journal.state.get("last_parts", [])
 
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts to which the rows belong."""
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
+
     def read_last_delivery(self) -> DataFrame:
         """The rows that the last delivery wrote."""
         return self._scan([self.folders[str(part)][-1] for part in self.last_parts])
@@ -64,27 +80,27 @@ class StoredTable:
         return self._scan([folder for part in wanted for folder in self.folders.get(part, [])])
 
     def superseded(self) -> list[Location]:
-        """The folders that the table no longer uses, for its owner to remove between deliveries."""
-        current = {folder for folders in self.folders.values() for folder in folders}
+        """The unused folders that earlier runs left, for the table's owner to remove."""
+        current = self._in_use()
         writes = (name for name in self._location.names() if name.startswith("rows-"))
         written = (folder for name in writes for (folder,) in self._folders_of(name).values())
         return [self._location / folder for folder in written if folder not in current]
 
-    def append(self, delivery: str, rows: DataFrame) -> None:
+    def append(self, delivery: Delivery, rows: DataFrame) -> None:
         """Add rows, unless this delivery is already in the table."""
-        if delivery in self.deliveries:
+        if self.has(delivery):
             return
         added = self._store(rows)
         self._commit(delivery, {part: self._compacted(part) + added[part] for part in added})
 
     def merge(
-        self, delivery: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self, delivery: Delivery, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Insert new keys and update known ones, unless this delivery is already in the table.
 
         ``rows`` has one row per key. ``combine`` reduces stored and new rows to one per key.
         """
-        if delivery in self.deliveries:
+        if self.has(delivery):
             return
         changed = self._store(rows)
         overlap = [
@@ -113,21 +129,36 @@ class StoredTable:
         return spark.read.schema(self._schema).parquet(*paths)
 
     def _store(self, rows: DataFrame) -> dict[str, list[str]]:
-        name = f"rows-{uuid.uuid4().hex}"
-        writer = rows.withColumn(_PART, self._part).write
-        writer.parquet((self._location / name).path, partitionBy=_PART)
-        return self._folders_of(name)
+        write = OwnFolder(self._location, "rows")
+        writer = rows.withColumn(_PART, self._part).write.mode("append")
+        writer.parquet(write.path, partitionBy=_PART)
+        stored = self._folders_of(write.name)
+        self._own_writes[write] = {folder for (folder,) in stored.values()}
+        return stored
+
+    def _in_use(self) -> set[str]:
+        return {folder for folders in self.folders.values() for folder in folders}
 
     def _folders_of(self, name: str) -> dict[str, list[str]]:
         parts = (self._location / name).partitions(_PART)
         return {str(part): [f"{name}/{folder}"] for part, folder in parts.items()}
 
-    def _commit(self, delivery: str, changed: dict[str, list[str]]) -> None:
-        self._journal.save(
-            {
-                "deliveries": [*self.deliveries, delivery],
-                "folders": self.folders | changed,
-                "part_width": self.part_width,
-                "last_parts": sorted(map(int, changed)),
-            }
-        )
+    def _commit(self, delivery: Delivery, changed: dict[str, list[str]]) -> None:
+        state = {"folders": self.folders | changed, "last_parts": sorted(map(int, changed))}
+        if isinstance(delivery, int):
+            state["last_number"] = delivery
+        else:
+            state["deliveries"] = [*self.deliveries, delivery]
+        used_before = self._in_use()
+        self._journal.save(self._journal.state | state)
+        self._reclaim(used_before | self._in_use())
+
+    def _reclaim(self, needed: set[str]) -> None:
+        for write, folders in list(self._own_writes.items()):
+            if folders.isdisjoint(needed):
+                write.remove()
+                del self._own_writes[write]
+                continue
+            for folder in folders - needed:
+                write.remove(folder.removeprefix(f"{write.name}/"))
+            folders &= needed

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpanel.schemas import schema_of
-from gridpanel.sources.archives import chunk_lines, read_archives, read_member_chunks, zip_rows
+from gridpanel.sources.archives import (
+    chunk_lines,
+    other_archives,
+    read_archives,
+    read_member_chunks,
+    zip_rows,
+)
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
 from gridpanel.storage.scratch import Lookup
 from gridpanel.storage.stored_table import StoredTable
-from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, land, read_inbox, start_stream
+from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, land, landed_rows, read_inbox, start_stream
 
 # The stored table has two parts: an inventory of the archives and their members, and the records.
 _INVENTORY, _RECORDS = 0, 1
@@ -23,15 +29,16 @@ _INVENTORY, _RECORDS = 0, 1
 def stream_ingest_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the archives in two runs, those that landed earlier first, and give their outcomes."""
-    folder = output_location(spark, output_dir)
-    archives = read_archives(spark, data_dir)
+    """Ingest the new archives in two runs, the earlier ones first, and give all outcomes so far."""
+    folder, schema = output_location(spark, output_dir), schema_of("report_archives")
+    inbox = folder / "inbox"
+    archives = other_archives(read_archives(spark, data_dir), landed_rows(inbox, schema))
     midpoint = archives.selectExpr("min(landed_at) + (max(landed_at) - min(landed_at)) / 2")
-    is_earlier = F.col("landed_at") <= midpoint.scalar()
-    for name, arrived in (("earlier", is_earlier), ("later", ~is_earlier)):
-        land(archives.where(arrived), folder / "inbox", name)
-        stream = read_inbox(folder / "inbox", schema_of("report_archives"))
-        follow_archives(stream, folder).awaitTermination()
+    is_earlier = F.coalesce(F.col("landed_at") <= midpoint.scalar(), F.lit(True))
+    for arrived in (archives.where(is_earlier), archives.where(~is_earlier)):
+        if not arrived.isEmpty():
+            land(arrived, inbox)
+        follow_archives(read_inbox(inbox, schema), folder).awaitTermination()
     return archive_outcomes(folder)
 
 
@@ -40,15 +47,15 @@ def follow_archives(
 ) -> StreamingQuery:
     """Store the data records of each archive whose name no earlier batch had.
 
-    Records and inventory come from one pass over a batch and are committed together.
+    Records and inventory come from one pass over a batch and are committed together. An archive
+    may prove corrupt after some of its records were stored; the inventory then rules those out.
     """
     contents = _contents(folder)
 
-    def ingest(delivery: str, batch: DataFrame) -> None:
+    def ingest(delivery: int, batch: DataFrame) -> None:
         unseen = zip_rows(batch)
-        if contents.deliveries:
-            seen = contents.read([_INVENTORY]).where("member_no IS NULL").select("archive_name")
-            unseen = unseen.join(Lookup(seen).join_side, "archive_name", "left_anti")
+        if contents.folders:
+            unseen = other_archives(unseen, contents.read([_INVENTORY]))
         contents.append(delivery, _unpacked(unseen))
 
     return start_stream(archives, folder, ingest, trigger)
@@ -56,15 +63,14 @@ def follow_archives(
 
 def archive_records(folder: Location) -> DataFrame:
     """The stored data records, with the archive, member and line that each came from."""
-    records = _contents(folder).read([_RECORDS])
+    records = _sound_rows(_contents(folder), [_RECORDS])
     return records.select("archive_name", "member_path", "line_no", "line_text")
 
 
 def archive_outcomes(folder: Location) -> DataFrame:
     """Whether each archive so far was ``loaded`` or ``corrupt``, and how much of it is stored."""
     return (
-        _contents(folder)
-        .read()
+        _sound_rows(_contents(folder), [_INVENTORY, _RECORDS])
         .groupBy("archive_name")
         .agg(
             F.expr("IF(count(fault) > 0, 'corrupt', 'loaded') AS status"),
@@ -83,6 +89,14 @@ def _contents(folder: Location) -> StoredTable:
     return StoredTable(folder / "archive_contents", schema, part)
 
 
+def _sound_rows(contents: StoredTable, parts: list[int]) -> DataFrame:
+    """The rows of the given parts, keeping of a corrupt archive only the one with its fault."""
+    corrupt = contents.read([_INVENTORY]).where("fault IS NOT NULL")
+    names = Lookup(corrupt.selectExpr("archive_name AS corrupt_name")).join_side
+    is_ruled_out = F.expr("archive_name = corrupt_name AND fault IS NULL")
+    return contents.read(parts).join(names, is_ruled_out, "left_anti")
+
+
 def _unpacked(archives: DataFrame) -> DataFrame:
     """A row for every data record, and one without a line for every archive and every member."""
     identity = ("archive_name", "fault", "member_no", "member_path")

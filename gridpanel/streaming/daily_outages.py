@@ -15,7 +15,6 @@ from gridpanel.plans.outages.cleaning import CLEANED_COLUMNS, cleaned_outages
 from gridpanel.plans.outages.daily import region_days, substation_spans
 from gridpanel.plans.substations.matching import map_substations, read_stations
 from gridpanel.schemas import DAY_KEYS, OUTAGE_MEASURES
-from gridpanel.sources.tables import read_table
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
 from gridpanel.storage.stored_table import StoredTable
@@ -25,10 +24,10 @@ from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, replay, start_stream
 def stream_daily_outages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
 ) -> DataFrame:
-    """Replay the outage history as a stream, and give the daily totals that it leaves stored."""
+    """Stream the outage records that are new since the last run, and give the daily totals."""
     folder = output_location(spark, output_dir)
-    feed = read_table(spark, data_dir, "outage_detail").select(*CLEANED_COLUMNS, "lastchanged")
-    stream = replay(feed, folder / "inbox", F.year(parse_time(F.col("lastchanged"))))
+    columns, year = (*CLEANED_COLUMNS, "lastchanged"), F.year(parse_time(F.col("lastchanged")))
+    stream = replay(data_dir, "outage_detail", columns, folder / "inbox", year)
     follow_outages(stream, read_stations(spark, data_dir), folder, period).awaitTermination()
     return stored_daily_outages(folder).read()
 
@@ -43,7 +42,7 @@ def follow_outages(
     """Match the codes that each batch brings for the first time, and add it to the stored days."""
     mapping, days = stored_mapping(folder), stored_daily_outages(folder)
 
-    def add(delivery: str, batch: DataFrame) -> None:
+    def add(delivery: int, batch: DataFrame) -> None:
         spans = substation_spans(batch)
         unmapped = spans.join(mapping.read(), "substationid", "left_anti")
         if not unmapped.isEmpty():

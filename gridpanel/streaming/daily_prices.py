@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from gridpanel.functions.times import day_of
 from gridpanel.plans.market.daily import keyed_records
 from gridpanel.schemas import DAY_KEYS
-from gridpanel.sources.tables import read_table
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
 from gridpanel.storage.stored_table import StoredTable
@@ -21,11 +20,11 @@ from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, replay, start_stream
 def stream_daily_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the dispatch prices as a stream, and give the daily figures that it leaves stored."""
+    """Stream the dispatch prices that are new since the last run, and give the daily figures."""
     folder = output_location(spark, output_dir)
-    records = read_table(spark, data_dir, "dispatch_price")
-    feed = records.select("settlementdate", "regionid", "lastchanged", "rrp")
-    follow_prices(replay(feed, folder / "inbox", F.year("lastchanged")), folder).awaitTermination()
+    columns = ("settlementdate", "regionid", "lastchanged", "rrp")
+    stream = replay(data_dir, "dispatch_price", columns, folder / "inbox", F.year("lastchanged"))
+    follow_prices(stream, folder).awaitTermination()
     return daily_prices(folder)
 
 
@@ -38,7 +37,7 @@ def follow_prices(
     """
     totals = _totals(folder)
 
-    def add(delivery: str, batch: DataFrame) -> None:
+    def add(delivery: int, batch: DataFrame) -> None:
         single = keyed_records(batch, ["rrp"]).withColumns(
             {
                 "obs_date": day_of("settlementdate"),

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpanel.functions.numbers import is_above
+from gridpanel.functions.times import month_number
 from gridpanel.plans.weather.extremes import STUDY_EXTREMES, Extremes
-from gridpanel.sources.tables import read_table
+from gridpanel.schemas import TABLES
 from gridpanel.sources.weather_files import as_observations
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
+from gridpanel.storage.scratch import materialize
 from gridpanel.storage.stored_table import StoredTable
-from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, replay, small_state, start_stream
+from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, replay, start_stream
+
+_CITY_DAY = "city string, obs_date date"
+_SHORTEST_MONTH_DAYS = 28
 
 
 def stream_heatwave_alerts(
@@ -24,10 +29,10 @@ def stream_heatwave_alerts(
     output_dir: str | None = None,
     extremes: Extremes = STUDY_EXTREMES,
 ) -> DataFrame:
-    """Replay the weather readings as a stream, and give the heatwave alerts that it raises."""
+    """Stream the weather readings that are new since the last run, and give all alerts so far."""
     folder = output_location(spark, output_dir)
-    readings = read_table(spark, data_dir, "weather_readings")
-    stream = replay(readings, folder / "inbox", F.col("obs_month"))
+    columns = list(TABLES["weather_readings"])
+    stream = replay(data_dir, "weather_readings", columns, folder / "inbox", F.col("obs_month"))
     follow_readings(stream, folder, extremes).awaitTermination()
     return stored_alerts(folder).read()
 
@@ -40,35 +45,34 @@ def follow_readings(
 ) -> StreamingQuery:
     """Store an alert for each city and day that ends a run of hot calendar days.
 
-    Each hot day votes, once, for every day whose run it could be part of. The last vote for a
-    day falls in exactly one batch, whatever the order. The state holds hot days only.
+    Hot days are stored by month, and a batch reads only the months next to its own. A run's last
+    missing day is new in exactly one batch, whatever the order, and that batch raises the alert.
     """
     days = extremes.heatwave_days
-    completed = (
+    reach = days // _SHORTEST_MONTH_DAYS + 1
+    hot_days = StoredTable(folder / "hot_days", _CITY_DAY, month_number("obs_date"))
+    alerts = stored_alerts(folder)
+
+    def run_ends(hot: DataFrame) -> DataFrame:
+        ends = f"explode(sequence(obs_date, obs_date + {days - 1:d})) AS obs_date"
+        return hot.selectExpr("city", ends)
+
+    def add(delivery: int, batch: DataFrame) -> None:
+        arrived = materialize(batch.distinct())
+        hot_days.append(delivery, arrived.subtract(hot_days.read(hot_days.parts_of(arrived))))
+        nearby = {part + step for part in hot_days.last_parts for step in range(-reach, reach + 1)}
+        runs = run_ends(hot_days.read(nearby)).groupBy("city", "obs_date").count()
+        complete = runs.where(F.col("count") == days).drop("count")
+        alerts.append(delivery, complete.intersect(run_ends(hot_days.read_last_delivery())))
+
+    hot_readings = (
         as_observations(readings)
         .where(F.expr("measure = 'maxtemp' AND obs_date IS NOT NULL"))
         .where(is_above("reading", extremes.hot_above_celsius))
-        .select("city", "obs_date")
-        .dropDuplicates()
-        .selectExpr("city", f"explode(sequence(obs_date, obs_date + {days - 1:d})) AS obs_date")
-        .groupBy("city", "obs_date")
-        .count()
-        .where(F.col("count") == days)
-        .drop("count")
     )
-    alerts = stored_alerts(folder)
-
-    def store(delivery: str, batch: DataFrame) -> None:
-        if delivery in alerts.deliveries:
-            # Its alerts are stored already, but the votes advance only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            alerts.append(delivery, batch)
-
-    with small_state(readings.sparkSession):
-        return start_stream(completed, folder, store, trigger, "update")
+    return start_stream(hot_readings.select("city", "obs_date"), folder, add, trigger)
 
 
 def stored_alerts(folder: Location) -> StoredTable:
     """The alerts raised so far."""
-    return StoredTable(folder / "heatwave_alerts", "city string, obs_date date")
+    return StoredTable(folder / "heatwave_alerts", _CITY_DAY)

@@ -1,32 +1,34 @@
 """Folders in which deliveries land, read as streams.
 
 Each ``follow_*`` function of this package takes any streaming DataFrame and returns the running
-query. The ``stream_*`` jobs use them to backfill: they replay a stored table through an inbox.
+query. The ``stream_*`` and ``upsert_*`` jobs feed them from a stored table: every run lands the
+rows that the table has gained since the last one in an inbox, and works through those.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from gridpanel.schemas import schema_of
 from gridpanel.sources.archives import as_archives
-from gridpanel.sources.tables import table_location
+from gridpanel.sources.tables import read_table, table_location
 from gridpanel.storage.files import Location
+from gridpanel.storage.scratch import materialize, scratch_scope
 
 REPLAY_BATCHES = 3
 
-# Below this size, a history kept in monthly parts would be mostly tiny files.
-MONTHLY_FROM_BYTES = 1 << 30
-
 # Work through everything that has landed and then stop. Pass {"processingTime": ...} to keep going.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+_DELIVERY = "delivery-"
+_SOURCES = "_sources.json"
+
 
 def read_inbox(
     inbox: Location, schema: StructType | str, files_per_batch: int | None = None
@@ -42,9 +44,55 @@ def read_zip_inbox(inbox: Location, files_per_batch: int | None = None) -> DataF
     return as_archives(reader.load(inbox.pattern, "binaryFile"))
 
 
-def months_per_part(spark: SparkSession, data_dir: str, table: str) -> int:
-    """Whether a table that starts from this history is best kept by month (1) or by year (12)."""
-    return 1 if table_location(spark, data_dir, table).size_bytes() >= MONTHLY_FROM_BYTES else 12
+def deliveries(inbox: Location) -> list[Location]:
+    """The folders that ``land`` has added to an inbox, oldest first."""
+    return [inbox / name for name in inbox.names() if name.startswith(_DELIVERY)]
+
+
+def landed_rows(inbox: Location, schema: StructType | str) -> DataFrame:
+    """All rows that have landed in an inbox so far."""
+    inbox.make_folder()
+    return inbox.spark.read.schema(schema).parquet(inbox.pattern, recursiveFileLookup=True)
+
+
+def land(
+    rows: DataFrame, inbox: Location, split_by: str | None = None, sources: Mapping | None = None
+) -> None:
+    """Add rows to an inbox as its next delivery, all at once and with a note of their sources."""
+
+    def write(draft: Location) -> None:
+        rows.write.parquet(draft.path, partitionBy=split_by)
+        (draft / _SOURCES).write_json(dict(sources or {}))
+
+    inbox.publish(f"{_DELIVERY}{len(deliveries(inbox)):010d}", write)
+
+
+def land_new_rows(
+    data_dir: str, table: str, columns: Sequence[str], inbox: Location, batch: Column
+) -> None:
+    """Land the rows of a table that the inbox lacks, in a subfolder for each ``batch`` number.
+
+    Where the table has only gained files, only those are read. Where files were rewritten, its
+    rows are compared with the landed ones. A landed row cannot be taken back, so a table that has
+    lost one raises ``ValueError``.
+    """
+    source = table_location(inbox.spark, data_dir, table)
+    files, earlier = _file_versions(source), deliveries(inbox)
+    known = (earlier[-1] / _SOURCES).read_json() if earlier else {}
+    if earlier and files == known:
+        return
+    with scratch_scope():
+        rows = read_table(inbox.spark, data_dir, table)
+        if known and known.items() <= files.items() and source.path.endswith(".parquet"):
+            rows = rows.where(F.col("_metadata.file_path").isin(list(files.keys() - known.keys())))
+        elif known:
+            rows = _surplus(rows.select(*columns), inbox)
+        land(rows.select(*columns, batch.alias("batch")), inbox, "batch", files)
+
+
+def landed_batches(inbox: Location) -> list[Location]:
+    """The batches that ``land_new_rows`` has made, in the order in which they are to be applied."""
+    return [each / name for each in deliveries(inbox) for name in each.partitions("batch").values()]
 
 
 def replay_batch(arrival: Column) -> Column:
@@ -52,57 +100,54 @@ def replay_batch(arrival: Column) -> Column:
     return F.coalesce(F.pmod(arrival, F.lit(REPLAY_BATCHES)), F.lit(0))
 
 
-def land(rows: DataFrame, inbox: Location, name: str, split_by: str | None = None) -> None:
-    """Put rows into an inbox as the delivery ``name``, all at once, unless it is already there."""
-    if not (inbox / name).exists():
-        inbox.publish(name, lambda draft: rows.write.parquet(draft.path, partitionBy=split_by))
-
-
-def replay(table: DataFrame, inbox: Location, arrival: Column) -> DataFrame:
-    """Land all of a table in an inbox, unless an earlier run did, and stream it in several batches.
+def replay(
+    data_dir: str, table: str, columns: Sequence[str], inbox: Location, arrival: Column
+) -> DataFrame:
+    """Land a table's new rows, and stream the inbox so that they come in several batches.
 
     Rows with the same ``arrival`` number land together, in no particular order of the numbers.
     """
-    land(table.withColumn("batch", replay_batch(arrival)), inbox, "history", split_by="batch")
-    file_count = len((inbox / "history").read_parquet(table.schema).inputFiles())
-    return read_inbox(inbox, table.schema, math.ceil(file_count / REPLAY_BATCHES))
+    land_new_rows(data_dir, table, columns, inbox, replay_batch(arrival))
+    schema = schema_of(table, *columns)
+    file_count = len(deliveries(inbox)[-1].read_parquet(schema).inputFiles())
+    return read_inbox(inbox, schema, math.ceil(file_count / REPLAY_BATCHES))
 
 
 def start_stream(
     stream: DataFrame,
     folder: Location,
-    apply: Callable[[str, DataFrame], None],
+    apply: Callable[[int, DataFrame], None],
     trigger: Mapping[str, object],
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply(delivery, batch)`` for each batch, keeping the stream's progress in ``folder``.
+    """Call ``apply(number, batch)`` for each batch, keeping the stream's progress in ``folder``.
 
-    A batch that was under way at a stop comes again under the same delivery name, which is what
-    lets a ``StoredTable`` take it exactly once.
+    A batch that was under way at a stop comes again under the same number, which is what lets a
+    ``StoredTable`` take it exactly once. A batch's scratch tables end with it.
     """
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", (folder / "_stream").path)
-        .foreachBatch(lambda batch, number: apply(f"batch-{number}", batch))
-        .trigger(**trigger)
-        .start()
-    )
 
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(number, batch)
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that starts within this block at most one state partition per core.
+    writer = stream.writeStream.option("checkpointLocation", (folder / "_stream").path)
+    return writer.foreachBatch(run).trigger(**trigger).start()
 
-    A stream takes the number from the session as it starts, and every partition then writes files
-    in every batch. A setting that suits large shuffles is far too high for a small state.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+
+def _file_versions(table: Location) -> dict[str, str]:
+    files = table.spark.read.load(table.pattern, "binaryFile", recursiveFileLookup=True)
+    version = "concat(length, '@', unix_micros(modificationTime))"
+    return dict(files.selectExpr("_metadata.file_path", version).collect())
+
+
+def _surplus(rows: DataFrame, inbox: Location) -> DataFrame:
+    """Each row as often as it occurs beyond the times that it has landed."""
+    landed = landed_rows(inbox, rows.schema)
+    signed = rows.withColumn("copies", F.lit(1)).union(landed.withColumn("copies", F.lit(-1)))
+    net = signed.groupBy(*rows.columns).agg(F.expr("sum(copies) AS copies"))
+    changes = materialize(net.where("copies != 0"))
+    if not changes.where("copies < 0").isEmpty():
+        raise ValueError(f"rows landed in {inbox} have left their table; use a new output folder")
+    return changes.withColumn("copy", F.expr("explode(sequence(1L, copies))"))
 
 
 def _file_stream(

@@ -2,26 +2,26 @@
 
 Either feed may be late by any amount, so a watermarked stream join would lose pairs and one
 without a watermark would hold both histories in its state. The feeds are kept in a stored table
-instead, of which a batch reads only the months that it touches.
+instead, of which a batch reads only the days that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpanel.functions.numbers import known
-from gridpanel.functions.times import interval_end, month_number
+from gridpanel.functions.times import day_of, interval_end, month_number
 from gridpanel.operators.parallel import concurrently
 from gridpanel.operators.reshape import union_tagged
-from gridpanel.sources.tables import read_table
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
 from gridpanel.storage.stored_table import StoredTable
-from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, months_per_part, replay, start_stream
+from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, replay, start_stream
 
 # Records pair only if they were published at most this far apart.
 PAIRING_MINUTES = 60
@@ -41,18 +41,17 @@ _FEED_SCHEMA = (
 def stream_price_demand_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay prices and demand as two streams, and give the distinct pairs that they form."""
+    """Stream the prices and demand that are new since the last run, and give all pairs so far."""
     folder = output_location(spark, output_dir)
 
     def feed(table: str, values: list[str]) -> DataFrame:
-        records = read_table(spark, data_dir, table).select(*_RUN, "lastchanged", *values)
-        return replay(records, folder / f"inbox_{table}", F.year("lastchanged"))
+        columns = [*_RUN, "lastchanged", *values]
+        return replay(data_dir, table, columns, folder / f"inbox_{table}", F.year("lastchanged"))
 
     prices, summaries = concurrently(
         spark, lambda: feed("dispatch_price", ["rrp"]), lambda: feed("region_summary", _VOLUMES)
     )
-    months = months_per_part(spark, data_dir, "dispatch_price")
-    follow_feeds(prices, summaries, folder, months).awaitTermination()
+    follow_feeds(prices, summaries, folder).awaitTermination()
     return stored_pairs(folder).read()
 
 
@@ -60,18 +59,18 @@ def follow_feeds(
     prices: DataFrame,
     summaries: DataFrame,
     folder: Location,
-    part_months: int = 1,
     trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Remember each batch of the two feeds, and store the pairs that it completes."""
-    history = _by_month(folder / "feed_history", _FEED_SCHEMA, part_months)
-    pairs = stored_pairs(folder, history.part_width)
+    history = StoredTable(folder / "feed_history", _FEED_SCHEMA, month_number("settlementdate"))
+    pairs = stored_pairs(folder)
 
-    def add(delivery: str, batch: DataFrame) -> None:
+    def add(delivery: int, batch: DataFrame) -> None:
         history.append(delivery, _condensed(batch))
-        touched = history.last_parts
-        formed = _pairs(history.read_last_delivery(), history.read(touched))
-        pairs.append(delivery, formed.subtract(pairs.read(touched)))
+        arrived, months = history.read_last_delivery(), history.last_parts
+        same_days = _on_days_of(arrived)
+        formed = _pairs(arrived, history.read(months).where(same_days))
+        pairs.append(delivery, formed.subtract(pairs.read(months).where(same_days)))
 
     feeds = {
         "price": prices.select(*_RUN, "lastchanged", "rrp"),
@@ -80,13 +79,22 @@ def follow_feeds(
     return start_stream(union_tagged(feeds, "feed"), folder, add, trigger)
 
 
-def stored_pairs(folder: Location, part_months: int = 1) -> StoredTable:
+def stored_pairs(folder: Location) -> StoredTable:
     """The distinct pairs formed so far."""
-    return _by_month(folder / "price_demand_pairs", _PAIR_SCHEMA, part_months)
+    return StoredTable(folder / "price_demand_pairs", _PAIR_SCHEMA, month_number("settlementdate"))
 
 
-def _by_month(location: Location, schema: str, part_months: int) -> StoredTable:
-    return StoredTable(location, schema, month_number("settlementdate"), part_months)
+def _on_days_of(records: DataFrame) -> Column:
+    """A test for the records' settlement days, with a range per month by which scans skip data."""
+    days = sorted(day for (day,) in records.select(day_of("settlementdate")).distinct().collect())
+    months = (list(month) for _, month in groupby(days, lambda day: day.replace(day=1)))
+    ranges = " OR ".join(
+        f"settlementdate >= TIMESTAMP_NTZ '{month[0]}'"
+        f" AND settlementdate < TIMESTAMP_NTZ '{month[-1]}' + INTERVAL 1 DAY"
+        for month in months
+    )
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"({ranges}) AND date(settlementdate) IN ({listed})" if days else "false")
 
 
 def _condensed(records: DataFrame) -> DataFrame:

@@ -1,25 +1,28 @@
-"""Stored tables revised by named deliveries, in any order and however often each is sent."""
+"""Stored tables revised by deliveries, however late their rows and however often each is sent."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.functions.times import day_of, month_number, parse_time
 from gridpanel.plans.market.daily import keyed_records
 from gridpanel.schemas import DAY_KEYS, schema_of
-from gridpanel.sources.tables import read_table
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
-from gridpanel.storage.scratch import split_by
-from gridpanel.storage.stored_table import StoredTable
-from gridpanel.streaming.inbox import months_per_part, replay_batch
+from gridpanel.storage.stored_table import Delivery, StoredTable
+from gridpanel.streaming.inbox import land_new_rows, landed_batches, replay_batch
 
 VERSION_KEY = ("outageid", "substationid", "equipmenttype", "equipmentid", "starttime")
 
 # The version that is greatest in these columns wins, with null lowest.
 VERSION_RANK = ("lastchanged", "outagestatuscode", "endtime")
 
+# A month of outage records is kept in this many parts, of which a late record rewrites one.
+PARTS_PER_MONTH = 4
+
 _VOLUMES = ("totaldemand", "availablegeneration")
 _DEMAND_TOTALS = {
     "row_count": "bigint",
@@ -33,25 +36,25 @@ _DEMAND_TOTALS = {
 def upsert_outage_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the outage history in several deliveries, and give each record's latest version."""
-    months = months_per_part(spark, data_dir, "outage_detail")
-    table = stored_outage_versions(output_location(spark, output_dir), months)
-    records = read_table(spark, data_dir, "outage_detail").select(*VERSION_KEY, *VERSION_RANK)
+    """Apply the new outage records in several deliveries, and give each one's latest version."""
+    folder, columns = output_location(spark, output_dir), (*VERSION_KEY, *VERSION_RANK)
     batch = replay_batch(F.year(parse_time(F.col("lastchanged"))))
-    for number, delivery in split_by(records, batch).items():
-        deliver_outage_records(table, f"history-{number}", delivery)
+    land_new_rows(data_dir, "outage_detail", columns, folder / "inbox", batch)
+    table = stored_outage_versions(folder)
+    _catch_up(table, folder / "inbox", schema_of("outage_detail", *columns), deliver_outage_records)
     return table.read()
 
 
-def stored_outage_versions(folder: Location, part_months: int = 1) -> StoredTable:
-    """The latest version of each outage record, in parts by the month of its planned start."""
+def stored_outage_versions(folder: Location) -> StoredTable:
+    """The latest version of each outage record, in parts by planned start month and booking."""
     as_received = schema_of("outage_detail", *VERSION_KEY, "endtime", "outagestatuscode")
     schema = f"{as_received}, lastchanged timestamp_ntz"
-    start_month = month_number(parse_time(F.col("starttime")))
-    return StoredTable(folder / "outage_versions", schema, start_month, part_months)
+    start_month = F.zeroifnull(month_number(parse_time(F.col("starttime"))))
+    part = start_month * PARTS_PER_MONTH + F.pmod(F.xxhash64("outageid"), F.lit(PARTS_PER_MONTH))
+    return StoredTable(folder / "outage_versions", schema, part)
 
 
-def deliver_outage_records(table: StoredTable, delivery: str, records: DataFrame) -> None:
+def deliver_outage_records(table: StoredTable, delivery: Delivery, records: DataFrame) -> None:
     """Merge raw outage records. An older version never replaces a newer one that came first."""
     versions = records.withColumn("lastchanged", parse_time(F.col("lastchanged")))
     table.merge(delivery, _latest_versions(versions), _latest_versions)
@@ -60,12 +63,13 @@ def deliver_outage_records(table: StoredTable, delivery: str, records: DataFrame
 def upsert_daily_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the demand records year by year as they were published, and give the daily means."""
-    table = stored_demand_totals(output_location(spark, output_dir))
-    records = read_table(spark, data_dir, "region_summary")
-    feed = records.select("settlementdate", "regionid", "lastchanged", *_VOLUMES)
-    for year, delivery in split_by(feed, F.coalesce(F.year("lastchanged"), F.lit(0))).items():
-        deliver_demand_records(table, f"published-{year}", delivery)
+    """Apply the new demand records year by year as they were published, and give daily means."""
+    folder = output_location(spark, output_dir)
+    columns = ("settlementdate", "regionid", "lastchanged", *_VOLUMES)
+    year = F.zeroifnull(F.year("lastchanged"))
+    land_new_rows(data_dir, "region_summary", columns, folder / "inbox", year)
+    table, schema = stored_demand_totals(folder), schema_of("region_summary", *columns)
+    _catch_up(table, folder / "inbox", schema, deliver_demand_records)
     return daily_demand(table)
 
 
@@ -76,7 +80,7 @@ def stored_demand_totals(folder: Location) -> StoredTable:
     return StoredTable(folder / "daily_demand", schema, F.year("obs_date"))
 
 
-def deliver_demand_records(table: StoredTable, delivery: str, records: DataFrame) -> None:
+def deliver_demand_records(table: StoredTable, delivery: Delivery, records: DataFrame) -> None:
     """Add raw demand records to their days, revising only the years that they touch."""
     days = (
         keyed_records(records, _VOLUMES)
@@ -96,6 +100,17 @@ def daily_demand(table: StoredTable) -> DataFrame:
     return table.read().selectExpr(*DAY_KEYS, "row_count", *means)
 
 
+def _catch_up(
+    table: StoredTable,
+    inbox: Location,
+    schema: str,
+    deliver: Callable[[StoredTable, Delivery, DataFrame], None],
+) -> None:
+    for number, batch in enumerate(landed_batches(inbox)):
+        if not table.has(number):
+            deliver(table, number, batch.read_parquet(schema))
+
+
 def _latest_versions(versions: DataFrame) -> DataFrame:
     latest = F.max(F.struct(*VERSION_RANK)).alias("latest")
     return versions.groupBy(*VERSION_KEY).agg(latest).select(*VERSION_KEY, "latest.*")
