@@ -11,7 +11,8 @@ _FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 _QUOTES = r'\A"|"("?)'
 _CLOSED_QUOTES = r'(?:"[^"]*+")*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_CLOSED_QUOTES}(?!")[^,]*+,)*+{_CLOSED_QUOTES}"[^"]*+\z'
-_NUMBER_CHARACTERS = r'\A[-+.0-9eE" \t]++\z'
+_NUMBER = r'\A("?)[-+.0-9eE \t]++\1\z'
+_SURELY_FINITE_NUMBER = r"\A[-.0-9]{1,300}+\z"
 
 
 def split_fields(record: str) -> str:
@@ -39,9 +40,12 @@ def field_text(field: str) -> str:
 
 
 def field_number(field: str) -> str:
-    """The number in a field; null if it is absent, empty, NaN or not a decimal number."""
+    """The number in a field; null if it is absent, empty, or not a finite decimal number."""
     number = f"""try_cast(replace({field}, '"') AS DOUBLE)"""
-    return f"IF({field} RLIKE r'{_NUMBER_CHARACTERS}', {number}, NULL)"
+    return f"""CASE
+        WHEN {field} RLIKE r'{_SURELY_FINITE_NUMBER}' THEN try_cast({field} AS DOUBLE)
+        WHEN {field} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number}
+    END"""
 
 
 def text_fields(record: str) -> str:

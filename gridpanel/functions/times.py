@@ -29,7 +29,7 @@ def day_of(time: str) -> Column:
     return F.expr(f"CAST(`{time}` AS DATE)")
 
 
-def month_label(day: str) -> Column:
+def month_label(day: Column | str) -> Column:
     """The year and month of a date column, as ``yyyy-MM``."""
     return F.date_format(day, "yyyy-MM")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,9 @@ from gridpanel.schemas import MARKET_DATASETS
 from gridpanel.sources.archives import (
     MEMBER_SCHEMA,
     chunk_lines,
+    in_groups,
     list_members,
+    other_archives,
     read_archives,
     read_member_chunks,
     unpack_members,
@@ -30,8 +31,9 @@ from gridpanel.sources.reports import (
     market_layout,
     parse_market_records,
 )
+from gridpanel.storage.files import Location, OwnFolder
 from gridpanel.storage.outputs import OutputFolder, output_location
-from gridpanel.storage.scratch import Lookup, materialize
+from gridpanel.storage.scratch import Lookup, materialize, scratch_scope
 from gridpanel.storage.stored_table import StoredTable
 
 ARCHIVE_PREFIX = "PUBLIC_DVD_"
@@ -40,6 +42,9 @@ ARCHIVE_PERIOD = Period(date(2018, 1, 1), date(2024, 7, 31))
 # The forecast datasets, which are archived but not loaded. Their archive names have "_D" added.
 FORECAST_DATASETS = ("PREDISPATCHPRICE", "PREDISPATCHPRICESENSITIVITIE", "PREDISPATCHREGIONSUM")
 
+# Extraction commits its progress after the archives of this many source files.
+FILES_PER_COMMIT = 4_000
+
 _MEMBER = ["archive_name", "member_no"]
 _FILE_SCHEMA = (
     "file_name string, archive_name string, member_path string, member_no int, "
@@ -79,9 +84,12 @@ def read_zipped_reports(
     dealt_out = chunks.repartition(*_MEMBER, "first_line_no")
     sums = materialize(_member_day_sums(dealt_out.withColumn("dataset", dataset)))
     faults = sums.where("fault IS NOT NULL").select(*_MEMBER, "member_path", "fault").distinct()
-    skipped = OutputFolder(spark, output_dir).report("skipped_inputs", faults)
+    corrupt = faults.where("member_no IS NULL")
+    malformed = faults.join(corrupt.select("archive_name"), "archive_name", "left_anti")
+    skipped = OutputFolder(spark, output_dir).report("skipped_inputs", corrupt.union(malformed))
     return (
         sums.where("obs_date IS NOT NULL AND regionid IS NOT NULL AND record_count > 0")
+        .join(skipped.where("member_no IS NULL"), "archive_name", "left_anti")
         .join(skipped, _MEMBER, "left_anti")
         .groupBy("dataset", "obs_date", "regionid")
         .agg(
@@ -97,29 +105,28 @@ def extract_archives(
     """Unpack the archives' CSV members into the flat folder ``reports``, and describe its files.
 
     Where members share a base name, the greatest archive name wins, then the greatest path.
-    Two ledgers record which archives were examined and which files were written, so a later run
-    opens only new archives and finishes what a stopped run left. See also ``corrupt_archives``.
+    Two ledgers record, a group of archives at a time, which were examined and which files were
+    written. A later run opens only new archives and finishes what a stopped run left, without
+    touching a finished file. See also ``corrupt_archives``.
     """
     out = OutputFolder(spark, output_dir)
     examined = StoredTable(out.location / "examined_archives", MEMBER_SCHEMA)
     written = StoredTable(out.location / "written_files", _FILE_SCHEMA)
-    archives, run = read_archives(spark, data_dir), uuid.uuid4().hex
-
-    unseen = archives
-    if examined.deliveries:
-        seen = Lookup(examined.read().where("member_no IS NULL").select("archive_name"))
-        unseen = archives.join(seen.join_side, "archive_name", "left_anti")
-    examined.append(run, list_members(unseen))
+    groups = in_groups(read_archives(spark, data_dir), FILES_PER_COMMIT)
+    for archives in groups:
+        with scratch_scope():
+            unseen = other_archives(archives, examined.read()) if examined.folders else archives
+            examined.append(examined.next_number, list_members(unseen))
     corrupt = examined.read().where("fault IS NOT NULL").select("archive_name", "fault")
     out.report("corrupt_archives", corrupt)
 
     members = examined.read().where("member_no IS NOT NULL")
     winners = _winning_members(members.withColumn("file_name", base_name("member_path")))
     due = winners.join(written.read(), _MEMBER, "left_anti")
-    orders = Lookup(due.groupBy("archive_name").agg(F.expr("collect_list(struct(*)) AS wanted")))
-    ordered = archives.join(orders.join_side, "archive_name")
-    written.merge(run, unpack_members(ordered, out.location / "reports"), _winning_members)
-    return written.read().drop("member_no")
+    orders = due.groupBy("archive_name").agg(F.expr("collect_list(struct(*)) AS wanted"))
+    for archives in groups:
+        _write_members(archives, orders, out.location, written)
+    return _winning_members(written.read()).drop("member_no")
 
 
 def audit_extracted_reports(
@@ -131,15 +138,34 @@ def audit_extracted_reports(
     complete by then. An empty file has no lines, and so neither a header nor a footer.
     """
     folder = output_location(spark, output_dir)
-    files = extract_archives(spark, data_dir, folder.path).select("file_name", "archive_name")
-    lines = scan_raw_files(folder / "reports", patterns=())
+    files = extract_archives(spark, data_dir, folder.path)
+    lines = scan_raw_files(folder / "reports", ["*"])
     findings = lines.groupBy(F.col("file_path").alias("file_name")).agg(
         F.count("*").alias("line_count"),
         F.count_if(is_record("D")).alias("record_count"),
         F.bool_or(is_header()).alias("has_header"),
         (F.max_by(declared_line_count(), "line_no") == F.count("*")).alias("footer_ok"),
     )
-    return files.join(findings, "file_name", "left").fillna(0).fillna(False)
+    gone = F.raise_error(F.concat("file_name", F.lit(" was unpacked, but is gone or empty")))
+    line_count = F.coalesce("line_count", F.when(F.col("size_bytes") > 0, gone))
+    audit = files.join(findings, "file_name", "left").withColumn("line_count", line_count)
+    return audit.select("file_name", "archive_name", *findings.columns[1:]).fillna(0).fillna(False)
+
+
+def _write_members(
+    archives: DataFrame, orders: DataFrame, folder: Location, written: StoredTable
+) -> None:
+    """Carry out the orders for one group of archives, which are few enough to go to the bytes."""
+    drafts = OwnFolder(folder, "_drafts")
+    try:
+        with scratch_scope():
+            own_orders = Lookup(orders.join(archives, "archive_name", "left_semi"))
+            if not own_orders.rows.isEmpty():
+                ordered = archives.join(own_orders.join_side, "archive_name")
+                files = unpack_members(ordered, folder / "reports", drafts)
+                written.append(written.next_number, files)
+    finally:
+        drafts.remove()
 
 
 def _winning_members(members: DataFrame) -> DataFrame:

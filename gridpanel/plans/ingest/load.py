@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridpanel.operators.parallel import concurrently
 from gridpanel.operators.reshape import union_by_name
 from gridpanel.schemas import MARKET_DATASETS, TABLES, MarketDataset
+from gridpanel.sources.archives import read_archives
 from gridpanel.sources.landing import read_lines
 from gridpanel.sources.outage_reports import parse_outage_reports
 from gridpanel.sources.reports import MARKET_KEYS, read_market_reports
@@ -24,7 +25,8 @@ _LOOKUP_TABLES = ("market_regions", "substation_gazetteer", "checked_substations
 def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make the output folder a data folder with the raw files as tables, and count their rows.
 
-    Records are typed but not cleaned. Unusable files are listed in ``skipped_<table>_files``.
+    Records are typed but not cleaned, and archives are carried over unopened. Unusable files are
+    listed in ``skipped_<table>_files``.
     """
     out = OutputFolder(spark, output_dir)
     if out.location.uri() == Location(spark, data_dir).uri():
@@ -32,6 +34,7 @@ def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     lines = read_lines(spark, data_dir)
     tables = {
         "landed_lines": lambda: lines,
+        "report_archives": partial(read_archives, spark, data_dir),
         "outage_detail": partial(parse_outage_reports, lines),
         "weather_readings": partial(_weather_readings, lines),
         **{each.table: partial(_market_records, lines, each, out) for each in MARKET_DATASETS},
@@ -54,8 +57,7 @@ def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _weather_readings(lines: DataFrame) -> DataFrame:
     date_parts = (f"{part}(obs_date) AS obs_{part}" for part in ("year", "month", "day"))
-    observations = parse_weather_files(lines)
-    return observations.selectExpr("*", *date_parts, "NULL AS site_no", "NULL AS quality")
+    return parse_weather_files(lines).selectExpr("*", *date_parts)
 
 
 def _market_records(lines: DataFrame, dataset: MarketDataset, out: OutputFolder) -> DataFrame:

@@ -15,10 +15,11 @@ from gridpanel.schemas import (
     TRADING_PRICE,
     MarketDataset,
 )
-from gridpanel.sources.landing import in_folders, read_lines
+from gridpanel.sources.landing import files_of, in_folders, read_lines
 from gridpanel.sources.reports import (
     ENVELOPE_FIELDS,
     is_csv_file,
+    is_record,
     read_market_reports,
     report_headers,
     report_verdicts,
@@ -33,21 +34,24 @@ def dispatch_price_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Mean dispatch prices per day and region, from the raw reports."""
-    return load_market_dataset(read_lines(spark, data_dir), DISPATCH_PRICE, output_dir)
+    lines = read_lines(spark, data_dir, files_of(DISPATCH_PRICE))
+    return load_market_dataset(lines, DISPATCH_PRICE, output_dir)
 
 
 def trading_price_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Mean trading prices per day and region, from the raw reports whose times are all valid."""
-    return load_market_dataset(read_lines(spark, data_dir), TRADING_PRICE, output_dir)
+    lines = read_lines(spark, data_dir, files_of(TRADING_PRICE))
+    return load_market_dataset(lines, TRADING_PRICE, output_dir)
 
 
 def region_summary_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Mean demand and supply per day and region, from the raw reports."""
-    return load_market_dataset(read_lines(spark, data_dir), REGION_SUMMARY, output_dir)
+    lines = read_lines(spark, data_dir, files_of(REGION_SUMMARY))
+    return load_market_dataset(lines, REGION_SUMMARY, output_dir)
 
 
 def load_market_dataset(
@@ -79,7 +83,7 @@ def merge_dispatch_reports(
     Records with an unreadable time or no region stay, and sort last in the ``merged`` table.
     """
     out = OutputFolder(spark, output_dir)
-    lines = read_lines(spark, data_dir)
+    lines = read_lines(spark, data_dir, files_of(DISPATCH_PRICE))
     records, skipped = read_market_reports(lines, DISPATCH_PRICE, DISPATCH_PRICE.measures)
     out.report("skipped_files", skipped)
     return out.write("merged", records, order_by=MERGED_ORDER)
@@ -90,7 +94,7 @@ def quarantine_reports(
 ) -> DataFrame:
     """A verdict on every landed market file; the rejected files' lines go to ``quarantine``."""
     out = OutputFolder(spark, output_dir)
-    lines = read_lines(spark, data_dir)
+    lines = read_lines(spark, data_dir, files_of(*MARKET_DATASETS))
     verdicts = Lookup(report_verdicts(lines, MARKET_DATASETS))
     rejected = verdicts.join_side.where("verdict != 'accepted'").select("file_path", "verdict")
     out.write("quarantine", lines.join(rejected, "file_path"))
@@ -100,7 +104,8 @@ def quarantine_reports(
 def report_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and column: how many files have or lack it, and over which positions it moves."""
     folders = in_folders(*(dataset.name for dataset in MARKET_DATASETS))
-    headers = report_headers(read_lines(spark, data_dir).where(folders & is_csv_file()))
+    lines = read_lines(spark, data_dir, files_of(*MARKET_DATASETS), numbered=is_record("I"))
+    headers = report_headers(lines.where(folders & is_csv_file()))
     by_header = headers.groupBy(top_folder("file_path").alias("dataset"), "names").count()
     totals = by_header.groupBy("dataset").agg(F.expr("sum(count) AS files"))
     position = f"int(array_position(names, column_name)) + {ENVELOPE_FIELDS}"

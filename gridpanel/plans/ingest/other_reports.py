@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpanel.sources.landing import read_lines
+from gridpanel.sources.landing import TOP_LEVEL_FILES, WEATHER_FILES, read_lines
 from gridpanel.sources.outage_reports import parse_outage_reports, parse_status_codes
 from gridpanel.sources.weather_files import parse_weather_files
 from gridpanel.storage.outputs import OutputFolder
@@ -14,7 +14,7 @@ def read_outage_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every record of the outage report's volumes, uncleaned, written as ``outage_records``."""
-    records = parse_outage_reports(read_lines(spark, data_dir))
+    records = parse_outage_reports(read_lines(spark, data_dir, TOP_LEVEL_FILES))
     return OutputFolder(spark, output_dir).write("outage_records", records)
 
 
@@ -22,10 +22,11 @@ def outage_status_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The outage status codes with their descriptions, written as ``status_codes``."""
-    codes = parse_status_codes(read_lines(spark, data_dir))
+    codes = parse_status_codes(read_lines(spark, data_dir, TOP_LEVEL_FILES))
     return OutputFolder(spark, output_dir).write("status_codes", codes)
 
 
 def read_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the weather files, with its city, measure, date and reading."""
-    return parse_weather_files(read_lines(spark, data_dir))
+    lines = read_lines(spark, data_dir, WEATHER_FILES)
+    return parse_weather_files(lines).drop("site_no", "quality")

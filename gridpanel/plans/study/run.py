@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from gridpanel.operators.parallel import concurrently
 from gridpanel.operators.reshape import outer_panel
 from gridpanel.operators.similarity_join import NameIndex
 from gridpanel.period import STUDY_PERIOD, Period
-from gridpanel.plans.market.daily import daily_means
 from gridpanel.plans.outages.cleaning import cleaned_outages
 from gridpanel.plans.outages.daily import region_days, substation_spans
 from gridpanel.plans.study import comparisons, correlations, overview
@@ -28,15 +28,24 @@ from gridpanel.schemas import (
     WEATHER_MEASURES,
     MarketDataset,
 )
-from gridpanel.sources.landing import RAW_FILE_PATTERNS, read_lines
+from gridpanel.sources.landing import (
+    RAW_FILE_PATTERNS,
+    TOP_LEVEL_FILES,
+    WEATHER_FILES,
+    files_of,
+    read_lines,
+)
 from gridpanel.sources.outage_reports import parse_outage_reports
-from gridpanel.sources.reports import read_market_reports
+from gridpanel.sources.reports import is_record, read_market_days
 from gridpanel.sources.tables import read_table
 from gridpanel.sources.weather_files import parse_weather_files
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import OutputFolder
+from gridpanel.storage.scratch import scratch_scope
 from gridpanel.storage.stages import Stages, fingerprint
 
+LineReader = Callable[..., DataFrame]
+
 MAIN_MEASURES = (*WEATHER_MEASURES, *OUTAGE_MEASURES, "rrp_x", "rrp_y", "totaldemand")
 
 STATISTICS = {
@@ -75,16 +84,17 @@ def run_study(
     """
     inputs = fingerprint(Location(spark, data_dir), _INPUT_PATTERNS)
     stages = Stages(OutputFolder(spark, output_dir), f"{__version__} {inputs} {period} {extremes}")
-    panel = stages.table("master_panel", partial(_panel, stages, spark, data_dir, period))
-    in_period = panel.where(period.holds_date("obs_date"))
-    flagged = stages.table("flagged_panel", partial(with_flags, in_period, extremes))
-    builders = {name: partial(build, flagged) for name, build in STATISTICS.items()}
-    concurrently(spark, *(partial(stages.table, *builder) for builder in builders.items()))
+    with scratch_scope():
+        panel = stages.table("master_panel", partial(_panel, stages, spark, data_dir, period))
+        in_period = panel.where(period.holds_date("obs_date"))
+        flagged = stages.table("flagged_panel", partial(with_flags, in_period, extremes))
+        builders = {name: partial(build, flagged) for name, build in STATISTICS.items()}
+        concurrently(spark, *(partial(stages.table, *builder) for builder in builders.items()))
     return flagged.selectExpr(*DAY_KEYS, *MAIN_MEASURES, *FLAGS)
 
 
 def _panel(stages: Stages, spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    lines = read_lines(spark, data_dir)
+    lines = partial(read_lines, spark, data_dir)
     sources = concurrently(
         spark,
         partial(_weather, stages, lines, read_table(spark, data_dir, "market_regions"), period),
@@ -94,24 +104,27 @@ def _panel(stages: Stages, spark: SparkSession, data_dir: str, period: Period) -
     return outer_panel(sources, DAY_KEYS)
 
 
-def _weather(stages: Stages, lines: DataFrame, regions: DataFrame, period: Period) -> DataFrame:
-    observations = stages.table("weather_observations", lambda: parse_weather_files(lines))
+def _weather(stages: Stages, lines: LineReader, regions: DataFrame, period: Period) -> DataFrame:
+    observations = stages.table(
+        "weather_observations", lambda: parse_weather_files(lines(WEATHER_FILES))
+    )
     stages.report("dropped_cities", lambda: rejected_cities(observations))
     return stages.table("daily_weather", lambda: regional_weather(observations, regions, period))
 
 
-def _outages(stages: Stages, lines: DataFrame, stations: NameIndex, period: Period) -> DataFrame:
-    outages = stages.table(
-        "cleaned_outages", lambda: cleaned_outages(parse_outage_reports(lines), period)
-    )
+def _outages(stages: Stages, lines: LineReader, stations: NameIndex, period: Period) -> DataFrame:
+    def cleaned() -> DataFrame:
+        return cleaned_outages(parse_outage_reports(lines(TOP_LEVEL_FILES)), period)
+
+    outages = stages.table("cleaned_outages", cleaned)
     mapping = stages.table("substation_mapping", lambda: map_substations(outages, stations))
     return stages.table("daily_outages", lambda: region_days(substation_spans(outages), mapping))
 
 
-def _market(stages: Stages, lines: DataFrame, dataset: MarketDataset) -> DataFrame:
+def _market(stages: Stages, lines: LineReader, dataset: MarketDataset) -> DataFrame:
     def daily() -> DataFrame:
-        reports = read_market_reports(lines, dataset, dataset.daily_measures)
-        stages.report(f"skipped_{dataset.table}_files", lambda: reports.skipped)
-        return daily_means(reports.records, dataset.daily_measures)
+        days, skipped = read_market_days(lines(files_of(dataset), is_record("I")), dataset)
+        stages.report(f"skipped_{dataset.table}_files", lambda: skipped)
+        return days
 
     return stages.table(f"daily_{dataset.table}", daily).withColumnsRenamed(panel_names(dataset))

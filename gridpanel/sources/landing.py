@@ -12,49 +12,77 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpanel.operators.parallel import spread
-from gridpanel.schemas import MARKET_DATASETS, WEATHER_FOLDER, schema_of
+from gridpanel.operators.reshape import literal_table
+from gridpanel.schemas import MARKET_DATASETS, WEATHER_FOLDER, MarketDataset, schema_of
+from gridpanel.sources.hidden_files import read_hidden_files
 from gridpanel.storage.files import Location
 from gridpanel.storage.scratch import Lookup, materialize
 
 _LINES_SPREAD_TOGETHER = 1_000
-_SUBFOLDERS = (*(dataset.name for dataset in MARKET_DATASETS), WEATHER_FOLDER)
-RAW_FILE_PATTERNS = ("*.[cC][sS][vV]", *(f"{folder}/*" for folder in _SUBFOLDERS))
+_SPLIT = ["file_path", "split_start"]
 
+TOP_LEVEL_FILES = ("*.[cC][sS][vV]",)
+WEATHER_FILES = (f"{WEATHER_FOLDER}/*",)
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines in ``landed_lines.parquet`` or, without that table, in the folder's raw files."""
+
+def files_of(*datasets: MarketDataset) -> tuple[str, ...]:
+    """The wildcard patterns of the datasets' files."""
+    return tuple(f"{dataset.name}/*" for dataset in datasets)
+
+
+RAW_FILE_PATTERNS = (*TOP_LEVEL_FILES, *files_of(*MARKET_DATASETS), *WEATHER_FILES)
+
+
+def read_lines(
+    spark: SparkSession,
+    data_dir: str,
+    patterns: Sequence[str] = RAW_FILE_PATTERNS,
+    numbered: Column | None = None,
+) -> DataFrame:
+    """The lines in ``landed_lines.parquet`` or, without that table, in the folder's raw files.
+
+    The last two arguments say what the caller needs; see ``scan_raw_files``. The table gives more,
+    and is pruned by the caller's own filters.
+    """
     folder = Location(spark, data_dir)
     table = folder / "landed_lines.parquet"
     if table.exists():
         return table.read_parquet(schema_of("landed_lines"))
-    return scan_raw_files(folder, RAW_FILE_PATTERNS)
+    if not folder.any_of(RAW_FILE_PATTERNS):
+        raise FileNotFoundError(f"{folder} holds neither landed_lines.parquet nor raw files")
+    return scan_raw_files(folder, patterns, numbered)
 
 
-def scan_raw_files(folder: Location, patterns: Sequence[str]) -> DataFrame:
-    """Number the lines of the files that fit a wildcard pattern or, without any, of all files.
+def scan_raw_files(
+    folder: Location, patterns: Sequence[str], numbered: Column | None = None
+) -> DataFrame:
+    """Number the lines of the files that fit a wildcard pattern, however their names begin.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the
-    lines in the file's earlier splits, so no task has to see a whole file.
+    lines in the file's earlier splits, so no task has to see a whole file. Numbered lines have to
+    be stored. Given a test ``numbered``, the other lines come straight from the files, with null.
     """
-    files = folder.any_of(patterns) if patterns else folder.pattern
-    text = folder.spark.read.text(files, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            _path_within(folder, F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+    text = _split_lines(folder, patterns)
+    runs = text.withColumns({"serial": F.monotonically_increasing_id(), "line_count": F.lit(1)})
+    if numbered is not None:
+        own = (F.when(numbered, F.col(name)).alias(f"own_{name}") for name in ("serial", "line_text"))
+        runs = (
+            runs.groupBy(*_SPLIT, *own)
+            .agg(F.max("serial").alias("serial"), F.count("*").alias("line_count"))
+            .withColumnRenamed("own_line_text", "line_text")
         )
-    )
-    split = ["file_path", "split_start"]
+    runs = materialize(runs)
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("line_count"), F.max("serial").alias("last_serial"))
-        .select(*split, (lines_so_far - F.col("last_serial")).alias("shift"))
+        runs.groupBy(*_SPLIT)
+        .agg(F.sum("line_count").alias("line_count"), F.max("serial").alias("last_serial"))
+        .select(*_SPLIT, (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    numbered = lines.join(Lookup(shifts).join_side, split)
-    return numbered.selectExpr("file_path", "serial + shift AS line_no", "line_text")
+    shifted = runs.where("line_text IS NOT NULL").join(Lookup(shifts).join_side, _SPLIT)
+    lines = shifted.selectExpr("file_path", "serial + shift AS line_no", "line_text")
+    if numbered is None:
+        return lines
+    return lines.union(text.where(~numbered).selectExpr("file_path", "NULL", "line_text"))
 
 
 def decode_uri(uri: Column) -> Column:
@@ -78,7 +106,28 @@ def is_top_level_report(label: str) -> Column:
 
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Use all cores for parsing even a small scan. Large files are split and small ones are not."""
-    return spread(lines, "file_path", F.expr(f"line_no DIV {_LINES_SPREAD_TOGETHER}"))
+    block = F.expr(f"coalesce(line_no DIV {_LINES_SPREAD_TOGETHER}, xxhash64(line_text))")
+    return spread(lines, "file_path", block)
+
+
+def _split_lines(folder: Location, patterns: Sequence[str]) -> DataFrame:
+    """``(file_path, split_start, line_text)``, with each split's lines together and in order."""
+    if paths := folder.any_of(patterns):
+        lines = folder.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            _path_within(folder, F.col("_metadata.file_path")).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line_text"),
+        )
+    else:
+        schema = "file_path string, split_start long, line_text string"
+        lines = literal_table(folder.spark, [], schema)
+    hidden = folder.hidden_files(patterns)
+    if not hidden:
+        return lines
+    # Spark does read a few such names, such as those with an equals sign.
+    visible = lines.where(~F.col("file_path").isin(list(hidden)))
+    sizes = {path: size for path, (size, _) in hidden.items()}
+    return visible.union(read_hidden_files(folder, sizes))
 
 
 def _path_within(folder: Location, uri: Column) -> Column:

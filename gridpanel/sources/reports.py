@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from gridpanel.functions.csv_fields import field_number, field_text, split_fields, text_fields
 from gridpanel.functions.text import top_folder
-from gridpanel.functions.times import parse_time
-from gridpanel.schemas import MarketDataset
+from gridpanel.functions.times import day_of, parse_time
+from gridpanel.schemas import DAY_KEYS, MarketDataset
 from gridpanel.sources.landing import in_folders, spread_lines
 from gridpanel.storage.scratch import Lookup, materialize
 
@@ -25,6 +25,9 @@ HEADER_LINE = 2
 ENVELOPE_FIELDS = 4
 MARKET_KEYS = ("settlementdate", "regionid")
 
+_FINDINGS = ("has_header", "has_keys", "too_long", "bad_time")
+_TOTALS = ("sum", "count")
+
 
 class MarketReports(NamedTuple):
     """The records of a dataset's usable files, and each skipped file with its verdict."""
@@ -152,6 +155,26 @@ def read_market_reports(
     return MarketReports(records, skipped.rows)
 
 
+def read_market_days(lines: DataFrame, dataset: MarketDataset) -> MarketReports:
+    """Like ``read_market_reports``, with each day's and region's means in place of the records.
+
+    Only each file's daily sums are stored, and only header lines need to have a number.
+    """
+    measures = dataset.daily_measures
+    parsed = _parsed_lines(lines.where(in_folders(dataset.name) & is_csv_file()), measures)
+    day = F.when(F.col("is_data"), day_of("settlementdate")).alias("obs_date")
+    sums = materialize(
+        parsed.groupBy("file_path", *_FINDINGS, "is_data", day, "regionid").agg(
+            *(F.expr(f"{total}({name}) AS {total}_{name}") for name in measures for total in _TOTALS)
+        )
+    )
+    verdicts = _findings(sums).select("file_path", _verdict([dataset]).alias("verdict"))
+    skipped = Lookup(verdicts.where("verdict != 'accepted'"))
+    usable = sums.dropna(subset=list(DAY_KEYS)).join(skipped.join_side, "file_path", "left_anti")
+    means = (F.expr(f"try_divide(sum(sum_{m}), sum(count_{m})) AS {m}") for m in measures)
+    return MarketReports(usable.groupBy(*DAY_KEYS).agg(*means), skipped.rows)
+
+
 def _position(name: str) -> str:
     """SQL for the index, from 0, of the first field headed ``name``; null if there is none."""
     place = f"CAST(array_position(names, {name}) AS INT)"
@@ -176,19 +199,19 @@ def _parsed_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return parse_market_records(described, columns).drop("line_text", "layout")
 
 
-def _verdicts(parsed: DataFrame, datasets: Sequence[MarketDataset]) -> DataFrame:
-    findings = parsed.groupBy("file_path").agg(
+def _findings(parsed: DataFrame, *further: Column) -> DataFrame:
+    return parsed.groupBy("file_path").agg(
         F.expr("bool_or(has_header) AS has_header"),
         F.expr("bool_or(has_keys) AS has_keys"),
         F.expr("bool_or(is_data AND too_long) AS too_long"),
         F.expr("bool_or(is_data AND bad_time) AS bad_time"),
-        F.expr("count_if(is_data) AS record_count"),
-        F.expr("count_if(is_data AND (settlementdate IS NULL OR regionid IS NULL)) AS keyless"),
-        F.expr("max_by(declared_lines, line_no) <=> count(*) AS footer_ok"),
+        *further,
     )
-    dataset = top_folder("file_path")
-    strict = dataset.isin([each.name for each in datasets if each.strict_times])
-    verdict = (
+
+
+def _verdict(datasets: Sequence[MarketDataset]) -> Column:
+    strict = top_folder("file_path").isin([each.name for each in datasets if each.strict_times])
+    return (
         F.when(~is_csv_file(), "not_csv")
         .when(F.expr("NOT has_header"), "no_header")
         .when(F.expr("NOT has_keys"), "missing_key")
@@ -196,7 +219,17 @@ def _verdicts(parsed: DataFrame, datasets: Sequence[MarketDataset]) -> DataFrame
         .when(strict & F.col("bad_time"), "bad_time")
         .otherwise("accepted")
     )
-    return findings.withColumns({"dataset": dataset, "verdict": verdict}).selectExpr(
+
+
+def _verdicts(parsed: DataFrame, datasets: Sequence[MarketDataset]) -> DataFrame:
+    findings = _findings(
+        parsed,
+        F.expr("count_if(is_data) AS record_count"),
+        F.expr("count_if(is_data AND (settlementdate IS NULL OR regionid IS NULL)) AS keyless"),
+        F.expr("max_by(declared_lines, line_no) <=> count(*) AS footer_ok"),
+    )
+    judged = findings.withColumns({"dataset": top_folder("file_path"), "verdict": _verdict(datasets)})
+    return judged.selectExpr(
         "file_path",
         "dataset",
         "verdict",

@@ -21,6 +21,7 @@ from gridpanel.sources.tables import read_table
 from gridpanel.storage.scratch import Lookup
 
 _DATE_HEADINGS = ("Year", "Month", "Day")
+_SITE_HEADING = "(?i)^site$|station number"
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def as_observations(readings: DataFrame) -> DataFrame:
 def parse_weather_files(lines: DataFrame) -> DataFrame:
     """The observations in raw files, each under the header on its own first line.
 
-    The reading is in the first column whose heading mentions rainfall or temperature.
+    The reading is in the first column whose heading mentions rainfall or temperature. ``site_no``
+    and ``quality`` are added, null where a header has no such column.
     """
     files = lines.where(in_folders(WEATHER_FOLDER))
     headers = files.where("line_no = 1").withColumns(
@@ -45,6 +47,7 @@ def parse_weather_files(lines: DataFrame) -> DataFrame:
     )
     word = "IF(measure = 'rainfall', 'rainfall', 'temperature')"
     mentions = f"transform(names, name -> contains(lower(name), {word}))"
+    names_site = f"transform(names, name -> name RLIKE '{_SITE_HEADING}')"
     layouts = _label_by_file_name(headers).selectExpr(
         "file_path",
         "file_name",
@@ -52,12 +55,17 @@ def parse_weather_files(lines: DataFrame) -> DataFrame:
         "measure",
         *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in _DATE_HEADINGS),
         f"int(array_position({mentions}, true)) - 1 AS reading_at",
+        f"int(array_position({names_site}, true)) - 1 AS site_at",
+        "int(array_position(transform(names, name -> lower(name)), 'quality')) - 1 AS quality_at",
     )
     data_lines = files.where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
     records = with_fields(spread_lines(data_lines).join(Lookup(layouts).join_side, "file_path"))
     parts = (F.expr(field_text(f"get(fields, {name}_at)")) for name in _DATE_HEADINGS)
     day = date_from_parts(*(part.try_cast("int") for part in parts))
-    return _observations(records, day, F.expr(field_number("get(fields, reading_at)")))
+    site = F.expr(field_text("get(fields, site_at)")).try_cast("bigint").alias("site_no")
+    quality = F.expr(field_text("get(fields, quality_at)")).alias("quality")
+    reading = F.expr(field_number("get(fields, reading_at)"))
+    return _observations(records, day, reading, site, quality)
 
 
 def _label_by_file_name(df: DataFrame) -> DataFrame:
@@ -70,7 +78,6 @@ def _label_by_file_name(df: DataFrame) -> DataFrame:
     return computed_once(labelled, "city", F.expr(city)).where("city != ''")
 
 
-def _observations(df: DataFrame, day: Column, reading: Column) -> DataFrame:
-    return df.select(
-        "file_name", "line_no", "city", "measure", day.alias("obs_date"), reading.alias("reading")
-    )
+def _observations(df: DataFrame, day: Column, reading: Column, *further: Column) -> DataFrame:
+    identity = ("file_name", "line_no", "city", "measure")
+    return df.select(*identity, day.alias("obs_date"), reading.alias("reading"), *further)

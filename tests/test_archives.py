@@ -81,18 +81,47 @@ def test_extraction_resumes_and_leaves_finished_work_alone(spark, tmp_path, monk
     )
 
 
+def test_a_restart_leaves_written_files_alone_and_no_drafts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive_jobs, "FILES_PER_COMMIT", 1)
+    downloads, reports = tmp_path / "downloads", tmp_path / "out/reports"
+    downloads.mkdir()
+    (downloads / "a.zip").write_bytes(zipped({"a.csv": "a", "shared.csv": "loses"}))
+    (downloads / "b.zip").write_bytes(zipped({"b.csv": "b", "shared.csv": "wins"}))
+
+    def stop_before_the_commit(*arguments):
+        archives.unpack_members(*arguments).collect()
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(archive_jobs, "unpack_members", stop_before_the_commit)
+        jobs.extract_archives(spark, str(downloads), str(reports.parent))
+    finished = {path: path.stat().st_mtime_ns for path in reports.iterdir()}
+    assert jobs.extract_archives(spark, str(downloads), str(reports.parent)).count() == 3
+    assert finished and finished == {path: path.stat().st_mtime_ns for path in finished}
+    assert files_in(reports) == {"a.csv": b"a", "b.csv": b"b", "shared.csv": b"wins"}
+    assert not list(reports.parent.glob("_drafts*"))
+
+
+def test_an_archive_that_proves_corrupt_late_gives_no_records(spark, tmp_path):
+    damaged = zipped({"good.csv": PRICES, "note.txt": "intact"}).replace(b"intact", b"broken")
+    outcomes = jobs.stream_ingest_archives(spark, with_archives(tmp_path, {"a.zip": damaged}))
+    assert_rows(outcomes, [("a.zip", "corrupt", 0, 0)])
+
+
 def test_the_audit_finds_reports_that_were_packed_incomplete(spark, tmp_path):
     members = {
         "whole #1.CSV": PRICES + "\n",
         "deep/cut.csv": PRICES[:-30],
         "page.csv": "<html>\n</html>",
         "empty.csv": "",
+        "_x.csv": PRICES,
+        ".z.csv": PRICES,
     }
     audit = jobs.audit_extracted_reports(spark, with_archives(tmp_path, {"a.zip": zipped(members)}))
     assert_rows(
         audit.drop("archive_name"),
         [
-            ("whole #1.CSV", 103, 100, True, True),
+            *((name, 103, 100, True, True) for name in ("whole #1.CSV", "_x.csv", ".z.csv")),
             ("cut.csv", 102, 100, True, False),
             ("page.csv", 2, 0, False, False),
             ("empty.csv", 0, 0, False, False),

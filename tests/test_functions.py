@@ -136,6 +136,7 @@ def test_only_decimal_numbers_are_numbers(spark):
     cases |= dict.fromkeys(
         ["", "N/A", "nan", "NaN", "inf", "1d", "0x1p3", "-", "1.2.3", '"1,5"', None]
     )
+    cases |= dict.fromkeys(['1"2', '"3""4"', '5"', '"6', "1e999", '"-1e999"', "9" * 400])
     assert evaluate(
         spark, "string", cases, F.expr(csv_fields.field_number("x"))
     ) == list(cases.values())

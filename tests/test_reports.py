@@ -10,11 +10,17 @@ from datetime import date
 import pytest
 
 from gridpanel import jobs
+from gridpanel.plans.market.daily import daily_means
 from gridpanel.schemas import DISPATCH_PRICE, MARKET_DATASETS, schema_of
-from gridpanel.sources import landing, multiline
+from gridpanel.sources import hidden_files, landing, multiline
 from gridpanel.sources.multiline import join_continued_lines
 from gridpanel.sources.outage_reports import parse_outage_reports, parse_status_codes
-from gridpanel.sources.reports import read_market_reports, report_verdicts
+from gridpanel.sources.reports import (
+    is_record,
+    read_market_days,
+    read_market_reports,
+    report_verdicts,
+)
 from gridpanel.sources.weather_files import parse_weather_files
 from tests.support import assert_rows, at, frame, landed, report, write_tables
 
@@ -107,18 +113,33 @@ def test_rejected_files_are_quarantined_whole(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{data_dir}/quarantine"), wanted)
 
 
-def test_raw_files_are_numbered_across_splits(spark, tmp_path, configure):
+def test_raw_files_are_numbered_across_splits(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(hidden_files, "SPLIT_BYTES", 3001)
     configure("spark.sql.files.maxPartitionBytes", 2000)
     files = {path: text for path, text in MARKET_FILES.items() if path.count("/") == 1}
     files["VOLUME#1.CSV"] = "\n".join(
         f"{number},é\r" if number % 7 else "" for number in range(2000)
     )
+    files |= {"_VOLUME.CSV": files["VOLUME#1.CSV"], "weather/.a b.csv": "x\n\ny", "_k=v.csv": "z"}
     folder = tmp_path / "landing [1] 100%"
     for path, text in {**files, "notes.txt": "x", "results/part-0.csv": "x"}.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(text.encode())
     assert_rows(landing.read_lines(spark, str(folder)), landed(files))
 
+    lines = landing.read_lines(spark, str(folder), landing.files_of(DISPATCH_PRICE), is_record("I"))
+    own = [line for line in landed(files) if line[0].startswith("DISPATCHPRICE/")]
+    assert_rows(lines, [(path, no if text[:2] == "I," else None, text) for path, no, text in own])
+
+
+@pytest.mark.parametrize("dataset", MARKET_DATASETS[:2], ids=lambda dataset: dataset.table)
+def test_daily_sums_per_file_give_the_means_of_the_records(spark, dataset):
+    lines = lines_of(spark, MARKET_FILES)
+    records, skipped = read_market_reports(lines, dataset, dataset.daily_measures)
+    days, skipped_too = read_market_days(lines, dataset)
+    assert_rows(days, daily_means(records, dataset.daily_measures).collect())
+    assert_rows(skipped_too, skipped.collect())
+
 
 @pytest.mark.parametrize("block_size", [1, 7])
 def test_records_end_where_the_csv_module_ends_them(
@@ -172,12 +193,14 @@ def test_weather_files_are_read_under_their_own_headers(spark):
             'Day,Month,Year,"Top Temperature, C",Days of temperature\r\n'
             "01,02,2020,31.5,1\r\n\r\n30,2,2020,nan,1"
         ),
-        "weather/elm_rainfall.csv": "Year,Month,Day,Temperature\n2020,1,1,20",
+        "weather/elm_rainfall.csv": "Year,Month,Day,Temperature,Quality,Site\n2020,1,1,20,Y,080",
         "weather/_rainfall.csv": "Year,Month,Day,Rainfall\n2020,1,1,2",
         "weather/elm_sunshine.csv": "Year,Month,Day,Rainfall\n2020,1,1,2",
     }
+    observations = parse_weather_files(lines_of(spark, files))
+    assert_rows(observations.select("site_no", "quality"), [(None, None), (None, None), (80, "Y")])
     assert_rows(
-        parse_weather_files(lines_of(spark, files)),
+        observations.drop("site_no", "quality"),
         [
             ("Port_Ash_MaxTemp.CSV", 2, "port_ash", "maxtemp", date(2020, 2, 1), 31.5),
             ("Port_Ash_MaxTemp.CSV", 4, "port_ash", "maxtemp", None, None),

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import csv
 import random
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridpanel.schemas import TABLES
 from gridpanel.sources.tables import read_csv, read_table
 from gridpanel.storage import stored_table
 from gridpanel.storage.files import Journal, Location
@@ -37,7 +39,7 @@ def test_a_delivery_rewrites_only_the_parts_it_touches(spark, open_table):
     assert_rows(open_table().read(), [(None, 6), (1, 6), (11, 1), (21, 5)])
     assert open_table().read([1]).inputFiles() == untouched
     assert open_table().deliveries == ["first", "second"]
-    assert [folder.path[-6:] for folder in open_table().superseded()] == ["part=0"] * 2
+    assert [folder.path[-6:] for folder in open_table().superseded()] == ["part=0"]
 
 
 def test_small_appends_are_compacted(spark, open_table, monkeypatch):
@@ -114,6 +116,18 @@ def test_a_small_table_may_be_given_as_csv(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "market_regions"), [("R1", "elm", "East Vale")])
 
 
+@pytest.mark.parametrize("name", ["plain", 'two\r\n"lines", '])
+def test_one_large_csv_table_is_read_by_several_tasks(spark, tmp_path, configure, name):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(number, name, None, 66) for number in range(4000)]
+    with (tmp_path / "substation_gazetteer.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([list(TABLES["substation_gazetteer"]), *rows])
+    table = read_table(spark, str(tmp_path), "substation_gazetteer")
+    assert_rows(table, rows)
+    assert table.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_every_value_gets_a_portable_folder_of_its_own(spark, tmp_path):
     cities = list(zip(["elm", "fjørd", "fjård", "a/b=c", "x" * 400]))
     table = frame(spark, "city string", cities)
