@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.functions.similarity import WEIGHTED, Scorer
@@ -68,6 +68,14 @@ class NameIndex:
         best = _ranked(self._score_possible(floors, scorer, 1), rows.columns, order, 1)
         return best.where(f"match_score >= {min_score:d}")
 
+    def matches_reaching(
+        self, rows: DataFrame, name: str, min_score: Column, scorer: Scorer = WEIGHTED
+    ) -> DataFrame:
+        """Every candidate whose ``match_score`` reaches a row's own minimum."""
+        floors = _probes(rows, name).withColumn("_floor", min_score)
+        scored = self._score_possible(floors, scorer, top=None).where("match_score >= _floor")
+        return scored.drop("_probe", "_floor", "_target")
+
     def _floors(self, probes: DataFrame, scorer: Scorer, top: int) -> DataFrame:
         """Add ``_floor``: the ``top``-th best distinct score among names that share a trigram."""
         by_trigram = self._stored.selectExpr("_target", _trigrams("_target"))
@@ -79,7 +87,7 @@ class NameIndex:
         by_probe = _on_all_cores(scored, probes.columns).groupBy(*probes.columns)
         return by_probe.agg(F.expr(f"coalesce({reached}, 0) AS _floor"))
 
-    def _score_possible(self, floors: DataFrame, scorer: Scorer, top: int) -> DataFrame:
+    def _score_possible(self, floors: DataFrame, scorer: Scorer, top: int | None) -> DataFrame:
         """Score each pair that could reach its probe's floor, once."""
 
         def could_reach_floor(shared: str) -> str:
@@ -93,7 +101,7 @@ class NameIndex:
             .selectExpr("*", f"posexplode(_wants || array({_NO_CHARACTER})) AS (_rarer, _token)")
             .where(could_reach_floor("least(_size - _rarer, _length)"))
         )
-        earliest = self._stored.orderBy(self._tie_order).limit(top)
+        earliest = self._stored.orderBy(self._tie_order).limit(top) if top else self._stored
         by_token = self._stored.selectExpr("*", "explode(_has) AS _token").union(
             earliest.selectExpr("*", f"{_NO_CHARACTER} AS _token")
         )

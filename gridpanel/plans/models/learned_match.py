@@ -2,11 +2,15 @@
 
 Codes cut names short, drop their vowels and add asset tags such as ``K47``. A logistic model,
 trained on hand-checked codes, learns how much each kind of resemblance is worth.
+
+Every station is a candidate for every code. The likely ones are scored first, and any other is
+left out only if a bound on its log-odds proves that it cannot beat them.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,18 +25,20 @@ from gridpanel.operators.logistic import (
     read_weights,
     weights_table,
 )
+from gridpanel.operators.reshape import union_by_name
 from gridpanel.operators.similarity_join import NameIndex
 from gridpanel.period import STUDY_PERIOD, Period
 from gridpanel.plans.outages.cleaning import read_cleaned_outages
 from gridpanel.plans.substations.matching import read_stations
 from gridpanel.sources.tables import read_table
 from gridpanel.storage.outputs import OutputFolder
-from gridpanel.storage.scratch import materialize
+from gridpanel.storage.scratch import Lookup, materialize
 
 logger = logging.getLogger(__name__)
 
 _ASSET_TAG = r"(?<![a-z])[a-z]{0,2}\d+[a-z]{0,2}(?![a-z])"
 _RIDGE = 1e-2
+_ROUNDING = 1e-9
 
 # Without labelled matches to learn from, the model ranks by plain name similarity.
 _UNTRAINED_WEIGHTS = {INTERCEPT: -8.0, "similarity": 10.0}
@@ -65,6 +71,9 @@ FEATURES = {
     "name_length": "log1p(length(name_stem))",
 }
 
+# Shares from 0 to 1 that a station can earn although its stem starts with another letter.
+_ORDER_FEATURES = ("bones_covered", "in_order", "all_in_order")
+
 
 def learned_substation_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = STUDY_PERIOD
@@ -83,43 +92,61 @@ def learned_substation_match(
         .groupBy("substationid")
         .agg(F.expr("bool_or(in_use) AS in_use"))
     )
-    pairs = materialize(candidate_pairs(codes, read_stations(spark, data_dir)))
-    weights = fit_match_model(pairs, checked.where("NOT is_holdout"))
-    stored = out.write("match_model", weights_table(spark, weights))
-    chosen = choose_stations(pairs, read_weights(stored))
+    stations = read_stations(spark, data_dir)
+    likely = materialize(likely_pairs(codes, stations))
+    examples = training_pairs(likely, checked.where("NOT is_holdout"), stations)
+    weights = read_weights(out.write("match_model", weights_table(spark, fit_match_model(examples))))
+    chosen = materialize(choose_stations(contending_pairs(likely, stations, weights), weights))
     accuracy = out.write("holdout_accuracy", _accuracy(chosen, checked.where("is_holdout")))
     logger.info("on held-out substation codes: %s", accuracy.first().asDict())
     return chosen.join(codes.where("in_use"), "substationid", "left_semi")
 
 
-def candidate_pairs(codes: DataFrame, stations: NameIndex) -> DataFrame:
+def likely_pairs(codes: DataFrame, stations: NameIndex) -> DataFrame:
     """The ``FEATURES`` of each code with its most similar station and all that start like it."""
-    codes = codes.select("substationid", *_forms("substationid", "code"))
-    name_forms = _forms("station_name", "name")
-    same_start = F.expr("left(code_stem, 1) = left(name_stem, 1) AND code_stem != ''")
-    alike = codes.join(stations.candidates.select("*", *name_forms), same_start)
-    most_similar = stations.best_matches(codes, "substationid").drop("match_score", "match_rank")
-    return (
-        alike.unionByName(most_similar.select("*", *name_forms))
-        .distinct()
-        .withColumn("score", weighted_score("code_text", "name_text"))
-        .selectExpr(
-            "substationid",
-            "station_no",
-            "regionid",
-            *(f"{value} AS {name}" for name, value in FEATURES.items()),
-        )
-    )
+    codes = codes.select("substationid")
+    initials = Lookup(stations.candidates.withColumn("initial", _stem("station_name").substr(1, 1)))
+    lettered = codes.withColumn("initial", _stem("substationid").substr(1, 1)).where("initial != ''")
+    alike = lettered.join(initials.join_side, "initial")
+    return _described(alike, stations.best_matches(codes, "substationid"))
 
 
-def fit_match_model(pairs: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """Weights that tell each labelled code's true station from its other candidates."""
+def training_pairs(likely: DataFrame, labels: DataFrame, stations: NameIndex) -> DataFrame:
+    """Each labelled code with its true station and its likely ones, told apart by ``is_true``."""
     truths = labels.selectExpr("substationid", "station_no AS true_station_no")
-    examples = materialize(
-        pairs.join(truths, "substationid").selectExpr(
-            *FEATURES, "station_no = true_station_no AS is_true"
+    pairs = likely.union(_described(labels.join(stations.candidates, "station_no")))
+    labelled = pairs.join(truths, "substationid").distinct()
+    return materialize(labelled.selectExpr(*FEATURES, "station_no = true_station_no AS is_true"))
+
+
+def contending_pairs(
+    likely: DataFrame, stations: NameIndex, weights: Mapping[str, float]
+) -> DataFrame:
+    """The likely pairs, and all others that could reach the log-odds of their code's best one.
+
+    Another station has no common start with the code and is not more similar than the likely
+    ones. At best it has the whole of each order feature and the most favoured length. What it
+    then still lacks must come from similarity, for which the index finds all that suffice.
+    """
+    longest = stations.candidates.select(F.max(F.length(_stem("station_name")))).first()[0]
+    greatest = dict.fromkeys(_ORDER_FEATURES, 1.0) | {"name_length": math.log1p(longest or 0)}
+    for_free = weights[INTERCEPT] + sum(max(weights.get(f, 0) * top, 0) for f, top in greatest.items())
+    per_point = max(weights.get("similarity", 0.0), 0.0) / 100
+    open_codes = (
+        likely.groupBy("substationid")
+        .agg(
+            (F.max(log_odds(weights)) - for_free - _ROUNDING).alias("lacking"),
+            F.expr("100 * max(similarity) AS best_score"),
         )
+        .where(F.col("lacking") <= per_point * F.col("best_score"))
     )
+    needed = F.when(F.col("lacking") > 0, F.try_divide("lacking", F.lit(per_point))).otherwise(0)
+    rivals = stations.matches_reaching(open_codes, "substationid", needed)
+    return likely.union(_described(rivals)).distinct()
+
+
+def fit_match_model(examples: DataFrame) -> dict[str, float]:
+    """Weights that tell the true pairs among stored examples from the others."""
     if examples.selectExpr("bool_or(is_true) AND NOT bool_and(is_true)").first()[0]:
         return fit_logistic(examples, list(FEATURES), "is_true", _RIDGE)
     return dict(_UNTRAINED_WEIGHTS)
@@ -138,9 +165,24 @@ def choose_stations(pairs: DataFrame, weights: Mapping[str, float]) -> DataFrame
     )
 
 
+def _described(*pairs: DataFrame) -> DataFrame:
+    """The ``FEATURES`` of the distinct pairs of a code and a station."""
+    identity = ("substationid", "station_no", "regionid")
+    return (
+        union_by_name(each.select(*identity, "station_name") for each in pairs)
+        .distinct()
+        .select("*", *_forms("substationid", "code"), *_forms("station_name", "name"))
+        .withColumn("score", weighted_score("code_text", "name_text"))
+        .selectExpr(*identity, *(f"{value} AS {name}" for name, value in FEATURES.items()))
+    )
+
+
+def _stem(column: str) -> Column:
+    return F.coalesce(F.regexp_replace(F.lower(column), f"{_ASSET_TAG}|[^a-z]", ""), F.lit(""))
+
+
 def _forms(column: str, prefix: str) -> list[Column]:
-    stem = F.regexp_replace(F.lower(column), f"{_ASSET_TAG}|[^a-z]", "")
-    stem = F.coalesce(stem, F.lit(""))
+    stem = _stem(column)
     return [
         normalize_text(column).alias(f"{prefix}_text"),
         stem.alias(f"{prefix}_stem"),

@@ -27,8 +27,8 @@ SCORE_FROM = date(2024, 1, 1)
 # so a faulty supply reading cannot dominate the fit.
 _LOAD = "2 * demand / (abs(demand) + supply)"
 
-# No interval is ever called certain to spike, or certain not to.
-_GREATEST_LOG_ODDS = 9.0
+# Beyond these, a double would round a chance to exactly 0 or 1.
+_LEAST_LOG_ODDS, _GREATEST_LOG_ODDS = -700.0, 36.0
 _RIDGE = 1e-4
 
 
@@ -72,6 +72,6 @@ def fit_spike_model(intervals: DataFrame) -> dict[str, float]:
 
 def score_intervals(intervals: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """Each interval's outcome beside the probability that the model gives a spike."""
-    limit = F.lit(_GREATEST_LOG_ODDS)
-    probability = 1 / (1 + F.exp(-F.least(F.greatest(log_odds(weights), -limit), limit)))
+    bounded = F.greatest(log_odds(weights), F.lit(_LEAST_LOG_ODDS))
+    probability = 1 / (1 + F.exp(-F.least(bounded, F.lit(_GREATEST_LOG_ODDS))))
     return intervals.select(*INTERVAL_KEYS, "is_spike", probability.alias("spike_probability"))

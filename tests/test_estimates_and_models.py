@@ -8,9 +8,16 @@ import pytest
 
 from gridpanel import jobs
 from gridpanel.operators.similarity_join import NameIndex
-from gridpanel.plans.models.learned_match import candidate_pairs, choose_stations, fit_match_model
+from gridpanel.plans.models.learned_match import (
+    choose_stations,
+    contending_pairs,
+    fit_match_model,
+    likely_pairs,
+    training_pairs,
+)
 from gridpanel.plans.models.price_spikes import fit_spike_model, score_intervals
 from gridpanel.plans.study.features import LAGGED_WEATHER
+from gridpanel.storage.scratch import materialize
 from tests.support import assert_rows, at, expected, frame
 
 
@@ -157,9 +164,30 @@ def test_without_labels_every_code_gets_its_most_similar_station(spark):
     codes = frame(spark, "substationid string", [("K4_FERN",), ("--",), ("0071",)])
     schema = "station_no bigint, station_name string, regionid string"
     stations = frame(spark, schema, [(1, None, "R1"), (2, "Fern", "R2"), (3, "Fig 71", "R3")])
-    pairs = candidate_pairs(codes, NameIndex(stations, "station_name", "station_no"))
-    weights = fit_match_model(pairs, frame(spark, "substationid string, station_no bigint", []))
+    index = NameIndex(stations, "station_name", "station_no")
+    pairs = likely_pairs(codes, index)
+    no_labels = frame(spark, "substationid string, station_no bigint", [])
+    weights = fit_match_model(training_pairs(pairs, no_labels, index))
     assert_rows(
         choose_stations(pairs, weights).drop("confidence"),
         [("K4_FERN", 2, "R2"), ("--", 1, "R1"), ("0071", 3, "R3")],
     )
+
+
+def test_a_station_can_win_with_another_initial_and_a_lower_similarity(spark):
+    stations = [(1, "Karbon", "R1"), (2, "Mount Kooroobina Down", "R2"), (3, "Zizz", "R3")]
+    schema = "station_no bigint, station_name string, regionid string"
+    index = NameIndex(frame(spark, schema, stations), "station_name", "station_no")
+    likely = materialize(likely_pairs(frame(spark, "substationid string", [("KRBND",)]), index))
+    assert_rows(likely.select("station_no"), [(1,)])
+    weights = {"intercept": -5.0, "similarity": 4.0, "all_in_order": 2.5}
+    pairs = materialize(contending_pairs(likely, index, weights))
+    assert_rows(pairs.select("station_no"), [(1,), (2,)])
+    assert choose_stations(pairs, weights).first().station_no == 2
+
+
+def test_very_small_spike_chances_keep_their_order(spark):
+    schema = "regionid string, settlementdate timestamp_ntz, is_spike boolean, load double"
+    rows = frame(spark, schema, [("R1", None, False, load) for load in (-1e4, -60, -40, -20, 1e4)])
+    chances = [row.spike_probability for row in score_intervals(rows, {"load": 1.0}).collect()]
+    assert [0, *chances, 1] == sorted({0, *chances, 1})
