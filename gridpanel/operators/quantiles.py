@@ -7,19 +7,25 @@ few of them hold the wanted ranks, and only those are sorted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gridpanel.functions.numbers import known
 from gridpanel.operators.ordered import range_blocks
 from gridpanel.operators.reshape import literal_table
-from gridpanel.storage.scratch import Lookup
+from gridpanel.storage.scratch import Lookup, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_COLUMNS = ("n", *QUARTILES, "whisker_low", "whisker_high", "outlier_count")
 
+# A sketch's quantile is within one part in this many of its rank. Brackets reach so far to either
+# side of a quartile, as shares of the values; the last takes them all.
+SKETCH_ACCURACY = 5_000
+_BRACKET_MARGINS = (0.0005, 0.01, 1.0)
+
 # Moments of counted values, taken about their median so that no precision is lost to a large mean.
 _MEAN_OFFSET = "sum(weight * (value - median)) / n"
 _MEAN = f"median + {_MEAN_OFFSET}"
@@ -62,33 +68,80 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def profile_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: its counts, mean, sample deviation, extremes and quartiles."""
-    keys = ["column_no"]
-    numbers = ", ".join(f"double(`{name}`)" for name in columns)
+    """Per numeric column: its counts, mean, sample deviation, extremes and exact quartiles.
+
+    One pass gives the moments and, from a sketch, a narrow bracket around each quartile. A second
+    only counts the values between the brackets, so just the few inside are shuffled and sorted.
+    """
+    numbers = ", ".join(f"nanvl(double(`{name}`), NULL)" for name in columns)
     values = df.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)")
-    counted = _counted(values, keys, "value")
-    quartiles = Lookup(_quantiles(counted.where("value IS NOT NULL"), keys, QUARTILES))
-    described = (
-        counted.join(quartiles.join_side, keys, "left")
-        .groupBy(*keys, "n", *QUARTILES)
-        .agg(
-            F.expr("sum(weight) FILTER (WHERE value IS NULL) AS missing_count"),
-            F.expr(f"{_MEAN} AS mean"),
-            F.expr(f"{_STD} AS std"),
+    edges = [
+        min(max(level + side * margin, 0.0), 1.0)
+        for margin in _BRACKET_MARGINS
+        for level in QUARTILES.values()
+        for side in (-1, 1)
+    ]
+    moments = materialize(
+        values.groupBy("column_no").agg(
+            F.expr("count(value) AS n"),
+            F.expr("count_if(value IS NULL) AS missing_count"),
+            F.expr("avg(value) AS mean"),
+            F.expr("stddev_samp(value) AS std"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
+            F.percentile_approx("value", edges, SKETCH_ACCURACY).alias("edges"),
         )
     )
+    sketches = moments.where("n > 0").select("column_no", "n", "edges").collect()
+    for margin in _BRACKET_MARGINS:
+        brackets = {row.column_no: _brackets(row, margin) for row in sketches}
+        quartiles = _quartiles_within(values.where("value IS NOT NULL"), brackets, len(columns))
+        if quartiles.where("NOT is_exact").isEmpty():
+            break
     names = literal_table(df.sparkSession, enumerate(columns), "column_no int, column_name string")
-    return names.join(described, keys, "left").selectExpr(
-        "column_name",
-        "coalesce(n, 0) AS n",
-        "coalesce(missing_count, 0) AS missing_count",
-        "mean",
-        "std",
-        "min_value",
-        *QUARTILES,
-        "max_value",
+    return (
+        names.join(moments, "column_no", "left")
+        .join(quartiles, "column_no", "left")
+        .fillna(0, ["n", "missing_count"])
+        .select("column_name", "n", "missing_count", "mean", "std", "min_value", *QUARTILES, "max_value")
+    )
+
+
+def _brackets(sketch: Row, least_margin: float) -> list[float]:
+    """The six edges of the narrowest brackets that should hold both neighbours of each quartile."""
+    needed = max(least_margin, _BRACKET_MARGINS[0] / 2 + 2 / sketch.n)
+    for index, margin in enumerate(_BRACKET_MARGINS[:-1]):
+        if margin >= needed:
+            return sketch.edges[6 * index : 6 * index + 6]
+    return [-math.inf, math.inf] * len(QUARTILES)
+
+
+def _quartiles_within(
+    values: DataFrame, brackets: Mapping[int, Sequence[float]], column_count: int
+) -> DataFrame:
+    """Quartiles after all values between two brackets have been replaced by one that lies there.
+
+    That keeps the order, so a quartile is exact if the values next to it are in its bracket.
+    """
+    tables = [brackets.get(column_no, [0.0] * 6) for column_no in range(column_count)]
+
+    def by_column(numbers: Iterable[float]) -> str:
+        literals = (f"double('{number}')" for number in numbers)
+        return f"array({', '.join(literals)})[column_no]"
+
+    cases, checks = [], []
+    for index, name in enumerate(QUARTILES):
+        lows, highs = ([edges[2 * index + side] for edges in tables] for side in (0, 1))
+        below = by_column(math.nextafter(low, -math.inf) for low in lows)
+        low, high = by_column(lows), by_column(highs)
+        cases.append(f"WHEN value < {low} THEN {below} WHEN value <= {high} THEN value")
+        checks.append(f"{name}_below >= {low} AND {name}_above <= {high}")
+    above = by_column(math.nextafter(edges[-1], math.inf) for edges in tables)
+    merged = values.withColumn("value", F.expr(f"CASE {' '.join(cases)} ELSE {above} END"))
+    counted = _counted(merged, ["column_no"], "value")
+    quartiles = _quantiles(counted, ["column_no"], QUARTILES, with_neighbours=True)
+    return materialize(
+        quartiles.selectExpr("column_no", *QUARTILES, f"{' AND '.join(checks)} AS is_exact")
     )
 
 
@@ -99,7 +152,12 @@ def _counted(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return range_blocks(counts, [*keys, "value"])
 
 
-def _quantiles(counted: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def _quantiles(
+    counted: DataFrame,
+    keys: Sequence[str],
+    levels: Mapping[str, float],
+    with_neighbours: bool = False,
+) -> DataFrame:
     """Ranks count from 0. A block or a value holds ``weight`` ranks, which end before ``upto``."""
     places = {name: f"((n - 1) * {level!r}D)" for name, level in levels.items()}
 
@@ -109,9 +167,12 @@ def _quantiles(counted: DataFrame, keys: Sequence[str], levels: Mapping[str, flo
     def value_at(rank: str) -> str:
         return f"max(value) FILTER (WHERE {holds(rank)})"
 
-    def interpolate(place: str) -> str:
+    results = []
+    for name, place in places.items():
         below, above = value_at(f"floor({place})"), value_at(f"ceil({place})")
-        return f"{below} + ({above} - {below}) * ({place} - floor({place}))"
+        results.append(f"{below} + ({above} - {below}) * ({place} - floor({place})) AS {name}")
+        if with_neighbours:
+            results += [f"{below} AS {name}_below", f"{above} AS {name}_above"]
 
     group = Window.partitionBy(*keys)
     ranks = [f"{bound}({place})" for place in places.values() for bound in ("floor", "ceil")]
@@ -129,5 +190,5 @@ def _quantiles(counted: DataFrame, keys: Sequence[str], levels: Mapping[str, flo
         counted.join(Lookup(wanted_blocks).join_side, [*keys, "block"])
         .withColumn("upto", F.col("earlier") + F.sum("weight").over(in_block))
         .groupBy(*keys, "n")
-        .agg(*(F.expr(f"{interpolate(place)} AS {name}") for name, place in places.items()))
+        .agg(*map(F.expr, results))
     )

@@ -116,7 +116,7 @@ def rebooking_chains(records: DataFrame) -> DataFrame:
 
     A booking's successor is the greatest other booking that it names and that exists.
     """
-    bookings = records.select("outageid").distinct()
+    bookings = materialize(records.select("outageid").distinct())
     links = (
         records.where("resubmitoutageid != outageid")
         .selectExpr("outageid AS node", "resubmitoutageid AS successor")

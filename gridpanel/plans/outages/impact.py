@@ -23,11 +23,14 @@ def price_during_outages(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """The number and mean of its region's spot prices that settled while each outage lasted."""
-    outages = read_cleaned_outages(spark, data_dir, period)
-    mapping = Lookup(map_substations(outages, read_stations(spark, data_dir)))
+    lasting = read_cleaned_outages(spark, data_dir, period).where("endtime > starttime")
+    narrow = lasting.select("outageid", "substationid", "starttime", "endtime").distinct()
+    outages, stations = concurrently(
+        spark, lambda: materialize(narrow), lambda: read_stations(spark, data_dir)
+    )
+    mapping = Lookup(map_substations(outages, stations))
     intervals = materialize(
-        outages.where("endtime > starttime")
-        .join(mapping.join_side, "substationid", "left")
+        outages.join(mapping.join_side, "substationid", "left")
         .select("outageid", "regionid", "starttime", "endtime")
         .distinct()
     )

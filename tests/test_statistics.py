@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from gridpanel.operators import quantiles
 from gridpanel.operators.quantiles import box_summary, exact_quantiles, profile_numbers
 from gridpanel.operators.regression import least_squares
 from gridpanel.operators.reshape import outer_panel, pivot_sum
@@ -23,10 +24,10 @@ def test_quantiles_of_groups_spread_over_many_blocks(spark, as_on_a_cluster):
     rows = [(key, value) for key in groups for value in (*groups[key], None, math.nan)]
     levels = {"least": 0.0, "low": 0.1, "middle": 0.5, "high": 0.9, "most": 1.0}
     found = exact_quantiles(frame(spark, "key string, x double", rows), ["key"], "x", levels)
-    for key, n, *quantiles in found.collect():
+    for key, n, *results in found.collect():
         values = groups.pop(key)
         assert n == len(values)
-        assert quantiles == pytest.approx(np.quantile(values, list(levels.values())), rel=1e-15)
+        assert results == pytest.approx(np.quantile(values, list(levels.values())), rel=1e-15)
     assert not groups
 
 
@@ -48,6 +49,18 @@ def test_box_summary(spark, as_on_a_cluster):
     )
 
 
+@pytest.mark.parametrize("accuracy", [quantiles.SKETCH_ACCURACY, 3])
+def test_profile_quartiles_are_exact_however_poor_the_sketch(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", accuracy)
+    chance = np.random.default_rng(8)
+    columns = {"smooth": chance.normal(size=20_002), "tied": chance.poisson(1, 20_002) * 1.0}
+    table = frame(spark, "smooth double, tied double", zip(*columns.values()))
+    assert_rows(
+        profile_numbers(table, list(columns)).select("column_name", "q1", "median", "q3"),
+        [(name, *np.quantile(values, [0.25, 0.5, 0.75])) for name, values in columns.items()],
+    )
+
+
 def test_profiles_cover_columns_without_values(spark):
     rows = [(1e9 + 1, None, "b"), (1e9 + 2, math.nan, "a"), (1e9 + 3, None, None)]
     table = frame(spark, "large double, absent double, label string", rows)
