@@ -20,6 +20,7 @@ from gridpanel.plans.ingest.other_reports import (
     read_outage_reports,
     read_weather_files,
 )
+from gridpanel.plans.market.interval_panel import interval_panel
 from gridpanel.plans.market.prices import (
     approx_price_quantiles,
     interval_price_profile,
@@ -44,6 +45,7 @@ from gridpanel.plans.outages.activity import (
 from gridpanel.plans.outages.cleaning import clean_outages, outage_csv_export
 from gridpanel.plans.outages.daily import enrich_outages, outage_days, outages_daily
 from gridpanel.plans.outages.impact import price_during_outages, substation_weather_sensitivity
+from gridpanel.plans.outages.punctuality import outage_plan_vs_actual
 from gridpanel.plans.study.comparisons import (
     demand_by_outage_day,
     extreme_weather_boxes,
@@ -60,6 +62,8 @@ from gridpanel.plans.study.correlations import (
     seasonal_correlation,
     weather_outage_correlation,
 )
+from gridpanel.plans.study.events import weather_event_study
+from gridpanel.plans.study.export import export_study_tables
 from gridpanel.plans.study.features import extreme_weather_flags, panel_lag_features
 from gridpanel.plans.study.overview import (
     daily_outage_matrix,
@@ -69,7 +73,9 @@ from gridpanel.plans.study.overview import (
 )
 from gridpanel.plans.study.panel import master_panel
 from gridpanel.plans.study.run import run_study
+from gridpanel.plans.study.stored_panel import analyse_panel, analyse_stored_panel
 from gridpanel.plans.substations.codes import substation_alias_groups, substation_list
+from gridpanel.plans.substations.gazetteer import load_gazetteer
 from gridpanel.plans.substations.matching import (
     approx_substation_match,
     region_match_exposure,
@@ -87,84 +93,4 @@ from gridpanel.streaming.heatwaves import stream_heatwave_alerts
 from gridpanel.streaming.price_demand import stream_price_demand_join
 from gridpanel.streaming.upserts import upsert_daily_demand, upsert_outage_versions
 
-__all__ = [
-    "approx_distinct_outages",
-    "approx_price_quantiles",
-    "approx_substation_match",
-    "audit_extracted_reports",
-    "city_heatwave_spells",
-    "city_heavy_rain_days",
-    "clean_outages",
-    "daily_outage_matrix",
-    "demand_by_outage_day",
-    "demand_temperature_model",
-    "dispatch_price_daily",
-    "dispatch_trading_reconciliation",
-    "enrich_outages",
-    "extract_archives",
-    "extreme_weather_boxes",
-    "extreme_weather_flags",
-    "extreme_weather_ttest",
-    "interval_price_profile",
-    "interval_price_volatility",
-    "lagged_weather_correlation",
-    "learned_substation_match",
-    "load_raw_files",
-    "market_month_coverage",
-    "master_panel",
-    "merge_dispatch_reports",
-    "missing_archive_months",
-    "monthly_region_trends",
-    "outage_csv_export",
-    "outage_days",
-    "outage_duration_boxes",
-    "outage_price_lag_correlation",
-    "outage_resubmission_chains",
-    "outage_status_codes",
-    "outage_status_summary",
-    "outage_weather_regression",
-    "outages_daily",
-    "panel_lag_features",
-    "panel_missingness",
-    "panel_profile",
-    "peak_concurrent_outages",
-    "price_by_outage_day",
-    "price_by_outage_severity",
-    "price_demand_correlation",
-    "price_during_outages",
-    "price_spike_classifier",
-    "price_spike_episodes",
-    "quarantine_reports",
-    "rainfall_bin_outages",
-    "rainfall_outage_points",
-    "read_outage_reports",
-    "read_weather_files",
-    "read_zipped_reports",
-    "region_match_exposure",
-    "region_summary_daily",
-    "report_schema_drift",
-    "reserve_price_correlation",
-    "run_study",
-    "seasonal_correlation",
-    "stream_daily_outages",
-    "stream_daily_prices",
-    "stream_heatwave_alerts",
-    "stream_ingest_archives",
-    "stream_price_demand_join",
-    "substation_alias_groups",
-    "substation_daily_downtime",
-    "substation_list",
-    "substation_match_edit_distance",
-    "substation_match_review",
-    "substation_region_mapping",
-    "substation_weather_sensitivity",
-    "trading_price_daily",
-    "upsert_daily_demand",
-    "upsert_outage_versions",
-    "validate_weather_cities",
-    "volatility_by_outage_day",
-    "weather_daily",
-    "weather_gap_report",
-    "weather_outage_correlation",
-    "weather_regime_clusters",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))

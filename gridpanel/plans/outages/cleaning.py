@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,21 +52,25 @@ def read_cleaned_outages(spark: SparkSession, data_dir: str, period: Period) ->
     return cleaned_outages(read_table(spark, data_dir, "outage_detail"), period)
 
 
-def cleaned_outages(records: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+def cleaned_outages(
+    records: DataFrame, period: Period = STUDY_PERIOD, other_times: Sequence[str] = ()
+) -> DataFrame:
     """Keep the records that start in the period and name a substation, and parse their times.
 
     The period ends at the first instant of its last day. Substation codes keep their padding and
     case. Repeated records, all versions and all statuses stay, as do missing and reversed ends.
+    ``other_times`` names further time columns to parse and keep.
     """
     # Valid time texts sort like their times, so the scan can skip data by this test on the text.
     in_period = F.col("starttime").between(
         f"{period.first:%Y/%m/%d} 00:00:00", f"{period.last:%Y/%m/%d} 00:00:00"
     )
     located = records.where(in_period & F.col("substationid").rlike(r"\P{IsWhite_Space}"))
-    ended = located.withColumn("endtime", _planned_time(F.col("endtime")))
-    timed = computed_once(ended, "starttime", _planned_time(F.col("starttime")))
-    return timed.where("starttime IS NOT NULL").selectExpr(*CLEANED_COLUMNS)
+    times = {name: _outage_time(F.col(name)) for name in ("endtime", *other_times)}
+    ended = located.withColumns(times)
+    timed = computed_once(ended, "starttime", _outage_time(F.col("starttime")))
+    return timed.where("starttime IS NOT NULL").selectExpr(*CLEANED_COLUMNS, *other_times)
 
 
-def _planned_time(text: Column) -> Column:
+def _outage_time(text: Column) -> Column:
     return F.when(text <= LATEST_TIME_TEXT, parse_time(text))

@@ -41,9 +41,7 @@ def extreme_weather_boxes(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """The spread of outage counts and minutes on extreme-weather days and on the rest."""
-    flagged = _read_flagged_outages(spark, data_dir, period)
-    values = stack_columns(flagged, ["extreme_weather"], OUTAGE_MEASURES)
-    return _boxes(values, ["measure", "extreme_weather"], "value")
+    return outage_boxes(_read_flagged_outages(spark, data_dir, period))
 
 
 def price_by_outage_day(
@@ -51,15 +49,14 @@ def price_by_outage_day(
 ) -> DataFrame:
     """The spread of daily spot prices on days with and without outages."""
     panel = read_study_panel(spark, data_dir, period, ["outage_count", "rrp_x"], all_rows=False)
-    return _boxes(panel.withColumn("outage_day", is_outage_day()), ["outage_day"], "rrp_x")
+    return price_boxes(panel)
 
 
 def volatility_by_outage_day(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """The spread of three-day spot price volatility on days with and without outages."""
-    panel = with_volatility(read_study_panel(spark, data_dir, period, ["outage_count", "rrp_x"]))
-    return _boxes(panel.withColumn("outage_day", is_outage_day()), ["outage_day"], "rrp_volatility")
+    return volatility_boxes(read_study_panel(spark, data_dir, period, ["outage_count", "rrp_x"]))
 
 
 def demand_by_outage_day(
@@ -67,9 +64,7 @@ def demand_by_outage_day(
 ) -> DataFrame:
     """The mean and spread of daily demand on days with and without outages."""
     measures = ["outage_count", "totaldemand"]
-    panel = read_study_panel(spark, data_dir, period, measures, all_rows=False)
-    days = panel.withColumn("outage_day", is_outage_day())
-    return box_summary(days, ["outage_day"], "totaldemand")
+    return demand_boxes(read_study_panel(spark, data_dir, period, measures, all_rows=False))
 
 
 def price_by_outage_severity(
@@ -78,6 +73,34 @@ def price_by_outage_severity(
     """The spread of daily spot prices on the days with the most outage minutes, and on the rest."""
     measures = ["total_duration_minutes", "rrp_x"]
     panel = materialize(read_study_panel(spark, data_dir, period, measures, all_rows=False))
+    return severity_boxes(panel)
+
+
+def outage_boxes(flagged: DataFrame) -> DataFrame:
+    """Box plots of the two outage measures, by ``extreme_weather``."""
+    values = stack_columns(flagged, ["extreme_weather"], OUTAGE_MEASURES)
+    return _boxes(values, ["measure", "extreme_weather"], "value")
+
+
+def price_boxes(panel: DataFrame) -> DataFrame:
+    """Box plots of the dispatch price, by ``outage_day``."""
+    return _boxes(panel.withColumn("outage_day", is_outage_day()), ["outage_day"], "rrp_x")
+
+
+def volatility_boxes(panel: DataFrame) -> DataFrame:
+    """Box plots of the dispatch price's volatility, by ``outage_day``."""
+    days = with_volatility(panel).withColumn("outage_day", is_outage_day())
+    return _boxes(days, ["outage_day"], "rrp_volatility")
+
+
+def demand_boxes(panel: DataFrame) -> DataFrame:
+    """The mean, deviation and box plot of demand, by ``outage_day``."""
+    days = panel.withColumn("outage_day", is_outage_day())
+    return box_summary(days, ["outage_day"], "totaldemand")
+
+
+def severity_boxes(panel: DataFrame) -> DataFrame:
+    """Box plots of a stored panel's dispatch price, by ``high_duration_day``."""
     threshold = severity_threshold(panel)
     boxes = _boxes(_with_severity(panel, threshold), ["high_duration_day"], "rrp_x")
     threshold_column = F.lit(threshold).cast("double").alias("threshold_minutes")

@@ -19,7 +19,7 @@ from gridpanel.plans.study.features import (
     with_weather_lags,
 )
 from gridpanel.plans.study.panel import read_study_panel
-from gridpanel.schemas import OUTAGE_MEASURES, WEATHER_MEASURES
+from gridpanel.schemas import DAY_KEYS, OUTAGE_MEASURES, WEATHER_MEASURES
 
 _WEATHER_AND_OUTAGES = (*WEATHER_MEASURES, *OUTAGE_MEASURES)
 _RAIN_AND_OUTAGES = ("rainfall", "outage_count")
@@ -62,7 +62,8 @@ def rainfall_outage_points(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """The points of a scatter plot: every day and region with both rainfall and outages known."""
-    return read_study_panel(spark, data_dir, period, _RAIN_AND_OUTAGES, all_rows=False).dropna()
+    panel = read_study_panel(spark, data_dir, period, _RAIN_AND_OUTAGES, all_rows=False)
+    return rainfall_points(panel)
 
 
 def rainfall_bin_outages(
@@ -104,6 +105,11 @@ def earlier_outage_correlations(panel: DataFrame) -> DataFrame:
     )
 
 
+def rainfall_points(panel: DataFrame) -> DataFrame:
+    """The rainfall and outage count of the rows that have both."""
+    return panel.select(*DAY_KEYS, *_RAIN_AND_OUTAGES).dropna()
+
+
 def outages_by_rainfall(panel: DataFrame) -> DataFrame:
     """One row for every rainfall band, empty or not. Days without outages are not in the mean."""
     numbered = enumerate(RAINFALL_BANDS, start=1)

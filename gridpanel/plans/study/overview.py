@@ -41,10 +41,7 @@ def daily_outage_matrix(
 
     A cell is 0 on a day without outages, and null where the panel has no row at all.
     """
-    panel = read_study_panel(spark, data_dir, period, OUTAGE_MEASURES)
-    values = stack_columns(panel, DAY_KEYS, OUTAGE_MEASURES)
-    headings = {region: region.lower() for region in regions}
-    return pivot_sum(values, ["measure", "obs_date"], "regionid", "value", headings)
+    return outage_matrix(read_study_panel(spark, data_dir, period, OUTAGE_MEASURES), regions)
 
 
 def monthly_region_trends(
@@ -69,6 +66,13 @@ def holes(panel: DataFrame) -> DataFrame:
     return missingness(by_month, ["regionid", "month_label"], PANEL_MEASURES)
 
 
+def outage_matrix(panel: DataFrame, regions: Sequence[str] = MATRIX_REGIONS) -> DataFrame:
+    """The two outage measures by date, with a column for each of the regions."""
+    values = stack_columns(panel, DAY_KEYS, OUTAGE_MEASURES)
+    headings = {region: region.lower() for region in regions}
+    return pivot_sum(values, ["measure", "obs_date"], "regionid", "value", headings)
+
+
 def monthly_trends(panel: DataFrame) -> DataFrame:
     """Monthly figures in which every day weighs the same, however many intervals it had."""
     return panel.groupBy(month_label("obs_date").alias("month_label"), "regionid").agg(

@@ -27,7 +27,8 @@ from gridpanel.schemas import (
     WEATHER_MEASURES,
     MarketDataset,
 )
-from gridpanel.sources.tables import read_table
+from gridpanel.sources.tables import read_table, read_typed_columns
+from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import OutputFolder
 from gridpanel.storage.scratch import materialize
 
@@ -79,6 +80,19 @@ def read_study_panel(
     return panel.where(period.holds_date("obs_date"))
 
 
+def read_stored_panel(location: Location) -> DataFrame:
+    """The panel's columns of a saved table, in Parquet or in headed ``.csv`` files; NaN is null."""
+    types = {"obs_date": "date", "regionid": "string"} | dict.fromkeys(PANEL_MEASURES, "double")
+    if any(name.lower().endswith(".csv") for name in location.names()):
+        table = read_typed_columns(location, types)
+    else:
+        table = location.spark.read.parquet(location.pattern)
+    keys = (f"CAST({name} AS {types[name]}) AS {name}" for name in DAY_KEYS)
+    measures = (f"nanvl(double({name}), NULL) AS {name}" for name in PANEL_MEASURES)
+    panel = table.selectExpr(*keys, *measures).dropna(subset=list(DAY_KEYS))
+    return panel.withColumn("outage_count", F.col("outage_count").cast("bigint"))
+
+
 def _joined_sources(
     spark: SparkSession,
     data_dir: str,

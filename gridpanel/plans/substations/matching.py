@@ -44,7 +44,7 @@ def substation_match_review(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD, shortlist: int = 3
 ) -> DataFrame:
     """The best few stations for each weakly matched code, with the outage rows that hang on it."""
-    codes = _counted_codes(read_cleaned_outages(spark, data_dir, period))
+    codes = counted_codes(read_cleaned_outages(spark, data_dir, period))
     return (
         read_stations(spark, data_dir)
         .best_matches(codes, "substationid", top=shortlist)
@@ -66,7 +66,7 @@ def region_match_exposure(
     spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
 ) -> DataFrame:
     """How much of each region's outage count rests on weakly matched substation codes."""
-    codes = _counted_codes(read_cleaned_outages(spark, data_dir, period))
+    codes = counted_codes(read_cleaned_outages(spark, data_dir, period))
     is_weak = f"match_score < {STRONG_SCORE}"
     return (
         read_stations(spark, data_dir)
@@ -100,9 +100,14 @@ def read_stations(spark: SparkSession, data_dir: str) -> NameIndex:
 
 def market_stations(gazetteer: DataFrame, regions: DataFrame) -> NameIndex:
     """The stations whose state is exactly that of a market region, with the least such region."""
-    by_state = regions.groupBy("state_name").agg(F.expr("min(regionid) AS regionid"))
     named = gazetteer.selectExpr("station_no", "station_name", "state_name")
-    return NameIndex(named.join(by_state, "state_name"), "station_name", tie_order="station_no")
+    located = named.join(regions_by_state(regions), "state_name")
+    return NameIndex(located, "station_name", tie_order="station_no")
+
+
+def regions_by_state(regions: DataFrame) -> DataFrame:
+    """Each state's least region."""
+    return regions.groupBy("state_name").agg(F.expr("min(regionid) AS regionid"))
 
 
 def distinct_codes(rows: DataFrame) -> DataFrame:
@@ -112,7 +117,12 @@ def distinct_codes(rows: DataFrame) -> DataFrame:
 
 def map_substations(rows: DataFrame, stations: NameIndex) -> DataFrame:
     """One row per substation code among ``rows``, with its best station however low the score."""
-    return stations.best_matches(distinct_codes(rows), "substationid").selectExpr(
+    return as_mapping(stations.best_matches(distinct_codes(rows), "substationid"))
+
+
+def as_mapping(winners: DataFrame) -> DataFrame:
+    """Codes with their best stations, in the columns of the published mapping."""
+    return winners.selectExpr(
         "substationid",
         "station_name AS matched_station_name",
         "state_name",
@@ -121,5 +131,6 @@ def map_substations(rows: DataFrame, stations: NameIndex) -> DataFrame:
     )
 
 
-def _counted_codes(outages: DataFrame) -> DataFrame:
+def counted_codes(outages: DataFrame) -> DataFrame:
+    """Each substation code with its number of ``outage_rows``."""
     return outages.groupBy("substationid").agg(F.expr("count(*) AS outage_rows"))

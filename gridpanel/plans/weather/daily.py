@@ -26,7 +26,7 @@ def weather_daily(
     out = OutputFolder(spark, output_dir)
     observations = read_observations(spark, data_dir)
     regions = read_table(spark, data_dir, "market_regions")
-    cities = materialize(_with_region(city_weather(observations, period), regions))
+    cities = materialize(with_region(city_weather(observations, period), regions))
     concurrently(
         spark,
         lambda: out.write_per_value("city_weather", cities, "series", F.col("city")),
@@ -62,7 +62,7 @@ def regional_weather(
 ) -> DataFrame:
     """The filled weather by date and region. Other cities are dropped before any shuffle."""
     wanted = observations.join(regions, "city", "left_semi")
-    return _with_region(city_weather(wanted, period), regions).drop("city")
+    return with_region(city_weather(wanted, period), regions).drop("city")
 
 
 def read_regional_weather(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
@@ -71,7 +71,8 @@ def read_regional_weather(spark: SparkSession, data_dir: str, period: Period) ->
     return regional_weather(read_observations(spark, data_dir), regions, period)
 
 
-def _with_region(weather: DataFrame, regions: DataFrame) -> DataFrame:
+def with_region(weather: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add the region that each city stands for: null if none, and the least if several."""
     by_city = regions.groupBy("city").agg(F.expr("min(regionid) AS regionid"))
     tagged = weather.join(by_city, "city", "left")
     return tagged.selectExpr("city", "obs_date", "regionid", *WEATHER_MEASURES)

@@ -8,7 +8,10 @@ import pytest
 
 from gridpanel import jobs
 from gridpanel.plans.study import run
+from gridpanel.plans.study.panel import read_stored_panel
+from gridpanel.plans.study.stored_panel import ANALYSES
 from gridpanel.schemas import MARKET_DATASETS
+from gridpanel.storage.files import Location
 from tests.support import assert_matches_sql, assert_rows, expected, write_tables
 
 
@@ -48,6 +51,9 @@ def test_loaded_raw_files_serve_the_other_jobs(spark, data_dir, tmp_path):
     counts = dict(jobs.load_raw_files(spark, data_dir, tables).collect())
     assert counts["dispatch_price"] == len(expected(data_dir, "merge_dispatch_reports"))
     assert spark.read.parquet(f"{tables}/region_summary.parquet").dropna().count() > 0
+    assert pd.read_parquet(f"{tables}/weather_readings.parquet").site_no.notna().all()
+    carried, landed = (pd.read_parquet(f"{d}/report_archives.parquet") for d in (tables, data_dir))
+    assert_rows(carried.values, landed[landed.archive_name.str.endswith(".zip")].values)
     loaded = load_with_sql(data_dir, tmp_path / "loaded")
     assert_matches_sql(jobs.master_panel(spark, tables), loaded, "master_panel")
     with pytest.raises(ValueError, match="must differ"):
@@ -60,7 +66,7 @@ def test_the_study_from_raw_files_resumes_after_a_stop(spark, data_dir, tmp_path
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(run, "region_days", lambda *_: 1 / 0)
         jobs.run_study(spark, raw, out)
-    for finished_step in ("read_market_reports", "parse_weather_files", "parse_outage_reports"):
+    for finished_step in ("read_market_days", "parse_weather_files", "parse_outage_reports"):
         monkeypatch.delattr(run, finished_step)
     result = jobs.run_study(spark, raw, out)
 
@@ -79,3 +85,60 @@ def test_the_study_from_raw_files_resumes_after_a_stop(spark, data_dir, tmp_path
     assert_rows(
         demand_boxes.drop("flag", "measure"), expected(loaded, "demand_by_outage_day").fetchall()
     )
+
+
+def test_a_stored_panel_gives_every_analysis(spark, data_dir, tmp_path):
+    cells = jobs.analyse_stored_panel(spark, data_dir, str(tmp_path)).collect()
+    statements = {name: name for name in ANALYSES} | {"extreme_weather_ttest": "welch_statistics"}
+    wanted = []
+    for name, statement in statements.items():
+        table, key = expected(data_dir, statement), ANALYSES[name].key
+        numeric = {c for c, kind in zip(table.columns, table.types) if kind != "VARCHAR"} - set(key)
+        row_key = f"concat_ws('|', {', '.join(key)})"
+        for column in numeric:
+            wanted += table.select(f"'{name}', {row_key}, '{column}', {column}::DOUBLE").fetchall()
+        assert len(pd.read_parquet(tmp_path / name)) == len(table)
+    assert_rows([cell for cell in cells if cell.statistic != "p_value"], wanted)
+    with pytest.raises(ValueError, match="would replace the panel"):
+        jobs.analyse_panel(spark, str(tmp_path / "flagged_panel"), str(tmp_path))
+
+
+def test_a_panel_may_be_stored_as_csv_by_another_tool(spark, data_dir, tmp_path):
+    panel = expected(data_dir, "master_panel").df()
+    edited = panel[panel.columns[::-1]].astype({"outage_count": float}).assign(note='a,\n"b"')
+    edited.to_csv(tmp_path / "panel.csv", na_rep="NaN")
+    stored = read_stored_panel(Location(spark, tmp_path / "panel.csv"))
+    assert_matches_sql(stored, data_dir, "master_panel")
+
+
+def test_exported_tables_hold_the_study_and_agree_with_their_totals(spark, data_dir, tmp_path):
+    out, loaded = tmp_path / "export", load_with_sql(data_dir, tmp_path / "loaded")
+    totals = jobs.export_study_tables(spark, data_dir, str(out)).collect()
+    amounts = {"VARCHAR": "strlen({})", "DATE": "epoch({})", "TIMESTAMP": "epoch({})"}
+    sources = {
+        "dispatch_merged": expected(data_dir, "merge_dispatch_reports").select(
+            "* EXCLUDE (file_path, line_no)"
+        ),
+        "flagged_panel": expected(loaded, "extreme_weather_flags"),
+        **{name: expected(data_dir, name) for name in (f"{d.table}_daily" for d in MARKET_DATASETS)},
+    }
+    for name in ("weather_daily", "substation_region_mapping", "enrich_outages", "master_panel"):
+        sources[name] = expected(loaded, name)
+    for name, table in sources.items():
+        wanted = []
+        for column, kind in zip(table.columns, table.types):
+            amount = amounts.get(str(kind), "abs({}::DOUBLE)").format(column)
+            sums = table.aggregate(f"count(*), count({column}), coalesce(sum({amount}), 0)")
+            wanted.append((name, column, *sums.fetchall()[0]))
+        assert_rows([row for row in totals if row[0] == name and row[1] in table.columns], wanted)
+
+    assert len({row.table_name for row in totals}) == 13
+    assert len(list(out.glob("weather_daily/series=*"))) == len({*sources["weather_daily"].df().city})
+    for name, order in {
+        "summary_merged": ["regionid", "settlementdate"],
+        "outages_daily": ["obs_date"],
+        "flagged_panel": ["regionid", "obs_date"],
+    }.items():
+        parts = map(pd.read_csv, sorted(out.glob(f"{name}/part-*.csv")))
+        written = pd.concat(parts, ignore_index=True)[order]
+        assert written.equals(written.sort_values(order, ignore_index=True))
