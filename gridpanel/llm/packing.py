@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm.arrays import text_slices
 from gridpanel.llm.expressions import id_and_text
-from gridpanel.llm.token_ids import ID_BYTES, packed_ids, text_encoder
+from gridpanel.llm.token_ids import ID_TYPE, packed_ids, text_encoder
 from gridpanel.storage.files import Location
 
 _SEQUENCES = (
@@ -27,6 +27,9 @@ _SEQUENCES = (
 )
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES_AT_ONCE = 128
+_ID_BYTES = ID_TYPE.itemsize
+# The more text is encoded together, the fewer of its words are new.
+_ENCODED_TOGETHER_BYTES = 12 << 20
 
 
 class _Piece(NamedTuple):
@@ -74,7 +77,7 @@ def pack_sequences(
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
     """A row for each piece of packed sequences: where it is from and where it lies, and its ids."""
-    own_ids = F.expr(f"substring(ids, {ID_BYTES} * offset + 1, {ID_BYTES} * length)")
+    own_ids = F.expr(f"substring(ids, {_ID_BYTES} * offset + 1, {_ID_BYTES} * length)")
     return sequences.select(F.inline("pieces"), "sequence_id", "ids").withColumn("ids", own_ids)
 
 
@@ -123,16 +126,18 @@ def _difference(sizes: dict[int, int], window_count: int) -> list[tuple[int, lis
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], encode: Callable[[bytes], bytes], end: bytes, capacity: int
+    batches: Iterator[pa.RecordBatch],
+    encode: Callable[[pa.Array], pa.BinaryArray],
+    end: bytes,
+    capacity: int,
 ) -> Iterator[_Piece]:
-    for batch in text_slices(batches):
-        texts = batch["text"].cast(pa.binary()).to_pylist()
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
-            ids = encode(text) + end
-            doc_tokens = len(ids) // ID_BYTES
+    for batch in text_slices(batches, _ENCODED_TOGETHER_BYTES):
+        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+            ids = encoded.as_py() + end
+            doc_tokens = len(ids) // _ID_BYTES
             for start in range(0, doc_tokens, capacity):
-                own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                yield _Piece(doc_id, start, len(own) // ID_BYTES, doc_tokens, own)
+                own = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
+                yield _Piece(doc_id, start, len(own) // _ID_BYTES, doc_tokens, own)
 
 
 def _pools(pieces: Iterable[_Piece], tokens: int) -> Iterator[list[_Piece]]:

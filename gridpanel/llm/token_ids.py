@@ -1,83 +1,88 @@
-"""Texts as token ids, exactly as a ``tokenizers`` file gives them but mostly from a memo."""
+"""Texts as token ids, exactly as a ``tokenizers`` file gives them, encoding each word only once."""
 
 from __future__ import annotations
 
 import re
 import string
-import struct
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-ID_BYTES = 4
-MEMO_WORDS = 500_000
+from gridpanel.llm.arrays import as_blobs, as_lists
+from gridpanel.llm.words import Words
 
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_ONLY_LETTERS = re.compile(f"[{_LETTERS}]+")
-_PUNCTUATION = string.punctuation.encode()
-# The first byte of the combining marks that join a small letter but not its capital.
-_COMBINING_MARK = b"\xcc"
+ID_TYPE = np.dtype("<u4")
+
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = f"^(?P<letters>{_LETTER}+)(?P<marks>[[:punct:]]*)$"
 
 # Byte-level vocabularies show an unprintable byte as a code point from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SHOWN_BYTES = {byte: 256 + rank for rank, byte in enumerate(_UNPRINTABLE)}
+_SHOWN_BYTES = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def packed_ids(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, ID_TYPE).tobytes()
 
 
-def text_encoder(tokenizer_json: bytes) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its packed ids, with no tokens added, padded or cut.
+def text_encoder(tokenizer_json: bytes) -> Callable[[pa.Array], pa.BinaryArray]:
+    """A function from texts to their packed ids, with no tokens added, padded or cut.
 
-    A lower-casing vocabulary with word ends encodes every word on its own, so a word's ids can
-    be remembered. Any other tokenizer, or one that fails a probe, encodes whole texts.
+    A lower-casing vocabulary with word ends encodes every word on its own, so a batch's distinct
+    words suffice. Any other tokenizer, or one that fails a probe, encodes whole texts.
     """
     tokenizer = Tokenizer.from_buffer(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    memo = _WordMemo(tokenizer)
-    if getattr(tokenizer.model, "end_of_word_suffix", None):
-        letters = "".join(_ONLY_LETTERS.findall("".join(map(chr, range(256)))))
-        endings = (f"Café{mark} word{mark}{mark}" for mark in string.printable)
-        probe = " ".join([letters, *letters, *endings, "it's 2024"]).encode()
-        if memo.encode_by_word(probe) == memo.encode_whole(probe):
-            return memo.encode_by_word
-    return memo.encode_whole
-
-
-class _WordMemo(dict):
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._case_matters = [_COMBINING_MARK, *(each.content.encode().lower() for each in added)]
-
-    def encode_whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return packed_ids(encoding.ids)
-
-    def encode_by_word(self, text: bytes) -> bytes:
-        lowered = text.lower()
-        if any(marker in lowered for marker in self._case_matters):
-            return b"".join(map(self.encode_whole, text.split()))
-        return b"".join(map(self.__getitem__, lowered.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        is_ascii = stem.isalpha()
-        if not (is_ascii or _ONLY_LETTERS.fullmatch(stem.decode(errors="replace"))):
-            ids = self.encode_whole(word)
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            # A run of letters is one pre-token, so it can go straight to the merges.
-            shown = word.decode()
-            if not is_ascii:
-                shown = shown.lower().encode().decode("latin-1").translate(_SHOWN_BYTES)
-            ids = packed_ids([token.id for token in self._merge(shown)])
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+    by_word, whole = partial(_encode_by_word, tokenizer), partial(_encode_whole, tokenizer)
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return whole
+    letters = re.findall(_LETTER, "".join(map(chr, range(256))))
+    endings = (f"Café{mark} word{mark}{mark}" for mark in string.printable)
+    probe = pa.array(["".join(letters), *letters, *endings, "it's 2024"])
+    return by_word if by_word(probe).equals(whole(probe)) else whole
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
+    decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids for text in decoded)
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
+    """A plain word's letters go straight to the merges; all else goes through the whole tokenizer."""
+
+    def encode_words(words: pa.Array) -> pa.BinaryArray:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        merged = _once_each(pc.utf8_lower(letters.fill_null("")), partial(_merge, tokenizer))
+        rest = _once_each(pc.coalesce(marks, words), partial(_encode_whole, tokenizer))
+        return pc.binary_join_element_wise(merged, rest, b"")
+
+    words = Words(texts)
+    return pc.binary_join(as_lists(_once_each(words.values, encode_words), words.bounds), b"")
+
+
+def _merge(tokenizer: Tokenizer, pre_tokens: pa.Array) -> pa.BinaryArray:
+    joined = b" ".join(pre_tokens.cast(pa.binary()).to_pylist())
+    shown = joined.decode("latin-1").translate(_SHOWN_BYTES).split(_SHOWN_BYTES[ord(" ")])
+    return _packed([token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, shown))
+
+
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
+
+
+def _packed(encoded: Iterable[list[int]]) -> pa.BinaryArray:
+    ids, bounds = array("I"), array("q", [0])
+    for own in encoded:
+        ids.fromlist(own)
+        bounds.append(len(ids))
+    return as_blobs(np.array(ids, ID_TYPE), np.array(bounds))

@@ -23,7 +23,7 @@ class Words:
         pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
         is_word = pc.binary_length(pieces.values).to_numpy() > 0
         bounds = pieces.offsets.to_numpy()
-        self.values = pieces.values.filter(is_word)
+        self.values = pieces.values if is_word.all() else pieces.values.filter(is_word)
         self.bounds = bounds - np.searchsorted(np.flatnonzero(~is_word), bounds)
         self.counts = np.diff(self.bounds)
 

@@ -5,6 +5,7 @@ import random
 import string
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,8 +51,9 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(name):
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     encode, plain = text_encoder(tokenizer_file(name).read_bytes()), plain_encoder(tokenizer_file(name))
     chance = random.Random(1)
-    for text in ("".join(chance.choices(parts, k=chance.randint(0, 7))) for _ in range(20_000)):
-        assert encode(text.encode()) == packed_ids(plain(text)), repr(text)
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 7))) for _ in range(20_000)]
+    for batch in (texts, [""], ["word"], ["7"]):
+        assert encode(pa.array(batch)).to_pylist() == [packed_ids(plain(text)) for text in batch]
 
 
 @pytest.mark.parametrize(("capacity", "loads"), [(16, [14, 16]), (15, [8, 11, 11])])
