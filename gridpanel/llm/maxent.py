@@ -53,8 +53,8 @@ class ClassPredictor:
 
     def __init__(self, settings: MaxentSettings, class_shares: np.ndarray, state: np.ndarray):
         self._settings = settings
-        self._flat_weights, self._seen = np.split(state, [_BRANCHES << settings.table_bits])
-        self._weights = self._flat_weights.reshape(-1, _BRANCHES)
+        weights, self._seen = np.split(state, [_BRANCHES << settings.table_bits])
+        self._weights = weights.reshape(-1, _BRANCHES)
         self._branch_shares = []
         for level in range(settings.class_levels):
             shares = class_shares.reshape(_BRANCHES**level, _BRANCHES, -1).sum(axis=2)
@@ -92,11 +92,12 @@ class ClassPredictor:
             gradient = factors * shares
             gradient /= -norm[:, None]
             gradient.ravel()[taken] += 1
-            touched = rows.ravel()
-            np.add.at(self._seen, touched, np.float32(1))
-            steps = settings.learning_rate / (settings.prior_tokens + self._seen[rows])
-            for branch, slopes in enumerate(np.ascontiguousarray(gradient.T)):
-                np.add.at(self._weights[:, branch], touched, (steps * slopes).ravel())
+            by_branch = np.ascontiguousarray(gradient.T)
+            for touched in rows:
+                np.add.at(self._seen, touched, np.float32(1))
+                steps = settings.learning_rate / (settings.prior_tokens + self._seen.take(touched))
+                for weights, changes in zip(self._weights.T, by_branch * steps):
+                    np.add.at(weights, touched, changes)
 
     def _decisions(
         self, contexts: np.ndarray, classes: np.ndarray
