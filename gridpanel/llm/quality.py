@@ -1,14 +1,14 @@
 """Quality rules: how far a document's make-up lies from that of ordinary text in any language.
 
 A document has two histograms, of character classes and of common words. Each is compared with
-every language's reference by Jensen-Shannon distance. A short text differs by chance alone, so
+a language's reference by Jensen-Shannon distance. A short text differs by chance alone, so
 the allowed distance grows as the sample shrinks. Only built-in Spark functions touch the rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,8 @@ _SYMBOLS = "#*$%&|<>"
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:", "!?", _SYMBOLS)
 
 # A language's common words are sought among its short words without capitals.
-_FUNCTION_WORD = r"(?:^|[\x20\x09-\x0D])([a-z\p{Ll}\p{Lo}\p{M}]{1,6}+)(?![^\x20\x09-\x0D])"
+_FUNCTION_WORD = r"\A[\p{Ll}\p{Lo}\p{M}]+\z"
+_LONGEST_FUNCTION_WORD = 5
 
 # References travel with the plan, so only this many labels, the most frequent, can have one.
 _MOST_LANGUAGES = 1000
@@ -73,9 +74,10 @@ def judge_quality(
     """Counts, distances and the verdict ``kept`` for every row of ``(doc_id, text, lang)``.
 
     ``base_failed`` marks a text with too few words, or with too many in repeated three-word
-    windows. Any other is kept if both distances to some reference, ``nearest_lang``, are within
-    their limits, so a wrong or null ``lang`` does no harm. A text labelled with a language that
-    has no reference is not judged by distance. Without ``references``, they are learned here.
+    windows. Any other is kept if both distances to ``reference_lang`` are within their limits.
+    That is its own language or, failing that, the nearest, so a wrong or null ``lang`` does no
+    harm. A text labelled with a language that has no reference is not judged by distance.
+    Without ``references``, they are learned from these documents.
 
     A null text is empty and fails. Each row is judged whole and on its own, whether its id is
     null or repeated. Equally near references go by name. Other columns are not read, and an
@@ -85,13 +87,19 @@ def judge_quality(
         measured, references = _measure_and_learn(docs, rules)
     else:
         measured = _measure(docs, [each.words for each in references], rules)
+    listed = _as_literal(references)
     is_judged = F.col("lang").isNull() | F.col("lang").isin([each.lang for each in references])
-    diverges = F.coalesce(is_judged & (F.col("nearest.excess") > 1), F.lit(False))
-    return _with_nearest(measured, references, rules).select(
+    nearest = let(
+        _nearest(F.filter(listed, lambda each: each.lang == F.col("lang")), rules),
+        lambda own: F.when(own.excess <= 1, own).otherwise(_nearest(listed, rules)),
+    )
+    compared = computed_once(measured, "nearest", F.when(is_judged & ~F.col("base_failed"), nearest))
+    diverges = F.coalesce(F.col("nearest.excess") > 1, F.lit(False))
+    return compared.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         "base_failed",
         (~F.col("base_failed") & ~diverges).alias("kept"),
-        F.col("nearest.lang").alias("nearest_lang"),
+        F.col("nearest.lang").alias("reference_lang"),
         "nearest.class_distance",
         "nearest.word_distance",
     )
@@ -118,32 +126,33 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 
 def _measure_and_learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, list[Reference]]:
-    """Average each language's histograms, then again without the documents far from that mean."""
+    """Average each language's histograms, leaving out documents with unusual characters."""
     common = _common_words(docs, rules)
     measured = _measure(docs, list(common.values()), rules)
     # Copies count once, so that one text cannot become its language's norm.
     usable = measured.where(~F.col("base_failed") & F.col("lang").isin(list(common)))
     distinct = usable.drop("doc_id").distinct()
-    rough = _mean_histograms(distinct, common, rules)
-    typical = _with_nearest(distinct, rough, rules).where("nearest.excess <= 1")
-    refined = {each.lang: each for each in _mean_histograms(typical, common, rules)}
-    return measured, [refined.get(each.lang, each) for each in rough]
+    rough = _as_literal(_mean_histograms(distinct, dict.fromkeys(common, []), rules))
+    own = F.get(F.filter(rough, lambda each: each.lang == F.col("lang")), 0).class_shares
+    is_typical = jensen_shannon_distance(F.col("class_shares"), own) <= rules.max_class_distance
+    return measured, _mean_histograms(distinct.where(is_typical), common, rules)
 
 
 def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
     """For each language with enough documents, the short words that most of them use."""
     labelled = docs.select(F.col("lang").cast("string"), *id_and_text()).where("lang IS NOT NULL")
-    used = F.array_distinct(F.regexp_extract_all("text", F.lit(_FUNCTION_WORD), 1))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    # Every document also uses the empty word, which so comes first and counts the documents.
+    # Every document has the empty word once, which so counts the documents.
+    is_empty = F.col("word") == ""
+    by_use = Window.partitionBy("lang").orderBy(is_empty.desc(), F.desc("count"), "word")
     lists = (
-        labelled.select("lang", F.explode(F.array_append(used, "")).alias("word"))
+        labelled.select("lang", F.explode(F.array_append(_words("text"), "")).alias("word"))
+        .where(F.length("word") <= _LONGEST_FUNCTION_WORD)
         .groupBy("lang", "word")
-        .count()
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= rules.common_words + 1)
+        .agg(F.when(is_empty | F.col("word").rlike(_FUNCTION_WORD), F.count("*")).alias("count"))
+        .withColumn("rank", F.row_number().over(by_use))
+        .where(F.col("count").isNotNull() & (F.col("rank") <= rules.common_words + 1))
         .groupBy("lang")
-        .agg(F.max("count").alias("documents"), F.collect_list("word").alias("words"))
+        .agg(F.min_by("count", "word").alias("documents"), F.collect_list("word").alias("words"))
         .where(F.col("documents") >= rules.min_reference_documents)
         .orderBy(F.desc("documents"), "lang")
     )
@@ -155,8 +164,8 @@ def _mean_histograms(
 ) -> list[Reference]:
     own_words = constant(common, "map<string, array<string>>")[F.col("lang")]
     shares = F.posexplode(F.concat(_word_shares(own_words), "class_shares")).alias("bin", "share")
-    # Decimal sums do not depend on the order of the rows.
-    mean = F.avg(F.col("share").cast("decimal(10, 9)")).cast("double")
+    # Sums of whole millionths do not depend on the order of the rows.
+    mean = F.sum(F.rint(F.col("share") * 1e6).cast("long")) / 1e6 / F.count("*")
     means = (
         measured.select("lang", shares)
         .groupBy("lang", "bin")
@@ -172,10 +181,12 @@ def _mean_histograms(
     return references
 
 
-def _with_nearest(
-    measured: DataFrame, references: Sequence[Reference], rules: QualityRules
-) -> DataFrame:
-    """Add ``nearest``, whose ``excess`` is the greater of the two distances over its limit."""
+def _as_literal(references: Sequence[Reference]) -> Column:
+    return constant(list(map(asdict, references)), _REFERENCES)
+
+
+def _nearest(references: Column, rules: QualityRules) -> Column:
+    """The comparison with the least ``excess``, the greater of the two distances over its limit."""
 
     def limit(distance: float, shares: Column) -> Column:
         # Characters within a word are not independent, so words are the sample for both tests.
@@ -198,8 +209,7 @@ def _with_nearest(
         by_word = jensen_shannon_distance(_word_shares(reference.words), reference.word_shares)
         return let(F.array(by_class, by_word), outcome)
 
-    outcomes = F.transform(constant(list(map(asdict, references)), _REFERENCES), compared)
-    return computed_once(measured, "nearest", F.when(F.col("n_words") > 0, F.array_min(outcomes)))
+    return F.array_min(F.transform(references, compared))
 
 
 def _word_shares(words: Column) -> Column:
@@ -223,14 +233,15 @@ def _measure(docs: DataFrame, word_lists: list[Sequence[str]], rules: QualityRul
         "doc_id",
         "lang",
         F.length("text").alias("n_chars"),
-        F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"),
+        _words("text").alias("words"),
         F.regexp_replace("text", _ORDINARY, "").alias("marked"),
         let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))).alias("n_dup_lines"),
     )
-    ordered = split.withColumns(
+    hashed = split.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    ordered = hashed.withColumns(
         {
             "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
-            "windows": _windows_by_hash(F.col("words")),
+            "windows": _windows_by_hash(F.col("hashes")),
             "common": F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))),
         }
     )
@@ -251,6 +262,11 @@ def _measure(docs: DataFrame, word_lists: list[Sequence[str]], rules: QualityRul
     return materialize(counted).withColumn("base_failed", is_short | is_repetitive)
 
 
+def _words(column: str) -> Column:
+    """Splitting at a single character is cheaper than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(column, r"[\x09-\x0D]", " "), " "), "")
+
+
 def _count_of(characters: str) -> Column:
     return F.length(F.regexp_replace("marked", f"[^{characters}]+", ""))
 
@@ -274,24 +290,28 @@ def _run_lengths(ordered: Column) -> Column:
     )
 
 
-def _windows_by_hash(words: Column) -> Column:
+def _windows_by_hash(hashes: Column) -> Column:
     """The three-word windows as sorted numbers: a hash in the high half, the start in the low."""
-    keys = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda at: F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32) + at,
-    )
-    return F.when(F.size(words) >= 3, F.sort_array(keys)).otherwise(F.array())
+
+    def key(at: Column) -> Column:
+        first, second = F.shiftright(hashes[at], 32), F.shiftright(hashes[at + 1], 16)
+        return F.shiftleft(first.bitwiseXOR(second).bitwiseXOR(hashes[at + 2]), 32).bitwiseOR(at)
+
+    keys = F.transform(F.sequence(F.lit(0).cast("long"), F.size(hashes) - 3), key)
+    return F.when(F.size(hashes) >= 3, F.sort_array(keys)).otherwise(F.array())
 
 
 def _words_in_repeats(words: Column, windows: Column) -> Column:
     """Only the windows whose hash recurs are spelled out, sorted and compared."""
 
-    def recurring(ordered: Column, identity) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, i: (identity(item) == identity(F.get(ordered, i - 1)))
-            | (identity(item) == identity(F.get(ordered, i + 1))),
-        )
+    def recurring(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+        def with_successors(firsts: Column) -> Column:
+            places = F.array_union(firsts, F.transform(firsts, lambda i: i + 1))
+            return F.transform(places, lambda i: ordered[i])
+
+        pairs = F.when(F.size(ordered) > 1, F.sequence(F.lit(0), F.size(ordered) - 2))
+        firsts = F.filter(pairs.otherwise(F.array()), lambda i: alike(ordered[i], ordered[i + 1]))
+        return let(firsts, with_successors)
 
     def spelled_out(at: Column) -> Column:
         text = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
@@ -302,9 +322,9 @@ def _words_in_repeats(words: Column, windows: Column) -> Column:
         return total(steps)
 
     suspects = F.transform(
-        recurring(windows, lambda key: F.shiftright(key, 32)),
+        recurring(windows, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0),
         lambda key: key.bitwiseAND(0x7FFFFFFF).cast("int"),
     )
     by_text = F.sort_array(F.transform(suspects, spelled_out))
-    repeats = let(by_text, lambda ordered: recurring(ordered, lambda window: window.text))
+    repeats = let(by_text, lambda ordered: recurring(ordered, lambda a, b: a.text == b.text))
     return let(F.sort_array(repeats["start"]), covered)

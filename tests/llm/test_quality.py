@@ -48,7 +48,7 @@ def test_documents_are_held_against_the_nearest_language(spark):
     docs = documents(spark, [(doc_id, *case) for doc_id, case in enumerate(cases)])
     rows = sorted(judge_quality(docs, references=references).collect())
     assert [row.kept for row in rows] == list(cases.values())
-    assert [row.nearest_lang for row in rows[:3]] == ["en", "de", "en"]
+    assert [row.reference_lang for row in rows[:3]] == ["en", "de", "en"]
 
 
 def test_known_distances(spark):
