@@ -27,10 +27,10 @@ _LARGEST_WEIGHT_SUM = 30
 class MaxentSettings:
     """The shape of the model and the course of its training."""
 
-    # Each feature joins the tokens at these distances: the bigram, the trigram and two skips.
-    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    # Each feature joins the tokens at these distances: the bigram, the trigram and a skip.
+    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     class_levels: int = 3
-    table_bits: int = 18
+    table_bits: int = 17
     # Tasks know the counts of this many frequent words. Rarer ones share the last class.
     shortlist_words: int = 1 << 19
     # Training reads each document once, and averages the tasks' weights this many times.

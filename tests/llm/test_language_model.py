@@ -40,13 +40,13 @@ def test_without_training_every_text_is_certain(spark):
 
 def test_a_skip_feature_learns_what_no_neighbour_shows_and_chances_sum_to_one():
     chance = random.Random(4)
-    texts = [[first, *chance.choices(range(16), k=2), first] for first in [*range(16)] * 2000]
-    tokens, position = np.ravel(texts), np.tile(range(4), len(texts))
+    texts = [[first, chance.randrange(16), first] for first in [*range(16)] * 2000]
+    tokens, position = np.ravel(texts), np.tile(range(3), len(texts))
     shares = np.bincount(np.arange(16) * 4, minlength=SMALL.class_count) / 16
     predictor = ClassPredictor(SMALL, shares, SMALL.initial_state())
     contexts = predictor.contexts(tokens + 1, position)
     predictor.learn(contexts, tokens * 4)
     chances = 10 ** predictor.log10_gains(contexts, tokens * 4) / 16
-    assert chances[position == 3].mean() > 0.5 and chances[position == 1].mean() < 0.08
+    assert chances[position == 2].mean() > 0.5 and chances[position == 1].mean() < 0.08
     outcomes = (predictor.log10_gains(contexts[:, :50], np.full(50, each * 4)) for each in range(16))
     assert sum(10**gains / 16 for gains in outcomes) == pytest.approx(np.ones(50), rel=1e-5)
