@@ -20,6 +20,7 @@ from gridpanel.storage.scratch import Lookup, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_COLUMNS = ("n", *QUARTILES, "whisker_low", "whisker_high", "outlier_count")
+_PROFILE_COLUMNS = ("n", "missing_count", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 # A sketch's quantile is within one part in this many of its rank. Brackets reach so far to either
 # side of a quartile, as shares of the values; the last takes them all.
@@ -103,7 +104,7 @@ def profile_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         names.join(moments, "column_no", "left")
         .join(quartiles, "column_no", "left")
         .fillna(0, ["n", "missing_count"])
-        .select("column_name", "n", "missing_count", "mean", "std", "min_value", *QUARTILES, "max_value")
+        .select("column_name", *_PROFILE_COLUMNS)
     )
 
 

@@ -34,7 +34,7 @@ def interval_panel(
     """Each interval's mean price, demand and supply, the day's weather, and the outages then open.
 
     An outage is open after its start, up to and including its end. Outages are never paired with
-    intervals: each adds a step up and a step down to a running count. Written as ``interval_panel``.
+    intervals: each adds a step up and a step down to a running count. Writes ``interval_panel``.
     """
     steps, weather = concurrently(
         spark,

@@ -95,7 +95,8 @@ def learned_substation_match(
     stations = read_stations(spark, data_dir)
     likely = materialize(likely_pairs(codes, stations))
     examples = training_pairs(likely, checked.where("NOT is_holdout"), stations)
-    weights = read_weights(out.write("match_model", weights_table(spark, fit_match_model(examples))))
+    model = weights_table(spark, fit_match_model(examples))
+    weights = read_weights(out.write("match_model", model))
     chosen = materialize(choose_stations(contending_pairs(likely, stations, weights), weights))
     accuracy = out.write("holdout_accuracy", _accuracy(chosen, checked.where("is_holdout")))
     logger.info("on held-out substation codes: %s", accuracy.first().asDict())
@@ -106,8 +107,8 @@ def likely_pairs(codes: DataFrame, stations: NameIndex) -> DataFrame:
     """The ``FEATURES`` of each code with its most similar station and all that start like it."""
     codes = codes.select("substationid")
     initials = Lookup(stations.candidates.withColumn("initial", _stem("station_name").substr(1, 1)))
-    lettered = codes.withColumn("initial", _stem("substationid").substr(1, 1)).where("initial != ''")
-    alike = lettered.join(initials.join_side, "initial")
+    lettered = codes.withColumn("initial", _stem("substationid").substr(1, 1))
+    alike = lettered.where("initial != ''").join(initials.join_side, "initial")
     return _described(alike, stations.best_matches(codes, "substationid"))
 
 
@@ -130,7 +131,8 @@ def contending_pairs(
     """
     longest = stations.candidates.select(F.max(F.length(_stem("station_name")))).first()[0]
     greatest = dict.fromkeys(_ORDER_FEATURES, 1.0) | {"name_length": math.log1p(longest or 0)}
-    for_free = weights[INTERCEPT] + sum(max(weights.get(f, 0) * top, 0) for f, top in greatest.items())
+    gains = (max(weights.get(name, 0) * value, 0) for name, value in greatest.items())
+    for_free = weights[INTERCEPT] + sum(gains)
     per_point = max(weights.get("similarity", 0.0), 0.0) / 100
     open_codes = (
         likely.groupBy("substationid")

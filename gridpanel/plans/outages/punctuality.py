@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.functions.times import minutes_between, month_label, seconds_between
@@ -29,7 +29,8 @@ def outage_plan_vs_actual(
     its planned nor its actual times are missing or reversed. Quantiles are exact, in minutes.
     """
     versions = cleaned_outages(read_table(spark, data_dir, "outage_detail"), period, _OTHER_TIMES)
-    latest = versions.groupBy(*_RECORD).agg(F.max(F.struct(*_OTHER_TIMES, "endtime")).alias("times"))
+    times = F.struct(*_OTHER_TIMES, "endtime")
+    latest = versions.groupBy(*_RECORD).agg(F.max(times).alias("times"))
     records, stations = concurrently(
         spark,
         lambda: materialize(latest.select("substationid", "starttime", "times.*")),
@@ -43,14 +44,14 @@ def compare_times(records: DataFrame) -> DataFrame:
     """The comparison for records with a region, a month and their four times."""
     is_compared = F.expr("endtime >= starttime AND actual_endtime >= actual_starttime")
 
-    def total_minutes(start: str, end: str, name: str):
-        return (F.zeroifnull(F.sum(F.when(is_compared, seconds_between(start, end)))) / 60).alias(name)
+    def total_minutes(start: str, end: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(is_compared, seconds_between(start, end)))) / 60
 
     totals = records.groupBy(*_KEYS).agg(
         F.count("*").alias("record_count"),
         F.count_if(is_compared).alias("compared_count"),
-        total_minutes("starttime", "endtime", "planned_minutes"),
-        total_minutes("actual_starttime", "actual_endtime", "actual_minutes"),
+        total_minutes("starttime", "endtime").alias("planned_minutes"),
+        total_minutes("actual_starttime", "actual_endtime").alias("actual_minutes"),
     )
     delays = {
         "start_delay": minutes_between("starttime", "actual_starttime"),
@@ -59,7 +60,5 @@ def compare_times(records: DataFrame) -> DataFrame:
     values = stack_columns(records.where(is_compared).withColumns(delays), _KEYS, list(delays))
     quantiles = exact_quantiles(values, [*_KEYS, "measure"], "value", {"median": 0.5, "p90": 0.9})
     wanted = (("median", "start_delay"), ("median", "overrun"), ("p90", "overrun"))
-    usual = quantiles.groupBy(*_KEYS).agg(
-        *(F.expr(f"max({level}) FILTER (WHERE measure = '{of}') AS {level}_{of}") for level, of in wanted)
-    )
-    return totals.join(usual, _KEYS, "left")
+    picks = (f"max({q}) FILTER (WHERE measure = '{name}') AS {q}_{name}" for q, name in wanted)
+    return totals.join(quantiles.groupBy(*_KEYS).agg(*map(F.expr, picks)), _KEYS, "left")

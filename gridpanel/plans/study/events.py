@@ -24,7 +24,7 @@ def weather_event_study(
     extremes: Extremes = STUDY_EXTREMES,
     days_around: int = 3,
 ) -> DataFrame:
-    """Trace each region's outages, price and demand around the onsets of heatwaves and heavy rain."""
+    """Trace each region's outages, price and demand as heatwaves and heavy rain set in."""
     panel = read_study_panel(spark, data_dir, period, (*RAIN_AND_HEAT, *TRACED_MEASURES))
     return around_onsets(materialize(with_flags(panel, extremes)), days_around)
 
@@ -37,10 +37,11 @@ def around_onsets(flagged: DataFrame, days_around: int) -> DataFrame:
     that have both, and only those are in the two means.
     """
     kinds = ", ".join(f"'{kind}', {kind}_flag" for kind in EVENT_KINDS)
-    marks = flagged.selectExpr(*DAY_KEYS, f"stack({len(EVENT_KINDS)}, {kinds}) AS (event_kind, is_set)")
+    marks = f"stack({len(EVENT_KINDS)}, {kinds}) AS (event_kind, is_set)"
     previous = "lag(obs_date) OVER (PARTITION BY regionid, event_kind ORDER BY obs_date)"
     days = (
-        marks.where("is_set")
+        flagged.selectExpr(*DAY_KEYS, marks)
+        .where("is_set")
         .withColumn("continues", F.expr(f"{previous} <=> obs_date - 1"))
         .where("NOT continues")
         .withColumn("day_offset", F.explode(F.sequence(F.lit(-days_around), F.lit(days_around))))

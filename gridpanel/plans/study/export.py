@@ -70,8 +70,8 @@ def export_study_tables(
             tables[f"{dataset.table}_daily"].withColumnsRenamed(panel_names(dataset))
             for dataset in _MERGED_TABLES
         )
-        panel = outer_panel([tables["regional_weather"], tables["outages_daily"], *markets], DAY_KEYS)
-        tables["master_panel"] = out.write_csv("master_panel", panel)
+        daily = [tables["regional_weather"], tables["outages_daily"], *markets]
+        tables["master_panel"] = out.write_csv("master_panel", outer_panel(daily, DAY_KEYS))
         flagged = with_flags(tables["master_panel"].where(period.holds_date("obs_date")), extremes)
         tables["flagged_panel"] = out.write_csv("flagged_panel", flagged, ["regionid", "obs_date"])
     return control_totals(tables)
@@ -82,13 +82,15 @@ def control_totals(tables: Tables) -> DataFrame:
 
     The sum is of numbers' sizes, texts' bytes, trues, and dates' and times' seconds since 1970.
     """
+    keys = ["table_name", "place"]
 
     def amounts(name: str, table: DataFrame) -> DataFrame:
-        cells = (_CONTROL_AMOUNTS.get(kind, "abs(double({}))").format(c) for c, kind in table.dtypes)
-        row = ", ".join(f"double({cell})" for cell in cells)
-        return table.selectExpr(f"'{name}' AS table_name", f"posexplode(array({row})) AS (place, amount)")
+        row = (
+            F.expr(_CONTROL_AMOUNTS.get(kind, "abs(double({}))").format(column)).cast("double")
+            for column, kind in table.dtypes
+        )
+        return table.select(F.lit(name), F.posexplode(F.array(*row))).toDF(*keys, "amount")
 
-    keys = ["table_name", "place"]
     sums = (
         union_by_name(amounts(*each) for each in tables.items())
         .groupBy(*keys)
@@ -98,8 +100,11 @@ def control_totals(tables: Tables) -> DataFrame:
             F.expr("sum(amount) AS control_total"),
         )
     )
-    listed = ((name, *column) for name, table in tables.items() for column in enumerate(table.columns))
-    columns = literal_table(sums.sparkSession, listed, "table_name string, place int, column_name string")
+    columns = literal_table(
+        sums.sparkSession,
+        ((name, *column) for name, table in tables.items() for column in enumerate(table.columns)),
+        "table_name string, place int, column_name string",
+    )
     return columns.join(sums, keys, "left").drop("place").fillna(0)
 
 
@@ -116,7 +121,9 @@ def _export_market(
     }
 
 
-def _export_weather(spark: SparkSession, data_dir: str, out: OutputFolder, period: Period) -> Tables:
+def _export_weather(
+    spark: SparkSession, data_dir: str, out: OutputFolder, period: Period
+) -> Tables:
     observations = materialize(parse_weather_files(read_lines(spark, data_dir, WEATHER_FILES)))
     out.report("dropped_cities", rejected_cities(observations))
     regions = read_table(spark, data_dir, "market_regions")
@@ -128,7 +135,9 @@ def _export_weather(spark: SparkSession, data_dir: str, out: OutputFolder, perio
     }
 
 
-def _export_outages(spark: SparkSession, data_dir: str, out: OutputFolder, period: Period) -> Tables:
+def _export_outages(
+    spark: SparkSession, data_dir: str, out: OutputFolder, period: Period
+) -> Tables:
     records = parse_outage_reports(read_lines(spark, data_dir, TOP_LEVEL_FILES))
     outages = materialize(cleaned_outages(records, period))
     mapping = Lookup(map_substations(outages, read_stations(spark, data_dir)))

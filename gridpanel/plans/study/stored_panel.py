@@ -91,7 +91,8 @@ def analyse_panel(
         numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
         row_key = F.concat_ws("|", *(F.col(column).cast("string") for column in analysis.key))
         statistics = [column for column in numeric if column not in analysis.key]
-        return stack_columns(table.withColumn("row_key", row_key), ["row_key"], statistics).selectExpr(
+        stacked = stack_columns(table.withColumn("row_key", row_key), ["row_key"], statistics)
+        return stacked.selectExpr(
             f"'{name}' AS analysis", "row_key", "measure AS statistic", "value AS stat_value"
         )
 

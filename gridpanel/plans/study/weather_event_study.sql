@@ -1,6 +1,8 @@
 -- uses: extreme_weather_flags, study_panel
 WITH marks AS (
-    SELECT regionid, obs_date, 'heatwave' AS event_kind FROM extreme_weather_flags WHERE heatwave_flag
+    SELECT regionid, obs_date, 'heatwave' AS event_kind
+    FROM extreme_weather_flags
+    WHERE heatwave_flag
     UNION ALL
     SELECT regionid, obs_date, 'heavy_rain' FROM extreme_weather_flags WHERE heavy_rain_flag
 ),

@@ -42,7 +42,8 @@ def read_hidden_files(folder: Location, sizes: Mapping[str, int]) -> DataFrame:
 def _read_splits(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
     file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
     for split in (split for batch in batches for split in batch.to_pylist()):
-        with io.BufferedReader(file_system.open_input_file(f"{folder}/{split['file_path']}")) as file:
+        path = f"{folder}/{split['file_path']}"
+        with io.BufferedReader(file_system.open_input_file(path)) as file:
             lines = list(_lines_starting_in(file, split["start"], split["end"]))
         if lines:
             paths, starts = [split["file_path"]] * len(lines), [split["start"]] * len(lines)

@@ -65,11 +65,11 @@ def scan_raw_files(
     text = _split_lines(folder, patterns)
     runs = text.withColumns({"serial": F.monotonically_increasing_id(), "line_count": F.lit(1)})
     if numbered is not None:
-        own = (F.when(numbered, F.col(name)).alias(f"own_{name}") for name in ("serial", "line_text"))
         runs = (
-            runs.groupBy(*_SPLIT, *own)
+            runs.withColumn("own_serial", F.when(numbered, F.col("serial")))
+            .withColumn("line_text", F.when(numbered, F.col("line_text")))
+            .groupBy(*_SPLIT, "own_serial", "line_text")
             .agg(F.max("serial").alias("serial"), F.count("*").alias("line_count"))
-            .withColumnRenamed("own_line_text", "line_text")
         )
     runs = materialize(runs)
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split_start"))

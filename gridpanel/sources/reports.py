@@ -165,7 +165,7 @@ def read_market_days(lines: DataFrame, dataset: MarketDataset) -> MarketReports:
     day = F.when(F.col("is_data"), day_of("settlementdate")).alias("obs_date")
     sums = materialize(
         parsed.groupBy("file_path", *_FINDINGS, "is_data", day, "regionid").agg(
-            *(F.expr(f"{total}({name}) AS {total}_{name}") for name in measures for total in _TOTALS)
+            *(F.expr(f"{total}({m}) AS {total}_{m}") for m in measures for total in _TOTALS)
         )
     )
     verdicts = _findings(sums).select("file_path", _verdict([dataset]).alias("verdict"))
@@ -228,8 +228,8 @@ def _verdicts(parsed: DataFrame, datasets: Sequence[MarketDataset]) -> DataFrame
         F.expr("count_if(is_data AND (settlementdate IS NULL OR regionid IS NULL)) AS keyless"),
         F.expr("max_by(declared_lines, line_no) <=> count(*) AS footer_ok"),
     )
-    judged = findings.withColumns({"dataset": top_folder("file_path"), "verdict": _verdict(datasets)})
-    return judged.selectExpr(
+    labels = {"dataset": top_folder("file_path"), "verdict": _verdict(datasets)}
+    return findings.withColumns(labels).selectExpr(
         "file_path",
         "dataset",
         "verdict",

@@ -34,7 +34,7 @@ def spark():
 def data_dir(request) -> str:
     """The sample data set that whole jobs are checked on."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sets", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample data sets", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--data-set", "sf0.01")))
 
 

@@ -121,7 +121,8 @@ def test_many_batches_leave_no_more_behind_than_a_few(spark, tmp_path):
 
     prices, heat = Location(spark, tmp_path / "prices"), Location(spark, tmp_path / "heat")
     scratch_before = shared_folder(spark).names()
-    follow_prices(one_per_batch("dispatch_price", [market(OLD, 1.0)] * 6), prices).awaitTermination()
+    records = one_per_batch("dispatch_price", [market(OLD, 1.0)] * 6)
+    follow_prices(records, prices).awaitTermination()
     readings = one_per_batch("weather_readings", [hot(1, day) for day in (3, 1, 2)])
     follow_readings(readings, heat).awaitTermination()
     assert_rows(daily_prices(prices), [(OLD, "R1", 6, 1, 1, 1)])

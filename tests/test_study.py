@@ -120,8 +120,9 @@ def test_exported_tables_hold_the_study_and_agree_with_their_totals(spark, data_
             "* EXCLUDE (file_path, line_no)"
         ),
         "flagged_panel": expected(loaded, "extreme_weather_flags"),
-        **{name: expected(data_dir, name) for name in (f"{d.table}_daily" for d in MARKET_DATASETS)},
     }
+    for name in (f"{dataset.table}_daily" for dataset in MARKET_DATASETS):
+        sources[name] = expected(data_dir, name)
     for name in ("weather_daily", "substation_region_mapping", "enrich_outages", "master_panel"):
         sources[name] = expected(loaded, name)
     for name, table in sources.items():
@@ -133,7 +134,8 @@ def test_exported_tables_hold_the_study_and_agree_with_their_totals(spark, data_
         assert_rows([row for row in totals if row[0] == name and row[1] in table.columns], wanted)
 
     assert len({row.table_name for row in totals}) == 13
-    assert len(list(out.glob("weather_daily/series=*"))) == len({*sources["weather_daily"].df().city})
+    cities = set(sources["weather_daily"].df().city)
+    assert len(list(out.glob("weather_daily/series=*"))) == len(cities)
     for name, order in {
         "summary_merged": ["regionid", "settlementdate"],
         "outages_daily": ["obs_date"],

@@ -121,11 +121,18 @@ ANSWERS = {
     ),
     "market_month_coverage": (
         "table_name = 'dispatch_price' AND month_label IN ('2020-01', '2020-02')",
-        [("dispatch_price", "R1", "2020-01", 5, 4, 4, 1), ("dispatch_price", "R1", "2020-02", 0, 0, 0, 0)],
+        [
+            ("dispatch_price", "R1", "2020-01", 5, 4, 4, 1),
+            ("dispatch_price", "R1", "2020-02", 0, 0, 0, 0),
+        ],
     ),
     "report_schema_drift": (
         "true",
-        [("TRADINGPRICE", *row) for row in (("RRP", 2, 0, 5, 7), ("ROP", 1, 1, 6, 6), ("NEW", 1, 1, 6, 6))],
+        [
+            ("TRADINGPRICE", "RRP", 2, 0, 5, 7),
+            ("TRADINGPRICE", "ROP", 1, 1, 6, 6),
+            ("TRADINGPRICE", "NEW", 1, 1, 6, 6),
+        ],
     ),
     "dispatch_trading_reconciliation": (
         "day(half_hour_end) < 4",
@@ -137,7 +144,10 @@ ANSWERS = {
         ],
     ),
     "price_demand_correlation": ("true", [("R1", "summer", 4, 27.5, 2.25, -1)]),
-    "outage_status_summary": ("true", [(2020, "OFF", "Ended", 3, 2, 420), (2020, None, None, 3, 2, 420)]),
+    "outage_status_summary": (
+        "true",
+        [(2020, "OFF", "Ended", 3, 2, 420), (2020, None, None, 3, 2, 420)],
+    ),
     "substation_weather_sensitivity": (
         "true",
         [
@@ -223,7 +233,8 @@ def test_the_outage_jobs_write_their_tables_in_order(spark, market, tmp_path, co
 
 def test_a_published_station_list_is_read_by_heading_and_in_file_order(spark, market, tmp_path):
     published = tmp_path / "list [2].csv"
-    lines = ["state,note,name", 'West,"a,\n""b""",Fern', "East,,", "", "East,, FERN", "East,x,Fern,y"]
+    lines = ["state,note,name", 'West,"a,\n""b""",Fern', "East,,", ""]
+    lines += ["East,, FERN", "East,x,Fern,y"]
     published.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     assert_rows(
         jobs.load_gazetteer(spark, market, str(tmp_path), str(published)),
