@@ -17,10 +17,14 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about so many bytes in ``text``. No row is ever cut."""
-    for batch in filter(len, batches):
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-        for start, end in pairwise(run_bounds(ends // slice_bytes)):
-            yield batch.slice(start, end - start)
+    for batch in batches:
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), slice_bytes)
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose sizes add up to about the limit."""
+    for start, end in pairwise(run_bounds(np.cumsum(sizes) // limit)):
+        yield batch.slice(start, end - start)
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:

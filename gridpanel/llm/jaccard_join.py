@@ -19,10 +19,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpanel.llm.arrays import as_lists, bounds_of, enumerate_stretches, run_bounds, text_slices
+from gridpanel.llm.arrays import (
+    as_lists,
+    bounds_of,
+    enumerate_stretches,
+    run_bounds,
+    slices,
+    text_slices,
+)
 from gridpanel.llm.components import components
 from gridpanel.llm.expressions import id_and_text
 from gridpanel.llm.occurrences import (
@@ -33,7 +40,7 @@ from gridpanel.llm.occurrences import (
 )
 from gridpanel.llm.selection import one_row_per_kept_id
 from gridpanel.llm.words import Words, scramble, window_hashes
-from gridpanel.storage.scratch import Lookup, materialize, self_contained
+from gridpanel.storage.scratch import Lookup, materialize, release_shuffles, self_contained
 
 # A large group's members are stored in pages of about so many tokens, each with its own union.
 PAGE_TOKENS = 50_000
@@ -42,6 +49,7 @@ PAGE_TOKENS = 50_000
 _GROUPING_KEYS = 2
 # In each order, a set is offered to this many of the groups just before it.
 _OPEN_GROUPS = 4
+_TOKENS_AT_ONCE = 200_000
 _SETS = "doc_id long, size long, tokens array<long>, keys array<long>"
 
 
@@ -62,11 +70,13 @@ def find_near_duplicates(
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
     rows = docs.select(*id_and_text()).where("doc_id IS NOT NULL")
-    sets = _shingle_sets(rows, _Shingler(shingle_words, min_percent))
+    parts = part_count(rows)
+    sets = _shingle_sets(rows, _Shingler(shingle_words, min_percent), parts)
     contenders = sets.where("size(keys) > 0")
     groups = Lookup(components(_grouping_links(contenders, min_percent)))
-    members = _with_root(contenders, groups, "doc_id", "group")
-    merged = Lookup(components(_links_between_groups(members, min_percent)))
+    release_shuffles(docs.sparkSession)
+    pages = _pages(_profiles(_with_root(contenders, groups, "doc_id", "group"), min_percent, parts))
+    merged = Lookup(components(_links_between_groups(pages, min_percent)))
     grouped = _with_root(sets.select("doc_id", "size"), groups, "doc_id", "group")
     return _with_root(grouped, merged, "group", "component_id").selectExpr(
         "doc_id", "size AS n_shingles", "component_id"
@@ -94,9 +104,9 @@ def _overlap(tokens: Column, other_tokens: Column) -> Column:
     return F.size(F.array_intersect(tokens, other_tokens))
 
 
-def _shingle_sets(rows: DataFrame, shingler: _Shingler) -> DataFrame:
+def _shingle_sets(rows: DataFrame, shingler: _Shingler, parts: int) -> DataFrame:
     """Every document's number of shingles, and the shingles themselves if it may have a link."""
-    shared = repeated_positions(rows, shingler.probes, np.uint32, part_count(rows), False)
+    shared = repeated_positions(rows, shingler.probes, np.uint32, parts, spare_first=False)
     counts = Lookup(shared.select("doc_id", F.size("positions").alias("shared")))
     counted = rows.join(counts.join_side, "doc_id", "left")
     sets = counted.mapInArrow(shingler.contenders, _SETS)
@@ -135,9 +145,8 @@ def _grouping_links(sets: DataFrame, percent: int) -> DataFrame:
     return columns.mapInArrow(join_groups, "doc_id long, leader long")
 
 
-def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
+def _links_between_groups(pages: DataFrame, percent: int) -> DataFrame:
     """The pairs of groups that have linked members. The smaller group's members are the queries."""
-    pages = _pages(_profiles(members, percent))
     queries = pages.selectExpr("`group` AS querying_group", "members AS queries")
 
     def finds_link(query: Column) -> Column:
@@ -157,27 +166,36 @@ def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _profiles(members: DataFrame, percent: int) -> DataFrame:
-    """Sets reduced to the tokens that another group has too, rarest first.
+def _profiles(members: DataFrame, percent: int, parts: int) -> DataFrame:
+    """Sets reduced to the tokens that another group may have too.
 
     No other token can count for a link between groups. A set with too few is dropped, and of a
     group's sets that are left with the same tokens, the smallest stands for all.
     """
-    held = members.select("set_no", "group", "size", F.explode("tokens").alias("token"))
-    holders = held.groupBy("token").agg(
-        F.expr("count(*) AS holders"), F.expr("min(`group`) < max(`group`) AS is_shared")
+    held = members.select("set_no", "group", "size", "tokens")
+    shared = repeated_positions(held, _held_tokens, np.uint32, parts, spare_first=False)
+    ample = (
+        shared.toDF("set_no", "positions")
+        .join(held.select("set_no", "size"), "set_no")
+        .where(100 * F.size("positions").cast("long") >= percent * F.col("size"))
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
     return (
-        held.join(Lookup(holders.where("is_shared").drop("is_shared")).join_side, "token")
-        .groupBy("set_no", "group", "size")
-        .agg(rarest_first.alias("tokens"), F.expr("count(*) AS shared"))
-        .where(100 * F.col("shared") >= percent * F.col("size"))
+        held.join(Lookup(ample.drop("size")).join_side, "set_no")
+        .withColumn("tokens", F.expr("transform(positions, at -> tokens[at])"))
         .groupBy("group", "tokens")
         .agg(F.min("size").alias("size"))
     )
 
 
+def _held_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
+    for batch in batches:
+        for sets in slices(batch, batch["size"].to_numpy(), _TOKENS_AT_ONCE):
+            row, position = enumerate_stretches(sets["size"].to_numpy())
+            tokens = sets["tokens"].flatten().to_numpy().view(np.uint64)
+            held = short_occurrences(tokens, sets["set_no"].to_numpy()[row], position)
+            yield held._replace(owner=sets["group"].to_numpy()[row])
+
+
 def _pages(profiles: DataFrame) -> DataFrame:
     """Each group's members and the union of their tokens, stored in pages of bounded size."""
     stored = materialize(profiles)
@@ -199,14 +217,20 @@ def _pages(profiles: DataFrame) -> DataFrame:
 def _probe_matrix(pages: DataFrame, percent: int) -> DataFrame:
     """``(querying_group, group)`` for the groups that share a token rare enough to start a link.
 
-    Two sets overlap in at most the tokens that remain from the first one they share. That gives
-    each token of a set a *reach*: the largest partner that could link if it were that token.
+    With tokens in order of rarity, two sets overlap in at most those that remain from the first
+    one they share. That gives each token of a set a *reach*: the largest partner that could link
+    if it were that token.
     """
-    matrix = (
+    held = (
         pages.select("group", "weight", F.inline("members"))
-        .select("group", "weight", "size", F.size("tokens"), F.posexplode("tokens"))
-        .toDF("group", "weight", "size", "shared", "rank", "token")
-        .withColumn("remaining", F.expr("bigint(shared - rank)"))
+        .withColumn("member", F.xxhash64("tokens"))
+        .select("group", "weight", "member", "size", F.explode("tokens").alias("token"))
+    )
+    holders = held.groupBy("token").agg(F.expr("count(*) AS holders"))
+    commonest_first = Window.partitionBy("group", "member").orderBy(F.desc("holders"), "token")
+    matrix = materialize(
+        held.join(holders.hint("merge"), "token")
+        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
         .where(100 * F.col("remaining") >= percent * F.col("size"))
         .withColumn("reach", F.expr(f"{100 + percent:d} * remaining DIV {percent:d} - size"))
         .groupBy("token", "group", "weight")
@@ -217,7 +241,8 @@ def _probe_matrix(pages: DataFrame, percent: int) -> DataFrame:
     probes = matrix.where("cell.reach >= cell.size").withColumnRenamed("cell", "probe")
     return (
         probes.join(matrix, "token")
-        .where("probe.group != cell.group AND cell.size <= probe.reach AND probe.size <= cell.reach")
+        .where("probe.group != cell.group")
+        .where("cell.size <= probe.reach AND probe.size <= cell.reach")
         .select(F.least("probe", "cell")["group"], F.greatest("probe", "cell")["group"])
         .toDF("querying_group", "group")
         .distinct()
@@ -237,12 +262,13 @@ class _Shingler:
         self.percent = percent
         self.cut = np.uint64(min(2**64 * (101 - percent) // 60, 2**64 - 1))
 
-    def probes(self, batch: pa.RecordBatch) -> Occurrences:
-        row, shingles = self._shingles(batch)
-        is_probe = shingles <= self.cut
-        row, probes = _distinct(row[is_probe], shingles[is_probe])
-        _, position = enumerate_stretches(np.bincount(row))
-        return short_occurrences(probes, batch["doc_id"].to_numpy()[row], position)
+    def probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
+        for batch in text_slices(batches):
+            row, shingles = self._shingles(batch)
+            is_probe = shingles <= self.cut
+            row, probes = _distinct(row[is_probe], shingles[is_probe])
+            _, position = enumerate_stretches(np.bincount(row))
+            yield short_occurrences(probes, batch["doc_id"].to_numpy()[row], position)
 
     def contenders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

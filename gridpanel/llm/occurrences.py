@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.arrays import as_blobs, as_lists, from_blobs, run_bounds, text_slices
+from gridpanel.llm.arrays import as_blobs, as_lists, from_blobs, run_bounds
 
 TEXT_BYTES_PER_PART = 12 << 20
 OCCURRENCES_PER_BLOCK = 500_000
 
-_PACKED = "part long, keys binary, doc_ids binary, positions binary"
+_PACKED = "part long, keys binary, doc_ids binary, positions binary, owners binary"
 _POSITIONS = "doc_id long, positions array<int>"
 
 
@@ -29,24 +29,27 @@ class Occurrences(NamedTuple):
     """Fingerprints at places in documents. Two are equal if both ``route`` and ``key`` are.
 
     ``route`` is a hash that chooses the part and is not sent along. As parts have a fixed size,
-    the chance that a ``key`` meets a false twin does not grow with the corpus.
+    the chance that a ``key`` meets a false twin does not grow with the corpus. Documents with the
+    same ``owner`` count as one.
     """
 
     route: np.ndarray
     key: np.ndarray
     doc_id: np.ndarray
     position: np.ndarray
+    owner: np.ndarray
 
     def select(self, rows: np.ndarray) -> Occurrences:
         return Occurrences(*(column[rows] for column in self))
 
 
-Fingerprinter = Callable[[pa.RecordBatch], Occurrences]
+Fingerprinter = Callable[[Iterator[pa.RecordBatch]], Iterable[Occurrences]]
 
 
 def short_occurrences(hashes: np.ndarray, doc_id: np.ndarray, position: np.ndarray) -> Occurrences:
     """Occurrences with 32-bit keys, of which about one in 5,000 is taken for a repeat in error."""
-    return Occurrences(hashes >> 32, hashes.astype(np.uint32), doc_id, position.astype(np.int32))
+    key = hashes.astype(np.uint32)
+    return Occurrences(hashes >> 32, key, doc_id, position.astype(np.int32), owner=doc_id)
 
 
 def part_count(docs: DataFrame) -> int:
@@ -57,20 +60,20 @@ def part_count(docs: DataFrame) -> int:
 def repeated_positions(
     docs: DataFrame, fingerprint: Fingerprinter, key_type: type, parts: int, spare_first: bool
 ) -> DataFrame:
-    """``(doc_id, positions)``, in order, of the fingerprints that another document has too.
+    """``(doc_id, positions)``, in order, of the fingerprints that another owner has too.
 
-    With ``spare_first`` the other document must have a smaller id. ``fingerprint`` is given
+    With ``spare_first`` the other owner must be a smaller one. ``fingerprint`` is given a task's
     batches of ``docs``. Documents without such a position get no row.
     """
     block_size = OCCURRENCES_PER_BLOCK
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(map(fingerprint, text_slices(batches)), block_size):
+        for block in _blocks(fingerprint(batches), block_size):
             first, repeats = _settle(block._replace(route=block.route % parts), spare_first)
             yield _packed(first)
             # A settled repeat only passes through, marked by its inverted position.
             route, no_key = repeats.doc_id % parts, np.zeros_like(repeats.key)
-            yield _packed(Occurrences(route, no_key, repeats.doc_id, ~repeats.position))
+            yield _packed(repeats._replace(route=route, key=no_key, position=~repeats.position))
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = []
@@ -88,14 +91,14 @@ def repeated_positions(
 
 
 def _settle(block: Occurrences, spare_first: bool) -> tuple[Occurrences, Occurrences]:
-    """The occurrences in each fingerprint's first document, and those known to be repeats."""
+    """The occurrences with each fingerprint's first owner, and those known to be repeats."""
     order = np.argsort(block.key)
-    doc_id = block.doc_id[order]
+    owner = block.owner[order]
     bounds = run_bounds(block.key[order], block.route[order])
 
     def is_extreme(extreme: np.ufunc) -> np.ndarray:
         flags = np.empty(len(order), bool)
-        flags[order] = doc_id == np.repeat(extreme.reduceat(doc_id, bounds[:-1]), np.diff(bounds))
+        flags[order] = owner == np.repeat(extreme.reduceat(owner, bounds[:-1]), np.diff(bounds))
         return flags
 
     is_first = is_extreme(np.minimum)
@@ -121,21 +124,23 @@ def _joined(pieces: list[Occurrences]) -> Occurrences:
 
 def _packed(block: Occurrences) -> pa.RecordBatch:
     narrow = block.route.astype(np.min_scalar_type(block.route.max(initial=0)))
-    route, *columns = block.select(np.argsort(narrow, kind="stable"))
+    route, key, doc_id, position, owner = block.select(np.argsort(narrow, kind="stable"))
     bounds = run_bounds(route)
-    blobs = [as_blobs(column, bounds) for column in columns]
-    return pa.record_batch(
-        [route[bounds[:-1]].astype(np.int64), *blobs], ["part", "keys", "doc_ids", "positions"]
-    )
+    # An owner is mostly the document itself, and zeros take no room once compressed.
+    columns = {"keys": key, "doc_ids": doc_id, "positions": position, "owners": owner ^ doc_id}
+    blobs = {name: as_blobs(column, bounds) for name, column in columns.items()}
+    return pa.record_batch({"part": route[bounds[:-1]].astype(np.int64), **blobs})
 
 
 def _unpacked(batch: pa.RecordBatch, key_type: type) -> Occurrences:
     counts = pc.binary_length(batch["positions"]).to_numpy() // 4
+    doc_id = from_blobs(batch["doc_ids"], np.int64)
     return Occurrences(
         np.repeat(batch["part"].to_numpy().astype(np.int32), counts),
         from_blobs(batch["keys"], key_type),
-        from_blobs(batch["doc_ids"], np.int64),
+        doc_id,
         from_blobs(batch["positions"], np.int32),
+        from_blobs(batch["owners"], np.int64) ^ doc_id,
     )
 
 

@@ -84,8 +84,32 @@ class _Cover:
         self.remainders = np.array(DIFFERENCE_COVERS[self.period])
         self.anchor = window - self.period + 1
 
-    def anchors(self, batch: pa.RecordBatch) -> Occurrences:
+    def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
         """Each document's anchors, numbered from 0."""
+        return map(self._anchors, text_slices(batches))
+
+    def extensions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
+        """The windows that hold an anchor from the runs of shared ones."""
+        return map(self._extensions, text_slices(batches))
+
+    def remove(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts without the runs of repeated windows."""
+        for batch in text_slices(batches):
+            words = Words(batch["text"])
+            row, first, last = _unnest_runs(batch)
+            stays = ~_covered(words, row, first, np.minimum(last + self.window, words.counts[row]))
+            kept_bounds = bounds_of(stays)[words.bounds]
+            kept = as_lists(words.values.filter(stays), kept_bounds)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_words": words.counts,
+                    "n_removed": words.counts - np.diff(kept_bounds),
+                    "kept_text": pc.binary_join(kept, " "),
+                }
+            )
+
+    def _anchors(self, batch: pa.RecordBatch) -> Occurrences:
         words = Words(batch["text"])
         places = np.where(words.counts >= self.window, words.counts - self.anchor + 1, 0)
         periods, rest = np.divmod(places, self.period)
@@ -95,39 +119,22 @@ class _Cover:
         hashes = window_hashes(words.hashes(), starts, self.anchor)
         return short_occurrences(hashes, batch["doc_id"].to_numpy()[row], number)
 
-    def extensions(self, batch: pa.RecordBatch) -> Occurrences:
-        """The windows that hold an anchor from the runs of shared ones."""
+    def _extensions(self, batch: pa.RecordBatch) -> Occurrences:
         words = Words(batch["text"])
         row, first, last = _unnest_runs(batch)
         begin = np.maximum(self._start_of(first) - (self.period - 1), 0)
         end = np.minimum(self._start_of(last), words.counts[row] - self.window) + 1
         starts = np.flatnonzero(_covered(words, row, begin, end))
         row = np.searchsorted(words.bounds, starts, "right") - 1
-        hashes = words.hashes()
+        hashes, doc_id = words.hashes(), batch["doc_id"].to_numpy()[row]
         return Occurrences(
             window_hashes(hashes, starts, self.window, family=0),
             window_hashes(hashes, starts, self.window, family=1),
-            batch["doc_id"].to_numpy()[row],
+            doc_id,
             (starts - words.bounds[row]).astype(np.int32),
+            owner=doc_id,
         )
 
-    def remove(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The texts without the runs of repeated windows."""
-        for batch in text_slices(batches):
-            words = Words(batch["text"])
-            row, first, last = _unnest_runs(batch)
-            stays = ~_covered(words, row, first, np.minimum(last + self.window, words.counts[row]))
-            kept_bounds = bounds_of(stays)[words.bounds]
-            kept = as_lists(words.values.filter(stays), kept_bounds)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_words": words.counts,
-                    "n_removed": words.counts - np.diff(kept_bounds),
-                    "kept_text": pc.binary_join(kept, " "),
-                }
-            )
-
     def _start_of(self, number: np.ndarray) -> np.ndarray:
         periods, rank = np.divmod(number, len(self.remainders))
         return periods * self.period + self.remainders[rank]
