@@ -72,7 +72,7 @@ def _running_totals(numbers: Column) -> Column:
 
     previous_block_totals = F.transform(
         F.sequence(F.lit(0), block_of(F.size(numbers))),
-        lambda block: F.when(block > 0, from_block_start(block * _SUMMED_TOGETHER - 1)).otherwise(0),
+        lambda n: F.when(n > 0, from_block_start(n * _SUMMED_TOGETHER - 1)).otherwise(0),
     )
     return let(
         previous_block_totals,

@@ -111,8 +111,9 @@ def train_language_model(
     vocabulary = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")))
     train_tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     smoothed_tokens = train_tokens + SMOOTHING * (distinct + 1)
+    least_count = train_tokens / _SHORTLIST_SLACK / settings.shortlist_words
     frequent = (
-        vocabulary.where(F.col("count") >= train_tokens / _SHORTLIST_SLACK / settings.shortlist_words)
+        vocabulary.where(F.col("count") >= least_count)
         .orderBy(F.desc("count"), "token")
         .limit(settings.shortlist_words)
         .toArrow()
@@ -138,7 +139,8 @@ def _train_round(
         lambda batches: _TaskModel(settings, *shortlist.value, start.value.copy()).learn(batches),
         "block long, tokens long, values binary",
     )
-    blocks = proposals.groupBy("block").applyInArrow(_average, "block long, values binary").toArrow()
+    means = proposals.groupBy("block").applyInArrow(_average, "block long, values binary")
+    blocks = means.toArrow()
     start.unpersist()
     return from_blobs(blocks.sort_by("block")["values"], np.float32) if len(blocks) else state
 
@@ -201,7 +203,8 @@ class _TaskModel:
         if seen:
             starts = np.arange(0, len(self._state), _VALUES_PER_BLOCK)
             blocks = as_blobs(self._state, np.append(starts, len(self._state)))
-            yield pa.record_batch({"block": starts, "tokens": [seen] * len(starts), "values": blocks})
+            weights = [seen] * len(starts)
+            yield pa.record_batch({"block": starts, "tokens": weights, "values": blocks})
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -110,8 +110,9 @@ class ClassPredictor:
             for level, shares in enumerate(self._branch_shares):
                 path = classes[batch] >> _BRANCH_BITS * (settings.class_levels - 1 - level)
                 node = path >> _BRANCH_BITS
-                rows = contexts[:, batch] + (node + len(shares)) & (1 << settings.table_bits) - 1
-                yield batch, rows, shares.take(node, axis=0), first_branches + (path & _BRANCHES - 1)
+                rows = (contexts[:, batch] + (node + len(shares))) & (len(self._weights) - 1)
+                taken = first_branches + (path & (_BRANCHES - 1))
+                yield batch, rows, shares.take(node, axis=0), taken
 
     def _softmax_terms(self, rows: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A branch's chance is its share times the first result, over the second."""

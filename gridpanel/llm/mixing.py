@@ -36,8 +36,8 @@ def repetition_rates(
     else:
         listed = constant(dict(weights), "map<string, double>")
         weight = F.coalesce(F.try_element_at(listed, F.col("source")), F.lit(0.0))
-    sizes = docs.groupBy(or_empty("source")).agg(F.sum(F.length(or_empty("text")) + 1).alias("size"))
-    sources = materialize(sizes.withColumn("weight", weight))
+    size = F.sum(F.length(or_empty("text")) + 1).alias("size")
+    sources = materialize(docs.groupBy(or_empty("source")).agg(size).withColumn("weight", weight))
     corpus_size, all_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (all_weight or 1.0)
     rate = share * epochs * (corpus_size or 0) / F.col("size")

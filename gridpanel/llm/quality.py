@@ -93,7 +93,8 @@ def judge_quality(
         _nearest(F.filter(listed, lambda each: each.lang == F.col("lang")), rules),
         lambda own: F.when(own.excess <= 1, own).otherwise(_nearest(listed, rules)),
     )
-    compared = computed_once(measured, "nearest", F.when(is_judged & ~F.col("base_failed"), nearest))
+    is_compared = is_judged & ~F.col("base_failed")
+    compared = computed_once(measured, "nearest", F.when(is_compared, nearest))
     diverges = F.coalesce(F.col("nearest.excess") > 1, F.lit(False))
     return compared.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

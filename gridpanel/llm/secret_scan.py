@@ -21,7 +21,9 @@ from gridpanel.storage.scratch import materialize
 # Spans that start together are listed in this order.
 KINDS = ("assign", "access", "hex", "random")
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _SHORTEST_ASSIGNED_VALUE = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_KEY = "[0-9a-f]{24,}"

@@ -57,7 +57,7 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
-    """A plain word's letters go straight to the merges; all else goes through the whole tokenizer."""
+    """A plain word's letters go straight to the merges; all else takes the tokenizer's path."""
 
     def encode_words(words: pa.Array) -> pa.BinaryArray:
         letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
@@ -72,7 +72,8 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
 def _merge(tokenizer: Tokenizer, pre_tokens: pa.Array) -> pa.BinaryArray:
     joined = b" ".join(pre_tokens.cast(pa.binary()).to_pylist())
     shown = joined.decode("latin-1").translate(_SHOWN_BYTES).split(_SHOWN_BYTES[ord(" ")])
-    return _packed([token.id for token in tokens] for tokens in map(tokenizer.model.tokenize, shown))
+    merged = map(tokenizer.model.tokenize, shown)
+    return _packed([token.id for token in tokens] for tokens in merged)
 
 
 def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:

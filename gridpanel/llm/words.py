@@ -17,7 +17,7 @@ _LONG_WORD_BYTES = 64
 
 
 class Words:
-    """All words of some texts in one array; text ``i`` has ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """Some texts' words in one array; text ``i`` has ``bounds[i]`` up to ``bounds[i + 1]``."""
 
     def __init__(self, texts: pa.Array):
         pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))

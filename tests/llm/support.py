@@ -6,11 +6,13 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpanel.crosscheck import duckdb_sql
 from tests.support import frame
 
 COMMON_WORDS = {
@@ -63,3 +65,9 @@ def write_documents(folder: Path, docs: Sequence[tuple[int | None, str | None]])
 def sample_documents(data_dir: str) -> list[tuple[int, str | None]]:
     table = pq.read_table(f"{data_dir}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+def rows_by_sql(data_dir: str, statement: str) -> list[tuple]:
+    database = duckdb.connect()
+    database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    return database.sql(duckdb_sql(statement)).fetchall()

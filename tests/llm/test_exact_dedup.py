@@ -6,19 +6,21 @@ import pytest
 from gridpanel.llm import queries
 from gridpanel.llm.exact_dedup import build_directory, drop_exact_duplicates, find_exact_duplicates
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_documents
+from tests.llm.support import ODD_TEXTS, documents, prose, rows_by_sql, sample_documents
 from tests.support import assert_rows
 
 
-def test_the_sample_matches_brute_force(spark, data_dir):
-    wanted = brute_force.exact_duplicates(sample_documents(data_dir))
-    assert_rows(queries.exact_dedup(spark, data_dir), wanted)
+def test_the_sample_matches_brute_force_and_sql(spark, data_dir):
+    rows = queries.exact_dedup(spark, data_dir).collect()
+    assert_rows(rows, brute_force.exact_duplicates(sample_documents(data_dir)))
+    assert_rows(rows, rows_by_sql(data_dir, "exact_duplicates"))
 
 
 @pytest.mark.parametrize("key_bits", [2, 60])
 def test_neither_splits_nor_colliding_keys_change_the_groups(spark, key_bits):
     long = prose(1, 100_000)
-    texts = [*ODD_TEXTS, "a b", "ab ", "a\n\nb", "A b", long, f"{long}\n", f"{long}!", *["hot"] * 30]
+    texts = [*ODD_TEXTS, "a b", "ab ", "a\n\nb", "A b", long, f"{long}\n", f"{long}!"]
+    texts += ["hot"] * 30
     docs = [*enumerate(texts, start=-3), (0, "one"), (0, "one")]
     found = find_exact_duplicates(documents(spark, [*docs, (None, "one")], 4), 3000, key_bits)
     assert_rows(found, brute_force.exact_duplicates(docs))

@@ -48,5 +48,5 @@ def test_a_skip_feature_learns_what_no_neighbour_shows_and_chances_sum_to_one():
     predictor.learn(contexts, tokens * 4)
     chances = 10 ** predictor.log10_gains(contexts, tokens * 4) / 16
     assert chances[position == 2].mean() > 0.5 and chances[position == 1].mean() < 0.08
-    outcomes = (predictor.log10_gains(contexts[:, :50], np.full(50, each * 4)) for each in range(16))
+    outcomes = (predictor.log10_gains(contexts[:, :50], np.full(50, n * 4)) for n in range(16))
     assert sum(10**gains / 16 for gains in outcomes) == pytest.approx(np.ones(50), rel=1e-5)

@@ -42,14 +42,16 @@ def test_repeated_rows_and_rows_without_an_id_are_each_packed(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "a")], partitions=1)
     (sequence,) = pack_sequences(docs, str(tokenizer_file()), end_id=9, capacity=6).collect()
     assert sequence.ids == packed_ids([*plain_encoder(tokenizer_file())("a"), 9] * 3)
-    assert [(piece.doc_id, piece.offset) for piece in sequence.pieces] == [(1, 0), (1, 2), (None, 4)]
+    places = [(piece.doc_id, piece.offset) for piece in sequence.pieces]
+    assert places == [(1, 0), (1, 2), (None, 4)]
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_the_tokenizer(name):
-    parts = [*string.printable, *"éÉßÿ×İΣ😀\xa0\x1f\x85\u0301\u030c\u0338 ", "'s", "'LL", "J", "word"]
-    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
-    encode, plain = text_encoder(tokenizer_file(name).read_bytes()), plain_encoder(tokenizer_file(name))
+    parts = [*string.printable, *"éÉßÿ×İΣ😀\xa0\x1f\x85\u0301\u030c\u0338 "]
+    parts += ["'s", "'LL", "J", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    file = tokenizer_file(name)
+    encode, plain = text_encoder(file.read_bytes()), plain_encoder(file)
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 7))) for _ in range(20_000)]
     for batch in (texts, [""], ["word"], ["7"]):

@@ -24,7 +24,7 @@ def test_the_sample_is_counted_exactly_and_its_clean_documents_stay(spark, data_
 
 def test_odd_rows_are_counted_whole(spark):
     texts = [*ODD_TEXTS, "a a a a", "a b c x a b c y", "#a\n \n#a\n \n#a\r", prose(1, 60_000)]
-    half, over_half = (" ".join([prose(2, size), prose(3, 50), prose(2, size)]) for size in (25, 26))
+    half, over_half = (" ".join([prose(2, n), prose(3, 50), prose(2, n)]) for n in (25, 26))
     docs = [*enumerate([*texts, half, over_half]), (None, "no id"), (3, "one")]
     rows = judge_quality(documents(spark, docs), references=[]).collect()
     assert_rows([row[:7] for row in rows], [(i, *brute_force.quality_counts(t)) for i, t in docs])

@@ -41,20 +41,21 @@ def test_pattern_spans_match_brute_force(spark, data_dir, tmp_path):
 
 
 def test_keys_are_found_among_many_more_names_and_paths(spark):
-    keys = [key for name in ENCODINGS for size in (24, 40) for key in random_strings(name, size, 40)]
+    keys = [key for name in ENCODINGS for n in (24, 40) for key in random_strings(name, n, 40)]
     chance, words = random.Random(3), prose(1, 400).replace(".", "").replace("é", "e").split()
     names = [glue.join(chance.choices(words, k=5)) for glue in "_/-" for _ in range(700)]
     names += ["".join(map(str.capitalize, chance.choices(words, k=5))) for _ in range(700)]
     names += ["0123456789abcdef" * 2, "Ab" * 20, "x" * 5000, "1234567890" * 3]
     docs = documents(spark, enumerate(f"use {string}." for string in keys + names))
-    spans = scan_secrets(docs).select("doc_id", F.inline("spans")).where("kind = 'random'").collect()
+    found = scan_secrets(docs).select("doc_id", F.inline("spans"))
+    spans = found.where("kind = 'random'").collect()
     true = [span for span in spans if span.doc_id < len(keys)]
     assert all((span.start, span.end) == (4, 4 + len(keys[span.doc_id])) for span in true)
     assert len(true) > 0.93 * len(keys) and len(true) > 0.9 * len(spans)
 
 
 def test_random_strings_have_uniform_p_values(spark):
-    rows = [(s, ENCODINGS[name]) for name in ("hex", "base64") for s in random_strings(name, 40, 600)]
+    rows = [(s, ENCODINGS[e]) for e in ("hex", "base64") for s in random_strings(e, 40, 600)]
     strings = frame(spark, "string string, alphabet string", rows)
     p_values = strings.select(randomness(F.col("string"), F.col("alphabet"))).collect()
     levels = [0.05, 0.25, 0.5, 0.75]

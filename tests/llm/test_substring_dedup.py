@@ -7,14 +7,16 @@ import pytest
 from gridpanel.llm import occurrences, queries
 from gridpanel.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_documents
+from tests.llm.support import ODD_TEXTS, documents, prose, rows_by_sql, sample_documents
 from tests.support import assert_rows
 
 
-def test_the_sample_matches_brute_force(spark, data_dir):
+def test_the_sample_matches_brute_force_and_sql(spark, data_dir):
     wanted = brute_force.without_repeats(sample_documents(data_dir))
     digests = [(*counts, brute_force.digest(kept)) for *counts, kept in wanted]
-    assert_rows(queries.substring_dedup(spark, data_dir), digests)
+    rows = queries.substring_dedup(spark, data_dir).collect()
+    assert_rows(rows, digests)
+    assert_rows(rows, rows_by_sql(data_dir, "without_repeated_passages"))
 
 
 def test_every_cover_has_all_differences():

@@ -29,7 +29,8 @@ def test_the_sample_matches_the_tokenizer(spark, data_dir, model_path):
 
 def test_any_spacing_matches_the_tokenizer(spark, model_path):
     chance = random.Random(6)
-    parts = [" ", " ", " " * 17, "▁", "\n", "\r", "\t", "the", "ing", "<s>", "<0x41>", "7", "😀", ";"]
+    parts = [" ", " ", " " * 17, "▁", "\n", "\r", "\t"]
+    parts += ["the", "ing", "<s>", "<0x41>", "7", "😀", ";"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 8))) for _ in range(5000)]
     docs = [*enumerate([*ODD_TEXTS, *texts, prose(1, 60_000)]), (None, "no id"), (3, "one")]
     counts = count_tokens(documents(spark, docs), model_path)

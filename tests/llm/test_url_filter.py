@@ -61,7 +61,10 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_other_urls_go_by_their_likeness_to_the_decided_ones(spark):
     chance = random.Random(5)
-    topics = {"allow": ["library", "recipes", "garden"], "block": ["jackpot", "bonus777", "win-big"]}
+    topics = {
+        "allow": ["library", "recipes", "garden"],
+        "block": ["jackpot", "bonus777", "win-big"],
+    }
     hosts = {"allow": ["good.test", "other.test"], "block": ["bad.test", "other.test"]}
     urls = {
         f"http://{chance.choice(hosts[kind])}/{'/'.join(chance.choices(words, k=3))}/{number}": kind
