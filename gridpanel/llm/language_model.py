@@ -101,7 +101,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every token of the documents, and learn the weights in one pass over all of them.
 
-    In each round, every task takes gradient steps from the current weights on its share of the
+    In each phase, every task takes gradient steps from the current weights on its share of the
     documents, and the results are averaged. The weights therefore vary a little with the
     partitioning, but the counts do not. Every row counts, also a repeated one, and equally
     frequent words are ranked by fingerprint. Without documents, every text has probability 1.
@@ -123,17 +123,17 @@ def train_language_model(
     shortlist = context.broadcast((frequent["token"].to_numpy(), chances))
 
     state = settings.initial_state()
-    tasks = max(texts.rdd.getNumPartitions() // settings.rounds, context.defaultParallelism)
-    for number in range(settings.rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == number)
-        state = _train_round(share.coalesce(tasks), settings, shortlist, state)
+    tasks = max(texts.rdd.getNumPartitions() // settings.phases, context.defaultParallelism)
+    for number in range(settings.phases):
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.phases)) == number)
+        state = _train_phase(share.coalesce(tasks), settings, shortlist, state)
     return LanguageModel(settings, train_tokens, smoothed_tokens, vocabulary, shortlist, state)
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, settings: MaxentSettings, shortlist: Broadcast, state: np.ndarray
 ) -> np.ndarray:
-    """Executors average the tasks' states block by block, so the driver receives only one."""
+    """Executors average the tasks' states block by block, so only one is ever collected."""
     start = texts.sparkSession.sparkContext.broadcast(state)
     proposals = texts.mapInArrow(
         lambda batches: _TaskModel(settings, *shortlist.value, start.value.copy()).learn(batches),

@@ -34,7 +34,7 @@ class MaxentSettings:
     # Tasks know the counts of this many frequent words. Rarer ones share the last class.
     shortlist_words: int = 1 << 19
     # Training reads each document once, and averages the tasks' weights this many times.
-    rounds: int = 3
+    phases: int = 3
     # A row moves by learning_rate / (prior_tokens + tokens it has seen) times the gradient.
     learning_rate: float = 3.0
     prior_tokens: float = 100.0

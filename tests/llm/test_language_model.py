@@ -12,7 +12,7 @@ from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_documents
 from tests.support import assert_rows
 
-SMALL = MaxentSettings(class_levels=2, table_bits=12, shortlist_words=30, rounds=1)
+SMALL = MaxentSettings(class_levels=2, table_bits=12, shortlist_words=30, phases=1)
 
 
 def test_the_model_beats_the_exact_unigram_scores_on_held_out_documents(spark, data_dir):
