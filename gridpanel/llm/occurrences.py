@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.llm.arrays import as_blobs, as_lists, from_blobs, run_bounds
+from gridpanel.llm.words import scramble
 
 TEXT_BYTES_PER_PART = 12 << 20
 OCCURRENCES_PER_BLOCK = 500_000
@@ -67,27 +68,28 @@ def repeated_positions(
     """
     block_size = OCCURRENCES_PER_BLOCK
 
+    def homeward(repeats: Occurrences) -> Occurrences:
+        """Settled repeats, routed by document and marked by their inverted positions."""
+        route, no_key = scramble(repeats.doc_id.view(np.uint64)) % parts, np.zeros_like(repeats.key)
+        return Occurrences(route, no_key, repeats.doc_id, ~repeats.position, repeats.doc_id)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(fingerprint(batches), block_size):
             first, repeats = _settle(block._replace(route=block.route % parts), spare_first)
             yield _packed(first)
-            # A settled repeat only passes through, marked by its inverted position.
-            route, no_key = repeats.doc_id % parts, np.zeros_like(repeats.key)
-            yield _packed(repeats._replace(route=route, key=no_key, position=~repeats.position))
+            yield _packed(homeward(repeats))
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = []
         for block in _blocks((_unpacked(batch, key_type) for batch in batches), block_size):
             settled = block.position < 0
-            yield _per_document(block.doc_id[settled], ~block.position[settled])
+            yield _packed(block.select(settled))
             first, repeats = _settle(_joined([*earlier, block.select(~settled)]), spare_first)
-            yield _per_document(repeats.doc_id, repeats.position)
+            yield _packed(homeward(repeats))
             earlier = [first]
 
-    found = docs.mapInArrow(send, _PACKED).groupBy("part").applyInArrow(resolve, _POSITIONS)
-    return found.groupBy("doc_id").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("positions")
-    )
+    repeats = docs.mapInArrow(send, _PACKED).groupBy("part").applyInArrow(resolve, _PACKED)
+    return repeats.drop("keys", "owners").groupBy("part").applyInArrow(_per_document, _POSITIONS)
 
 
 def _settle(block: Occurrences, spare_first: bool) -> tuple[Occurrences, Occurrences]:
@@ -144,9 +146,10 @@ def _unpacked(batch: pa.RecordBatch, key_type: type) -> Occurrences:
     )
 
 
-def _per_document(doc_id: np.ndarray, position: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(doc_id, kind="stable")
-    bounds = run_bounds(doc_id[order])
-    return pa.record_batch(
-        {"doc_id": doc_id[order[bounds[:-1]]], "positions": as_lists(position[order], bounds)}
-    )
+def _per_document(repeats: pa.Table) -> pa.Table:
+    """The repeats of one part's documents, which are at most as many as their words."""
+    doc_ids, row = np.unique(from_blobs(repeats["doc_ids"], np.int64), return_inverse=True)
+    places = np.sort(row << 32 | ~from_blobs(repeats["positions"], np.int32))
+    places = places[run_bounds(places)[:-1]]
+    positions = as_lists(places.astype(np.int32), run_bounds(places >> 32))
+    return pa.table({"doc_id": doc_ids, "positions": positions})
