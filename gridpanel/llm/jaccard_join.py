@@ -15,6 +15,7 @@ See Li, Yu and Koudas, "LES3: learning-based exact set similarity search" (2021)
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,8 @@ PAGE_TOKENS = 50_000
 
 # Sets are lined up in this many orders, by keys that similar sets tend to share.
 _GROUPING_KEYS = 2
-# In each order, a set is offered to this many of the groups just before it.
-_OPEN_GROUPS = 4
+# In each order, a set may join the groups of the sets just before it, up to so many tokens back.
+_NEIGHBOUR_TOKENS = 30_000
 _TOKENS_AT_ONCE = 200_000
 _SETS = "doc_id long, size long, tokens array<long>, keys array<long>"
 
@@ -123,21 +124,14 @@ def _grouping_links(sets: DataFrame, percent: int) -> DataFrame:
     )
 
     def join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, leaders = None, []
+        current_key, neighbours = None, None
         for batch in batches:
             links = []
             for doc_id, key, row in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
-                tokens = np.array(row.values)
                 if key != current_key:
-                    current_key, leaders = key, []
-                for rank, (leader, others) in enumerate(leaders):
-                    overlap = len(np.intersect1d(tokens, others, assume_unique=True))
-                    if (100 + percent) * overlap >= percent * (len(tokens) + len(others)):
-                        links.append({"doc_id": doc_id, "leader": leader})
-                        leaders.insert(0, leaders.pop(rank))
-                        break
-                else:
-                    leaders = [(doc_id, tokens), *leaders[: _OPEN_GROUPS - 1]]
+                    current_key, neighbours = key, _Neighbours(percent)
+                joined = neighbours.add(doc_id, np.array(row.values).view(np.uint64))
+                links += ({"doc_id": doc_id, "leader": leader} for leader in joined)
             if links:
                 yield pa.RecordBatch.from_pylist(links)
 
@@ -145,6 +139,33 @@ def _grouping_links(sets: DataFrame, percent: int) -> DataFrame:
     return columns.mapInArrow(join_groups, "doc_id long, leader long")
 
 
+class _Neighbours:
+    """The latest sets with one key, each with the first id of the group that it is in."""
+
+    def __init__(self, percent: int):
+        self._percent = percent
+        self._sets: list[np.ndarray] = []
+        self._leaders: list[int] = []
+
+    def add(self, doc_id: int, tokens: np.ndarray) -> set[int]:
+        """Take in a sorted set, and give the leaders of the groups that its links unite."""
+        joined = set()
+        if self._sets:
+            sizes, held = np.array(list(map(len, self._sets))), np.concatenate(self._sets)
+            is_shared = tokens.take(np.searchsorted(tokens, held), mode="clip") == held
+            overlaps = np.add.reduceat(is_shared, bounds_of(sizes)[:-1], dtype=np.int64)
+            links = (100 + self._percent) * overlaps >= self._percent * (sizes + len(tokens))
+            joined = set(compress(self._leaders, links))
+            if np.any(2 * overlaps == sizes + len(tokens)):
+                return joined
+            too_far = np.searchsorted(np.cumsum(sizes), len(held) - _NEIGHBOUR_TOKENS)
+            del self._sets[:too_far], self._leaders[:too_far]
+        own = min(joined, default=doc_id)
+        self._leaders = [*(own if leader in joined else leader for leader in self._leaders), own]
+        self._sets.append(tokens)
+        return joined
+
+
 def _links_between_groups(pages: DataFrame, percent: int) -> DataFrame:
     """The pairs of groups that have linked members. The smaller group's members are the queries."""
     queries = pages.selectExpr("`group` AS querying_group", "members AS queries")
