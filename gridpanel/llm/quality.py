@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpanel.llm.expressions import WORD, constant, id_and_text, let, total
+from gridpanel.llm.expressions import constant, id_and_text, let, total
 from gridpanel.llm.selection import without_documents
 from gridpanel.operators.reshape import computed_once
 from gridpanel.storage.scratch import materialize, self_contained
@@ -229,7 +229,7 @@ def _word_shares(words: Column) -> Column:
 def _measure(docs: DataFrame, word_lists: list[Sequence[str]], rules: QualityRules) -> DataFrame:
     """Everything that is needed of each text, from one pass, as a narrow stored table."""
     vocabulary = sorted({word for words in word_lists for word in words})
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.ltrim(line, F.lit(" \t\v\f\r")) != "")
     split = docs.select(*id_and_text(), F.col("lang").cast("string")).select(
         "doc_id",
         "lang",
@@ -296,7 +296,9 @@ def _windows_by_hash(hashes: Column) -> Column:
 
     def key(at: Column) -> Column:
         first, second = F.shiftright(hashes[at], 32), F.shiftright(hashes[at + 1], 16)
-        return F.shiftleft(first.bitwiseXOR(second).bitwiseXOR(hashes[at + 2]), 32).bitwiseOR(at)
+        mixed = first.bitwiseXOR(second).bitwiseXOR(hashes[at + 2])
+        # Spark sorts numbers unboxed only if it can tell that none is null.
+        return F.coalesce(F.shiftleft(mixed, 32).bitwiseOR(at), F.lit(0))
 
     keys = F.transform(F.sequence(F.lit(0).cast("long"), F.size(hashes) - 3), key)
     return F.when(F.size(hashes) >= 3, F.sort_array(keys)).otherwise(F.array())
