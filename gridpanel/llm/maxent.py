@@ -53,6 +53,8 @@ class ClassPredictor:
 
     def __init__(self, settings: MaxentSettings, class_shares: np.ndarray, state: np.ndarray):
         self._settings = settings
+        # An unpickled array has a copy of its type, for which np.add.at takes a far slower path.
+        state = state.view(np.float32)
         weights, self._seen = np.split(state, [_BRANCHES << settings.table_bits])
         self._weights = weights.reshape(-1, _BRANCHES)
         self._branch_shares = []
