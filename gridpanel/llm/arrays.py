@@ -18,7 +18,10 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about so many bytes in ``text``. No row is ever cut."""
     for batch in batches:
-        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), slice_bytes)
+        for some in slices(batch, pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
+            yield some
+            # Workers outlive their tasks, and Arrow would keep what one stage freed from the next.
+            pa.default_memory_pool().release_unused()
 
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:

@@ -28,8 +28,8 @@ _SEQUENCES = (
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES_AT_ONCE = 128
 _ID_BYTES = ID_TYPE.itemsize
-# The more text is encoded together, the fewer of its words are new.
-_ENCODED_TOGETHER_BYTES = 12 << 20
+# The more text is encoded together, the fewer of its words are new, but the more memory it takes.
+_ENCODED_TOGETHER_BYTES = 4 << 20
 
 
 class _Piece(NamedTuple):
