@@ -8,8 +8,8 @@ import pytest
 
 from gridpanel import jobs
 from gridpanel.schemas import schema_of
+from gridpanel.storage import scratch
 from gridpanel.storage.files import Location
-from gridpanel.storage.scratch import shared_folder
 from gridpanel.streaming import inbox
 from gridpanel.streaming.daily_prices import daily_prices, follow_prices
 from gridpanel.streaming.heatwaves import follow_readings, stored_alerts
@@ -112,7 +112,7 @@ def test_added_files_are_read_alone_and_lost_rows_are_refused(spark, tmp_path, m
         run(20.0, "overwrite")
 
 
-def test_many_batches_leave_no_more_behind_than_a_few(spark, tmp_path):
+def test_many_batches_leave_no_more_behind_than_a_few(spark, tmp_path, monkeypatch):
     def one_per_batch(table, rows):
         for number, row in enumerate(rows):
             write_tables(tmp_path / table / str(number), **{table: [row]})
@@ -120,14 +120,15 @@ def test_many_batches_leave_no_more_behind_than_a_few(spark, tmp_path):
         return reader.parquet(f"{tmp_path}/{table}/*/{table}.parquet")
 
     prices, heat = Location(spark, tmp_path / "prices"), Location(spark, tmp_path / "heat")
-    scratch_before = shared_folder(spark).names()
+    # Other applications may write to the session's shared folder meanwhile.
+    monkeypatch.setattr(scratch, "shared_folder", lambda own: Location(own, tmp_path / "shared"))
     records = one_per_batch("dispatch_price", [market(OLD, 1.0)] * 6)
     follow_prices(records, prices).awaitTermination()
     readings = one_per_batch("weather_readings", [hot(1, day) for day in (3, 1, 2)])
     follow_readings(readings, heat).awaitTermination()
     assert_rows(daily_prices(prices), [(OLD, "R1", 6, 1, 1, 1)])
     assert_rows(stored_alerts(heat).read(), [("elm", date(2020, 1, 3))])
-    assert shared_folder(spark).names() == scratch_before
+    assert list((tmp_path / "shared").iterdir()) == []
     assert len(list(tmp_path.glob("prices/daily_prices/rows-*"))) == 2
     commits = list(tmp_path.glob("prices/daily_prices/_versions/*.json"))
     assert len(commits) == 2 and len({commit.stat().st_size for commit in commits}) == 1
