@@ -86,7 +86,8 @@ def judge_quality(
     if references is None:
         measured, references = _measure_and_learn(docs, rules)
     else:
-        measured = _measure(docs, [each.words for each in references], rules)
+        is_common = _is_among([each.words for each in references])
+        measured = _count_common(_measure(docs, is_common, rules), is_common)
     listed = _as_literal(references)
     is_judged = F.col("lang").isNull() | F.col("lang").isin([each.lang for each in references])
     nearest = let(
@@ -128,8 +129,9 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 def _measure_and_learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, list[Reference]]:
     """Average each language's histograms, leaving out documents with unusual characters."""
-    common = _common_words(docs, rules)
-    measured = _measure(docs, list(common.values()), rules)
+    with_short = _measure(docs, lambda word: F.length(word) <= _LONGEST_FUNCTION_WORD, rules)
+    common = _common_words(with_short, rules)
+    measured = _count_common(with_short, _is_among(list(common.values())))
     # Copies count once, so that one text cannot become its language's norm.
     usable = measured.where(~F.col("base_failed") & F.col("lang").isin(list(common)))
     distinct = usable.drop("doc_id").distinct()
@@ -139,15 +141,21 @@ def _measure_and_learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame,
     return measured, _mean_histograms(distinct.where(is_typical), common, rules)
 
 
-def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
-    """For each language with enough documents, the short words that most of them use."""
-    labelled = docs.select(F.col("lang").cast("string"), *id_and_text()).where("lang IS NOT NULL")
+def _common_words(measured: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
+    """For each language with enough documents, the short words that most of them use.
+
+    Only texts that pass the base rules count, each word once per text and all copies as one.
+    """
+    texts = (
+        measured.where("lang IS NOT NULL AND NOT base_failed")
+        .select("lang", "fingerprint", F.array_distinct("candidates").alias("used"))
+        .distinct()
+    )
     # Every document has the empty word once, which so counts the documents.
     is_empty = F.col("word") == ""
     by_use = Window.partitionBy("lang").orderBy(is_empty.desc(), F.desc("count"), "word")
     lists = (
-        labelled.select("lang", F.explode(F.array_append(_words("text"), "")).alias("word"))
-        .where(F.length("word") <= _LONGEST_FUNCTION_WORD)
+        texts.select("lang", F.explode(F.array_append("used", "")).alias("word"))
         .groupBy("lang", "word")
         .agg(F.when(is_empty | F.col("word").rlike(_FUNCTION_WORD), F.count("*")).alias("count"))
         .withColumn("rank", F.row_number().over(by_use))
@@ -226,9 +234,25 @@ def _word_shares(words: Column) -> Column:
     )
 
 
-def _measure(docs: DataFrame, word_lists: list[Sequence[str]], rules: QualityRules) -> DataFrame:
-    """Everything that is needed of each text, from one pass, as a narrow stored table."""
+def _is_among(word_lists: list[Sequence[str]]) -> Callable[[Column], Column]:
     vocabulary = sorted({word for words in word_lists for word in words})
+    return lambda word: word.isin(vocabulary)
+
+
+def _count_common(measured: DataFrame, is_common: Callable[[Column], Column]) -> DataFrame:
+    """The measures as a narrow stored table, with only the counts of the common words."""
+    counted = measured.withColumn("common", F.sort_array(F.filter("candidates", is_common))).select(
+        "*",
+        F.array_distinct("common").alias("common_words"),
+        _run_lengths(F.col("common")).alias("common_counts"),
+    )
+    return materialize(counted.drop("fingerprint", "candidates", "common"))
+
+
+def _measure(
+    docs: DataFrame, may_be_common: Callable[[Column], Column], rules: QualityRules
+) -> DataFrame:
+    """Everything that is needed of each text, from one pass, as a stored table."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.ltrim(line, F.lit(" \t\v\f\r")) != "")
     split = docs.select(*id_and_text(), F.col("lang").cast("string")).select(
         "doc_id",
@@ -243,7 +267,6 @@ def _measure(docs: DataFrame, word_lists: list[Sequence[str]], rules: QualityRul
         {
             "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
             "windows": _windows_by_hash(F.col("hashes")),
-            "common": F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))),
         }
     )
     counted = ordered.select(
@@ -255,8 +278,8 @@ def _measure(docs: DataFrame, word_lists: list[Sequence[str]], rules: QualityRul
         F.col("n_dup_lines").cast("long"),
         _words_in_repeats(F.col("words"), F.col("windows")).alias("n_repeat_words"),
         _class_shares().alias("class_shares"),
-        F.array_distinct("common").alias("common_words"),
-        _run_lengths(F.col("common")).alias("common_counts"),
+        F.xxhash64("hashes").alias("fingerprint"),
+        F.filter("words", may_be_common).alias("candidates"),
     )
     is_short = F.col("n_words") < rules.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

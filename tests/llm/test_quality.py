@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.llm import queries
@@ -51,6 +53,23 @@ def test_documents_are_held_against_the_nearest_language(spark):
     assert [row.reference_lang for row in rows[:3]] == ["en", "de", "en"]
 
 
+@pytest.mark.parametrize("kind", ["one long text", "copies", "short texts"])
+def test_spam_chooses_no_common_words_and_changes_no_other_verdict(spark, data_dir, kind):
+    # The spam is made up for the test. Only the short texts fail the base rules.
+    tokens, chance = [f"zq{letter}" for letter in "abcdefghijklmnopqrstuvwx"], random.Random(1)
+    spam = {
+        "one long text": [" ".join(f"{chance.choice(tokens)} offer{n}" for n in range(60_000))],
+        "copies": [" ".join(tokens + chance.choices(tokens, k=60))] * 2000,
+        "short texts": [" ".join(chance.sample(tokens, 24)) for _ in range(2000)],
+    }[kind]
+    docs = queries.read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    added = documents(spark, [(None, text, "es") for text in spam]).select(docs.columns)
+    plain, spammed = learn_references(docs), learn_references(docs.union(added))
+    assert [each.words for each in spammed] == [each.words for each in plain]
+    wanted = judge_quality(docs, references=plain).select("doc_id", "kept").collect()
+    assert_rows(judge_quality(docs, references=spammed).select("doc_id", "kept"), wanted)
+
+
 def test_known_distances(spark):
     pairs = [([0.3, 0.7], [0.3, 0.7]), ([1.0, 0.0], [0.0, 1.0]), ([0.5, 0.5, 0.0], [0.0, 0.5, 0.5])]
     table = frame(spark, "p array<double>, q array<double>", pairs)
