@@ -48,6 +48,8 @@ class QualityRules:
     min_words_for_word_test: int = 80
     # How many times the divergence expected from sampling is allowed on top of the distances.
     chance_allowance: float = 2.0
+    # With more symbols per word, as in a menu, a text gets neither of these two concessions.
+    max_symbols_for_leniency: float = 0.1
     common_words: int = 24
     min_reference_documents: int = 10
 
@@ -196,19 +198,22 @@ def _as_literal(references: Sequence[Reference]) -> Column:
 
 def _nearest(references: Column, rules: QualityRules) -> Column:
     """The comparison with the least ``excess``, the greater of the two distances over its limit."""
+    is_strict = F.col("n_symbols") > rules.max_symbols_for_leniency * F.col("n_words")
 
     def limit(distance: float, shares: Column) -> Column:
         # Characters within a word are not independent, so words are the sample for both tests.
         by_chance = (F.size(shares) - 1) / (8 * math.log(2) * F.col("n_words"))
-        return F.sqrt(distance**2 + rules.chance_allowance * by_chance)
+        allowance = F.when(is_strict, 0.0).otherwise(rules.chance_allowance)
+        return F.sqrt(distance**2 + allowance * by_chance)
 
     def compared(reference: Column) -> Column:
         def outcome(distances: Column) -> Column:
             class_excess = distances[0] / limit(rules.max_class_distance, reference.class_shares)
             word_excess = distances[1] / limit(rules.max_word_distance, reference.word_shares)
             is_long = F.col("n_words") >= rules.min_words_for_word_test
+            tests_words = is_long | is_strict
             return F.struct(
-                F.greatest(class_excess, F.when(is_long, word_excess)).alias("excess"),
+                F.greatest(class_excess, F.when(tests_words, word_excess)).alias("excess"),
                 reference.lang.alias("lang"),
                 distances[0].alias("class_distance"),
                 distances[1].alias("word_distance"),

@@ -70,6 +70,23 @@ def test_spam_chooses_no_common_words_and_changes_no_other_verdict(spark, data_d
     assert_rows(judge_quality(docs, references=spammed).select("doc_id", "kept"), wanted)
 
 
+def test_short_menus_are_rejected_and_short_prose_stays(spark):
+    references = learn_references(documents(spark, [(i, prose(i, 200), "en") for i in range(12)]))
+    # The menus are made up for the test.
+    rare = [word for word in prose(50, 500).split() if len(word) > 5]
+    cases = {
+        " | ".join(rare[:30]): False,
+        " | ".join(rare[:42]): False,
+        " ".join(rare[:60]): True,
+        prose(51, 60): True,
+        prose(52, 60) + " for $5 & 10%": True,
+    }
+    docs = documents(spark, [(doc_id, text, "en") for doc_id, text in enumerate(cases)])
+    rows = sorted(judge_quality(docs, references=references).collect())
+    assert not any(row.base_failed for row in rows)
+    assert [row.kept for row in rows] == list(cases.values())
+
+
 def test_known_distances(spark):
     pairs = [([0.3, 0.7], [0.3, 0.7]), ([1.0, 0.0], [0.0, 1.0]), ([0.5, 0.5, 0.0], [0.0, 0.5, 0.5])]
     table = frame(spark, "p array<double>, q array<double>", pairs)
