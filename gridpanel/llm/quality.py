@@ -28,8 +28,8 @@ _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:", "!?", _SYMBOLS)
 _FUNCTION_WORD = r"\A[\p{Ll}\p{Lo}\p{M}]+\z"
 _LONGEST_FUNCTION_WORD = 5
 
-# References travel with the plan, so only this many labels, the most frequent, can have one.
-_MOST_LANGUAGES = 1000
+# The name of the reference that all documents make together if no label has one of its own.
+_POOLED = "*"
 _REFERENCES = (
     "array<struct<lang string, words array<string>, "
     "word_shares array<double>, class_shares array<double>>>"
@@ -78,8 +78,9 @@ def judge_quality(
     ``base_failed`` marks a text with too few words, or with too many in repeated three-word
     windows. Any other is kept if both distances to ``reference_lang`` are within their limits.
     That is its own language or, failing that, the nearest, so a wrong or null ``lang`` does no
-    harm. A text labelled with a language that has no reference is not judged by distance.
-    Without ``references``, they are learned from these documents.
+    harm. A text whose label has no reference is held against the nearest too, but is spared the
+    word test unless it is rich in symbols. Without ``references``, they are learned from these
+    documents; if no label has enough, all are pooled into one reference of character classes.
 
     A null text is empty and fails. Each row is judged whole and on its own, whether its id is
     null or repeated. Equally near references go by name. Other columns are not read, and an
@@ -91,13 +92,12 @@ def judge_quality(
         is_common = _is_among([each.words for each in references])
         measured = _count_common(_measure(docs, is_common, rules), is_common)
     listed = _as_literal(references)
-    is_judged = F.col("lang").isNull() | F.col("lang").isin([each.lang for each in references])
+    is_known = F.col("lang").isNull() | F.col("lang").isin([each.lang for each in references])
     nearest = let(
-        _nearest(F.filter(listed, lambda each: each.lang == F.col("lang")), rules),
-        lambda own: F.when(own.excess <= 1, own).otherwise(_nearest(listed, rules)),
+        _nearest(F.filter(listed, lambda each: each.lang == F.col("lang")), is_known, rules),
+        lambda own: F.when(own.excess <= 1, own).otherwise(_nearest(listed, is_known, rules)),
     )
-    is_compared = is_judged & ~F.col("base_failed")
-    compared = computed_once(measured, "nearest", F.when(is_compared, nearest))
+    compared = computed_once(measured, "nearest", F.when(~F.col("base_failed"), nearest))
     diverges = F.coalesce(F.col("nearest.excess") > 1, F.lit(False))
     return compared.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -130,17 +130,27 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 
 def _measure_and_learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, list[Reference]]:
-    """Average each language's histograms, leaving out documents with unusual characters."""
     with_short = _measure(docs, lambda word: F.length(word) <= _LONGEST_FUNCTION_WORD, rules)
     common = _common_words(with_short, rules)
     measured = _count_common(with_short, _is_among(list(common.values())))
+    references = _typical_histograms(measured, common, rules)
+    if not references:
+        pooled = measured.withColumn("lang", F.lit(_POOLED))
+        references = _typical_histograms(pooled, {_POOLED: []}, rules)
+    return measured, references
+
+
+def _typical_histograms(
+    measured: DataFrame, common: dict[str, list[str]], rules: QualityRules
+) -> list[Reference]:
+    """Average each language's histograms, leaving out documents with unusual characters."""
     # Copies count once, so that one text cannot become its language's norm.
     usable = measured.where(~F.col("base_failed") & F.col("lang").isin(list(common)))
     distinct = usable.drop("doc_id").distinct()
     rough = _as_literal(_mean_histograms(distinct, dict.fromkeys(common, []), rules))
     own = F.get(F.filter(rough, lambda each: each.lang == F.col("lang")), 0).class_shares
     is_typical = jensen_shannon_distance(F.col("class_shares"), own) <= rules.max_class_distance
-    return measured, _mean_histograms(distinct.where(is_typical), common, rules)
+    return _mean_histograms(distinct.where(is_typical), common, rules)
 
 
 def _common_words(measured: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
@@ -165,9 +175,8 @@ def _common_words(measured: DataFrame, rules: QualityRules) -> dict[str, list[st
         .groupBy("lang")
         .agg(F.min_by("count", "word").alias("documents"), F.collect_list("word").alias("words"))
         .where(F.col("documents") >= rules.min_reference_documents)
-        .orderBy(F.desc("documents"), "lang")
     )
-    return {row.lang: sorted(row.words)[1:] for row in lists.take(_MOST_LANGUAGES)}
+    return {row.lang: sorted(row.words)[1:] for row in lists.collect()}
 
 
 def _mean_histograms(
@@ -196,7 +205,7 @@ def _as_literal(references: Sequence[Reference]) -> Column:
     return constant(list(map(asdict, references)), _REFERENCES)
 
 
-def _nearest(references: Column, rules: QualityRules) -> Column:
+def _nearest(references: Column, is_known: Column, rules: QualityRules) -> Column:
     """The comparison with the least ``excess``, the greater of the two distances over its limit."""
     is_strict = F.col("n_symbols") > rules.max_symbols_for_leniency * F.col("n_words")
 
@@ -211,7 +220,7 @@ def _nearest(references: Column, rules: QualityRules) -> Column:
             class_excess = distances[0] / limit(rules.max_class_distance, reference.class_shares)
             word_excess = distances[1] / limit(rules.max_word_distance, reference.word_shares)
             is_long = F.col("n_words") >= rules.min_words_for_word_test
-            tests_words = is_long | is_strict
+            tests_words = (is_long & is_known) | is_strict
             return F.struct(
                 F.greatest(class_excess, F.when(tests_words, word_excess)).alias("excess"),
                 reference.lang.alias("lang"),

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpanel.llm import queries
-from gridpanel.llm.quality import jensen_shannon_distance, judge_quality, learn_references
+from gridpanel.llm.quality import (
+    QualityRules,
+    jensen_shannon_distance,
+    judge_quality,
+    learn_references,
+)
 from tests.llm import brute_force
 from tests.llm.support import COMMON_WORDS, ODD_TEXTS, documents, prose, sample_documents
 from tests.support import assert_rows, frame
@@ -87,6 +92,21 @@ def test_short_menus_are_rejected_and_short_prose_stays(spark):
     assert [row.kept for row in rows] == list(cases.values())
 
 
+@pytest.mark.parametrize("usual_label", ["en", None])
+def test_junk_is_rejected_under_a_label_without_a_reference(spark, usual_label):
+    # The junk is made up for the test.
+    junk = [prose(20).upper(), prose(21).replace(" ", " ## ")]
+    docs = [(i, prose(i, 200), usual_label) for i in range(20)]
+    docs += [(20, junk[0], "enn"), (21, junk[1], "xx"), (22, prose(22, 200, "de"), "de")]
+    rows = judge_quality(documents(spark, docs)).collect()
+    assert sorted(row.doc_id for row in rows if not row.kept) == [20, 21]
+
+
+def test_every_label_with_enough_documents_gets_a_reference(spark):
+    docs = documents(spark, [(i, prose(i, 60), f"label {i}") for i in range(1010)])
+    assert len(learn_references(docs, QualityRules(min_reference_documents=1))) == 1010
+
+
 def test_known_distances(spark):
     pairs = [([0.3, 0.7], [0.3, 0.7]), ([1.0, 0.0], [0.0, 1.0]), ([0.5, 0.5, 0.0], [0.0, 0.5, 0.5])]
     table = frame(spark, "p array<double>, q array<double>", pairs)
