@@ -1,8 +1,9 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the cluster.
 
-A token's chance is that of its class in the context (see ``maxent``) times its smoothed share of
-the class. Classes are bands of word frequency. Tasks hold the weights and a shortlist of frequent
-words, both of fixed size. The rest of the vocabulary stays a table and is joined.
+A token's chance is that of its class times that of the word within the class, both in the context
+(see ``maxent``). Classes are bands of word frequency. Tasks hold the weights and a shortlist of
+frequent words, both of fixed size. The rest of the vocabulary stays a table and is joined: its
+words are predicted as one, whose chance they share by their smoothed counts.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from gridpanel.llm.arrays import (
     text_slices,
 )
 from gridpanel.llm.expressions import id_and_text
-from gridpanel.llm.maxent import ClassPredictor, MaxentSettings
+from gridpanel.llm.maxent import ClassPredictor, MaxentSettings, WordPredictor
 from gridpanel.llm.words import Words
 from gridpanel.storage.scratch import materialize
 
@@ -122,7 +123,8 @@ def train_language_model(
     context = docs.sparkSession.sparkContext
     shortlist = context.broadcast((frequent["token"].to_numpy(), chances))
 
-    state = settings.initial_state()
+    # One half predicts classes, and the other words.
+    state = np.tile(settings.initial_state(), 2)
     tasks = max(texts.rdd.getNumPartitions() // settings.phases, context.defaultParallelism)
     for number in range(settings.phases):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.phases)) == number)
@@ -190,15 +192,20 @@ class _TaskModel:
         self._log10_chances = np.concatenate([[0.0], np.log10(chances)])
         bands = ((np.cumsum(chances) - chances) * settings.class_count).astype(np.int64)
         self._classes = np.concatenate([[settings.class_count - 1], bands])
-        shares = np.bincount(self._classes, np.concatenate([[1 - chances.sum()], chances]))
+        shares = np.concatenate([[1 - chances.sum()], chances])
         self._state = state
-        self._predictor = ClassPredictor(settings, shares, state)
+        class_state, word_state = np.split(state, 2)
+        self._of_class = ClassPredictor(settings, np.bincount(self._classes, shares), class_state)
+        self._of_word = WordPredictor(settings, self._classes, shares, word_state)
 
     def learn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
         for batch in text_slices(batches):
             tokens, counts = _tokens(batch)
-            self._predictor.learn(*self._examples(self._numbers(tokens), counts))
+            numbers = self._numbers(tokens)
+            contexts = self._contexts(numbers, counts)
+            self._of_class.learn(contexts, self._classes[numbers])
+            self._of_word.learn(contexts, numbers)
             seen += len(tokens)
         if seen:
             starts = np.arange(0, len(self._state), _VALUES_PER_BLOCK)
@@ -210,7 +217,9 @@ class _TaskModel:
         for batch in text_slices(batches):
             tokens, counts = _tokens(batch)
             numbers, bounds = self._numbers(tokens), bounds_of(counts)
-            gains = self._predictor.log10_gains(*self._examples(numbers, counts))
+            contexts = self._contexts(numbers, counts)
+            gains = self._of_class.log10_gains(contexts, self._classes[numbers])
+            gains += self._of_word.log10_gains(contexts, numbers)
             unlisted = np.flatnonzero(numbers == 0)
             yield pa.record_batch(
                 {
@@ -225,6 +234,6 @@ class _TaskModel:
     def _numbers(self, tokens: np.ndarray) -> np.ndarray:
         return self._shortlist.get_indexer(tokens) + 1
 
-    def _examples(self, numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _contexts(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
         _, position = enumerate_stretches(counts)
-        return self._predictor.contexts(numbers + 1, position), self._classes[numbers]
+        return self._of_class.contexts(numbers + 1, position)

@@ -1,8 +1,9 @@
-"""The arithmetic of a hashed maximum-entropy model that predicts a token's class from its context.
+"""The arithmetic of a hashed maximum-entropy model that predicts a token from its context.
 
 Classes are the leaves of a tree with eight branches at each node, so a prediction is a few small
 softmaxes. At a node, each feature of the context hashes to a row of eight weights. These are
 added to the logarithms of the branches' overall shares, so zero weights give the unigram model.
+The words of each class are the leaves of a further such tree, as deep as their number requires.
 
 See Goodman, "Classes for fast maximum entropy training" (2001), and Mikolov, Deoras, Povey,
 Burget and Černocký, "Strategies for training large scale neural network language models" (2011).
@@ -10,11 +11,13 @@ Burget and Černocký, "Strategies for training large scale neural network langu
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from gridpanel.llm.arrays import bounds_of, enumerate_stretches
 from gridpanel.llm.words import MULTIPLIERS, scramble
 
 _BRANCH_BITS = 3
@@ -22,6 +25,9 @@ _BRANCHES = 1 << _BRANCH_BITS
 _BATCH_TOKENS = 4096
 _LARGEST_WEIGHT_SUM = 30
 
+# Some tokens, their rows of weights, the shares of their branches and the true branches.
+_Decisions = tuple[slice | np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class MaxentSettings:
@@ -44,24 +50,19 @@ class MaxentSettings:
         return _BRANCHES**self.class_levels
 
     def initial_state(self) -> np.ndarray:
-        """All weights, followed by the number of tokens that each row has seen."""
+        """All weights of one predictor, followed by the number of tokens that each row has seen."""
         return np.zeros((_BRANCHES + 1) << self.table_bits, np.float32)
 
 
-class ClassPredictor:
+class _Predictor(ABC):
     """Scores batches of tokens, and learns from them by changing ``state`` in place."""
 
-    def __init__(self, settings: MaxentSettings, class_shares: np.ndarray, state: np.ndarray):
+    def __init__(self, settings: MaxentSettings, state: np.ndarray):
         self._settings = settings
         # An unpickled array has a copy of its type, for which np.add.at takes a far slower path.
         state = state.view(np.float32)
         weights, self._seen = np.split(state, [_BRANCHES << settings.table_bits])
         self._weights = weights.reshape(-1, _BRANCHES)
-        self._branch_shares = []
-        for level in range(settings.class_levels):
-            shares = class_shares.reshape(_BRANCHES**level, _BRANCHES, -1).sum(axis=2)
-            of_node = np.maximum(shares.sum(axis=1, keepdims=True), 1e-300)
-            self._branch_shares.append((shares / of_node).astype(np.float32))
 
     def contexts(self, tokens: np.ndarray, position: np.ndarray) -> np.ndarray:
         """A hash per feature and token, from positive token numbers and their places in texts."""
@@ -78,18 +79,18 @@ class ClassPredictor:
             contexts[number] = scramble(hashes) >> 32
         return contexts
 
-    def log10_gains(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """By how much each token's class is more likely in its context than overall."""
-        gains = np.ones(len(classes))
-        for batch, rows, shares, taken in self._decisions(contexts, classes):
+    def log10_gains(self, contexts: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+        """By how much each token's outcome is more likely in its context than overall."""
+        gains = np.ones(len(outcomes))
+        for batch, rows, shares, taken in self._decisions(contexts, outcomes):
             factors, norm = self._softmax_terms(rows, shares)
             gains[batch] *= factors.ravel()[taken] / norm
         return np.log10(gains)
 
-    def learn(self, contexts: np.ndarray, classes: np.ndarray) -> None:
+    def learn(self, contexts: np.ndarray, outcomes: np.ndarray) -> None:
         """Take a gradient step on the log-likelihood for each small batch of the tokens."""
         settings = self._settings
-        for _, rows, shares, taken in self._decisions(contexts, classes):
+        for _, rows, shares, taken in self._decisions(contexts, outcomes):
             factors, norm = self._softmax_terms(rows, shares)
             gradient = factors * shares
             gradient /= -norm[:, None]
@@ -101,23 +102,78 @@ class ClassPredictor:
                 for weights, changes in zip(self._weights.T, by_branch * steps):
                     np.add.at(weights, touched, changes)
 
-    def _decisions(
-        self, contexts: np.ndarray, classes: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch and level: the rows of weights, the branches' shares and the true ones."""
+    @abstractmethod
+    def _decisions(self, contexts: np.ndarray, outcomes: np.ndarray) -> Iterator[_Decisions]:
+        """The choices that lead to the outcomes, for each batch and level of the tree."""
+
+    def _softmax_terms(self, rows: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A branch's chance is its share times the first result, over the second."""
+        sums = self._weights.take(rows, axis=0).sum(axis=0)
+        factors = np.exp(sums.clip(-_LARGEST_WEIGHT_SUM, _LARGEST_WEIGHT_SUM, out=sums), out=sums)
+        return factors, np.einsum("tb,tb->t", factors, shares)
+
+
+class ClassPredictor(_Predictor):
+    """Predicts a token's class."""
+
+    def __init__(self, settings: MaxentSettings, class_shares: np.ndarray, state: np.ndarray):
+        super().__init__(settings, state)
+        self._branch_shares = [
+            _within_nodes(class_shares.reshape(_BRANCHES**level, _BRANCHES, -1).sum(axis=2))
+            for level in range(settings.class_levels)
+        ]
+
+    def _decisions(self, contexts: np.ndarray, outcomes: np.ndarray) -> Iterator[_Decisions]:
         settings = self._settings
-        for start in range(0, len(classes), _BATCH_TOKENS):
+        for start in range(0, len(outcomes), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            first_branches = np.arange(len(classes[batch])) * _BRANCHES
+            first_branches = np.arange(len(outcomes[batch])) * _BRANCHES
             for level, shares in enumerate(self._branch_shares):
-                path = classes[batch] >> _BRANCH_BITS * (settings.class_levels - 1 - level)
+                path = outcomes[batch] >> _BRANCH_BITS * (settings.class_levels - 1 - level)
                 node = path >> _BRANCH_BITS
                 rows = (contexts[:, batch] + (node + len(shares))) & (len(self._weights) - 1)
                 taken = first_branches + (path & (_BRANCHES - 1))
                 yield batch, rows, shares.take(node, axis=0), taken
 
-    def _softmax_terms(self, rows: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A branch's chance is its share times the first result, over the second."""
-        sums = self._weights.take(rows, axis=0).sum(axis=0)
-        factors = np.exp(sums.clip(-_LARGEST_WEIGHT_SUM, _LARGEST_WEIGHT_SUM, out=sums), out=sums)
-        return factors, np.einsum("tb,tb->t", factors, shares)
+
+class WordPredictor(_Predictor):
+    """Predicts a word within its class. Words are places in ``classes`` and ``chances``."""
+
+    def __init__(
+        self, settings: MaxentSettings, classes: np.ndarray, chances: np.ndarray, state: np.ndarray
+    ):
+        super().__init__(settings, state)
+        # From the leaves up, each class's items are gathered into nodes, the next level's items.
+        # An item's slot tells its node and branch, and is -1 once it is alone in its class.
+        self._levels = []
+        items, sizes = np.argsort(classes, kind="stable"), np.bincount(classes)
+        while sizes.max() > 1:
+            nodes = np.where(sizes > 1, -(-sizes // _BRANCHES), 0)
+            owner, place = enumerate_stretches(sizes)
+            slots = np.empty(len(items), np.int32)
+            slots[items] = np.where(nodes[owner], bounds_of(nodes)[owner] * _BRANCHES + place, -1)
+            shares = np.zeros((nodes.sum(), _BRANCHES))
+            shares.ravel()[slots[slots >= 0]] = chances[slots >= 0]
+            self._levels.append((slots, _within_nodes(shares)))
+            items, sizes, chances = np.arange(len(shares)), nodes, shares.sum(axis=1)
+
+    def _decisions(self, contexts: np.ndarray, outcomes: np.ndarray) -> Iterator[_Decisions]:
+        for start in range(0, len(outcomes), _BATCH_TOKENS):
+            node = outcomes[start : start + _BATCH_TOKENS]
+            batch, lower_nodes = start + np.arange(len(node)), 0
+            for slots, shares in self._levels:
+                slot = slots.take(node)
+                batch, slot = batch[slot >= 0], slot[slot >= 0]
+                if not len(batch):
+                    break
+                node = slot >> _BRANCH_BITS
+                rows = contexts.take(batch, axis=1) + (node + lower_nodes)
+                rows &= len(self._weights) - 1
+                taken = np.arange(len(batch)) * _BRANCHES + (slot & (_BRANCHES - 1))
+                yield batch, rows, shares.take(node, axis=0), taken
+                lower_nodes += len(shares)
+
+
+def _within_nodes(shares: np.ndarray) -> np.ndarray:
+    """Each branch's share of its node."""
+    return (shares / np.maximum(shares.sum(axis=1, keepdims=True), 1e-300)).astype(np.float32)

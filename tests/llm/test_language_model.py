@@ -7,7 +7,7 @@ import pytest
 
 from gridpanel.llm import queries
 from gridpanel.llm.language_model import train_language_model
-from gridpanel.llm.maxent import ClassPredictor, MaxentSettings
+from gridpanel.llm.maxent import ClassPredictor, MaxentSettings, WordPredictor
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_documents
 from tests.support import assert_rows
@@ -38,6 +38,30 @@ def test_without_training_every_text_is_certain(spark):
     assert_rows(model.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])
 
 
+def test_context_chooses_between_the_words_of_one_class(spark):
+    text = " ".join(f"word{n}" for n in range(200))
+    eight_classes = MaxentSettings(class_levels=1, table_bits=14, phases=1)
+    model = train_language_model(documents(spark, enumerate([text] * 600)), eight_classes)
+    row = model.score(documents(spark, [(1, text)])).first()
+    # Knowing only the class for certain would make a token at most eight times as likely.
+    assert 10 ** ((row.score - row.base_score) / row.n_tokens) > 50
+
+
+def test_the_chances_of_the_words_in_each_class_sum_to_one():
+    chance = np.random.default_rng(5)
+    classes = chance.permutation(np.repeat([0, 2, 3, 4, 7], [1, 2, 8, 9, 130]))
+    shares = chance.dirichlet(np.ones(len(classes)))
+    predictor = WordPredictor(SMALL, classes, shares, SMALL.initial_state())
+    words = np.tile(np.arange(len(classes)), 100)
+    contexts = predictor.contexts(words + 1, np.arange(len(words)))
+    predictor.learn(contexts, words)
+    gains = predictor.log10_gains(contexts[:, [9] * len(classes)], np.arange(len(classes)))
+    assert gains.std() > 0.01
+    assert np.bincount(classes, shares * 10**gains) == pytest.approx(
+        np.bincount(classes, shares), rel=1e-5
+    )
+
+
 def test_a_skip_feature_learns_what_no_neighbour_shows_and_chances_sum_to_one():
     chance = random.Random(4)
     texts = [[first, chance.randrange(16), first] for first in [*range(16)] * 2000]
