@@ -41,6 +41,8 @@ DEFAULT_SETTINGS = MaxentSettings()
 _END_OF_TEXT = 0
 _COUNTED_TOGETHER = 3_000_000
 _VALUES_PER_BLOCK = 1 << 16
+# A training task returns all weights however little it read, so tasks go by tokens, not by files.
+_TOKENS_PER_TASK = 2_000_000
 # Only words with 1 / (this x shortlist size) of the tokens are ranked, which bounds their number.
 _SHORTLIST_SLACK = 32
 _SCORED = (
@@ -125,7 +127,7 @@ def train_language_model(
 
     # One half predicts classes, and the other words.
     state = np.tile(settings.initial_state(), 2)
-    tasks = max(texts.rdd.getNumPartitions() // settings.phases, context.defaultParallelism)
+    tasks = train_tokens // (settings.phases * _TOKENS_PER_TASK) + 1
     for number in range(settings.phases):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.phases)) == number)
         state = _train_phase(share.coalesce(tasks), settings, shortlist, state)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from gridpanel.llm import queries
+from gridpanel.llm import language_model, queries
 from gridpanel.llm.language_model import train_language_model
 from gridpanel.llm.maxent import ClassPredictor, MaxentSettings, WordPredictor
 from tests.llm import brute_force
@@ -47,6 +47,19 @@ def test_context_chooses_between_the_words_of_one_class(spark):
     assert 10 ** ((row.score - row.base_score) / row.n_tokens) > 50
 
 
+def test_training_tasks_follow_the_tokens_and_not_the_partitions(spark, monkeypatch):
+    docs = documents(spark, enumerate(map(prose, range(40)))).repartition(8)
+
+    def tokens_seen_per_task() -> float:
+        class_state = np.split(train_language_model(docs, SMALL).state, 2)[0]
+        seen = class_state[-(1 << SMALL.table_bits) :].sum()
+        return seen / (len(SMALL.features) * SMALL.class_levels)
+
+    assert tokens_seen_per_task() == 40 * 121
+    monkeypatch.setattr(language_model, "_TOKENS_PER_TASK", 3000)
+    assert tokens_seen_per_task() == pytest.approx(20 * 121, rel=0.25)
+
+
 def test_the_chances_of_the_words_in_each_class_sum_to_one():
     chance = np.random.default_rng(5)
     classes = chance.permutation(np.repeat([0, 2, 3, 4, 7], [1, 2, 8, 9, 130]))
@@ -62,15 +75,16 @@ def test_the_chances_of_the_words_in_each_class_sum_to_one():
     )
 
 
-def test_a_skip_feature_learns_what_no_neighbour_shows_and_chances_sum_to_one():
+@pytest.mark.parametrize("gap", [1, 2])
+def test_a_skip_feature_learns_what_no_neighbour_shows_and_chances_sum_to_one(gap):
     chance = random.Random(4)
-    texts = [[first, chance.randrange(16), first] for first in [*range(16)] * 2000]
-    tokens, position = np.ravel(texts), np.tile(range(3), len(texts))
+    texts = [[first, *chance.choices(range(16), k=gap), first] for first in [*range(16)] * 2000]
+    tokens, position = np.ravel(texts), np.tile(range(gap + 2), len(texts))
     shares = np.bincount(np.arange(16) * 4, minlength=SMALL.class_count) / 16
     predictor = ClassPredictor(SMALL, shares, SMALL.initial_state())
     contexts = predictor.contexts(tokens + 1, position)
     predictor.learn(contexts, tokens * 4)
     chances = 10 ** predictor.log10_gains(contexts, tokens * 4) / 16
-    assert chances[position == 2].mean() > 0.5 and chances[position == 1].mean() < 0.08
+    assert chances[position == gap + 1].mean() > 0.5 and chances[position == 1].mean() < 0.08
     outcomes = (predictor.log10_gains(contexts[:, :50], np.full(50, n * 4)) for n in range(16))
     assert sum(10**gains / 16 for gains in outcomes) == pytest.approx(np.ones(50), rel=1e-5)
