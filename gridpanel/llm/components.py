@@ -22,10 +22,11 @@ def components(links: DataFrame) -> DataFrame:
     different blocks is left to the passes of ``connected_components``.
     """
     stored = materialize(links.toDF("a", "b"))
-    blocks = stored.count() // LINKS_PER_BLOCK + 1
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    blocks = max(stored.count() // LINKS_PER_BLOCK + 1, cores)
     dealt_out = stored.repartitionById(blocks, F.pmod(F.hash("a", "b"), F.lit(blocks)))
     stars = dealt_out.mapInArrow(_contract, "node long, root long")
-    return stars if blocks == 1 else connected_components(stars)
+    return connected_components(stars)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

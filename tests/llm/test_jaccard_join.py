@@ -63,3 +63,16 @@ def test_components_reach_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_BLOCK", 4)
     links = frame(spark, "a long, b long", [(5, 3), (3, 4), (4, 1), (1, 4), (8, 9), (7, 7)])
     assert_rows(components.components(links), [(3, 1), (4, 1), (5, 1), (9, 8)])
+
+
+def test_few_links_are_also_contracted_in_blocks_and_then_connected(spark, monkeypatch):
+    connect, blocks = components.connected_components, []
+
+    def noting_blocks(stars):
+        blocks.append(stars.rdd.getNumPartitions())
+        return connect(stars)
+
+    monkeypatch.setattr(components, "connected_components", noting_blocks)
+    links = frame(spark, "a long, b long", [(node, node + 1) for node in range(20)])
+    assert_rows(components.components(links), [(node, 0) for node in range(1, 21)])
+    assert blocks == [spark.sparkContext.defaultParallelism]
