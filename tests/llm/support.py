@@ -51,8 +51,11 @@ def prose(seed: int, length: int = 120, lang: str = "en") -> str:
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 2) -> DataFrame:
     """Rows of ``doc_id, text, lang, source``, or their first few, with clashing further columns."""
     table = frame(spark, "doc_id long, text string, lang string, source string", rows)
-    further = (F.lit(7).alias(name) for name in CLASHING_COLUMNS)
-    return table.select("*", *further).coalesce(partitions)
+    return with_columns(table, CLASHING_COLUMNS).coalesce(partitions)
+
+
+def with_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    return table.select("*", *(F.lit(7).alias(name) for name in names))
 
 
 def write_documents(folder: Path, docs: Sequence[tuple[int | None, str | None]]) -> str:
@@ -67,7 +70,8 @@ def sample_documents(data_dir: str) -> list[tuple[int, str | None]]:
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
-def rows_by_sql(data_dir: str, statement: str) -> list[tuple]:
+def rows_by_sql(data_dir: str, statement: str, *further_tables: str) -> list[tuple]:
     database = duckdb.connect()
-    database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    for table in ("documents", *further_tables):
+        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return database.sql(duckdb_sql(statement)).fetchall()
