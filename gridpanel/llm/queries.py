@@ -1,7 +1,7 @@
 """Each operator with its production settings, as a job ``job(spark, data_dir)``.
 
-The data folder holds ``documents.parquet`` and ``pages.parquet``. Results carry digests in place
-of texts and token ids, so that runs can be compared cheaply.
+The data folder holds the Parquet tables ``documents``, ``pages``, ``benchmark`` and ``embeddings``.
+Results carry digests in place of texts and token ids, so that runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpanel.llm.decontamination import find_contamination
 from gridpanel.llm.exact_dedup import find_exact_duplicates
+from gridpanel.llm.expressions import constant
 from gridpanel.llm.jaccard_join import find_near_duplicates
 from gridpanel.llm.language_model import train_language_model
 from gridpanel.llm.mixing import mix_sources
@@ -22,7 +24,9 @@ from gridpanel.llm.secret_scan import scan_secrets
 from gridpanel.llm.substring_dedup import remove_repeated_passages
 from gridpanel.llm.token_counts import count_tokens
 from gridpanel.llm.url_filter import UrlRule, judge_urls
+from gridpanel.llm.whitening import fit_whitening, identity_error
 from gridpanel.storage.files import Location
+from gridpanel.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -39,7 +43,7 @@ URL_RULES = (
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet((Location(spark, data_dir) / "documents.parquet").pattern)
+    return _read(spark, data_dir, "documents")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +138,43 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in ten-word windows of benchmark items."""
+    found = find_contamination(read_documents(spark, data_dir), _read(spark, data_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the embeddings, in steps of 1/64, and give a row per vector and leading component.
+
+    Centring is exact, so adding any constant to the grid points would change none of the columns.
+    """
+    embeddings = _read(spark, data_dir, "embeddings")
+    whitening = fit_whitening(embeddings)
+    vectors = materialize(whitening.apply(embeddings))
+    values = vectors.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
+    return values.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        constant(whitening.explained, "array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet((Location(spark, data_dir) / f"{table}.parquet").pattern)
+
+
 def _tokenizer_path(name: str, folder: str | None) -> str:
     """A file in the given folder, or else in the local one that ``TOKENIZER_DIR`` names."""
     return f"{folder or 'file://' + str(Path(os.environ['TOKENIZER_DIR']).resolve())}/{name}"
