@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 
 # With fewer splits than this per core, a selective filter can leave most cores without rows.
 _AMPLE_SPLITS_PER_CORE = 4
+# Opening a file takes about as long as reading this share of a split.
+_OPENING_COST = 1 / 64
 
 
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
@@ -24,6 +26,18 @@ def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     return scan.repartition(cores, *keys)
 
 
+def file_splits(files: DataFrame, name: str, split_bytes: int) -> DataFrame:
+    """Repeat each listed file for its byte ranges ``start`` to ``end``, dealt out over tasks.
+
+    ``files`` is a stored table with ``size_bytes``. Even an empty file has one range.
+    """
+    starts = f"explode(sequence(0L, greatest(size_bytes - 1, 0), {split_bytes:d})) AS start"
+    ends = f"least(start + {split_bytes:d}, size_bytes) AS end"
+    work = files.selectExpr(f"sum(size_bytes / {split_bytes:d} + {_OPENING_COST}D)").first()[0]
+    tasks = max(int(work or 0), files.sparkSession.sparkContext.defaultParallelism)
+    return files.selectExpr("*", starts).selectExpr("*", ends).repartition(tasks, name, "start")
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group and scratch scope."""
     inherit = inheritable_thread_target(spark)

@@ -15,11 +15,13 @@ from gridpanel.schemas import MARKET_DATASETS
 from gridpanel.sources.archives import (
     MEMBER_SCHEMA,
     chunk_lines,
+    corrupt_archives,
     in_groups,
     list_members,
     other_archives,
     read_archives,
     read_member_chunks,
+    sound_members,
     unpack_members,
 )
 from gridpanel.sources.landing import scan_raw_files
@@ -65,7 +67,8 @@ def missing_archive_months(
         F.expr("concat(label, date_format(month, '_yyyyMM')) AS stem"),
     )
     stem = rf"\A{ARCHIVE_PREFIX}([A-Z_]+_\d{{6}})010000"
-    landed = read_archives(spark, data_dir).select(F.regexp_extract("archive_name", stem, 1))
+    archives = read_archives(spark, data_dir)
+    landed = archives.select(F.regexp_extract(base_name("archive_name"), stem, 1))
     return wanted.join(landed.toDF("stem").distinct(), "stem", "left_anti").drop("stem")
 
 
@@ -78,7 +81,7 @@ def read_zipped_reports(
     still be left out whole. Such members and corrupt archives are listed in ``skipped_inputs``.
     """
     names = "|".join(dataset.name for dataset in MARKET_DATASETS)
-    dataset = F.regexp_extract("archive_name", rf"\A{ARCHIVE_PREFIX}({names})_", 1)
+    dataset = F.regexp_extract(base_name("archive_name"), rf"\A{ARCHIVE_PREFIX}({names})_", 1)
     chunks = read_member_chunks(read_archives(spark, data_dir).where(dataset != ""))
     # Parsing costs far more than inflating, so a large archive's chunks go to many tasks.
     dealt_out = chunks.repartition(*_MEMBER, "first_line_no")
@@ -116,11 +119,10 @@ def extract_archives(
     for archives in groups:
         with scratch_scope():
             unseen = other_archives(archives, examined.read()) if examined.folders else archives
-            examined.append(examined.next_number, list_members(unseen))
-    corrupt = examined.read().where("fault IS NOT NULL").select("archive_name", "fault")
-    out.report("corrupt_archives", corrupt)
+            examined.append(examined.next_number, list_members(unseen).drop("header"))
+    out.report("corrupt_archives", corrupt_archives(examined.read()))
 
-    members = examined.read().where("member_no IS NOT NULL")
+    members = sound_members(examined.read())
     winners = _winning_members(members.withColumn("file_name", base_name("member_path")))
     due = winners.join(written.read(), _MEMBER, "left_anti")
     orders = due.groupBy("archive_name").agg(F.expr("collect_list(struct(*)) AS wanted"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridpanel.operators.parallel import concurrently
 from gridpanel.operators.reshape import union_by_name
 from gridpanel.schemas import MARKET_DATASETS, TABLES, MarketDataset
-from gridpanel.sources.archives import read_archives
+from gridpanel.sources.archives import read_archives, with_bytes
 from gridpanel.sources.landing import read_lines
 from gridpanel.sources.outage_reports import parse_outage_reports
 from gridpanel.sources.reports import MARKET_KEYS, read_market_reports
@@ -34,7 +34,7 @@ def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     lines = read_lines(spark, data_dir)
     tables = {
         "landed_lines": lambda: lines,
-        "report_archives": partial(read_archives, spark, data_dir),
+        "report_archives": lambda: with_bytes(read_archives(spark, data_dir)),
         "outage_detail": partial(parse_outage_reports, lines),
         "weather_readings": partial(_weather_readings, lines),
         **{each.table: partial(_market_records, lines, each, out) for each in MARKET_DATASETS},

@@ -1,8 +1,12 @@
 """ZIP archives of reports, opened on the executors.
 
-An archive is a row of ``(archive_name, zip_bytes)``. Python only inflates it, a piece at a
-time, so memory does not grow with the unpacked size; splitting and parsing stay in Spark.
-An archive with any damaged member is corrupt as a whole, which its own row's ``fault`` shows.
+An archive is a row with an ``archive_name``, and either its ``zip_bytes`` or the ``zip_uri`` and
+``size_bytes`` of its file. A file is read where it lies, so it may have any size, and the members
+of a large one are shared among several tasks. Python only inflates, a piece at a time, so memory
+does not grow with the unpacked size; splitting and parsing stay in Spark.
+
+An archive with any damaged member is corrupt as a whole. Each task that works on an archive gives
+one row without a member, whose ``fault`` shows what it found.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
@@ -25,8 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridpanel.operators.parallel import file_splits
 from gridpanel.schemas import schema_of
-from gridpanel.sources.landing import decode_uri
+from gridpanel.sources.listing import list_files
 from gridpanel.storage.files import Location
 from gridpanel.storage.scratch import Lookup
 
@@ -34,35 +41,76 @@ from gridpanel.storage.scratch import Lookup
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_BYTES = 1 << 20
+# A task inflates the members that start within so many bytes of a file.
+SPLIT_BYTES = 32 << 20
 _BATCH_BYTES = 16 << 20
 
 MEMBER_SCHEMA = (
     "archive_name string, fault string, member_no int, member_path string, "
     "size_bytes bigint, sha256 string"
 )
+_INVENTORY_SCHEMA = f"{MEMBER_SCHEMA}, header string, record_count bigint"
 _CHUNK_SCHEMA = (
     "archive_name string, fault string, member_no int, member_path string, "
     "header string, first_line_no bigint, text string"
 )
 
 
+class StorageFailure(RuntimeError):
+    """A file could not be read. That says nothing of the archive in it, so the task is retried."""
+
+
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``.zip`` rows of ``report_archives.parquet`` or, without it, the folder's ZIP files."""
     folder = Location(spark, data_dir)
     table = folder / "report_archives.parquet"
     if table.exists():
         return zip_rows(table.read_parquet(schema_of("report_archives")))
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.zip")
-    return as_archives(files.load(folder.pattern, recursiveFileLookup=True))
+    return listed_archives(list_files(folder), folder)
+
+
+def listed_archives(files: DataFrame, folder: Location) -> DataFrame:
+    """The ZIP files in a folder's listing, each named by its path within the folder."""
+    encoded = "replace(replace(url_encode(file_path), '+', '%20'), '%2F', '/')"
+    archives = files.select(
+        F.col("file_path").alias("archive_name"),
+        F.expr("CAST(timestamp_micros(modified_ns DIV 1000) AS TIMESTAMP_NTZ) AS landed_at"),
+        F.concat(F.lit(f"{folder.arrow_uri()}/"), F.expr(encoded)).alias("zip_uri"),
+        "size_bytes",
+    )
+    return zip_rows(archives)
+
+
+def with_bytes(archives: DataFrame) -> DataFrame:
+    """Archives as rows of the table ``report_archives``, which hold up to 2 GB each."""
+    if _holds_bytes(archives):
+        return archives
+    firsts = _shares(archives, "archive_name", "landed_at").where("share.start = 0")
+    return _flat_map(firsts, _load, StructType.fromDDL(schema_of("report_archives")))
 
 
 def in_groups(archives: DataFrame, files_per_group: int) -> list[DataFrame]:
-    """``read_archives`` cut by source file, so that each group scans only its own files."""
-    count = max(math.ceil(len(archives.inputFiles()) / files_per_group), 1)
-    group = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(count))
+    """``read_archives`` cut by source file, so that each group reads only its own files."""
+    if _holds_bytes(archives):
+        source, files = "_metadata.file_path", len(archives.inputFiles())
+    else:
+        source, files = "zip_uri", archives.count()
+    count = max(math.ceil(files / files_per_group), 1)
+    group = F.pmod(F.xxhash64(source), F.lit(count))
     return [archives.where(group == number) for number in range(count)]
 
 
+def named_archives(archives: DataFrame, names: DataFrame) -> DataFrame:
+    """Those of ``read_archives`` with the given names. Of a table, only their files are read."""
+    wanted = Lookup(names.select("archive_name").distinct()).join_side
+    if _holds_bytes(archives):
+        located = archives.select("archive_name", "_metadata.file_path")
+        files = located.join(wanted, "archive_name", "left_semi").select("file_path").distinct()
+        paths = [path for (path,) in files.collect()]
+        archives = archives.where(F.col("_metadata.file_path").isin(paths))
+    return archives.join(wanted, "archive_name", "left_semi")
+
+
 def other_archives(archives: DataFrame, known: DataFrame) -> DataFrame:
     """The archives whose name is not among the known ones.
 
@@ -77,30 +125,35 @@ def zip_rows(archives: DataFrame) -> DataFrame:
     return archives.where("endswith(archive_name, '.zip')")
 
 
-def as_archives(files: DataFrame) -> DataFrame:
-    """A ``binaryFile`` scan or stream in the shape of ``report_archives``."""
-    return files.select(
-        decode_uri(F.col("_metadata.file_name")).alias("archive_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.col("content").alias("zip_bytes"),
-    )
+def list_members(archives: DataFrame) -> DataFrame:
+    """The archives' own rows, plus one for each CSV member.
 
+    That has its size and SHA-256, its second line as ``header``, and its number of data records.
+    """
+    read = partial(_read_archive, read=partial(_describe, size=CHUNK_BYTES))
+    return _flat_map(_shares(archives, "archive_name"), read, StructType.fromDDL(_INVENTORY_SCHEMA))
 
-def list_members(archives: DataFrame) -> DataFrame:
-    """One row per archive, plus one with the size and SHA-256 of each CSV member."""
-    contents = archives.select("archive_name", "zip_bytes")
-    return _flat_map(contents, _inventory, StructType.fromDDL(MEMBER_SCHEMA))
+
+def corrupt_archives(inventory: DataFrame) -> DataFrame:
+    """From ``list_members``, each corrupt archive with one ``fault``."""
+    faults = inventory.where("fault IS NOT NULL")
+    return faults.groupBy("archive_name").agg(F.expr("min(fault) AS fault"))
+
+
+def sound_members(inventory: DataFrame) -> DataFrame:
+    """From ``list_members``, the members of the archives that are not corrupt."""
+    members = inventory.where("member_no IS NOT NULL")
+    return members.join(corrupt_archives(inventory), "archive_name", "left_anti")
 
 
 def read_member_chunks(archives: DataFrame) -> DataFrame:
-    """One row per archive, plus each CSV member's text in chunks of whole lines.
+    """The archives' own rows, plus each CSV member's text in chunks of whole lines.
 
     Every chunk carries its member's second line as ``header``, so it can be parsed alone. Members
     are inflated once, so a corrupt archive may give chunks, which the caller must drop.
     """
-    contents = archives.select("archive_name", "zip_bytes")
     read = partial(_read_archive, read=partial(_member_chunks, size=CHUNK_BYTES))
-    return _flat_map(contents, read, StructType.fromDDL(_CHUNK_SCHEMA))
+    return _flat_map(_shares(archives, "archive_name"), read, StructType.fromDDL(_CHUNK_SCHEMA))
 
 
 def chunk_lines(chunks: DataFrame, *columns: str) -> DataFrame:
@@ -114,14 +167,26 @@ def chunk_lines(chunks: DataFrame, *columns: str) -> DataFrame:
 def unpack_members(orders: DataFrame, folder: Location, drafts: Location) -> DataFrame:
     """Write members into a folder as the result is computed, giving back each order once done.
 
-    ``orders`` has ``zip_bytes`` and ``wanted``, an array of structs with a ``member_no`` and the
+    ``orders`` are archives with ``wanted``, an array of structs with a ``member_no`` and the
     ``file_name``, ``size_bytes`` and ``sha256`` of its file. A file is written in ``drafts`` and
     moved when complete, and one that is already right is left alone, so a task may run again.
     """
     folder.make_folder()
     unpack = partial(_unpack, folder_uri=folder.arrow_uri(), drafts_uri=drafts.arrow_uri())
     order_type = orders.schema["wanted"].dataType.elementType
-    return _flat_map(orders.select("zip_bytes", "wanted"), unpack, order_type)
+    return _flat_map(_shares(orders, "wanted"), unpack, order_type)
+
+
+def _holds_bytes(archives: DataFrame) -> bool:
+    return "zip_bytes" in archives.columns
+
+
+def _shares(archives: DataFrame, *columns: str) -> DataFrame:
+    """What one task reads of an archive, as ``share``, followed by the given columns."""
+    if _holds_bytes(archives):
+        return archives.select(F.struct("zip_bytes").alias("share"), *columns)
+    share = F.struct("zip_uri", "size_bytes", "start", "end").alias("share")
+    return file_splits(archives, "zip_uri", SPLIT_BYTES).select(share, *columns)
 
 
 def _flat_map(
@@ -146,8 +211,60 @@ def _flat_map(
     return df.mapInArrow(run, schema)
 
 
+class _InPlace(io.RawIOBase):
+    """A stored file on which a damaged archive's wild offsets differ from failures of storage."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("an offset lies before the start of the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        wanted = left if size < 0 else min(size, left)
+        try:
+            piece = self._file.read_at(wanted, self._position) if wanted else b""
+        except OSError as error:
+            raise StorageFailure(error) from error
+        self._position += len(piece)
+        return piece
+
+
+@contextmanager
+def _opened(share: dict) -> Iterator[io.IOBase]:
+    if "zip_bytes" in share:
+        yield io.BytesIO(share["zip_bytes"])
+        return
+    file_system, path = pyarrow.fs.FileSystem.from_uri(share["zip_uri"])
+    with file_system.open_input_file(path) as file:
+        yield _InPlace(file)
+
+
+def _own_members(archive: zipfile.ZipFile, share: dict) -> dict[int, zipfile.ZipInfo]:
+    """A share's members by number. One said to start outside the file goes to the nearest share."""
+    members = dict(enumerate(archive.infolist()))
+    if "zip_bytes" in share:
+        return members
+    start = share["start"] or -math.inf
+    end = share["end"] if share["end"] < share["size_bytes"] else math.inf
+    return {number: each for number, each in members.items() if start <= each.header_offset < end}
+
+
+def _load(share: dict, name: str, landed_at: datetime) -> Iterator[dict]:
+    with _opened(share) as file:
+        yield {"archive_name": name, "landed_at": landed_at, "zip_bytes": file.read()}
+
+
 def _read_archive(
-    name: str, content: bytes, read: Callable[[io.BufferedIOBase], Iterable[dict]]
+    share: dict, name: str, read: Callable[[io.BufferedIOBase], Iterable[dict]]
 ) -> Iterator[dict]:
     """The rows that ``read`` makes of each CSV member, and last the archive's own.
 
@@ -155,33 +272,37 @@ def _read_archive(
     of error, so any of them counts as a fault.
     """
     own = {"archive_name": name}
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for number, member in enumerate(archive.infolist()):
+    with _opened(share) as file:
+        try:
+            archive = zipfile.ZipFile(file)
+            for number, member in _own_members(archive, share).items():
                 with archive.open(member) as stream:
                     if member.filename.lower().endswith(".csv"):
                         identity = own | {"member_no": number, "member_path": member.filename}
                         yield from (identity | row for row in read(stream))
                     while stream.read(CHUNK_BYTES):
                         pass
-    except MemoryError:
-        raise
-    except Exception as error:
-        own["fault"] = f"{type(error).__name__}: {error}"
+        except (MemoryError, StorageFailure):
+            raise
+        except Exception as error:
+            own["fault"] = f"{type(error).__name__}: {error}"
     yield own
 
 
-def _inventory(name: str, content: bytes) -> list[dict]:
-    *members, own = _read_archive(name, content, lambda stream: [_describe(stream)])
-    return [own] if "fault" in own else [own, *members]
-
-
-def _describe(stream: io.BufferedIOBase) -> dict:
-    digest, size = hashlib.sha256(), 0
-    while piece := stream.read(CHUNK_BYTES):
+def _describe(stream: io.BufferedIOBase, size: int) -> Iterator[dict]:
+    digest, length, records = hashlib.sha256(), 0, 0
+    header, line_no, last_bytes = [], 1, b"\n"
+    while piece := stream.read(size):
         digest.update(piece)
-        size += len(piece)
-    return {"size_bytes": size, "sha256": digest.hexdigest()}
+        length += len(piece)
+        records += (last_bytes + piece).count(b"\nD,")
+        last_bytes = (last_bytes + piece[-2:])[-2:]
+        if line_no <= 2:
+            lines = piece.split(b"\n", 2)
+            header += lines[2 - line_no :][:1]
+            line_no += len(lines) - 1
+    described = {"size_bytes": length, "sha256": digest.hexdigest(), "record_count": records}
+    yield described | {"header": _decode(b"".join(header))}
 
 
 def _member_chunks(stream: io.BufferedIOBase, size: int) -> Iterator[dict]:
@@ -199,12 +320,12 @@ def _decode(lines: bytes) -> str:
     return lines.removesuffix(b"\n").decode("utf-8", errors="replace")
 
 
-def _unpack(content: bytes, wanted: list[dict], folder_uri: str, drafts_uri: str) -> Iterator[dict]:
+def _unpack(share: dict, wanted: list[dict], folder_uri: str, drafts_uri: str) -> Iterator[dict]:
     file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
     _, drafts = pyarrow.fs.FileSystem.from_uri(drafts_uri)
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        members = archive.infolist()
-        for order in wanted:
+    with _opened(share) as file, zipfile.ZipFile(file) as archive:
+        members = _own_members(archive, share)
+        for order in (order for order in wanted if order["member_no"] in members):
             path, draft = f"{folder}/{order['file_name']}", f"{drafts}/{uuid.uuid4().hex}"
             if not _is_finished(file_system, path, order):
                 with (
@@ -220,4 +341,4 @@ def _is_finished(file_system: pyarrow.fs.FileSystem, path: str, order: dict) ->
     if file_system.get_file_info(path).size != order["size_bytes"]:
         return False
     with file_system.open_input_stream(path, compression=None) as stream:
-        return _describe(stream)["sha256"] == order["sha256"]
+        return next(_describe(stream, CHUNK_BYTES))["sha256"] == order["sha256"]

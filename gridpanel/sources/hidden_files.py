@@ -1,4 +1,4 @@
-"""Text files whose names start with ``_`` or ``.``, which Spark's own readers always pass over."""
+"""Text files read by name, so also those starting with ``_`` or ``.``, which Spark passes over."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ import codecs
 import io
 import sys
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from gridpanel.operators.parallel import file_splits
 from gridpanel.operators.reshape import literal_table
 from gridpanel.storage.files import Location
 
@@ -19,35 +21,49 @@ from gridpanel.storage.files import Location
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_BYTES = 16 << 20
+_BUFFER_BYTES = 1 << 20
 
 
 def read_hidden_files(folder: Location, sizes: Mapping[str, int]) -> DataFrame:
-    """``(file_path, split_start, line_text)`` of the files with the given paths and sizes.
+    """``(file_path, split_start, line_text)`` of the files with the given paths and sizes."""
+    files = literal_table(folder.spark, sizes.items(), "file_path string, size_bytes long")
+    return read_splits(folder, text_splits(files)).drop("place")
+
+
+def text_splits(files: DataFrame) -> DataFrame:
+    """A listing of ``(file_path, size_bytes)`` cut up for ``read_splits``."""
+    return file_splits(files.select("file_path", "size_bytes"), "file_path", SPLIT_BYTES)
+
+
+def read_splits(folder: Location, splits: DataFrame, most_lines: int | None = None) -> DataFrame:
+    """``(file_path, split_start, place, line_text)``, with ``place`` from 1 in each split.
 
     As in Spark's readers, a split gives the lines that start in it, in order.
     """
-    splits = [
-        (path, start, min(start + SPLIT_BYTES, size))
-        for path, size in sizes.items()
-        for start in range(0, size, SPLIT_BYTES)
-    ]
     folder_uri = folder.arrow_uri()
-    table = literal_table(folder.spark, splits, "file_path string, start long, end long")
-    return table.repartition(max(len(splits), 1)).mapInArrow(
-        lambda batches: _read_splits(batches, folder_uri),
-        "file_path string, split_start long, line_text string",
+    return splits.mapInArrow(
+        lambda batches: _read_splits(batches, folder_uri, most_lines),
+        "file_path string, split_start long, place long, line_text string",
     )
 
 
-def _read_splits(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+def _read_splits(
+    batches: Iterator[pa.RecordBatch], folder_uri: str, most_lines: int | None
+) -> Iterator[pa.RecordBatch]:
     file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
     for split in (split for batch in batches for split in batch.to_pylist()):
         path = f"{folder}/{split['file_path']}"
-        with io.BufferedReader(file_system.open_input_file(path)) as file:
-            lines = list(_lines_starting_in(file, split["start"], split["end"]))
+        with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
+            lines = list(islice(_lines_starting_in(file, split["start"], split["end"]), most_lines))
         if lines:
-            paths, starts = [split["file_path"]] * len(lines), [split["start"]] * len(lines)
-            yield pa.record_batch({"file_path": paths, "split_start": starts, "line_text": lines})
+            yield pa.record_batch(
+                {
+                    "file_path": [split["file_path"]] * len(lines),
+                    "split_start": [split["start"]] * len(lines),
+                    "place": range(1, len(lines) + 1),
+                    "line_text": lines,
+                }
+            )
 
 
 def _lines_starting_in(file: io.BufferedReader, start: int, end: int) -> Iterator[str]:

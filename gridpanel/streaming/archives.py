@@ -1,4 +1,8 @@
-"""Each newly landed archive ingested exactly once."""
+"""Each newly landed archive ingested exactly once.
+
+Only names flow through the stream. A batch reads its archives' bytes where they lie, in the
+download folder or in the table's files, so nothing is copied on the way.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridpanel.schemas import schema_of
 from gridpanel.sources.archives import (
     chunk_lines,
+    named_archives,
     other_archives,
     read_archives,
     read_member_chunks,
@@ -18,44 +23,55 @@ from gridpanel.sources.archives import (
 )
 from gridpanel.storage.files import Location
 from gridpanel.storage.outputs import output_location
-from gridpanel.storage.scratch import Lookup
+from gridpanel.storage.scratch import Lookup, materialize
 from gridpanel.storage.stored_table import StoredTable
-from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, land, landed_rows, read_inbox, start_stream
+from gridpanel.streaming.inbox import UNTIL_CAUGHT_UP, land, read_inbox, start_stream
 
 # The stored table has two parts: an inventory of the archives and their members, and the records.
 _INVENTORY, _RECORDS = 0, 1
 
+_NOTICE = ("archive_name", "landed_at")
+
 
 def stream_ingest_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the new archives in two runs, the earlier ones first, and give all outcomes so far."""
-    folder, schema = output_location(spark, output_dir), schema_of("report_archives")
-    inbox = folder / "inbox"
-    archives = other_archives(read_archives(spark, data_dir), landed_rows(inbox, schema))
-    midpoint = archives.selectExpr("min(landed_at) + (max(landed_at) - min(landed_at)) / 2")
+    folder, source = output_location(spark, output_dir), read_archives(spark, data_dir)
+    inbox, ingested = folder / "inbox", _contents(folder).read([_INVENTORY])
+    notices = materialize(source.select(*_NOTICE).join(ingested, "archive_name", "left_anti"))
+    midpoint = notices.selectExpr("min(landed_at) + (max(landed_at) - min(landed_at)) / 2")
     is_earlier = F.coalesce(F.col("landed_at") <= midpoint.scalar(), F.lit(True))
-    for arrived in (archives.where(is_earlier), archives.where(~is_earlier)):
+    for arrived in (notices.where(is_earlier), notices.where(~is_earlier)):
         if not arrived.isEmpty():
             land(arrived, inbox)
-        follow_archives(read_inbox(inbox, schema), folder).awaitTermination()
+            names = read_inbox(inbox, schema_of("report_archives", *_NOTICE))
+            follow_archives(names, folder, data_dir=data_dir).awaitTermination()
     return archive_outcomes(folder)
 
 
 def follow_archives(
-    archives: DataFrame, folder: Location, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
+    archives: DataFrame,
+    folder: Location,
+    trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
+    data_dir: str | None = None,
 ) -> StreamingQuery:
     """Store the data records of each archive whose name no earlier batch had.
 
+    With ``data_dir``, the stream need only name archives of that data folder. A name that is not
+    there is passed over, and may come again.
+
     Records and inventory come from one pass over a batch and are committed together. An archive
     may prove corrupt after some of its records were stored; the inventory then rules those out.
     """
     contents = _contents(folder)
 
     def ingest(delivery: int, batch: DataFrame) -> None:
-        unseen = zip_rows(batch)
-        if contents.folders:
-            unseen = other_archives(unseen, contents.read([_INVENTORY]))
+        unseen = other_archives(zip_rows(batch), contents.read([_INVENTORY]))
+        if unseen.isEmpty():
+            return
+        if data_dir is not None:
+            unseen = named_archives(read_archives(folder.spark, data_dir), unseen)
         contents.append(delivery, _unpacked(unseen))
 
     return start_stream(archives, folder, ingest, trigger)
@@ -90,7 +106,7 @@ def _contents(folder: Location) -> StoredTable:
 
 
 def _sound_rows(contents: StoredTable, parts: list[int]) -> DataFrame:
-    """The rows of the given parts, keeping of a corrupt archive only the one with its fault."""
+    """The rows of the given parts, keeping of a corrupt archive only those with a fault."""
     corrupt = contents.read([_INVENTORY]).where("fault IS NOT NULL")
     names = Lookup(corrupt.selectExpr("archive_name AS corrupt_name")).join_side
     is_ruled_out = F.expr("archive_name = corrupt_name AND fault IS NULL")

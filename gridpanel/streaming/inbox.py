@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gridpanel.schemas import schema_of
-from gridpanel.sources.archives import as_archives
+from gridpanel.sources.archives import listed_archives
+from gridpanel.sources.listing import watch_files
 from gridpanel.sources.tables import read_table, table_location
 from gridpanel.storage.files import Location
 from gridpanel.storage.scratch import materialize, scratch_scope
@@ -37,11 +38,12 @@ def read_inbox(
     return _file_stream(inbox, schema, files_per_batch).parquet(inbox.pattern)
 
 
-def read_zip_inbox(inbox: Location, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the ZIP files that land anywhere under a folder, as rows of ``report_archives``."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = _file_stream(inbox, schema, files_per_batch).option("pathGlobFilter", "*.zip")
-    return as_archives(reader.load(inbox.pattern, "binaryFile"))
+def read_zip_inbox(inbox: Location) -> DataFrame:
+    """Stream the names of all ZIP files under a folder, afresh at every trigger.
+
+    A file must be complete once its name ends in ``.zip``, so download under another ending.
+    """
+    return listed_archives(watch_files(inbox), inbox)
 
 
 def deliveries(inbox: Location) -> list[Location]:

@@ -37,6 +37,14 @@ def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
+    """Write files, given by path and content, under a folder."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def landed(files: Mapping[str, str]) -> list[tuple[str, int, str]]:
     """The ``landed_lines`` rows of files given by path and text."""
     return [
