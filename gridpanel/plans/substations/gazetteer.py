@@ -53,7 +53,7 @@ def load_gazetteer(
 
 def read_published_stations(location: Location) -> DataFrame:
     """The columns headed ``name`` and ``state`` as a gazetteer, numbered in file order."""
-    records = read_named_columns(location, ["name", "state"])
+    records = read_named_columns(location, ["name", "state"], numbered=True)
     return number_rows(records, ["file_path", "line_no"], "station_no").selectExpr(
         "station_no", "name AS station_name", "state AS state_name", "int(NULL) AS voltage_kv"
     )

@@ -1,53 +1,112 @@
-"""Headed CSV from other tools, read by many tasks even where quoted values span lines."""
+"""Headed CSV from other tools, read by column name and by many tasks.
+
+A first pass finds each file's header, and whether any of its values span lines, which no split of
+a file can tell by itself. The lines of such files are put together into records, and all others
+are records as they are. One parser then reads both kinds, so the result never depends on that.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.functions.csv_fields import ends_in_quotes, field_text, split_fields, text_fields
-from gridpanel.sources.landing import scan_raw_files
+from gridpanel.sources.landing import number_lines, split_lines, with_serial
 from gridpanel.sources.multiline import join_continued_lines
 from gridpanel.storage.files import Location
 from gridpanel.storage.scratch import Lookup
 
-
-def has_multiline_records(location: Location) -> bool:
-    """Whether a quoted value runs over a line end anywhere in a file or a folder of files."""
-    lines = location.spark.read.text(location.pattern)
-    return not lines.where(ends_in_quotes("value", starts_in_quotes=False)).isEmpty()
+# In a folder, a name that starts with ``_`` or ``.`` is a writer's own note, unless it is a CSV's.
+_TABLE_FILES = ("[!_.]*", "[_.]*.[cC][sS][vV]")
+_NOT_BLANK = r"line_text NOT IN ('', '\r')"
 
 
-def read_named_columns(location: Location, headings: Sequence[str]) -> DataFrame:
-    """``file_path``, ``line_no`` and the text under each heading, for every record.
+def read_named_columns(
+    location: Location,
+    headings: Sequence[str],
+    optional: Collection[str] = (),
+    numbered: bool = False,
+) -> DataFrame:
+    """``file_path``, ``line_no`` if ``numbered``, and the text under each heading, for each record.
 
-    ``location`` is a file or a folder of files, each under its own header of any width. Empty
-    values are null and blank lines are no records. A header that lacks a heading is an error.
+    ``location`` is a file or a folder of files, each under its own header of any order and width.
+    A heading fits in any case, though the exact one goes first. A header must have all but the
+    ``optional`` ones, and no record may be longer than it. Empty and absent values are null.
+    Blank lines and repeats of the header are no records.
     """
-    records = join_continued_lines(_lines(location)).where(r"line_text NOT IN ('', '\r')")
-    names = F.expr(text_fields("line_text"))
-    places = F.transform(F.lit(list(headings)), lambda name: F.array_position(names, name) - 1)
-    layouts = Lookup(records.where("line_no = 1").select("file_path", places.alias("places")))
-    if lacking := layouts.rows.where("array_contains(places, -1)").first():
-        absent = [name for name, place in zip(headings, lacking.places) if place < 0]
-        raise ValueError(f"{lacking.file_path} has no column headed {', '.join(absent)}")
+    records, headers = _records_and_headers(location, numbered)
+    layouts = Lookup(_layouts(headers, headings))
+    _check_layouts(layouts.rows, location, [name for name in headings if name not in optional])
+    too_long = "raise_error(concat(file_path, ' has a record longer than its header: ', line_text))"
     values = (
-        f"{field_text(f'get(fields, int(places[{index}]))')} AS `{name}`"
+        f"{field_text(f'get(fields, places[{index}])')} AS `{name}`"
         for index, name in enumerate(headings)
     )
-    headless = F.raise_error(F.concat("file_path", F.lit(" does not start with a header")))
     return (
-        records.where("line_no > 1")
-        .join(layouts.join_side, "file_path", "left")
-        .withColumn("places", F.coalesce("places", headless))
+        records.join(layouts.join_side, "file_path")
+        .where("line_text != header")
         .withColumn("fields", F.expr(split_fields("line_text")))
-        .selectExpr("file_path", "line_no", *values)
+        .withColumn("fields", F.expr(f"IF(size(fields) > width, {too_long}, fields)"))
+        .selectExpr("file_path", *["line_no"] * numbered, *values)
     )
 
 
-def _lines(location: Location) -> DataFrame:
+def _records_and_headers(location: Location, numbered: bool) -> tuple[DataFrame, DataFrame]:
     if location.is_file():
-        return scan_raw_files(location.parent(), [location.pattern.rpartition("/")[2]])
-    return scan_raw_files(location, ["[!_.]*"])
+        text = split_lines(location.parent(), [location.pattern.rpartition("/")[2]])
+    else:
+        text = split_lines(location, _TABLE_FILES)
+    if numbered:
+        return _reassembled(with_serial(text))
+    is_open = f"""contains(line_text, '"') AND {ends_in_quotes("line_text", False)}"""
+    by_file = with_serial(text).where(_NOT_BLANK).groupBy("file_path")
+    # With a set among the aggregates, Spark hashes the lines by file instead of sorting them.
+    files = Lookup(
+        by_file.agg(
+            F.expr("min_by(line_text, struct(split_start, serial)) AS header"),
+            F.expr(f"array_max(collect_set({is_open})) AS spans_lines"),
+        )
+    )
+    plain = text.where(_NOT_BLANK).selectExpr("file_path", "bigint(NULL) AS line_no", "line_text")
+    plain_headers = files.rows.where("NOT spans_lines").drop("spans_lines")
+    if files.rows.where("spans_lines").isEmpty():
+        return plain, plain_headers
+    spanning = files.join_side.where("spans_lines")
+    records, headers = _reassembled(with_serial(text).join(spanning, "file_path", "left_semi"))
+    others = plain.join(spanning, "file_path", "left_anti")
+    return records.unionByName(others), headers.union(plain_headers)
+
+
+def _reassembled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    records = join_continued_lines(number_lines(runs)).where(_NOT_BLANK)
+    return records, records.groupBy("file_path").agg(F.expr("min_by(line_text, line_no) AS header"))
+
+
+def _layouts(headers: DataFrame, headings: Sequence[str]) -> DataFrame:
+    """Each header's ``width``, the ``places`` of the headings from 0, and those it ``lacks``."""
+
+    def place(heading: Column) -> Column:
+        exact = F.array_position("names", heading)
+        in_any_case = F.array_position(F.transform("names", F.lower), F.lower(heading))
+        return F.when(exact > 0, exact).otherwise(in_any_case).cast("int") - 1
+
+    wanted = F.lit(list(headings))
+    return headers.withColumn("names", F.expr(text_fields("header"))).select(
+        "file_path",
+        "header",
+        F.size("names").alias("width"),
+        F.transform(wanted, place).alias("places"),
+        F.filter(wanted, lambda heading: place(heading) < 0).alias("lacks"),
+    )
+
+
+def _check_layouts(layouts: DataFrame, location: Location, required: list[str]) -> None:
+    absent = F.array_intersect("lacks", F.lit(required)).alias("absent")
+    worst = layouts.select("file_path", absent).orderBy(F.size("absent").desc()).first()
+    if worst is None:
+        raise ValueError(f"{location} has no header")
+    if worst.absent:
+        names = ", ".join(worst.absent)
+        raise ValueError(f"{worst.file_path} has no column headed {names}; see {location}")

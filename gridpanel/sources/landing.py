@@ -48,7 +48,7 @@ def read_lines(
     table = folder / "landed_lines.parquet"
     if table.exists():
         return table.read_parquet(schema_of("landed_lines"))
-    if not folder.any_of(RAW_FILE_PATTERNS):
+    if not folder.any_of([pattern.removesuffix("/*") for pattern in RAW_FILE_PATTERNS]):
         raise FileNotFoundError(f"{folder} holds neither landed_lines.parquet nor raw files")
     return scan_raw_files(folder, patterns, numbered)
 
@@ -62,15 +62,27 @@ def scan_raw_files(
     lines in the file's earlier splits, so no task has to see a whole file. Numbered lines have to
     be stored. Given a test ``numbered``, the other lines come straight from the files, with null.
     """
-    text = _split_lines(folder, patterns)
-    runs = text.withColumns({"serial": F.monotonically_increasing_id(), "line_count": F.lit(1)})
-    if numbered is not None:
-        runs = (
-            runs.withColumn("own_serial", F.when(numbered, F.col("serial")))
-            .withColumn("line_text", F.when(numbered, F.col("line_text")))
-            .groupBy(*_SPLIT, "own_serial", "line_text")
-            .agg(F.max("serial").alias("serial"), F.count("*").alias("line_count"))
-        )
+    text = split_lines(folder, patterns)
+    if numbered is None:
+        return number_lines(with_serial(text))
+    runs = (
+        with_serial(text)
+        .withColumn("own_serial", F.when(numbered, F.col("serial")))
+        .withColumn("line_text", F.when(numbered, F.col("line_text")))
+        .groupBy(*_SPLIT, "own_serial", "line_text")
+        .agg(F.max("serial").alias("serial"), F.count("*").alias("line_count"))
+    )
+    others = text.where(~numbered).selectExpr("file_path", "NULL", "line_text")
+    return number_lines(runs).union(others)
+
+
+def with_serial(text: DataFrame) -> DataFrame:
+    """``split_lines`` as runs of one line, with a ``serial`` that counts up within each split."""
+    return text.withColumns({"serial": F.monotonically_increasing_id(), "line_count": F.lit(1)})
+
+
+def number_lines(runs: DataFrame) -> DataFrame:
+    """``(file_path, line_no, line_text)`` for the runs with a text, given all of some files."""
     runs = materialize(runs)
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = (
@@ -79,10 +91,7 @@ def scan_raw_files(
         .select(*_SPLIT, (lines_so_far - F.col("last_serial")).alias("shift"))
     )
     shifted = runs.where("line_text IS NOT NULL").join(Lookup(shifts).join_side, _SPLIT)
-    lines = shifted.selectExpr("file_path", "serial + shift AS line_no", "line_text")
-    if numbered is None:
-        return lines
-    return lines.union(text.where(~numbered).selectExpr("file_path", "NULL", "line_text"))
+    return shifted.selectExpr("file_path", "serial + shift AS line_no", "line_text")
 
 
 def decode_uri(uri: Column) -> Column:
@@ -110,7 +119,7 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return spread(lines, "file_path", block)
 
 
-def _split_lines(folder: Location, patterns: Sequence[str]) -> DataFrame:
+def split_lines(folder: Location, patterns: Sequence[str]) -> DataFrame:
     """``(file_path, split_start, line_text)``, with each split's lines together and in order."""
     if paths := folder.any_of(patterns):
         lines = folder.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridpanel.schemas import TABLES, schema_of
-from gridpanel.sources.headed_csv import has_multiline_records, read_named_columns
+from gridpanel.sources.headed_csv import read_named_columns
 from gridpanel.storage.files import Location
 
 # Standard CSV: quotes are doubled, a backslash is an ordinary character and padding is data.
@@ -30,34 +30,35 @@ def table_location(spark: SparkSession, data_dir: str, table: str) -> Location:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the input tables in a data folder. A large file is read by many tasks, CSV too."""
+    """One of the input tables in a data folder. Columns are found by name, in CSV too."""
     location = table_location(spark, data_dir, table)
-    if not location.path.endswith(".csv"):
-        return location.read_parquet(schema_of(table))
-    if has_multiline_records(location):
+    if location.path.endswith(".csv"):
         return read_typed_columns(location, TABLES[table])
-    return _csv_reader(location, schema_of(table)).csv(location.pattern)
+    return location.read_parquet(schema_of(table))
 
 
-def read_typed_columns(location: Location, types: Mapping[str, str]) -> DataFrame:
-    """The named columns of any headed CSV, failing on a value that does not fit its type."""
+def read_typed_columns(
+    location: Location, types: Mapping[str, str], optional: Collection[str] = ()
+) -> DataFrame:
+    """The columns of ``read_named_columns``, failing on a value that does not fit its type.
+
+    A whole number may end in ``.0``, as tools write it that have no integer for a missing value.
+    """
 
     def typed(name: str, kind: str) -> str:
         refusal = f"raise_error(concat('{name} is not of type {kind}: ', `{name}`))"
-        value = f"coalesce(try_cast(`{name}` AS {kind}), {refusal})"
+        text = rf"regexp_replace(`{name}`, r'\.0+\z', '')" if kind.endswith("int") else f"`{name}`"
+        value = f"coalesce(try_cast({text} AS {kind}), {refusal})"
         return f"IF(`{name}` IS NULL, NULL, {value}) AS `{name}`"
 
-    texts = read_named_columns(location, list(types))
+    texts = read_named_columns(location, list(types), optional)
     return texts.selectExpr(*(typed(name, kind) for name, kind in types.items()))
 
 
 def read_csv(location: Location, schema: StructType | str) -> DataFrame:
-    """Read CSV as this library exports it, in files small enough for one task each."""
-    return _csv_reader(location, schema).csv(location.pattern, lineSep="\n", multiLine=True)
-
+    """Read back this library's own export, failing on a header or a value that does not fit.
 
-def _csv_reader(location: Location, schema: StructType | str) -> DataFrameReader:
-    """A reader that fails on a header or a value that does not fit the schema."""
-    dialect = {name: value for name, value in CSV_DIALECT.items() if name != "lineSep"}
-    reader = location.spark.read.schema(schema)
-    return reader.options(**dialect, enforceSchema=False, mode="FAILFAST")
+    Its files are small enough for one task each.
+    """
+    reader = location.spark.read.schema(schema).options(**CSV_DIALECT)
+    return reader.csv(location.pattern, enforceSchema=False, mode="FAILFAST", multiLine=True)

@@ -34,10 +34,12 @@ class Location:
         return [f"{self.pattern}/{pattern}" for pattern in patterns if self._matches(pattern)]
 
     def hidden_files(self, patterns: Sequence[str]) -> dict[str, tuple[int, int]]:
-        """Size and time, by path, of files for which a name's leading ``*`` fits ``_`` or ``.``."""
+        """Size and time, by path, of the fitting files whose names start with ``_`` or ``.``."""
         found = {}
         for subfolder, slash, name in (pattern.rpartition("/") for pattern in patterns):
-            statuses = self._matches(f"{subfolder}{slash}[_.]{name}") if name[0] == "*" else ()
+            hidden = f"[_.]{name}" if name.startswith("*") else name
+            may_fit = hidden.startswith(("[_.]", "_", "."))
+            statuses = self._matches(f"{subfolder}{slash}{hidden}") if may_fit else ()
             for file in (status for status in statuses if status.isFile()):
                 path = f"{subfolder}{slash}{file.getPath().getName()}"
                 found[path] = file.getLen(), file.getModificationTime()
