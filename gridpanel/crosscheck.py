@@ -9,10 +9,12 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+_PACKAGE = Path(__file__).parent
 
-def statements(name: str) -> dict[str, str]:
+
+def statements(name: str, folder: Path = _PACKAGE) -> dict[str, str]:
     """The statement in ``<name>.sql``, preceded by all that it uses in an order that can run."""
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
+    (path,) = folder.rglob(f"{name}.sql")
     text = path.read_text(encoding="utf-8")
     steps: dict[str, str] = {}
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
@@ -21,7 +23,7 @@ def statements(name: str) -> dict[str, str]:
     return steps | {name: text}
 
 
-def duckdb_sql(name: str) -> str:
+def duckdb_sql(name: str, folder: Path = _PACKAGE) -> str:
     """One self-contained query for the result ``name``, over views of the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in statements(name).items())
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in statements(name, folder).items())
     return f"WITH {steps}\nSELECT * FROM {name}"

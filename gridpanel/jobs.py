@@ -6,6 +6,7 @@ from gridpanel.plans.ingest.archives import (
     missing_archive_months,
     read_zipped_reports,
 )
+from gridpanel.plans.ingest.downloads import sort_downloads
 from gridpanel.plans.ingest.load import load_raw_files
 from gridpanel.plans.ingest.market_reports import (
     dispatch_price_daily,
@@ -30,6 +31,8 @@ from gridpanel.plans.market.prices import (
     reserve_price_correlation,
 )
 from gridpanel.plans.market.quality import dispatch_trading_reconciliation, market_month_coverage
+from gridpanel.plans.market.separation import regional_price_separation
+from gridpanel.plans.market.turnover import market_turnover
 from gridpanel.plans.models.learned_match import learned_substation_match
 from gridpanel.plans.models.price_spikes import price_spike_classifier
 from gridpanel.plans.models.regressions import demand_temperature_model, outage_weather_regression
@@ -65,6 +68,7 @@ from gridpanel.plans.study.correlations import (
 from gridpanel.plans.study.events import weather_event_study
 from gridpanel.plans.study.export import export_study_tables
 from gridpanel.plans.study.features import extreme_weather_flags, panel_lag_features
+from gridpanel.plans.study.handover import join_daily_tables
 from gridpanel.plans.study.overview import (
     daily_outage_matrix,
     monthly_region_trends,
@@ -75,6 +79,7 @@ from gridpanel.plans.study.panel import master_panel
 from gridpanel.plans.study.run import run_study
 from gridpanel.plans.study.stored_panel import analyse_panel, analyse_stored_panel
 from gridpanel.plans.substations.codes import substation_alias_groups, substation_list
+from gridpanel.plans.substations.corrections import apply_mapping_corrections
 from gridpanel.plans.substations.gazetteer import load_gazetteer
 from gridpanel.plans.substations.matching import (
     approx_substation_match,
@@ -91,6 +96,7 @@ from gridpanel.streaming.daily_outages import stream_daily_outages
 from gridpanel.streaming.daily_prices import stream_daily_prices
 from gridpanel.streaming.heatwaves import stream_heatwave_alerts
 from gridpanel.streaming.price_demand import stream_price_demand_join
+from gridpanel.streaming.report_folder import sync_market_reports
 from gridpanel.streaming.upserts import upsert_daily_demand, upsert_outage_versions
 
 __all__ = sorted(name for name in dir() if not name.startswith("_"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,6 @@ from gridpanel.storage.outputs import OutputFolder
 from gridpanel.storage.scratch import Lookup, materialize
 
 _FEEDS = {"dispatch_price": ["rrp"], "region_summary": ["totaldemand", "availablegeneration"]}
-_MEASURES = [name for names in _FEEDS.values() for name in names]
 # Each count, and the column whose distinct values it counts.
 _OPEN_COUNTS = {"open_bookings": "outageid", "open_substations": "substationid"}
 
@@ -36,36 +36,49 @@ def interval_panel(
     An outage is open after its start, up to and including its end. Outages are never paired with
     intervals: each adds a step up and a step down to a running count. Writes ``interval_panel``.
     """
-    steps, weather = concurrently(
+    intervals, weather = concurrently(
         spark,
-        partial(_outage_steps, spark, data_dir, period),
+        partial(read_intervals, spark, data_dir, period, _FEEDS, list(_OPEN_COUNTS)),
         lambda: Lookup(read_regional_weather(spark, data_dir, period)),
     )
-    feeds = (keyed_records(read_table(spark, data_dir, name), own) for name, own in _FEEDS.items())
-    records = union_by_name(feeds).where(period.holds_time("settlementdate"))
+    measures = (name for names in _FEEDS.values() for name in names)
+    panel = intervals.join(weather.join_side, list(DAY_KEYS), "left")
+    columns = panel.select(*INTERVAL_KEYS, *measures, *WEATHER_MEASURES, *_OPEN_COUNTS)
+    return OutputFolder(spark, output_dir).write("interval_panel", columns)
+
+
+def read_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    feeds: Mapping[str, Sequence[str]],
+    counts: Sequence[str],
+) -> DataFrame:
+    """The panel without weather, for just the given measures of each table and the given counts."""
+    measures = [name for names in feeds.values() for name in names]
+    tables = (keyed_records(read_table(spark, data_dir, name), own) for name, own in feeds.items())
+    records = union_by_name(tables).where(period.holds_time("settlementdate"))
+    steps = _outage_steps(spark, data_dir, period, counts)
     instants = materialize(
         union_by_name([records.withColumn("is_interval", F.lit(True)), steps])
         .groupBy(*INTERVAL_KEYS)
         .agg(
             F.expr("bool_or(is_interval) AS is_interval"),
-            *(F.avg(name).alias(name) for name in _MEASURES),
-            *(F.zeroifnull(F.sum(name)).alias(f"{name}_step") for name in _OPEN_COUNTS),
+            *(F.avg(name).alias(name) for name in measures),
+            *(F.zeroifnull(F.sum(name)).alias(f"{name}_step") for name in counts),
         )
         .withColumn("obs_date", day_of("settlementdate"))
     )
-    stepped = instants.withColumns({name: F.col(f"{name}_step") for name in _OPEN_COUNTS})
-    panel = (
-        running_sum(stepped, ["regionid"], "obs_date", "settlementdate", list(_OPEN_COUNTS))
-        .where("is_interval")
-        .join(weather.join_side, list(DAY_KEYS), "left")
-    )
+    stepped = instants.withColumns({name: F.col(f"{name}_step") for name in counts})
+    summed = running_sum(stepped, ["regionid"], "obs_date", "settlementdate", counts)
     # A step counts only after its instant.
-    counts = (f"{name} - {name}_step AS {name}" for name in _OPEN_COUNTS)
-    columns = panel.selectExpr(*INTERVAL_KEYS, *_MEASURES, *WEATHER_MEASURES, *counts)
-    return OutputFolder(spark, output_dir).write("interval_panel", columns)
+    before = (f"{name} - {name}_step AS {name}" for name in counts)
+    return summed.where("is_interval").selectExpr(*INTERVAL_KEYS, "obs_date", *measures, *before)
 
 
-def _outage_steps(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+def _outage_steps(
+    spark: SparkSession, data_dir: str, period: Period, counts: Sequence[str]
+) -> DataFrame:
     """The instants at which a booking or a substation starts or ceases to have anything out."""
     horizon = f"TIMESTAMP_NTZ '{period.last}' + INTERVAL 1 DAY"
     outages = materialize(
@@ -81,4 +94,5 @@ def _outage_steps(spark: SparkSession, data_dir: str, period: Period) -> DataFra
             "regionid", f"stack(2, since, 1, until, -1) AS (settlementdate, {name})"
         )
         for name, member in _OPEN_COUNTS.items()
+        if name in counts
     )

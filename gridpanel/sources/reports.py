@@ -160,19 +160,31 @@ def read_market_days(lines: DataFrame, dataset: MarketDataset) -> MarketReports:
 
     Only each file's daily sums are stored, and only header lines need to have a number.
     """
+    sums, skipped = read_file_day_sums(lines, dataset)
+    return MarketReports(means_of_sums(sums, dataset).drop("record_count"), skipped)
+
+
+def read_file_day_sums(lines: DataFrame, dataset: MarketDataset) -> MarketReports:
+    """Per usable file, day and region: ``record_count``, and each measure's sum and count."""
     measures = dataset.daily_measures
     parsed = _parsed_lines(lines.where(in_folders(dataset.name) & is_csv_file()), measures)
     day = F.when(F.col("is_data"), day_of("settlementdate")).alias("obs_date")
     sums = materialize(
         parsed.groupBy("file_path", *_FINDINGS, "is_data", day, "regionid").agg(
-            *(F.expr(f"{total}({m}) AS {total}_{m}") for m in measures for total in _TOTALS)
+            F.expr("count(*) AS record_count"),
+            *(F.expr(f"{total}({m}) AS {total}_{m}") for m in measures for total in _TOTALS),
         )
     )
     verdicts = _findings(sums).select("file_path", _verdict([dataset]).alias("verdict"))
     skipped = Lookup(verdicts.where("verdict != 'accepted'"))
     usable = sums.dropna(subset=list(DAY_KEYS)).join(skipped.join_side, "file_path", "left_anti")
-    means = (F.expr(f"try_divide(sum(sum_{m}), sum(count_{m})) AS {m}") for m in measures)
-    return MarketReports(usable.groupBy(*DAY_KEYS).agg(*means), skipped.rows)
+    return MarketReports(usable.drop(*_FINDINGS, "is_data"), skipped.rows)
+
+
+def means_of_sums(sums: DataFrame, dataset: MarketDataset) -> DataFrame:
+    """From ``read_file_day_sums``, each day's and region's ``record_count`` and means."""
+    means = (f"try_divide(sum(sum_{m}), sum(count_{m})) AS {m}" for m in dataset.daily_measures)
+    return sums.groupBy(*DAY_KEYS).agg(*map(F.expr, ["sum(record_count) AS record_count", *means]))
 
 
 def _position(name: str) -> str:

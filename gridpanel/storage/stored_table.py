@@ -72,7 +72,8 @@ class StoredTable:
 
     def read_last_delivery(self) -> DataFrame:
         """The rows that the last delivery wrote."""
-        return self._scan([self.folders[str(part)][-1] for part in self.last_parts])
+        newest = (self.folders[str(part)][-1:] for part in self.last_parts)
+        return self._scan([folder for folders in newest for folder in folders])
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The current rows of all parts, or of just the given ones."""
@@ -112,6 +113,11 @@ class StoredTable:
             changed |= self._store(combine(self._scan(overlap)))
         self._commit(delivery, changed)
 
+    def replace(self, delivery: Delivery, parts: Iterable[int], rows: DataFrame) -> None:
+        """Make ``rows`` all that the parts hold, unless this delivery is already in the table."""
+        if not self.has(delivery):
+            self._commit(delivery, {str(part): [] for part in parts} | self._store(rows))
+
     def _compacted(self, part: str) -> list[str]:
         folders = self.folders.get(part, [])
         if not folders or len(folders) % COMPACT_EVERY:
