@@ -1,9 +1,9 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the cluster.
 
 A token's chance is that of its class times that of the word within the class, both in the context
-(see ``maxent``). Classes are bands of word frequency. Tasks hold the weights and a shortlist of
-frequent words, both of fixed size. The rest of the vocabulary stays a table and is joined: its
-words are predicted as one, whose chance they share by their smoothed counts.
+(see ``maxent``). Words are hashed both as context and as outcome, so there is no vocabulary to cap.
+The few that hash to one leaf share its chance by their smoothed counts, which stay a table and are
+joined. Classes are bands of leaves by frequency. All that tasks hold has a fixed size.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,22 +28,25 @@ from gridpanel.llm.arrays import (
     enumerate_stretches,
     from_blobs,
     run_bounds,
+    slices,
     text_slices,
 )
 from gridpanel.llm.expressions import id_and_text
 from gridpanel.llm.maxent import ClassPredictor, MaxentSettings, WordPredictor
+from gridpanel.llm.weight_updates import UPDATES, updated, updates_between
 from gridpanel.llm.words import Words
-from gridpanel.storage.scratch import materialize
+from gridpanel.storage.scratch import materialize, scratch_folder
 
 # Added to the count of every known token, and of one more that stands for all unknown ones.
 SMOOTHING = 0.1
 DEFAULT_SETTINGS = MaxentSettings()
 
 _END_OF_TEXT = 0
+_LEAST_SHARE = 1e-20
 _COUNTED_TOGETHER = 3_000_000
-_VALUES_PER_BLOCK = 1 << 16
-# A training task returns all weights however little it read, so tasks go by tokens, not by files.
-_TOKENS_PER_TASK = 2_000_000
+_LEARNED_TOGETHER = 300_000
+# Long texts are dealt to the training tasks in pieces of so many tokens.
+_PIECE_TOKENS = 1 << 14
 # Only words with 1 / (this x shortlist size) of the tokens are ranked, which bounds their number.
 _SHORTLIST_SLACK = 32
 _SCORED = (
@@ -59,6 +63,7 @@ class LanguageModel:
     smoothed_tokens: float
     vocabulary: DataFrame
     shortlist: Broadcast
+    leaf_chances: Broadcast
     state: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -70,12 +75,13 @@ class LanguageModel:
         A null text is empty: the end token alone. Each row is scored whole and on its own, whether
         its id is null or repeated. Other columns are not read, and an empty table gives no rows.
         """
-        settings, shortlist = self.settings, self.shortlist
+        settings, shortlist, leaves = self.settings, self.shortlist, self.leaf_chances
         state = docs.sparkSession.sparkContext.broadcast(self.state)
-        scored = docs.select(*id_and_text()).mapInArrow(
-            lambda batches: _TaskModel(settings, *shortlist.value, state.value).score(batches),
-            _SCORED,
-        )
+
+        def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _TaskModel(settings, leaves.value, state.value).score(batches, *shortlist.value)
+
+        scored = docs.select(*id_and_text()).mapInArrow(score_texts, _SCORED)
         rows = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
         # Unlisted tokens are first scored as unknown. The join adds what the known ones gain.
         known = (
@@ -105,9 +111,9 @@ def train_language_model(
     """Count every token of the documents, and learn the weights in one pass over all of them.
 
     In each phase, every task takes gradient steps from the current weights on its share of the
-    documents, and the results are averaged. The weights therefore vary a little with the
-    partitioning, but the counts do not. Every row counts, also a repeated one, and equally
-    frequent words are ranked by fingerprint. Without documents, every text has probability 1.
+    documents, and ``weight_updates`` joins them. Shares and their order go by hashes, so the model
+    does not depend on the partitioning. Every row counts, also a repeated one, and equally frequent
+    leaves are ranked by number. Without documents, every text has probability 1.
     """
     texts = docs.select(*id_and_text())
     counts = texts.mapInArrow(_count_tokens, "token long, count long")
@@ -125,38 +131,71 @@ def train_language_model(
     context = docs.sparkSession.sparkContext
     shortlist = context.broadcast((frequent["token"].to_numpy(), chances))
 
-    # One half predicts classes, and the other words.
-    state = np.tile(settings.initial_state(), 2)
-    tasks = train_tokens // (settings.phases * _TOKENS_PER_TASK) + 1
-    for number in range(settings.phases):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.phases)) == number)
-        state = _train_phase(share.coalesce(tasks), settings, shortlist, state)
-    return LanguageModel(settings, train_tokens, smoothed_tokens, vocabulary, shortlist, state)
+    leaves = context.broadcast(_leaf_chances(vocabulary, smoothed_tokens, settings))
+    state = _learn_weights(texts, train_tokens, leaves, settings)
+    return LanguageModel(
+        settings, train_tokens, smoothed_tokens, vocabulary, shortlist, leaves, state
+    )
+
+
+def _leaf_chances(vocabulary: DataFrame, smoothed: float, settings: MaxentSettings) -> np.ndarray:
+    """The summed chance of each leaf's known words."""
+    leaf = F.col("token").bitwiseAND((1 << settings.leaf_bits) - 1).cast("int").alias("leaf")
+    chance = ((F.sum("count") + SMOOTHING * F.count("*")) / smoothed).cast("float").alias("chance")
+    in_use = vocabulary.groupBy(leaf).agg(chance).toArrow()
+    chances = np.zeros(1 << settings.leaf_bits, np.float32)
+    chances[in_use["leaf"].to_numpy()] = in_use["chance"].to_numpy()
+    return chances
 
 
-def _train_phase(
-    texts: DataFrame, settings: MaxentSettings, shortlist: Broadcast, state: np.ndarray
+def _learn_weights(
+    texts: DataFrame, tokens: int, leaves: Broadcast, settings: MaxentSettings
 ) -> np.ndarray:
-    """Executors average the tasks' states block by block, so only one is ever collected."""
-    start = texts.sparkSession.sparkContext.broadcast(state)
-    proposals = texts.mapInArrow(
-        lambda batches: _TaskModel(settings, *shortlist.value, start.value.copy()).learn(batches),
-        "block long, tokens long, values binary",
-    )
-    means = proposals.groupBy("block").applyInArrow(_average, "block long, values binary")
-    blocks = means.toArrow()
-    start.unpersist()
-    return from_blobs(blocks.sort_by("block")["values"], np.float32) if len(blocks) else state
+    """Store the texts' tokens once, by phase, and give each phase to tasks of a fixed size."""
+    spark, reach = texts.sparkSession, max(map(max, settings.features))
+    pieces = texts.mapInArrow(partial(_pieces, reach=reach), "doc_id long, lead int, codes binary")
+    keyed = pieces.select(F.xxhash64("doc_id", "codes").alias("key"), "lead", "codes")
+    folder, phase = scratch_folder(spark), F.pmod("key", F.lit(settings.phases))
+    keyed.withColumn("phase", phase).write.parquet(folder.path, "append", partitionBy="phase")
+    tasks = max(tokens // (settings.phases * settings.tokens_per_task), settings.least_tasks)
+    # One half predicts classes, and the other words.
+    state = np.tile(settings.initial_state(), 2)
+    for name in folder.partitions("phase").values():
+        share = (folder / name).read_parquet(keyed.schema)
+        start = spark.sparkContext.broadcast(state)
+        learn = partial(_learn, settings=settings, leaves=leaves, start=start)
+        dealt_out = share.repartition(tasks, "key").sortWithinPartitions("key")
+        state = updated(state, dealt_out.mapInArrow(learn, UPDATES), tasks, settings)
+        start.destroy()
+        folder.remove(name)
+    return state
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """Runs of token codes. The first ``lead`` repeat the run before, and serve only as context."""
+    for batch in text_slices(batches):
+        tokens, counts = _tokens(batch)
+        text, number = enumerate_stretches(-(-counts // _PIECE_TOKENS))
+        start = number * _PIECE_TOKENS
+        lead = np.minimum(start, reach)
+        lengths = np.minimum(counts[text] - start, _PIECE_TOKENS) + lead
+        piece, place = enumerate_stretches(lengths)
+        codes = tokens.astype(np.uint32)[(bounds_of(counts)[text] + start - lead)[piece] + place]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(text),
+                "lead": lead.astype(np.int32),
+                "codes": as_blobs(codes, bounds_of(lengths)),
+            }
+        )
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    weighted, tokens = 0.0, 0
-    for batch in batches:
-        for count, values in zip(batch["tokens"].to_pylist(), batch["values"]):
-            weighted += np.frombuffer(values.as_buffer(), np.float32) * np.float64(count)
-            tokens += count
-    mean = (weighted / tokens).astype(np.float32)
-    yield pa.record_batch({"block": batch["block"][:1], "values": [mean.tobytes()]})
+def _learn(
+    batches: Iterator[pa.RecordBatch], settings: MaxentSettings, leaves: Broadcast, start: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    state = start.value.copy()
+    _TaskModel(settings, leaves.value, state).learn(batches)
+    return updates_between(start.value, state, settings)
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -185,57 +224,62 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class _TaskModel:
-    """The model within a task. Token number 0 stands for every word beyond the shortlist."""
-
-    def __init__(
-        self, settings: MaxentSettings, listed: np.ndarray, chances: np.ndarray, state: np.ndarray
-    ):
-        self._shortlist = pd.Index(listed)
-        self._log10_chances = np.concatenate([[0.0], np.log10(chances)])
-        bands = ((np.cumsum(chances) - chances) * settings.class_count).astype(np.int64)
-        self._classes = np.concatenate([[settings.class_count - 1], bands])
-        shares = np.concatenate([[1 - chances.sum()], chances])
-        self._state = state
+    """The model within a task, which knows a token by its *code*, the low half of its fingerprint.
+
+    Outcomes number the leaves in use from 1, by falling chance. Outcome 0 stands for the others.
+    """
+
+    def __init__(self, settings: MaxentSettings, leaf_chances: np.ndarray, state: np.ndarray):
+        in_use = np.flatnonzero(leaf_chances)
+        ranked = in_use[np.argsort(-leaf_chances[in_use], kind="stable")]
+        self._outcomes = np.zeros(len(leaf_chances), np.int32)
+        self._outcomes[ranked] = np.arange(1, len(ranked) + 1)
+        chances = leaf_chances[ranked].astype(float)
+        bands = (np.cumsum(chances) - chances) * settings.class_count
+        last = settings.class_count - 1
+        self._classes = np.minimum(np.append(last, bands), last).astype(np.int32)
+        shares = np.append(max(1 - chances.sum(), _LEAST_SHARE), chances)
         class_state, word_state = np.split(state, 2)
-        self._of_class = ClassPredictor(settings, np.bincount(self._classes, shares), class_state)
+        class_shares = np.bincount(self._classes, shares)
+        self._of_class = ClassPredictor(settings, class_shares, class_state)
         self._of_word = WordPredictor(settings, self._classes, shares, word_state)
 
-    def learn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
-        for batch in text_slices(batches):
-            tokens, counts = _tokens(batch)
-            numbers = self._numbers(tokens)
-            contexts = self._contexts(numbers, counts)
-            self._of_class.learn(contexts, self._classes[numbers])
-            self._of_word.learn(contexts, numbers)
-            seen += len(tokens)
-        if seen:
-            starts = np.arange(0, len(self._state), _VALUES_PER_BLOCK)
-            blocks = as_blobs(self._state, np.append(starts, len(self._state)))
-            weights = [seen] * len(starts)
-            yield pa.record_batch({"block": starts, "tokens": weights, "values": blocks})
-
-    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(self, batches: Iterator[pa.RecordBatch]) -> None:
+        def lengths(pieces: pa.RecordBatch) -> np.ndarray:
+            return pc.binary_length(pieces["codes"]).to_numpy() // 4
+
+        for batch in batches:
+            for pieces in slices(batch, lengths(batch), _LEARNED_TOGETHER):
+                piece, position = enumerate_stretches(lengths(pieces))
+                codes = from_blobs(pieces["codes"], np.uint32)
+                contexts, outcomes = self._examples(codes, position)
+                is_new = position >= pieces["lead"].to_numpy()[piece]
+                contexts, outcomes = contexts.compress(is_new, axis=1), outcomes[is_new]
+                self._of_class.learn(contexts, self._classes[outcomes])
+                self._of_word.learn(contexts, outcomes)
+
+    def score(
+        self, batches: Iterator[pa.RecordBatch], listed: np.ndarray, chances: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        shortlist, log10_chances = pd.Index(listed), np.append(np.log10(chances), 0.0)
         for batch in text_slices(batches):
             tokens, counts = _tokens(batch)
-            numbers, bounds = self._numbers(tokens), bounds_of(counts)
-            contexts = self._contexts(numbers, counts)
-            gains = self._of_class.log10_gains(contexts, self._classes[numbers])
-            gains += self._of_word.log10_gains(contexts, numbers)
-            unlisted = np.flatnonzero(numbers == 0)
+            _, position = enumerate_stretches(counts)
+            contexts, outcomes = self._examples(tokens.astype(np.uint32), position)
+            gains = self._of_class.log10_gains(contexts, self._classes[outcomes])
+            gains += self._of_word.log10_gains(contexts, outcomes)
+            places, bounds = shortlist.get_indexer(tokens), bounds_of(counts)
+            unlisted = np.flatnonzero(places < 0)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": counts,
-                    "listed_score": np.add.reduceat(self._log10_chances[numbers], bounds[:-1]),
+                    "listed_score": np.add.reduceat(log10_chances[places], bounds[:-1]),
                     "context_gain": np.add.reduceat(gains, bounds[:-1]),
                     "unlisted": as_lists(tokens[unlisted], np.searchsorted(unlisted, bounds)),
                 }
             )
 
-    def _numbers(self, tokens: np.ndarray) -> np.ndarray:
-        return self._shortlist.get_indexer(tokens) + 1
-
-    def _contexts(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        _, position = enumerate_stretches(counts)
-        return self._of_class.contexts(numbers + 1, position)
+    def _examples(self, codes: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        contexts = self._of_class.contexts(codes.astype(np.int64) + 1, position)
+        return contexts, self._outcomes[codes & (len(self._outcomes) - 1)]

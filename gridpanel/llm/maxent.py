@@ -37,13 +37,19 @@ class MaxentSettings:
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     class_levels: int = 3
     table_bits: int = 18
-    # Tasks know the counts of this many frequent words. Rarer ones share the last class.
+    # Every word, however rare, is predicted as the leaf that so many bits of its hash name.
+    leaf_bits: int = 20
+    # Tasks hold the counts of this many words, and join for the rest. No score depends on it.
     shortlist_words: int = 1 << 19
-    # Training reads each document once, and averages the tasks' weights this many times.
-    phases: int = 3
+    # Training reads each document once, and joins the tasks' updates this many times.
+    phases: int = 4
+    least_tasks: int = 4
+    tokens_per_task: int = 2_000_000
     # A row moves by learning_rate / (prior_tokens + tokens it has seen) times the gradient.
     learning_rate: float = 3.0
     prior_tokens: float = 100.0
+    # A row carries at most so many into the next phase, so that single precision can count on.
+    remembered_tokens: int = 1 << 22
 
     @property
     def class_count(self) -> int:
@@ -53,16 +59,20 @@ class MaxentSettings:
         """All weights of one predictor, followed by the number of tokens that each row has seen."""
         return np.zeros((_BRANCHES + 1) << self.table_bits, np.float32)
 
+    def tables(self, state: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Views of the weights and the tokens seen, for each predictor's part of a state."""
+        # An unpickled array has a copy of its type, for which np.add.at takes a far slower path.
+        for part in state.view(np.float32).reshape(-1, (_BRANCHES + 1) << self.table_bits):
+            weights, seen = np.split(part, [_BRANCHES << self.table_bits])
+            yield weights.reshape(-1, _BRANCHES), seen
+
 
 class _Predictor(ABC):
     """Scores batches of tokens, and learns from them by changing ``state`` in place."""
 
     def __init__(self, settings: MaxentSettings, state: np.ndarray):
         self._settings = settings
-        # An unpickled array has a copy of its type, for which np.add.at takes a far slower path.
-        state = state.view(np.float32)
-        weights, self._seen = np.split(state, [_BRANCHES << settings.table_bits])
-        self._weights = weights.reshape(-1, _BRANCHES)
+        ((self._weights, self._seen),) = settings.tables(state)
 
     def contexts(self, tokens: np.ndarray, position: np.ndarray) -> np.ndarray:
         """A hash per feature and token, from positive token numbers and their places in texts."""

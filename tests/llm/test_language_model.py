@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gridpanel.llm import language_model, queries
+from gridpanel.llm import language_model, queries, weight_updates
 from gridpanel.llm.language_model import train_language_model
 from gridpanel.llm.maxent import ClassPredictor, MaxentSettings, WordPredictor
+from gridpanel.llm.words import MULTIPLIERS, Words, scramble
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_documents
 from tests.support import assert_rows
@@ -15,6 +20,71 @@ from tests.support import assert_rows
 SMALL = MaxentSettings(class_levels=2, table_bits=12, shortlist_words=30, phases=1)
 
 
+def fingerprints(text: str | None) -> list[int]:
+    lowered = " ".join(brute_force.words(text, lower=True))
+    return [*Words(pa.array([lowered])).hashes().tolist(), 0]
+
+
+def plain_trees(counts: Counter, total: float, settings: MaxentSettings) -> tuple[dict, dict]:
+    """Each leaf's chance, and its path of ``(table, node, branch)``. None is every unused leaf."""
+    chances = Counter()
+    for token, count in counts.items():
+        chances[token % 2**settings.leaf_bits] += (count + 0.1) / total
+    chances = {leaf: float(np.float32(chance)) for leaf, chance in sorted(chances.items())}
+    classes, so_far = {settings.class_count - 1: [[None]]}, 0.0
+    for leaf in sorted(chances, key=chances.get, reverse=True):
+        classes.setdefault(int(so_far * settings.class_count), []).append([leaf])
+        so_far += chances[leaf]
+    paths, node = {}, 0
+    for number, items in classes.items():
+        above = [number // 8**up for up in reversed(range(settings.class_levels))]
+        steps = [(0, 8**level + path // 8, path % 8) for level, path in enumerate(above)]
+        paths |= {leaf: list(steps) for (leaf,) in items}
+    while classes := {number: own for number, own in sorted(classes.items()) if len(own) > 1}:
+        for number, items in classes.items():
+            classes[number] = [sum(items[at : at + 8], []) for at in range(0, len(items), 8)]
+            for place, leaves in enumerate(items):
+                for leaf in leaves:
+                    paths[leaf].append((1, node + place // 8, place % 8))
+            node += len(classes[number])
+    return chances | {None: 1 - so_far}, paths
+
+
+def plain_scores(model, training: list[str], texts: list[str | None]) -> list[float]:
+    """Multiply the softmaxes along each token's path, one by one, from the model's weights."""
+    settings, counts = model.settings, Counter(sum(map(fingerprints, training), []))
+    total = counts.total() + 0.1 * (len(counts) + 1)
+    chances, paths = plain_trees(counts, total, settings)
+    below, scores = Counter(), []
+    for leaf, path in paths.items():
+        below.update(dict.fromkeys(path, chances[leaf]))
+    tables = [weights for weights, _ in settings.tables(model.state)]
+    for tokens in map(fingerprints, texts):
+        scores.append(0.0)
+        for at, token in enumerate(tokens):
+            contexts = []
+            for mixed, distances in enumerate(settings.features, start=1):
+                for back in distances:
+                    earlier = tokens[at - back] % 2**32 + 1 if back <= at else 0
+                    mixed = (mixed * int(MULTIPLIERS[0]) + earlier) % 2**64
+                contexts.append(int(scramble(np.array([mixed], np.uint64))[0]) >> 32)
+            leaf = token % 2**settings.leaf_bits if token % 2**settings.leaf_bits in paths else None
+            scores[-1] += math.log10((counts[token] + 0.1) / total / chances[leaf])
+            for table, node, branch in paths[leaf]:
+                rows = [tables[table][(each + node) % 2**settings.table_bits] for each in contexts]
+                odds = [below[table, node, n] * math.exp(sum(rows)[n]) for n in range(8)]
+                scores[-1] += math.log10(odds[branch] / sum(odds))
+    return scores
+
+
+def test_scores_match_a_plain_scorer(spark):
+    training, texts = list(map(prose, range(40))), [*ODD_TEXTS, prose(3), prose(99, 300)]
+    few_leaves = replace(SMALL, leaf_bits=11)
+    model = train_language_model(documents(spark, enumerate(training)), few_leaves)
+    rows = sorted(model.score(documents(spark, enumerate(texts))).collect())
+    assert [row.score for row in rows] == pytest.approx(plain_scores(model, training, texts), 1e-5)
+
+
 def test_the_model_beats_the_exact_unigram_scores_on_held_out_documents(spark, data_dir):
     rows = queries.lm_scoring(spark, data_dir).collect()
     assert_rows([row[:6] for row in rows], brute_force.unigram_scores(sample_documents(data_dir)))
@@ -40,24 +110,35 @@ def test_without_training_every_text_is_certain(spark):
 
 def test_context_chooses_between_the_words_of_one_class(spark):
     text = " ".join(f"word{n}" for n in range(200))
-    eight_classes = MaxentSettings(class_levels=1, table_bits=14, phases=1)
+    eight_classes = MaxentSettings(class_levels=1, table_bits=14, phases=1, shortlist_words=1)
     model = train_language_model(documents(spark, enumerate([text] * 600)), eight_classes)
     row = model.score(documents(spark, [(1, text)])).first()
     # Knowing only the class for certain would make a token at most eight times as likely.
     assert 10 ** ((row.score - row.base_score) / row.n_tokens) > 50
 
 
-def test_training_tasks_follow_the_tokens_and_not_the_partitions(spark, monkeypatch):
-    docs = documents(spark, enumerate(map(prose, range(40)))).repartition(8)
+def test_many_tasks_keep_the_gain_of_one(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(weight_updates, "FAN_IN", 3)
+    docs = queries.read_documents(spark, data_dir)
+
+    def held_out_gain(tasks: int) -> float:
+        settings = MaxentSettings(least_tasks=tasks, phases=2)
+        model = train_language_model(docs.where("doc_id % 10 > 0"), settings)
+        scored = model.score(docs.where("doc_id % 10 = 0"))
+        return scored.selectExpr("sum(score - base_score)").first()[0]
+
+    assert held_out_gain(8) > 0.95 * held_out_gain(1) > 0
 
-    def tokens_seen_per_task() -> float:
-        class_state = np.split(train_language_model(docs, SMALL).state, 2)[0]
-        seen = class_state[-(1 << SMALL.table_bits) :].sum()
-        return seen / (len(SMALL.features) * SMALL.class_levels)
 
-    assert tokens_seen_per_task() == 40 * 121
-    monkeypatch.setattr(language_model, "_TOKENS_PER_TASK", 3000)
-    assert tokens_seen_per_task() == pytest.approx(20 * 121, rel=0.25)
+def test_every_token_is_learned_once_whatever_the_partitions_and_the_shortlist(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_PIECE_TOKENS", 50)
+    docs = documents(spark, enumerate(map(prose, range(40))))
+    first = train_language_model(docs.coalesce(1), SMALL)
+    second = train_language_model(docs.repartition(8), replace(SMALL, shortlist_words=5000))
+    (_, seen), _ = SMALL.tables(first.state)
+    assert seen.sum() == 40 * 121 * len(SMALL.features) * SMALL.class_levels
+    scores = [[row.score for row in sorted(each.score(docs).collect())] for each in (first, second)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6)
 
 
 def test_the_chances_of_the_words_in_each_class_sum_to_one():
