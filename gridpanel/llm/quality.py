@@ -1,22 +1,23 @@
 """Quality rules: how far a document's make-up lies from that of ordinary text in any language.
 
-A document has two histograms, of character classes and of common words. Each is compared with
-a language's reference by Jensen-Shannon distance. A short text differs by chance alone, so
-the allowed distance grows as the sample shrinks. Only built-in Spark functions touch the rows.
+A document has histograms of its character classes and of its common words, and a coarse one of its
+words with and without letters. Each is compared with a language's reference by Jensen-Shannon
+distance. A short text differs by chance alone, so the allowed distance grows as the sample shrinks.
+Only built-in Spark functions touch the rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpanel.llm.expressions import constant, id_and_text, let, total
 from gridpanel.llm.selection import without_documents
-from gridpanel.operators.reshape import computed_once
+from gridpanel.operators.reshape import computed_once, literal_table
 from gridpanel.storage.scratch import materialize, self_contained
 
 # Small and caseless letters and white space make up most of a text. The rest has these classes.
@@ -28,11 +29,13 @@ _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:", "!?", _SYMBOLS)
 _FUNCTION_WORD = r"\A[\p{Ll}\p{Lo}\p{M}]+\z"
 _LONGEST_FUNCTION_WORD = 5
 
-# The name of the reference that all documents make together if no label has one of its own.
+_LETTERLESS_WORD = r"\A\P{L}++\z"
+
+# The name of the reference that all documents make together. It has no common words.
 _POOLED = "*"
-_REFERENCES = (
-    "array<struct<lang string, words array<string>, "
-    "word_shares array<double>, class_shares array<double>>>"
+_REFERENCE = (
+    "lang string, words array<string>, word_shares array<double>, class_shares array<double>, "
+    "kind_shares array<double>, documents long, vouches boolean"
 )
 
 
@@ -44,24 +47,32 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_class_distance: float = 0.22
     max_word_distance: float = 0.2
+    # From prose, this is reached when about a quarter of the words have no letter, as in a menu.
+    max_kind_distance: float = 0.35
     # Below this length the common words are too few to judge.
     min_words_for_word_test: int = 80
     # How many times the divergence expected from sampling is allowed on top of the distances.
     chance_allowance: float = 2.0
-    # With more symbols per word, as in a menu, a text gets neither of these two concessions.
-    max_symbols_for_leniency: float = 0.1
     common_words: int = 24
     min_reference_documents: int = 10
+    # The share of all typical documents that a label needs before others may pass on its reference.
+    min_vouching_share: float = 0.05
 
 
 @dataclass(frozen=True)
 class Reference:
-    """Ordinary text in one language. ``word_shares`` ends with the share of all other words."""
+    """Ordinary text in one language. ``word_shares`` ends with the share of all other words.
+
+    It is the mean of so many ``documents``. Only if it ``vouches`` does it serve for other labels.
+    """
 
     lang: str
     words: Sequence[str]
     word_shares: Sequence[float]
     class_shares: Sequence[float]
+    kind_shares: Sequence[float]
+    documents: int
+    vouches: bool = True
 
 
 DEFAULT_RULES = QualityRules()
@@ -76,11 +87,13 @@ def judge_quality(
     """Counts, distances and the verdict ``kept`` for every row of ``(doc_id, text, lang)``.
 
     ``base_failed`` marks a text with too few words, or with too many in repeated three-word
-    windows. Any other is kept if both distances to ``reference_lang`` are within their limits.
-    That is its own language or, failing that, the nearest, so a wrong or null ``lang`` does no
-    harm. A text whose label has no reference is held against the nearest too, but is spared the
-    word test unless it is rich in symbols. Without ``references``, they are learned from these
-    documents; if no label has enough, all are pooled into one reference of character classes.
+    windows. Any other is kept if all distances to ``reference_lang`` are within their limits.
+    That is its own language or, failing that, the nearest that vouches for others, so a wrong or
+    null ``lang`` does no harm. A text whose label has no reference is spared the word test.
+
+    Without ``references``, they are learned from these documents. One vouches only if many of them
+    stand behind it and it lies near the corpus as a whole, so junk under a label of its own cannot
+    excuse other junk. If none does, the pooled documents serve in its place.
 
     A null text is empty and fails. Each row is judged whole and on its own, whether its id is
     null or repeated. Equally near references go by name. Other columns are not read, and an
@@ -93,9 +106,12 @@ def judge_quality(
         measured = _count_common(_measure(docs, is_common, rules), is_common)
     listed = _as_literal(references)
     is_known = F.col("lang").isNull() | F.col("lang").isin([each.lang for each in references])
+    vouching = _as_literal([each for each in references if each.vouches])
     nearest = let(
         _nearest(F.filter(listed, lambda each: each.lang == F.col("lang")), is_known, rules),
-        lambda own: F.when(own.excess <= 1, own).otherwise(_nearest(listed, is_known, rules)),
+        lambda own: F.when(own.excess <= 1, own).otherwise(
+            F.least(own, _nearest(vouching, is_known, rules))
+        ),
     )
     compared = computed_once(measured, "nearest", F.when(~F.col("base_failed"), nearest))
     diverges = F.coalesce(F.col("nearest.excess") > 1, F.lit(False))
@@ -106,6 +122,7 @@ def judge_quality(
         F.col("nearest.lang").alias("reference_lang"),
         "nearest.class_distance",
         "nearest.word_distance",
+        "nearest.kind_distance",
     )
 
 
@@ -133,24 +150,50 @@ def _measure_and_learn(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame,
     with_short = _measure(docs, lambda word: F.length(word) <= _LONGEST_FUNCTION_WORD, rules)
     common = _common_words(with_short, rules)
     measured = _count_common(with_short, _is_among(list(common.values())))
-    references = _typical_histograms(measured, common, rules)
-    if not references:
-        pooled = measured.withColumn("lang", F.lit(_POOLED))
-        references = _typical_histograms(pooled, {_POOLED: []}, rules)
-    return measured, references
+    candidates = _typical_histograms(measured, common | {_POOLED: []}, rules)
+    return measured, _vetted(docs.sparkSession, candidates, rules)
 
 
 def _typical_histograms(
     measured: DataFrame, common: dict[str, list[str]], rules: QualityRules
 ) -> list[Reference]:
-    """Average each language's histograms, leaving out documents with unusual characters."""
+    """Average the histograms of each label and of all, leaving out unusual documents."""
+    labels = F.array_distinct(F.array("lang", F.lit(_POOLED)))
     # Copies count once, so that one text cannot become its language's norm.
-    usable = measured.where(~F.col("base_failed") & F.col("lang").isin(list(common)))
-    distinct = usable.drop("doc_id").distinct()
-    rough = _as_literal(_mean_histograms(distinct, dict.fromkeys(common, []), rules))
-    own = F.get(F.filter(rough, lambda each: each.lang == F.col("lang")), 0).class_shares
-    is_typical = jensen_shannon_distance(F.col("class_shares"), own) <= rules.max_class_distance
-    return _mean_histograms(distinct.where(is_typical), common, rules)
+    distinct = materialize(measured.where("NOT base_failed").drop("doc_id").distinct())
+    usable = distinct.withColumn("lang", F.explode(labels)).where(F.col("lang").isin(list(common)))
+    rough = _as_literal(_mean_histograms(usable, dict.fromkeys(common, []), rules))
+    own = F.get(F.filter(rough, lambda each: each.lang == F.col("lang")), 0)
+    return _mean_histograms(usable.where(_lies_near(own, rules)), common, rules)
+
+
+def _lies_near(reference: Column, rules: QualityRules) -> Column:
+    """Whether a row's character classes and kinds of words are within the limits, as they stand."""
+
+    def within(own: Column) -> Column:
+        by_class = jensen_shannon_distance(F.col("class_shares"), own.class_shares)
+        by_kind = jensen_shannon_distance(F.col("kind_shares"), own.kind_shares)
+        return (by_class <= rules.max_class_distance) & (by_kind <= rules.max_kind_distance)
+
+    return let(reference, within)
+
+
+def _vetted(spark: SparkSession, learned: list[Reference], rules: QualityRules) -> list[Reference]:
+    """Settle which references vouch, and drop those with too few letters to be of a language.
+
+    A script may have character classes unlike the rest of the corpus. It keeps its own reference.
+    """
+    pooled = [each for each in learned if each.lang == _POOLED]
+    whole = F.get(_as_literal(pooled), 0)
+    is_wide = F.col("documents") >= rules.min_vouching_share * whole.documents
+    by_kind = jensen_shannon_distance(F.col("kind_shares"), whole.kind_shares)
+    languages = (
+        literal_table(spark, map(astuple, learned), _REFERENCE)
+        .where((F.col("lang") != _POOLED) & (by_kind <= rules.max_kind_distance))
+        .withColumn("vouches", F.coalesce(is_wide & _lies_near(whole, rules), F.lit(False)))
+    )
+    references = [Reference(*row) for row in languages.collect()]
+    return references if any(each.vouches for each in references) else references + pooled
 
 
 def _common_words(measured: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
@@ -183,54 +226,56 @@ def _mean_histograms(
     measured: DataFrame, common: dict[str, list[str]], rules: QualityRules
 ) -> list[Reference]:
     own_words = constant(common, "map<string, array<string>>")[F.col("lang")]
-    shares = F.posexplode(F.concat(_word_shares(own_words), "class_shares")).alias("bin", "share")
+    histograms = F.concat(_word_shares(own_words), "class_shares", "kind_shares")
     # Sums of whole millionths do not depend on the order of the rows.
     mean = F.sum(F.rint(F.col("share") * 1e6).cast("long")) / 1e6 / F.count("*")
     means = (
-        measured.select("lang", shares)
+        measured.select("lang", F.posexplode(histograms).alias("bin", "share"))
         .groupBy("lang", "bin")
         .agg(mean.alias("share"), F.expr("count(*) AS documents"))
         .where(F.col("documents") >= rules.min_reference_documents)
-        .groupBy("lang")
+        .groupBy("lang", "documents")
         .agg(F.sort_array(F.collect_list(F.struct("bin", "share")))["share"])
     )
     references = []
-    for lang, bins in sorted(means.collect()):
+    for lang, documents, bins in sorted(means.collect()):
         word_bins = len(common[lang]) + 1
-        references.append(Reference(lang, common[lang], bins[:word_bins], bins[word_bins:]))
+        shares = bins[:word_bins], bins[word_bins:-2], bins[-2:]
+        references.append(Reference(lang, common[lang], *shares, documents))
     return references
 
 
 def _as_literal(references: Sequence[Reference]) -> Column:
-    return constant(list(map(asdict, references)), _REFERENCES)
+    return constant(list(map(asdict, references)), f"array<struct<{_REFERENCE}>>")
 
 
 def _nearest(references: Column, is_known: Column, rules: QualityRules) -> Column:
-    """The comparison with the least ``excess``, the greater of the two distances over its limit."""
-    is_strict = F.col("n_symbols") > rules.max_symbols_for_leniency * F.col("n_words")
+    """The comparison with the least ``excess``, the greatest of the distances over its limit."""
 
     def limit(distance: float, shares: Column) -> Column:
-        # Characters within a word are not independent, so words are the sample for both tests.
+        # Characters within a word are not independent, so words are the sample for all tests.
         by_chance = (F.size(shares) - 1) / (8 * math.log(2) * F.col("n_words"))
-        allowance = F.when(is_strict, 0.0).otherwise(rules.chance_allowance)
-        return F.sqrt(distance**2 + allowance * by_chance)
+        return F.sqrt(distance**2 + rules.chance_allowance * by_chance)
 
     def compared(reference: Column) -> Column:
         def outcome(distances: Column) -> Column:
             class_excess = distances[0] / limit(rules.max_class_distance, reference.class_shares)
             word_excess = distances[1] / limit(rules.max_word_distance, reference.word_shares)
-            is_long = F.col("n_words") >= rules.min_words_for_word_test
-            tests_words = (is_long & is_known) | is_strict
+            kind_excess = distances[2] / limit(rules.max_kind_distance, reference.kind_shares)
+            tests_words = is_known & (F.col("n_words") >= rules.min_words_for_word_test)
+            excess = F.greatest(class_excess, kind_excess, F.when(tests_words, word_excess))
             return F.struct(
-                F.greatest(class_excess, F.when(tests_words, word_excess)).alias("excess"),
+                excess.alias("excess"),
                 reference.lang.alias("lang"),
                 distances[0].alias("class_distance"),
                 distances[1].alias("word_distance"),
+                distances[2].alias("kind_distance"),
             )
 
         by_class = jensen_shannon_distance(F.col("class_shares"), reference.class_shares)
         by_word = jensen_shannon_distance(_word_shares(reference.words), reference.word_shares)
-        return let(F.array(by_class, by_word), outcome)
+        by_kind = jensen_shannon_distance(F.col("kind_shares"), reference.kind_shares)
+        return let(F.array(by_class, by_word, by_kind), outcome)
 
     return F.array_min(F.transform(references, compared))
 
@@ -292,6 +337,7 @@ def _measure(
         F.col("n_dup_lines").cast("long"),
         _words_in_repeats(F.col("words"), F.col("windows")).alias("n_repeat_words"),
         _class_shares().alias("class_shares"),
+        _kind_shares().alias("kind_shares"),
         F.xxhash64("hashes").alias("fingerprint"),
         F.filter("words", may_be_common).alias("candidates"),
     )
@@ -320,6 +366,17 @@ def _class_shares() -> Column:
     return let(F.array(*(_count_of(each).cast("long") for each in _MARKED_CLASSES)), shares)
 
 
+def _kind_shares() -> Column:
+    """The shares of the words with and without a letter."""
+
+    def is_letterless(word: Column) -> Column:
+        # Most words start with a to z, which two comparisons show faster than the pattern.
+        return ~((word >= "a") & (word < "{")) & word.rlike(_LETTERLESS_WORD)
+
+    share = F.size(F.filter("words", is_letterless)) / F.greatest(F.size("words"), F.lit(1))
+    return let(share, lambda without: F.array(1 - without, without))
+
+
 def _run_lengths(ordered: Column) -> Column:
     ends = F.transform(ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i + 1)), i))
     return let(

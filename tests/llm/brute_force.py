@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 import struct
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
@@ -51,6 +52,32 @@ def quality_counts(text: str | None) -> tuple:
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def fits_reference(text: str, reference, tests_words: bool) -> bool:
+    """Whether a text's three histograms are near enough to a reference, by the default rules."""
+
+    def character_class(character: str) -> int:
+        category = unicodedata.category(character)
+        is_ordinary = category in ("Ll", "Lo", "Lm") or category[0] == "M"
+        fits = [not words(character), is_ordinary, category in ("Lu", "Lt"), category[0] == "N"]
+        fits += [character in marks for marks in (".,;:", "!?", "#*$%&|<>")]
+        return [*fits, True].index(True)
+
+    def is_near(bins: list[int], theirs: Sequence[float], distance: float) -> bool:
+        ours = [bins.count(number) / len(bins) for number in range(len(theirs))]
+        pairs = [*zip(ours, theirs), *zip(theirs, ours)]
+        divergence = sum(p * math.log2(2 * p / (p + q)) for p, q in pairs if p) / 2
+        return divergence <= distance**2 + (len(theirs) - 1) / (4 * math.log(2) * len(own))
+
+    own, common = words(text), list(reference.words)
+    classes = {character: character_class(character) for character in set(text)}
+    by_word = [[*common, word].index(word) for word in own]
+    return (
+        is_near([classes[character] for character in text], reference.class_shares, 0.22)
+        and is_near([not any(map(str.isalpha, word)) for word in own], reference.kind_shares, 0.35)
+        and (len(own) < 80 or not tests_words or is_near(by_word, reference.word_shares, 0.2))
+    )
+
+
 def near_duplicates(docs: Documents, width: int = 5, percent: int = 80) -> list[tuple]:
     sets = {}
     for doc_id, text in docs:

@@ -29,6 +29,48 @@ def test_the_sample_is_counted_exactly_and_its_clean_documents_stay(spark, data_
     assert not any(row.kept and row.base_failed for row in rows)
 
 
+def test_verdicts_match_plain_python(spark, data_dir):
+    docs = queries.read_documents(spark, data_dir)
+    references, wanted = learn_references(docs), []
+    for doc_id, text, lang in docs.select("doc_id", "text", "lang").collect():
+        is_known = lang is None or any(each.lang == lang for each in references)
+        usable = (each for each in references if each.vouches or each.lang == lang)
+        fits = (brute_force.fits_reference(text, each, is_known) for each in usable)
+        wanted.append((doc_id, not brute_force.quality_counts(text)[-1] and any(fits)))
+    assert_rows(queries.quality_rules(spark, data_dir).select("doc_id", "kept"), wanted)
+
+
+def test_clean_texts_stay_when_some_words_are_marked_up(spark, data_dir):
+    docs = queries.read_documents(spark, data_dir)
+    clean = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
+    bold = "transform(split(text, ' '), (word, i) -> IF(i % 30 = 0, '**' || word || '**', word))"
+    marked_up = docs.join(clean, "doc_id").withColumn("text", F.array_join(F.expr(bold), " "))
+    judged = judge_quality(marked_up, references=learn_references(docs)).where("NOT base_failed")
+    assert judged.selectExpr("avg(int(kept))").first()[0] >= 0.99
+
+
+@pytest.mark.parametrize("glue", [" | ", " "], ids=["menus", "keywords"])
+def test_junk_under_a_new_label_changes_no_other_verdict(spark, data_dir, glue):
+    # The junk is made up for the test.
+    junk = (glue.join(word for word in prose(n, 300).split() if len(word) > 5) for n in range(12))
+    docs = queries.read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    added = documents(spark, [(None, text, "und") for text in junk]).select(docs.columns)
+    others = judge_quality(docs.union(added)).where("doc_id IS NOT NULL").select("doc_id", "kept")
+    assert_rows(others, judge_quality(docs).select("doc_id", "kept").collect())
+
+
+def test_a_small_language_in_another_script_keeps_its_own_texts_and_ties_go_by_name(spark):
+    def unspaced(seed):
+        chance = random.Random(seed)
+        return " ".join("".join(chance.choices("日本語文字", k=3)) + "。。" for _ in range(90 + seed))
+
+    docs = [(i, prose(i, 200), lang) for i in range(30) for lang in ("en", "en-GB")]
+    docs += [(100 + i, unspaced(i), "ja") for i in range(10)]
+    judged = judge_quality(documents(spark, [*docs, (-1, unspaced(99), "en"), (-2, prose(99))]))
+    assert [row.doc_id for row in judged.where("NOT kept").collect()] == [-1]
+    assert judged.where("doc_id = -2").first().reference_lang == "en"
+
+
 def test_odd_rows_are_counted_whole(spark):
     texts = [*ODD_TEXTS, "a a a a", "a b c x a b c y", "#a\n \n#a\n \n#a\r", prose(1, 60_000)]
     half, over_half = (" ".join([prose(2, n), prose(3, 50), prose(2, n)]) for n in (25, 26))
@@ -104,7 +146,8 @@ def test_junk_is_rejected_under_a_label_without_a_reference(spark, usual_label):
 
 def test_every_label_with_enough_documents_gets_a_reference(spark):
     docs = documents(spark, [(i, prose(i, 60), f"label {i}") for i in range(1010)])
-    assert len(learn_references(docs, QualityRules(min_reference_documents=1))) == 1010
+    references = learn_references(docs, QualityRules(min_reference_documents=1))
+    assert {each.lang for each in references if each.words} == {f"label {i}" for i in range(1010)}
 
 
 def test_known_distances(spark):
