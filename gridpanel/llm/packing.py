@@ -1,7 +1,9 @@
 """Packing documents into training sequences by Karmarkar-Karp differencing.
 
 Each task tokenises its own documents and packs them a pool at a time. A pool has thousands of
-pieces, enough to fill sequences almost completely, so nothing needs to be shuffled.
+pieces, so nothing needs to be shuffled. Differencing fills sequences almost completely unless the
+lengths are awkward, such as all just over half a sequence. The gaps that it then leaves are closed
+by cutting up the emptiest sequences.
 """
 
 from __future__ import annotations
@@ -39,6 +41,10 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def part(self, first: int, end: int) -> _Piece:
+        ids = self.ids[first * _ID_BYTES : end * _ID_BYTES]
+        return self._replace(start=self.start + first, length=len(ids) // _ID_BYTES, ids=ids)
+
 
 def pack_sequences(
     docs: DataFrame,
@@ -46,20 +52,22 @@ def pack_sequences(
     end_id: int,
     capacity: int = 4096,
     pool_sequences: int = 1024,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """Pack every document's token ids, followed by ``end_id``, into sequences within ``capacity``.
 
     Gives ``(sequence_id, n_tokens, ids, pieces)``. ``ids`` holds little-endian unsigned 32-bit
-    numbers without padding, and ``pieces`` tells whose they are. Only a document longer than a
-    sequence is cut. Sequence ids rise with the order of the input but have gaps, and the layout
-    depends on that order. Executors need the ``tokenizers`` package.
+    numbers without padding, and ``pieces`` tells whose they are. A document is cut only if it is
+    longer than a sequence, or to bring its pool's unused share down to ``max_padding``. Sequence
+    ids rise with the order of the input but have gaps, and the layout depends on that order.
+    Executors need the ``tokenizers`` package.
 
     A null or empty text is the end id alone. Every row is packed whole, also a repeated one or
     one without an id. Equally long pieces go in input order. Other columns are not read, and an
     empty table gives no rows.
     """
-    if capacity < 1 or pool_sequences < 1:
-        raise ValueError("capacity and pool_sequences must be positive")
+    if capacity < 1 or pool_sequences < 1 or not 0 <= max_padding < 1:
+        raise ValueError("capacity and pool_sequences must be positive, and max_padding in [0, 1)")
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(Location(spark, tokenizer_path).read_bytes())
 
@@ -68,9 +76,10 @@ def pack_sequences(
         pieces = _cut(batches, text_encoder(tokenizer.value), packed_ids([end_id]), capacity)
         for pool in _pools(pieces, capacity * pool_sequences):
             windows = fill_windows([piece.length for piece in pool], capacity)
-            for first in range(0, len(windows), _SEQUENCES_AT_ONCE):
-                some = windows[first : first + _SEQUENCES_AT_ONCE]
-                yield _as_batch([[pool[item] for item in window] for window in some], sequence_ids)
+            dealt = [[pool[item] for item in window] for window in windows]
+            sequences = _close_gaps(dealt, capacity, max_padding)
+            for first in range(0, len(sequences), _SEQUENCES_AT_ONCE):
+                yield _as_batch(sequences[first : first + _SEQUENCES_AT_ONCE], sequence_ids)
 
     return docs.select(*id_and_text()).mapInArrow(pack, _SEQUENCES)
 
@@ -125,6 +134,26 @@ def _difference(sizes: dict[int, int], window_count: int) -> list[tuple[int, lis
     return partitions[0][-1] if partitions else []
 
 
+def _close_gaps(
+    sequences: list[list[_Piece]], capacity: int, max_padding: float
+) -> list[list[_Piece]]:
+    """Pour the emptiest sequences into the widest gaps of the others, which takes fewest cuts."""
+    loads = [sum(piece.length for piece in pieces) for pieces in sequences]
+    allowed = max(-(-sum(loads) // capacity), int(sum(loads) / capacity / (1 - max_padding)))
+    emptiest_first = sorted(range(len(sequences)), key=loads.__getitem__)
+    poured, receivers = emptiest_first[:-allowed], emptiest_first[-allowed:]
+    waiting = [piece for number in poured for piece in sequences[number]]
+    for number in receivers:
+        room = capacity - loads[number]
+        while waiting and room:
+            piece = waiting.pop()
+            if piece.length > room:
+                waiting.append(piece.part(room, piece.length))
+            sequences[number].append(piece.part(0, room))
+            room -= sequences[number][-1].length
+    return [sequences[number] for number in sorted(receivers)]
+
+
 def _cut(
     batches: Iterator[pa.RecordBatch],
     encode: Callable[[pa.Array], pa.BinaryArray],

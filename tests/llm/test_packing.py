@@ -38,6 +38,15 @@ def test_odd_texts_and_exact_fits_are_packed_whole(spark):
     brute_force.check_packing(pieces, docs, plain_encoder(tokenizer_file()))
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(2100, 2100), (2050, 3000), (1400, 1600)])
+def test_awkward_lengths_are_cut_to_fill_the_gaps(spark, shortest, longest):
+    chance, (word_id,) = random.Random(1), plain_encoder(tokenizer_file())("a")
+    docs = [(n, "a " * (chance.randint(shortest, longest) - 1)) for n in range(1000)]
+    pieces = queries.packing_manifest(documents(spark, docs)).collect()
+    assert brute_force.check_packing(pieces, docs, lambda text: [word_id] * text.count("a")) > 0.985
+    assert sum(piece.length == piece.doc_tokens for piece in pieces) > len(docs) / 2
+
+
 def test_repeated_rows_and_rows_without_an_id_are_each_packed(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "a")], partitions=1)
     (sequence,) = pack_sequences(docs, str(tokenizer_file()), end_id=9, capacity=6).collect()
