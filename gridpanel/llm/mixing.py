@@ -7,13 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.llm.expressions import constant, or_empty
+from gridpanel.llm.expressions import constant, let, or_empty
 from gridpanel.storage.scratch import Lookup, materialize
 
 # A greater rate is drawn as a sum of several counts, which is again Poisson distributed.
 _GREATEST_MEAN = 16
 # With that mean, the chance of a count beyond this is below the resolution of a double.
 _GREATEST_COUNT = 64
+# A task multiplies a row by at most this, before its draws are dealt out to other tasks.
+DRAWS_PER_STEP = 64
+_CHARACTERS_PER_TASK = 64 << 20
 
 
 def repetition_rates(
@@ -59,35 +62,55 @@ def mix_sources(
     be 0: at rate 1, over a third of the documents are left out and others repeated instead.
 
     All columns pass through unchanged. ``annotate`` adds or replaces ``copy_no``,
-    ``repetition_rate`` and ``shuffle_key``, by which the result is ordered. Null and very long
-    values are drawn like any other. Repeated rows get equal counts and keys. An empty table, or
-    one without a weighted source, gives no rows.
+    ``repetition_rate`` and ``shuffle_key``, by which the result is ordered. Copies are numbered
+    from 0, with gaps at rates over 16, where many tasks make them. Null and very long values are
+    drawn like any other. Repeated rows get equal counts and keys. An empty table, or one without
+    a weighted source, gives no rows.
     """
     rates = repetition_rates(docs, weights, temperature, epochs).where("rate > 0")
     draws = F.ceil(F.col("rate") / _GREATEST_MEAN).cast("int")
     chances = _cumulative_poisson(F.col("rate") / draws)
-    plans = Lookup(rates.select("source", "rate", draws.alias("draws"), chances.alias("chances")))
+    plans = Lookup(rates.select("*", draws.alias("draws"), chances.alias("chances")))
+    most_draws, characters = plans.rows.selectExpr("max(draws)", "sum(size * rate)").first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(int(characters or 0) // _CHARACTERS_PER_TASK, cores)
     identity = F.xxhash64(F.lit(seed), "doc_id", or_empty("source"), or_empty("text"))
     rows = docs.select(F.struct("*").alias("row"), or_empty("source"), identity.alias("identity"))
 
-    def add_draw(count: Column, draw: Column) -> Column:
-        uniform = F.shiftrightunsigned(F.xxhash64("identity", -draw), 11) / 2.0**53
-        return count + F.size(F.filter("chances", lambda chance: chance <= uniform))
-
-    count = F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), add_draw)
-    mixed = (
-        rows.join(plans.join_side, "source")
-        .select("row", "identity", F.posexplode(F.array_repeat("rate", count)))
-        .toDF("row", "identity", "copy_no", "repetition_rate")
+    drawn = rows.join(plans.join_side.where("draws = 1"), "source").withColumn("draw", F.lit(0))
+    if (most_draws or 0) > 1:
+        frequent = rows.join(plans.join_side.where("draws > 1"), "source")
+        drawn = drawn.union(_each_draw(frequent, most_draws, tasks))
+    uniform = F.shiftrightunsigned(F.xxhash64("identity", -1 - F.col("draw")), 11) / 2.0**53
+    count = let(uniform, lambda point: F.size(F.filter("chances", lambda chance: chance <= point)))
+    copies = (
+        drawn.select("row", "identity", "draw", F.posexplode(F.array_repeat("rate", count)))
+        .toDF("row", "identity", "draw", "place", "repetition_rate")
+        .withColumn("copy_no", F.expr(f"bigint(draw) * {_GREATEST_COUNT + 1} + place"))
         .withColumn("shuffle_key", F.xxhash64("identity", "copy_no"))
-        .orderBy("shuffle_key")
     )
+    # The keys are uniform, so equal ranges of them need no sample.
+    key_range = F.expr(f"int(shiftright((shiftright(shuffle_key, 32) + {1 << 31}) * {tasks}, 32))")
+    mixed = copies.repartitionById(tasks, key_range).sortWithinPartitions("shuffle_key")
     if not annotate:
         return mixed.select("row.*")
     added = ("copy_no", "repetition_rate", "shuffle_key")
     return mixed.withColumn("row", F.col("row").dropFields(*added)).select("row.*", *added)
 
 
+def _each_draw(rows: DataFrame, most_draws: int, tasks: int) -> DataFrame:
+    """A row for each ``draw`` from 0, made by splitting ever shorter runs of draws among tasks."""
+    run, rows = DRAWS_PER_STEP, rows.withColumn("draw", F.lit(0))
+    while run < most_draws:
+        run *= DRAWS_PER_STEP
+    while run > 1:
+        last = F.least(F.col("draw").cast("long") + run, F.col("draws")).cast("int") - 1
+        run //= DRAWS_PER_STEP
+        firsts = F.explode(F.sequence("draw", last, F.lit(run)))
+        rows = rows.withColumn("draw", firsts).repartition(tasks, "identity", "draw")
+    return rows
+
+
 def _cumulative_poisson(mean: Column) -> Column:
     """The chances of a count of at most 0, 1, 2 and so on."""
 

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
+from gridpanel.llm import mixing, queries
 from gridpanel.llm.mixing import mix_sources, repetition_rates
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows
@@ -17,6 +22,58 @@ def corpus(spark, sizes: dict[str | None, int], partitions: int = 2):
     return documents(spark, rows, partitions)
 
 
+def chained_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64``, in which each value's hash is the seed of the next."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state
+
+
+def plain_mix(rows: list[dict], weights: dict | None = None) -> list[tuple[int, int]]:
+    """The ids and copy numbers in order, inverting the Poisson distribution term by term."""
+    docs = [(row["doc_id"], row["source"] or "", row["text"] or "") for row in rows]
+    sizes, copies = Counter(), []
+    for _, source, text in docs:
+        sizes[source] += len(text) + 1
+    weights = weights or {source: math.sqrt(size) for source, size in sizes.items()}
+    for doc_id, source, text in docs:
+        rate = weights[source] / sum(weights.values()) * sizes.total() / sizes[source]
+        parts = bytes(4), struct.pack("<q", doc_id), source.encode(), text.encode()
+        identity, draws = struct.pack("<Q", chained_hash(*parts)), math.ceil(rate / 16)
+        for draw in range(draws):
+            left = (chained_hash(identity, struct.pack("<i", -1 - draw)) >> 11) / 2**53
+            count, mean = 0, rate / draws
+            while (left := left - math.exp(-mean) * mean**count / math.factorial(count)) >= 0:
+                key = chained_hash(identity, struct.pack("<q", 65 * draw + count))
+                copies.append((key ^ 1 << 63, doc_id, 65 * draw + count))
+                count += 1
+    return [copy[1:] for copy in sorted(copies)]
+
+
+def test_the_sample_is_drawn_and_ordered_as_in_plain_python(spark, data_dir):
+    mixed = queries.source_mixing(spark, data_dir).select("doc_id", "copy_no").collect()
+    rows = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    assert list(map(tuple, mixed)) == plain_mix(rows)
+
+
+def test_many_tasks_make_the_copies_of_one_heavy_row(spark, monkeypatch):
+    each_draw, makers = mixing._each_draw, Counter()
+
+    def noting_tasks(*arguments):
+        draws = each_draw(*arguments)
+        makers.update(draws.select(F.spark_partition_id()).collect())
+        return draws
+
+    monkeypatch.setattr(mixing, "DRAWS_PER_STEP", 4)
+    monkeypatch.setattr(mixing, "_CHARACTERS_PER_TASK", 2000)
+    monkeypatch.setattr(mixing, "_each_draw", noting_tasks)
+    docs, weights = corpus(spark, {"web": 4000, "tiny": 1}), {"web": 1, "tiny": 1}
+    mixed = mix_sources(docs, weights, annotate=True).select("doc_id", "copy_no").collect()
+    assert list(map(tuple, mixed)) == plain_mix([row.asDict() for row in docs.collect()], weights)
+    assert makers.total() == 126 and max(makers.values()) < 30
+
+
 def test_without_weights_small_sources_are_lifted(spark):
     rates = repetition_rates(corpus(spark, {"large": 90, None: 10}))
     assert_rows(rates, [("large", 450, 0.75, 75 / 90), ("", 50, 0.25, 2.5)])
