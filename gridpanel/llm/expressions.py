@@ -8,8 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SUMMED_TOGETHER = 256
-
 
 def or_empty(column: str) -> Column:
     """A text column under its own name, with null as the empty text."""
@@ -59,24 +57,11 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def _running_totals(numbers: Column) -> Column:
-    """Sums within blocks plus sums of blocks; growing an array step by step would be quadratic."""
-
-    def from_block_start(index: Column) -> Column:
-        indexes = F.sequence(index - index % _SUMMED_TOGETHER, index)
-        return total(F.transform(indexes, lambda each: numbers[each]))
+    """Each pass doubles the stretch that an entry sums; growing an array would be quadratic."""
 
-    def block_of(index: Column) -> Column:
-        return F.floor(index / _SUMMED_TOGETHER).cast("int")
+    def doubled(sums: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(sums, lambda own, index: own + F.zeroifnull(F.get(sums, index - reach)))
 
-    previous_block_totals = F.transform(
-        F.sequence(F.lit(0), block_of(F.size(numbers))),
-        lambda n: F.when(n > 0, from_block_start(n * _SUMMED_TOGETHER - 1)).otherwise(0),
-    )
-    return let(
-        previous_block_totals,
-        lambda blocks: F.transform(
-            numbers,
-            lambda _, index: total(F.slice(blocks, 1, block_of(index) + 1))
-            + from_block_start(index),
-        ),
-    )
+    levels = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
+    return F.aggregate(levels, numbers, doubled)
