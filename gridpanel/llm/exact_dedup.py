@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.llm.arrays import bounds_of
 from gridpanel.llm.expressions import id_and_text
-from gridpanel.llm.selection import one_row_per_kept_id
+from gridpanel.llm.selection import deduplicated
 from gridpanel.storage.scratch import Lookup, materialize, self_contained
 
 _WHITESPACE = b" \t\n\v\f\r"
@@ -74,7 +74,7 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The row that stays of each group of ``find_exact_duplicates``, once, with all its columns."""
-    return one_row_per_kept_id(docs, find_exact_duplicates(docs))
+    return deduplicated(docs, lambda rows: find_exact_duplicates(rows).where("NOT kept"))
 
 
 def build_directory(entries: DataFrame, bucket_bytes: int, key_bits: int) -> np.ndarray:

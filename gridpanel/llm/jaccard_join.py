@@ -1,11 +1,12 @@
 """Near duplicates: an exact Jaccard join of word shingles through a token-group matrix.
 
 1. Documents with too many shingles of their own to resemble anything are set aside.
-2. The rest are partitioned into groups of similar documents. A document joins a group only by a
-   checked link, so pairs within a group, however large, never need to be looked at.
-3. The matrix records which groups hold each token, and each group's union of tokens is stored.
-4. Every document queries the other groups. Its overlap with a group's union bounds its overlap
-   with every member, and only a group whose bound reaches the threshold is opened.
+2. Runs of near copies are joined into *clusters*. A document joins one only by a checked link, so
+   pairs within a cluster, however large, never need to be looked at.
+3. What may still link is partitioned into *groups* of similar sets, linked or not, such as pages
+   from one template. A group is stored in pages, each with its union of tokens (``token_pages``).
+4. The matrix records which groups hold each token, and so which groups a group has to query. A
+   query's overlap with a union bounds that with every member, and only qualifying pages are opened.
 
 The partition affects only the cost: whatever it misses, the queries find.
 
@@ -15,12 +16,12 @@ See Li, Yu and Koudas, "LES3: learning-based exact set similarity search" (2021)
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpanel.llm.arrays import (
@@ -39,16 +40,19 @@ from gridpanel.llm.occurrences import (
     repeated_positions,
     short_occurrences,
 )
-from gridpanel.llm.selection import one_row_per_kept_id
+from gridpanel.llm.selection import deduplicated
+from gridpanel.llm.token_pages import Page, links_between
 from gridpanel.llm.words import Words, scramble, window_hashes
-from gridpanel.storage.scratch import Lookup, materialize, release_shuffles, self_contained
+from gridpanel.storage.scratch import Lookup, materialize, self_contained
 
 # A large group's members are stored in pages of about so many tokens, each with its own union.
-PAGE_TOKENS = 50_000
+PAGE_TOKENS = 1_000_000
+# A short member counts as so many, which bounds the members of a page.
+_LEAST_MEMBER_TOKENS = 250
 
 # Sets are lined up in this many orders, by keys that similar sets tend to share.
 _GROUPING_KEYS = 2
-# In each order, a set may join the groups of the sets just before it, up to so many tokens back.
+# In each order, a set may join the clusters of those just before it, up to so many tokens back.
 _NEIGHBOUR_TOKENS = 30_000
 _TOKENS_AT_ONCE = 200_000
 _SETS = "doc_id long, size long, tokens array<long>, keys array<long>"
@@ -74,12 +78,11 @@ def find_near_duplicates(
     parts = part_count(rows)
     sets = _shingle_sets(rows, _Shingler(shingle_words, min_percent), parts)
     contenders = sets.where("size(keys) > 0")
-    groups = Lookup(components(_grouping_links(contenders, min_percent)))
-    release_shuffles(docs.sparkSession)
-    pages = _pages(_profiles(_with_root(contenders, groups, "doc_id", "group"), min_percent, parts))
-    merged = Lookup(components(_links_between_groups(pages, min_percent)))
-    grouped = _with_root(sets.select("doc_id", "size"), groups, "doc_id", "group")
-    return _with_root(grouped, merged, "group", "component_id").selectExpr(
+    clusters = Lookup(components(_grouping_links(contenders, min_percent)))
+    profiles = _profiles(_with_root(contenders, clusters, "doc_id", "cluster"), min_percent, parts)
+    merged = Lookup(components(_links_between_clusters(profiles, min_percent)))
+    clustered = _with_root(sets.select("doc_id", "size"), clusters, "doc_id", "cluster")
+    return _with_root(clustered, merged, "cluster", "component_id").selectExpr(
         "doc_id", "size AS n_shingles", "component_id"
     )
 
@@ -88,8 +91,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
 ) -> DataFrame:
     """The row with the least id in each component, once, with all its columns."""
-    found = find_near_duplicates(docs, shingle_words, min_percent)
-    return one_row_per_kept_id(docs, found.selectExpr("doc_id", "doc_id = component_id AS kept"))
+
+    def later_members(rows: DataFrame) -> DataFrame:
+        found = find_near_duplicates(rows, shingle_words, min_percent)
+        return found.where("doc_id != component_id")
+
+    return deduplicated(docs, later_members)
 
 
 def _with_root(rows: DataFrame, roots: Lookup, node: str, name: str) -> DataFrame:
@@ -97,14 +104,6 @@ def _with_root(rows: DataFrame, roots: Lookup, node: str, name: str) -> DataFram
     return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _reaches(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
-    return (100 + percent) * overlap.cast("long") >= percent * (size + other_size)
-
-
-def _overlap(tokens: Column, other_tokens: Column) -> Column:
-    return F.size(F.array_intersect(tokens, other_tokens))
-
-
 def _shingle_sets(rows: DataFrame, shingler: _Shingler, parts: int) -> DataFrame:
     """Every document's number of shingles, and the shingles themselves if it may have a link."""
     shared = repeated_positions(rows, shingler.probes, np.uint32, parts, spare_first=False)
@@ -115,7 +114,7 @@ def _shingle_sets(rows: DataFrame, shingler: _Shingler, parts: int) -> DataFrame
 
 
 def _grouping_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Checked links from sets to the first of their group. Sorting splits a key that many share."""
+    """Checked links from sets to the first of their cluster. Sorting splits a common key."""
     turned = f"slice(keys || keys, turn, {_GROUPING_KEYS})"
     lined_up = (
         sets.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(_GROUPING_KEYS))))
@@ -140,7 +139,7 @@ def _grouping_links(sets: DataFrame, percent: int) -> DataFrame:
 
 
 class _Neighbours:
-    """The latest sets with one key, each with the first id of the group that it is in."""
+    """The latest sets with one key, each with the first id of the cluster that it is in."""
 
     def __init__(self, percent: int):
         self._percent = percent
@@ -148,7 +147,7 @@ class _Neighbours:
         self._leaders: list[int] = []
 
     def add(self, doc_id: int, tokens: np.ndarray) -> set[int]:
-        """Take in a sorted set, and give the leaders of the groups that its links unite."""
+        """Take in a sorted set, and give the leaders of the clusters that its links unite."""
         joined = set()
         if self._sets:
             sizes, held = np.array(list(map(len, self._sets))), np.concatenate(self._sets)
@@ -166,34 +165,48 @@ class _Neighbours:
         return joined
 
 
-def _links_between_groups(pages: DataFrame, percent: int) -> DataFrame:
-    """The pairs of groups that have linked members. The smaller group's members are the queries."""
-    queries = pages.selectExpr("`group` AS querying_group", "members AS queries")
-
-    def finds_link(query: Column) -> Column:
-        def links_to(member: Column) -> Column:
-            return _reaches(_overlap(query.tokens, member.tokens), query.size, member.size, percent)
-
-        bound = _overlap(F.col("union"), query.tokens)
-        qualifies = _reaches(bound, query.size, F.col("smallest"), percent)
-        return F.when(qualifies, F.exists("members", links_to)).otherwise(False)
-
-    return (
-        _probe_matrix(pages, percent)
-        .join(queries, "querying_group")
-        .join(pages, "group")
-        .where(F.exists("queries", finds_link))
-        .select("group", "querying_group")
+def _links_between_clusters(profiles: DataFrame, percent: int) -> DataFrame:
+    """Connect all clusters with linked members. A row is a pair of pages, never one of sets."""
+    members = _grouped(materialize(profiles))
+    groups = materialize(
+        members.groupBy("group").agg(
+            F.ceil(F.sum("weight") / PAGE_TOKENS).alias("pages"),
+            F.expr("min(cluster) != max(cluster) AS is_mixed"),
+        )
     )
+    large = Lookup(groups.where("pages > 1").drop("is_mixed"))
+    within = groups.where("is_mixed").select("group", "group")
+    pairs = _probe_matrix(members, percent).union(within).toDF("group_a", "group_b")
+    pages = _pages(members, large)
+    for side in "ab":
+        keys = [f"group_{side}", f"page_{side}"]
+        counted = pairs.join(large.join_side.toDF(keys[0], "pages"), keys[0], "left")
+        paged = counted.withColumn(keys[1], F.expr("explode(sequence(0L, coalesce(pages, 1) - 1))"))
+        pairs = paged.drop("pages").repartition(*keys)
+    pairs = materialize(pairs.where("group_a != group_b OR page_a <= page_b"))
+    for side in "ab":
+        keys = [f"group_{side}", f"page_{side}"]
+        pairs = pairs.join(pages.toDF(*keys, side).hint("merge"), keys)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = set()
+            for pair in zip(*batch.columns):
+                opened = (Page.from_blobs(page.as_py()) for page in pair)
+                links |= links_between(*sorted(opened, key=lambda page: len(page.sizes)), percent)
+            if links:
+                yield pa.record_batch(dict(zip("ab", zip(*links))))
+
+    return pairs.select("a", "b").mapInArrow(compare, "a long, b long")
 
 
 def _profiles(members: DataFrame, percent: int, parts: int) -> DataFrame:
-    """Sets reduced to the tokens that another group may have too.
+    """Sets reduced to the tokens that another cluster may have too.
 
-    No other token can count for a link between groups. A set with too few is dropped, and of a
-    group's sets that are left with the same tokens, the smallest stands for all.
+    No other token can count for a link between clusters. A set with too few is dropped, and of a
+    cluster's sets that are left with the same tokens, the smallest stands for all.
     """
-    held = members.select("set_no", "group", "size", "tokens")
+    held = members.select("set_no", "cluster", "size", "tokens")
     shared = repeated_positions(held, _held_tokens, np.uint32, parts, spare_first=False)
     ample = (
         shared.toDF("set_no", "positions")
@@ -203,7 +216,7 @@ def _profiles(members: DataFrame, percent: int, parts: int) -> DataFrame:
     return (
         held.join(Lookup(ample.drop("size")).join_side, "set_no")
         .withColumn("tokens", F.expr("transform(positions, at -> tokens[at])"))
-        .groupBy("group", "tokens")
+        .groupBy("cluster", "tokens")
         .agg(F.min("size").alias("size"))
     )
 
@@ -214,58 +227,73 @@ def _held_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
             row, position = enumerate_stretches(sets["size"].to_numpy())
             tokens = sets["tokens"].flatten().to_numpy().view(np.uint64)
             held = short_occurrences(tokens, sets["set_no"].to_numpy()[row], position)
-            yield held._replace(owner=sets["group"].to_numpy()[row])
-
-
-def _pages(profiles: DataFrame) -> DataFrame:
-    """Each group's members and the union of their tokens, stored in pages of bounded size."""
-    stored = materialize(profiles)
-    weights = stored.groupBy("group").agg(F.sum(F.size("tokens")).alias("weight"))
-    page = F.pmod(F.xxhash64("tokens"), F.ceil(F.col("weight") / PAGE_TOKENS))
-    return materialize(
-        stored.join(weights, "group")
-        .withColumn("page", page)
-        .repartition("group", "page")
-        .groupBy("group", "page", "weight")
-        .agg(
-            F.min("size").alias("smallest"),
-            F.collect_list(F.struct("size", "tokens")).alias("members"),
-        )
-        .withColumn("union", F.array_distinct(F.flatten("members.tokens")))
+            yield held._replace(owner=sets["cluster"].to_numpy()[row])
+
+
+def _grouped(profiles: DataFrame) -> DataFrame:
+    """Group the sets by two min-hashes. A cluster that fills a page is a group of its own."""
+    weighed = profiles.withColumn("weight", F.greatest("size", F.lit(_LEAST_MEMBER_TOKENS)))
+    clusters = weighed.groupBy("cluster").agg((F.sum("weight") > PAGE_TOKENS).alias("is_large"))
+    by_tokens = F.xxhash64(F.array_min("tokens"), F.array_max("tokens"))
+    group = F.when(F.col("is_large"), F.xxhash64("cluster")).otherwise(by_tokens)
+    marked = weighed.join(Lookup(clusters.where("is_large")).join_side, "cluster", "left")
+    return marked.withColumn("group", group)
+
+
+def _pages(members: DataFrame, large_groups: Lookup) -> DataFrame:
+    """``(group, page, content)``: each group's members, stored in pages of bounded size."""
+    gathered = (
+        members.join(large_groups.join_side, "group", "left")
+        .withColumn("page", F.expr("pmod(xxhash64(cluster, tokens), coalesce(pages, 1))"))
+        .groupBy("group", "page")
+        .agg(F.collect_list(F.struct("tokens", "size", "cluster")).alias("members"))
     )
+    return materialize(gathered.mapInArrow(_pack, "`group` long, page long, content array<binary>"))
 
 
-def _probe_matrix(pages: DataFrame, percent: int) -> DataFrame:
-    """``(querying_group, group)`` for the groups that share a token rare enough to start a link.
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets, sizes, clusters = map(np.asarray, batch["members"].flatten().flatten())
+        bounds = bounds_of(batch["members"].value_lengths().to_numpy())
+        owned = (slice(first, end) for first, end in pairwise(bounds))
+        pages = [Page.of(list(sets[own]), sizes[own], clusters[own]).as_blobs() for own in owned]
+        yield pa.record_batch({"group": batch["group"], "page": batch["page"], "content": pages})
+
+
+def _probe_matrix(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs of groups that share a token rare enough to start a link between two clusters.
 
     With tokens in order of rarity, two sets overlap in at most those that remain from the first
     one they share. That gives each token of a set a *reach*: the largest partner that could link
     if it were that token.
     """
-    held = (
-        pages.select("group", "weight", F.inline("members"))
-        .withColumn("member", F.xxhash64("tokens"))
-        .select("group", "weight", "member", "size", F.explode("tokens").alias("token"))
+    member = F.xxhash64("cluster", "tokens").alias("member")
+    held = members.select("group", "cluster", member, "size", "tokens").withColumn(
+        "token", F.explode("tokens")
     )
     holders = held.groupBy("token").agg(F.expr("count(*) AS holders"))
-    commonest_first = Window.partitionBy("group", "member").orderBy(F.desc("holders"), "token")
+    commonest_first = Window.partitionBy("cluster", "member").orderBy(F.desc("holders"), "token")
     matrix = materialize(
         held.join(holders.hint("merge"), "token")
         .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
         .where(100 * F.col("remaining") >= percent * F.col("size"))
         .withColumn("reach", F.expr(f"{100 + percent:d} * remaining DIV {percent:d} - size"))
-        .groupBy("token", "group", "weight")
-        .agg(F.expr("min(size) AS size"), F.expr("max(reach) AS reach"))
-        .select("token", F.struct("weight", "group", "size", "reach").alias("cell"))
+        .groupBy("token", "group")
+        .agg(
+            F.expr("min(size) AS size"),
+            F.expr("max(reach) AS reach"),
+            F.expr("IF(min(cluster) = max(cluster), min(cluster), NULL) AS only_cluster"),
+        )
+        .select("token", F.struct("group", "size", "reach", "only_cluster").alias("cell"))
     )
     # The smaller set of a link reaches at least its own size, which few cells of a template do.
     probes = matrix.where("cell.reach >= cell.size").withColumnRenamed("cell", "probe")
     return (
         probes.join(matrix, "token")
         .where("probe.group != cell.group")
+        .where("(probe.only_cluster = cell.only_cluster) IS NOT TRUE")
         .where("cell.size <= probe.reach AND probe.size <= cell.reach")
-        .select(F.least("probe", "cell")["group"], F.greatest("probe", "cell")["group"])
-        .toDF("querying_group", "group")
+        .select(F.least("probe.group", "cell.group"), F.greatest("probe.group", "cell.group"))
         .distinct()
     )
 

@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.llm.expressions import or_empty
+from gridpanel.operators.ordered import number_rows
 from gridpanel.storage.scratch import Lookup
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, with all their columns, that have a ``doc_id`` which is not among the unwanted."""
-    return _matching(docs.where("doc_id IS NOT NULL"), unwanted, "left_anti")
+    listed = Lookup(unwanted.select("doc_id").distinct()).join_side
+    with_ids = docs.where("doc_id IS NOT NULL")
+    return with_ids.join(listed, with_ids["doc_id"] == listed["doc_id"], "left_anti")
 
 
-def one_row_per_kept_id(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each id that is kept, given ``(doc_id, kept)`` for every row.
+def deduplicated(docs: DataFrame, find_unwanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows with an id that a deduplication keeps, given the function that names the others.
 
-    Of rows that share an id, the greatest by its columns' values stays.
+    Ids only tell rows apart if none repeats. Otherwise each text of an id is judged under a number
+    of its own, in the order of the ids. Of rows equal in both, the greatest by its values stays.
     """
-    ids = verdicts.groupBy("doc_id").agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) AS n"))
-    special = Lookup(ids.where("NOT kept OR n > 1")).rows
-    single = without_documents(docs, special)
-    if special.where("kept").isEmpty():
-        return single
-    repeated = _matching(docs, special.where("kept"), "left_semi")
-    rows = repeated.select("doc_id", F.struct("*").alias("row"))
-    chosen = rows.groupBy("doc_id").agg(F.expr("max_by(row, to_json(row)) AS row"))
-    return single.union(chosen.select("row.*"))
-
-
-def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = Lookup(ids.select("doc_id").distinct()).join_side
-    return docs.join(listed, docs["doc_id"] == listed["doc_id"], how)
+    with_ids = docs.where("doc_id IS NOT NULL")
+    if with_ids.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return without_documents(docs, find_unwanted(docs))
+    digest = F.sha2(or_empty("text"), 256).alias("digest")
+    rows = with_ids.select("doc_id", digest, F.struct("*").alias("row"))
+    distinct = rows.groupBy("doc_id", "digest").agg(F.expr("max_by(row, to_json(row)) AS row"))
+    numbered = number_rows(distinct, ["doc_id", "digest"], "number")
+    renamed = numbered.selectExpr("number AS doc_id", "row.text", "row")
+    return without_documents(renamed, find_unwanted(renamed)).select("row.*")

@@ -51,12 +51,42 @@ def test_the_matrix_finds_every_link_that_grouping_missed(
     assert_rows(found, brute_force.near_duplicates(docs, width, percent))
 
 
+def templated_corpus(count: int) -> list[tuple[int, str]]:
+    """One template with 20 words of each text's own. A few texts change nearly the same places."""
+    chance, texts, places = random.Random(count), [], []
+    for number in range(count):
+        places = chance.sample(range(1000), 20) if number % 10 < 8 else [*places[2:], 500, 800]
+        texts.append(" ".join(f"own{number}_{n}" if n in places else f"w{n}" for n in range(1000)))
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize(("count", "page_tokens"), [(300, 30_000), (600, jaccard_join.PAGE_TOKENS)])
+def test_templated_texts_are_compared_by_the_page(
+    spark, monkeypatch, as_on_a_cluster, count, page_tokens
+):
+    store, page_pairs = jaccard_join.materialize, []
+
+    def noting_pairs(table):
+        stored = store(table)
+        page_pairs.extend(stored.collect() if "page_b" in table.columns else [])
+        return stored
+
+    monkeypatch.setattr(jaccard_join, "PAGE_TOKENS", page_tokens)
+    monkeypatch.setattr(jaccard_join, "materialize", noting_pairs)
+    docs = templated_corpus(count)
+    wanted = brute_force.near_duplicates(docs)
+    assert_rows(find_near_duplicates(documents(spark, docs)), wanted)
+    assert 0.7 * count < len({component for *_, component in wanted}) < 0.98 * count
+    assert 0 < len(page_pairs) < count
+
+
 def test_dropping_keeps_one_whole_row_of_each_component(spark):
     rows = [(2, prose(1)), (2, prose(1)), (3, prose(1, 115)), (None, prose(1)), (4, None), (5, "")]
     docs = documents(spark, [*rows, (6, prose(2)), (6, prose(3)), (7, prose(3))])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "group"), [(2, 7), (4, 7), (5, 7), (6, 7)])
+    wanted = [(2, prose(1)), (4, None), (5, ""), (6, prose(2)), (6, prose(3))]
+    assert_rows(kept.select("doc_id", "text", "group"), [(*row, 7) for row in wanted])
 
 
 def test_components_reach_across_blocks(spark, monkeypatch):

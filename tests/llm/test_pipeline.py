@@ -7,10 +7,15 @@ import pytest
 import corpus_pipeline
 from gridpanel.llm import queries
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_each_stage_acts_on_what_the_one_before_kept(
+    spark, tmp_path, monkeypatch, request, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("as_on_a_cluster")
     clean = [(i, prose(i), "en", "large" if i % 5 else None) for i in range(40)]
     rows = [
         *clean,
@@ -44,11 +49,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == received["packing"]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.exact_dedup, corpus_pipeline.jaccard_join])
+def test_a_duplicate_never_stays_in_place_of_another_text_with_its_id(spark, stage):
+    docs = documents(spark, [(1, "zzz"), (2, "zzz"), (2, "abc")])
+    assert_rows(stage(spark, docs, "").select("doc_id", "text"), [(1, "zzz"), (2, "abc")])
+
+
 @pytest.mark.parametrize(
     "job",
     [
         corpus_pipeline.run,
+        queries.exact_dedup,
+        queries.quality_rules,
+        queries.packing,
+        queries.jaccard_join,
         queries.secret_scan,
+        queries.source_mixing,
         queries.lm_scoring,
         queries.url_filter,
         queries.substring_dedup,
