@@ -1,14 +1,14 @@
 WITH texts AS (
-    SELECT doc_id, NULL AS item_id, text FROM documents
+    SELECT doc_id, NULL AS item_id, coalesce(text, '') AS text FROM documents
     UNION ALL
-    SELECT NULL, coalesce(item_id::VARCHAR, ''), text FROM benchmark
+    SELECT NULL, coalesce(item_id::VARCHAR, ''), coalesce(text, '') FROM benchmark
 ),
 split AS (
     SELECT
         doc_id,
         item_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
         ) AS words
     FROM texts

@@ -59,7 +59,14 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_rows(found, [(page_id, *cases[url]) for page_id, url in rows])
 
 
-def test_other_urls_go_by_their_likeness_to_the_decided_ones(spark):
+def test_of_equally_long_rules_a_block_decides(spark):
+    rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "test", "/ab")]
+    for order in (rules, rules[::-1]):
+        judged = judge_urls(pages(spark, [(1, "http://a.test/abc")]), order)
+        assert_rows(judged.select("rule", "verdict"), [("test/ab", "block")])
+
+
+def test_other_urls_go_by_their_likeness_to_the_decided_ones(spark, as_on_a_cluster):
     chance = random.Random(5)
     topics = {
         "allow": ["library", "recipes", "garden"],
