@@ -1,7 +1,7 @@
 """Chains and groups of linked rows, in a number of passes logarithmic in their size.
 
 Each pass is stored in shared scratch space, so plans stay small and a lost executor costs at
-most one pass. Hot nodes only ever meet partial aggregates and joins that Spark can split.
+most one pass. Hot nodes only ever meet partial aggregates, and joins that are salted or split.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from gridpanel.operators.reshape import union_by_name
 from gridpanel.storage.scratch import materialize
 
+# The links to one root are joined in so many parts.
+_SALTS = 128
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Walk ``(node, successor)`` links, at most one per node, to the node that has none.
@@ -77,7 +80,9 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node of its neighbourhood."""
     onward = _least_roots(links).toDF("root", "least_root")
-    moved = links.join(onward, "root", "left")
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(_SALTS)))
+    answers = salted.select("root", "salt").distinct().join(onward, "root")
+    moved = salted.join(answers, ["root", "salt"], "left")
     return moved.selectExpr("node", "coalesce(least_root, root) AS root").distinct()
 
 

@@ -76,11 +76,6 @@ def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished steps shuffled to, which Spark does only after a collection."""
-    spark._jvm.System.gc()
-
-
 class Lookup:
     """The smaller side of a join: computed once, measured, and broadcast only if it fits.
 
