@@ -20,9 +20,11 @@ SELECT
     obs_date,
     regionid,
     nullif(count(*) FILTER (regionid = old_region), 0) AS count_before,
-    fsum(duration_minutes ORDER BY duration_minutes) FILTER (regionid = old_region) AS minutes_before,
+    fsum(duration_minutes ORDER BY duration_minutes) FILTER (regionid = old_region)
+        AS minutes_before,
     nullif(count(*) FILTER (regionid = new_region), 0) AS count_after,
-    fsum(duration_minutes ORDER BY duration_minutes) FILTER (regionid = new_region) AS minutes_after,
+    fsum(duration_minutes ORDER BY duration_minutes) FILTER (regionid = new_region)
+        AS minutes_after,
     count(*) FILTER (regionid != old_region) AS moved_in,
     count(*) FILTER (regionid != new_region) AS moved_out
 FROM (SELECT *, unnest(list_distinct([old_region, new_region])) AS regionid FROM located)

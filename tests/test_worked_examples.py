@@ -251,3 +251,78 @@ def test_a_published_station_list_is_read_by_heading_and_in_file_order(spark, ma
     published.write_text("state,title\nEast,Fern\n")
     with pytest.raises(ValueError, match="no column headed name"):
         jobs.load_gazetteer(spark, market, str(tmp_path), str(published))
+
+
+def test_a_weak_code_is_listed_with_its_three_best_stations(spark, tmp_path):
+    names = ("Qqqq", "abxy", "ABXY", "abcz", "Fern")
+    data_dir = write_tables(
+        tmp_path,
+        market_regions=[("R1", "elm", "East")],
+        substation_gazetteer=[(number, name, "East") for number, name in enumerate(names)],
+        outage_detail=[outage(1, code, 1, 1) for code in ("ABCD", "ABCD", "FERN")],
+    )
+    best = [(1, 3, "abcz", "R1", 75), (2, 1, "abxy", "R1", 50), (3, 2, "ABXY", "R1", 50)]
+    assert_rows(jobs.substation_match_review(spark, data_dir), [("ABCD", *row, 2) for row in best])
+
+
+def test_status_codes_go_by_heading_and_keep_their_text(spark, tmp_path):
+    records = ['"Called off, ""for now"" ",OFF', ",NEW", ",NEW", "Short"]
+    text = report("DESCRIPTION,OUTAGESTATUSCODE", *records, line_end="\r\n")
+    files = {"a#network#outagestatuscode.csv": text, "old/NETWORK_OUTAGESTATUSCODE.CSV": text}
+    codes = jobs.outage_status_codes(spark, write_tables(tmp_path, landed_lines=landed(files)))
+    assert_rows(codes, [("OFF", 'Called off, "for now" '), *[("NEW", None)] * 2, (None, "Short")])
+
+
+def test_a_rainfall_bin_holds_its_lower_edge_and_may_have_no_outages(spark, market):
+    filled = {1: (1, 1, 1.0), 3: (1, 1, 2.0), 4: (1, 1, 3.0), 6: (1, 0, None)}
+    wanted = [(number, *filled.get(number, (0, 0, None))) for number in range(1, 10)]
+    assert_rows(jobs.rainfall_bin_outages(spark, market).drop("rainfall_bin"), wanted)
+
+
+def test_outages_are_set_against_the_weather_of_earlier_days(spark, market):
+    matrix = jobs.lagged_weather_correlation(spark, market).collect()
+    cells = {row[:2]: row[2:] for row in matrix}
+    assert len(cells) == 64
+    assert cells["rainfall_lag1", "outage_count"] == (2, pytest.approx(1))
+    assert cells["total_duration_minutes", "maxtemp_lag1"] == (2, pytest.approx(-1))
+    assert cells["rainfall_lag1", "maxtemp_lag1"] == (3, pytest.approx(-1))
+    assert cells["rainfall_lag2", "outage_count"] == (1, None)
+    assert cells["maxtemp_lag3", "outage_count"] == (0, None)
+
+
+def test_volatility_needs_two_days(spark, market):
+    low, calm = math.sqrt(50), math.sqrt(700 / 3)
+    quartiles = [low + (10 - low) * share for share in (0.25, 0.5, 0.75)]
+    wanted = [(True, 2, *quartiles, low, 10, 0), (False, 1, *[calm] * 5, 0)]
+    assert_rows(jobs.volatility_by_outage_day(spark, market), wanted)
+
+
+def test_the_stored_panel_gives_the_same_hand_worked_numbers(spark, market):
+    cells = {row[:3]: row[3] for row in jobs.analyse_stored_panel(spark, market).collect()}
+    assert cells["rainfall_bin_outages", "4", "mean_outage_count"] == 3
+    assert cells["rainfall_bin_outages", "6", "mean_outage_count"] is None
+    assert cells["price_by_outage_day", "true", "q3"] == 25
+    assert cells["volatility_by_outage_day", "true", "whisker_high"] == pytest.approx(10)
+    assert cells["weather_outage_correlation", "maxtemp|outage_count", "r"] == pytest.approx(-1)
+
+
+def test_interval_volatility_runs_across_days_and_gaps(spark, tmp_path):
+    prices = [(1, "23:55", 0.0), (1, "23:55", 20.0), (2, "00:00", 20.0), (9, "12:00", 30.0)]
+    prices += [(9, "12:05", 30.0), (9, "12:10", math.nan), (9, "12:15", 30.0)]
+    records = [interval(day, clock, rrp=price) for day, clock, price in prices]
+    found = jobs.interval_price_volatility(spark, write_tables(tmp_path, dispatch_price=records))
+    wanted = [(10, None), (20, math.sqrt(50)), (30, 10), (30, math.sqrt(100 / 3)), (30, 0)]
+    assert [row[2:] for row in sorted(found.collect())] == list(map(pytest.approx, wanted))
+
+
+def test_a_spike_lasts_over_midnight_but_not_over_a_gap(spark, tmp_path):
+    spikes = [(1, "23:55", 300.0), (2, "00:00", 1.0), (2, "00:00", 500.0), (2, "00:10", 200.0)]
+    calm = [(day, "12:00", float(day)) for day in range(1, 29)]
+    records = [interval(day, clock, rrp=price) for day, clock, price in spikes + calm]
+    assert_rows(
+        jobs.price_spike_episodes(spark, write_tables(tmp_path, dispatch_price=records)),
+        [
+            ("R1", at("2020-01-01 23:55"), at("2020-01-02 00:00"), 2, 500, 28),
+            ("R1", at("2020-01-02 00:10"), at("2020-01-02 00:10"), 1, 200, 28),
+        ],
+    )
