@@ -18,27 +18,47 @@ from gridpanel.storage.scratch import scratch_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and unnatural texts, null ones included, and rows without an id."""
+    """Drop short, repetitive and unnatural texts, null and empty ones included.
+
+    Texts of any length are judged whole. Rows without an id go. Repeated rows share their verdict,
+    and a rejected row takes all others with its id along.
+    """
     return drop_low_quality(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts differ only in white space: the longest, then the first."""
+    """Keep one row of those whose texts differ only in white space: the longest, then the first.
+
+    Texts of any length are compared whole, and null ones are empty. Of repeated rows one stays,
+    while different texts with one id are judged apart. Rows without an id go.
+    """
     return drop_exact_duplicates(docs)
 
 
 def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of near duplicates."""
+    """Keep one row, that with the least id, of each group of near duplicates.
+
+    Texts of any length are compared whole, and null or blank ones resemble nothing. Of repeated
+    rows one stays, while different texts with one id are judged apart. Rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a shuffled epoch that lifts the small sources. Copies of a document keep its id."""
+    """Draw a shuffled epoch that lifts the small sources. Copies of a document keep its id.
+
+    A null source or text is the empty one. A long text weighs more in its source's size, but is
+    drawn like any other. Repeated rows are drawn equally often, and their copies lie side by side.
+    """
     return mix_sources(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, each copy on its own, and tell where its pieces lie."""
+    """Pack every row, each copy on its own, and tell where its pieces lie.
+
+    A null or empty text is the end token alone, and a long one is cut into as many pieces as it
+    needs. Equally long pieces go in input order.
+    """
     return packing_manifest(docs)
 
 
