@@ -112,14 +112,14 @@ def repair_report(sections: DataFrame) -> DataFrame:
     return whole.union(_map_rows(cut, _add_up, f"conv_id long, {_OUTCOME}, repaired_sha256 string"))
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    together = rows.repartition(*_SECTION).groupBy(*_SECTION)
+def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    together = rows.repartition(*keys).groupBy(*keys)
     return together.agg(F.sort_array(F.collect_list("row")).alias("rows"))
 
 
 def _uncut(rows: DataFrame) -> DataFrame:
-    sections = _gathered(rows.withColumn("section", F.lit(0).cast("long")))
-    return sections.withColumns({"entry": F.lit(START), "goal": F.lit(CLOSED)})
+    whole = _gathered(rows, "conv_id")
+    return whole.selectExpr("*", "0L AS section", f"{START} AS entry", f"{CLOSED} AS goal")
 
 
 def _cut(rows: DataFrame, costs: EditCosts, section_rows: int) -> DataFrame:
@@ -128,8 +128,8 @@ def _cut(rows: DataFrame, costs: EditCosts, section_rows: int) -> DataFrame:
     # The serial number lets the sort spread even the copies of one row over many tasks.
     ordered = rows.withColumn("serial", serial).orderBy("conv_id", "row", "serial")
     numbered = materialize(ordered.withColumn("serial", serial))
-    gathered = _gathered(numbered.withColumn("section", F.expr(f"serial DIV {section_rows:d}")))
-    stored = materialize(gathered)
+    assigned = numbered.withColumn("section", F.expr(f"serial DIV {section_rows:d}"))
+    stored = materialize(_gathered(assigned, *_SECTION))
     sections = stored.join(Lookup(_seen_earlier(stored)).join_side, _SECTION, "left")
     priced = _map_rows(sections, partial(_price, costs=costs), _PRICED)
     return sections.join(Lookup(_map_rows(_in_order(priced), _route, _ROUTED)).join_side, _SECTION)
