@@ -24,6 +24,7 @@ _BRANCH_BITS = 3
 _BRANCHES = 1 << _BRANCH_BITS
 _BATCH_TOKENS = 4096
 _LARGEST_WEIGHT_SUM = 30
+_CACHE_LINE_BYTES = 64
 
 # Some tokens, their rows of weights, the shares of their branches and the true branches.
 _Decisions = tuple[slice | np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -67,6 +68,14 @@ class MaxentSettings:
             yield weights.reshape(-1, _BRANCHES), seen
 
 
+def working_copy(state: np.ndarray) -> np.ndarray:
+    """A copy of a state in which no row of weights straddles two lines of the processor's cache."""
+    room = np.empty(len(state) + _CACHE_LINE_BYTES, np.float32)
+    aligned = room[-room.ctypes.data % _CACHE_LINE_BYTES // room.itemsize :][: len(state)]
+    aligned[:] = state
+    return aligned
+
+
 class _Predictor(ABC):
     """Scores batches of tokens, and learns from them by changing ``state`` in place."""
 
@@ -105,12 +114,14 @@ class _Predictor(ABC):
             gradient = factors * shares
             gradient /= -norm[:, None]
             gradient.ravel()[taken] += 1
-            by_branch = np.ascontiguousarray(gradient.T)
+            # Two neighbouring weights are added as one complex number, which halves the scattering.
+            by_pair = np.ascontiguousarray(gradient.view(np.complex64).T)
             for touched in rows:
                 np.add.at(self._seen, touched, np.float32(1))
                 steps = settings.learning_rate / (settings.prior_tokens + self._seen.take(touched))
-                for weights, changes in zip(self._weights.T, by_branch * steps):
-                    np.add.at(weights, touched, changes)
+                changes = by_pair * steps.astype(np.complex64)
+                for weights, own in zip(self._weights.view(np.complex64).T, changes):
+                    np.add.at(weights, touched, own)
 
     @abstractmethod
     def _decisions(self, contexts: np.ndarray, outcomes: np.ndarray) -> Iterator[_Decisions]:
