@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from gridpanel.llm.arrays import (
     text_slices,
 )
 from gridpanel.llm.expressions import id_and_text
-from gridpanel.llm.maxent import ClassPredictor, MaxentSettings, WordPredictor
+from gridpanel.llm.maxent import ClassPredictor, MaxentSettings, WordPredictor, working_copy
 from gridpanel.llm.weight_updates import UPDATES, updated, updates_between
 from gridpanel.llm.words import Words
 from gridpanel.storage.scratch import materialize, scratch_folder
@@ -54,6 +55,13 @@ _SCORED = (
 )
 
 
+class _Leaves(NamedTuple):
+    """The leaves that known words hash to, by the falling sum of those words' chances."""
+
+    numbers: np.ndarray
+    chances: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model. Tokens are words with A to Z lower-cased, known by a 64-bit fingerprint."""
@@ -63,7 +71,7 @@ class LanguageModel:
     smoothed_tokens: float
     vocabulary: DataFrame
     shortlist: Broadcast
-    leaf_chances: Broadcast
+    leaves: Broadcast
     state: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -75,11 +83,12 @@ class LanguageModel:
         A null text is empty: the end token alone. Each row is scored whole and on its own, whether
         its id is null or repeated. Other columns are not read, and an empty table gives no rows.
         """
-        settings, shortlist, leaves = self.settings, self.shortlist, self.leaf_chances
+        settings, shortlist, leaves = self.settings, self.shortlist, self.leaves
         state = docs.sparkSession.sparkContext.broadcast(self.state)
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _TaskModel(settings, leaves.value, state.value).score(batches, *shortlist.value)
+            model = _TaskModel(settings, leaves.value, working_copy(state.value))
+            return model.score(batches, *shortlist.value)
 
         scored = docs.select(*id_and_text()).mapInArrow(score_texts, _SCORED)
         rows = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
@@ -131,21 +140,19 @@ def train_language_model(
     context = docs.sparkSession.sparkContext
     shortlist = context.broadcast((frequent["token"].to_numpy(), chances))
 
-    leaves = context.broadcast(_leaf_chances(vocabulary, smoothed_tokens, settings))
+    leaves = context.broadcast(_ranked_leaves(vocabulary, smoothed_tokens, settings))
     state = _learn_weights(texts, train_tokens, leaves, settings)
     return LanguageModel(
         settings, train_tokens, smoothed_tokens, vocabulary, shortlist, leaves, state
     )
 
 
-def _leaf_chances(vocabulary: DataFrame, smoothed: float, settings: MaxentSettings) -> np.ndarray:
-    """The summed chance of each leaf's known words."""
+def _ranked_leaves(vocabulary: DataFrame, smoothed: float, settings: MaxentSettings) -> _Leaves:
     leaf = F.col("token").bitwiseAND((1 << settings.leaf_bits) - 1).cast("int").alias("leaf")
     chance = ((F.sum("count") + SMOOTHING * F.count("*")) / smoothed).cast("float").alias("chance")
-    in_use = vocabulary.groupBy(leaf).agg(chance).toArrow()
-    chances = np.zeros(1 << settings.leaf_bits, np.float32)
-    chances[in_use["leaf"].to_numpy()] = in_use["chance"].to_numpy()
-    return chances
+    numbers, chances = map(np.asarray, vocabulary.groupBy(leaf).agg(chance).toArrow().columns)
+    order = np.lexsort((numbers, -chances))
+    return _Leaves(numbers[order], chances[order])
 
 
 def _learn_weights(
@@ -158,13 +165,15 @@ def _learn_weights(
     folder, phase = scratch_folder(spark), F.pmod("key", F.lit(settings.phases))
     keyed.withColumn("phase", phase).write.parquet(folder.path, "append", partitionBy="phase")
     tasks = max(tokens // (settings.phases * settings.tokens_per_task), settings.least_tasks)
+    # Every learner sends updates however little it read, so their number follows the tokens alone.
+    learner = F.pmod(F.hash("key"), F.lit(tasks))
     # One half predicts classes, and the other words.
     state = np.tile(settings.initial_state(), 2)
     for name in folder.partitions("phase").values():
         share = (folder / name).read_parquet(keyed.schema)
         start = spark.sparkContext.broadcast(state)
         learn = partial(_learn, settings=settings, leaves=leaves, start=start)
-        dealt_out = share.repartition(tasks, "key").sortWithinPartitions("key")
+        dealt_out = share.repartitionById(tasks, learner).sortWithinPartitions("key")
         state = updated(state, dealt_out.mapInArrow(learn, UPDATES), tasks, settings)
         start.destroy()
         folder.remove(name)
@@ -193,7 +202,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.Record
 def _learn(
     batches: Iterator[pa.RecordBatch], settings: MaxentSettings, leaves: Broadcast, start: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    state = start.value.copy()
+    state = working_copy(start.value)
     _TaskModel(settings, leaves.value, state).learn(batches)
     return updates_between(start.value, state, settings)
 
@@ -229,15 +238,13 @@ class _TaskModel:
     Outcomes number the leaves in use from 1, by falling chance. Outcome 0 stands for the others.
     """
 
-    def __init__(self, settings: MaxentSettings, leaf_chances: np.ndarray, state: np.ndarray):
-        in_use = np.flatnonzero(leaf_chances)
-        ranked = in_use[np.argsort(-leaf_chances[in_use], kind="stable")]
-        self._outcomes = np.zeros(len(leaf_chances), np.int32)
-        self._outcomes[ranked] = np.arange(1, len(ranked) + 1)
-        chances = leaf_chances[ranked].astype(float)
+    def __init__(self, settings: MaxentSettings, leaves: _Leaves, state: np.ndarray):
+        self._outcomes = np.zeros(1 << settings.leaf_bits, np.int32)
+        self._outcomes[leaves.numbers] = np.arange(1, len(leaves.numbers) + 1)
+        chances = leaves.chances.astype(float)
         bands = (np.cumsum(chances) - chances) * settings.class_count
         last = settings.class_count - 1
-        self._classes = np.minimum(np.append(last, bands), last).astype(np.int32)
+        self._classes = np.minimum(np.append(last, bands), last).astype(np.int64)
         shares = np.append(max(1 - chances.sum(), _LEAST_SHARE), chances)
         class_state, word_state = np.split(state, 2)
         class_shares = np.bincount(self._classes, shares)
