@@ -16,7 +16,7 @@ _GREATEST_MEAN = 16
 _GREATEST_COUNT = 64
 # A task multiplies a row by at most this, before its draws are dealt out to other tasks.
 DRAWS_PER_STEP = 64
-_CHARACTERS_PER_TASK = 64 << 20
+_CHARACTERS_PER_TASK = 256 << 20
 
 
 def repetition_rates(
@@ -72,8 +72,8 @@ def mix_sources(
     chances = _cumulative_poisson(F.col("rate") / draws)
     plans = Lookup(rates.select("*", draws.alias("draws"), chances.alias("chances")))
     most_draws, characters = plans.rows.selectExpr("max(draws)", "sum(size * rate)").first()
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(int(characters or 0) // _CHARACTERS_PER_TASK, cores)
+    usual_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(characters or 0) // _CHARACTERS_PER_TASK, usual_tasks)
     identity = F.xxhash64(F.lit(seed), "doc_id", or_empty("source"), or_empty("text"))
     rows = docs.select(F.struct("*").alias("row"), or_empty("source"), identity.alias("identity"))
 
