@@ -2,7 +2,7 @@
 
 Conversations are repaired in *sections* of a bounded number of rows, and nearly all are a single
 one. A longer conversation is cut into several, which many tasks price between every two states of
-the grammar. Only those prices meet in one place, to choose the state at each cut, so the result
+the grammar. Only those prices stream past one task, to choose the state at each cut, so the result
 is exactly that of one search over the whole conversation.
 """
 
@@ -45,20 +45,20 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = ".!?"
 _LEGAL_NEIGHBOURS = {("s", "u"), ("u", "a"), ("a", "u")}
 
-_SECTIONS_AT_ONCE = 256
+_SECTIONS_AT_ONCE = 64
 _REMEMBERED_SEARCHES = 1024
 
 _SECTION = ["conv_id", "section"]
+_KEY = "conv_id long, section long"
 _OUTCOME = f"{', '.join(f'{name} long' for name in COUNTS)}, audit string"
 _REPAIRED = (
-    f"conv_id long, section long, is_whole boolean, {_OUTCOME}, "
+    f"{_KEY}, is_whole boolean, {_OUTCOME}, "
     "turns array<struct<turn long, role string, text string>>"
 )
-_PRICED = (
-    "conv_id long, section long, costs array<array<double>>, preferred array<array<int>>, "
-    "last struct<turn long, role string>"
-)
-_ROUTED = "conv_id long, section long, entry int, goal int, before struct<turn long, role string>"
+_ENDING = "struct<turn long, role string>"
+_PRICED = f"{_KEY}, costs array<array<double>>, preferred array<array<int>>, last {_ENDING}"
+_CHOSEN = f"{_KEY}, goals array<int>, last {_ENDING}"
+_ROUTED = f"{_KEY}, entry int, goal int, before {_ENDING}"
 
 
 @self_contained
@@ -132,7 +132,9 @@ def _cut(rows: DataFrame, costs: EditCosts, section_rows: int) -> DataFrame:
     stored = materialize(_gathered(assigned, *_SECTION))
     sections = stored.join(Lookup(_seen_earlier(stored)).join_side, _SECTION, "left")
     priced = _map_rows(sections, partial(_price, costs=costs), _PRICED)
-    return sections.join(Lookup(_map_rows(_in_order(priced), _route, _ROUTED)).join_side, _SECTION)
+    last_first = priced.repartition("conv_id").sortWithinPartitions("conv_id", F.desc("section"))
+    chosen = _map_rows(last_first, _choose_goals, _CHOSEN)
+    return sections.join(Lookup(_map_rows(_in_order(chosen), _route, _ROUTED)).join_side, _SECTION)
 
 
 def _seen_earlier(sections: DataFrame) -> DataFrame:
@@ -200,19 +202,23 @@ def _price(sections: Iterable[dict], costs: EditCosts) -> Iterator[dict]:
         yield section | {"costs": prices, "preferred": preferred, "last": ending}
 
 
-def _route(priced: Iterable[dict]) -> Iterator[dict]:
-    """At each cut, take the state with the least audit of those on a cheapest way to the end."""
-    for _, conversation in groupby(priced, itemgetter("conv_id")):
-        sections = list(conversation)
+def _choose_goals(priced: Iterable[dict]) -> Iterator[dict]:
+    """For each entry, the state with the least audit of those on a cheapest way to the end."""
+    for _, backwards in groupby(priced, itemgetter("conv_id")):
         remaining = np.where(np.equal(STATES, CLOSED), 0.0, math.inf)
-        for section in reversed(sections):
-            section["costs"] = np.add(section["costs"], remaining)
-            remaining = np.append(section["costs"].min(axis=1), math.inf)
+        for section in backwards:
+            totals = np.add(section["costs"], remaining)
+            goals = [min(states, key=own.item) for states, own in zip(section["preferred"], totals)]
+            yield section | {"goals": goals}
+            remaining = np.append(totals.min(axis=1), math.inf)
+
+
+def _route(chosen: Iterable[dict]) -> Iterator[dict]:
+    for _, conversation in groupby(chosen, itemgetter("conv_id")):
         entry, before = START, None
-        for section in sections:
-            goal = min(section["preferred"][entry], key=section["costs"][entry].item)
-            yield section | {"entry": entry, "goal": goal, "before": before}
-            entry, before = goal, section["last"]
+        for section in conversation:
+            yield section | {"entry": entry, "goal": section["goals"][entry], "before": before}
+            entry, before = section["goals"][entry], section["last"]
 
 
 def _repair(sections: Iterable[dict], costs: EditCosts) -> Iterator[dict]:
