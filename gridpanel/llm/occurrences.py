@@ -3,11 +3,13 @@
 There are nearly as many fingerprints as words, so they are shuffled as packed arrays, in parts
 of a fixed size. A task first settles the repeats among its own documents and sends on only each
 fingerprint's first holder. A passage that most documents share therefore makes no part large.
+With very many parts those arrays would be tiny, so they then travel in two steps, by way of relays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,8 @@ from gridpanel.llm.words import scramble
 
 TEXT_BYTES_PER_PART = 12 << 20
 OCCURRENCES_PER_BLOCK = 500_000
+# A block is cut into at most so many arrays.
+MOST_DESTINATIONS = 8192
 
 _PACKED = "part long, keys binary, doc_ids binary, positions binary, owners binary"
 _POSITIONS = "doc_id long, positions array<int>"
@@ -66,7 +70,9 @@ def repeated_positions(
     With ``spare_first`` the other owner must be a smaller one. ``fingerprint`` is given a task's
     batches of ``docs``. Documents without such a position get no row.
     """
-    block_size = OCCURRENCES_PER_BLOCK
+    block_size, span = OCCURRENCES_PER_BLOCK, -(-parts // MOST_DESTINATIONS)
+    packed = _packed if span == 1 else partial(_packed_for_relays, span=span)
+    sent = _PACKED if span == 1 else f"{_PACKED}, routes binary"
 
     def homeward(repeats: Occurrences) -> Occurrences:
         """Settled repeats, routed by document and marked by their inverted positions."""
@@ -76,19 +82,30 @@ def repeated_positions(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(fingerprint(batches), block_size):
             first, repeats = _settle(block._replace(route=block.route % parts), spare_first)
-            yield _packed(first)
-            yield _packed(homeward(repeats))
+            yield packed(first)
+            yield packed(homeward(repeats))
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = []
         for block in _blocks((_unpacked(batch, key_type) for batch in batches), block_size):
             settled = block.position < 0
-            yield _packed(block.select(settled))
+            yield packed(block.select(settled))
             first, repeats = _settle(_joined([*earlier, block.select(~settled)]), spare_first)
-            yield _packed(homeward(repeats))
+            yield packed(homeward(repeats))
             earlier = [first]
 
-    repeats = docs.mapInArrow(send, _PACKED).groupBy("part").applyInArrow(resolve, _PACKED)
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = (
+            _unpacked(batch, key_type)._replace(route=from_blobs(batch["routes"], np.uint32))
+            for batch in batches
+        )
+        return map(_packed, _blocks(arrived, block_size))
+
+    def delivered(rows: DataFrame) -> DataFrame:
+        return rows if span == 1 else rows.groupBy("part").applyInArrow(relay, _PACKED)
+
+    fingerprints = delivered(docs.mapInArrow(send, sent))
+    repeats = delivered(fingerprints.groupBy("part").applyInArrow(resolve, sent))
     return repeats.drop("keys", "owners").groupBy("part").applyInArrow(_per_document, _POSITIONS)
 
 
@@ -134,6 +151,16 @@ def _packed(block: Occurrences) -> pa.RecordBatch:
     return pa.record_batch({"part": route[bounds[:-1]].astype(np.int64), **blobs})
 
 
+def _packed_for_relays(block: Occurrences, span: int) -> pa.RecordBatch:
+    """An array for each run of ``span`` parts. The run has as many relays, to share the blocks."""
+    lane = scramble(block.doc_id[:1].view(np.uint64)) % span
+    ordered = block.select(np.argsort(block.route))
+    routes = ordered.route.astype(np.uint32)
+    relays = routes // span * span + lane
+    batch = _packed(ordered._replace(route=relays))
+    return batch.append_column("routes", as_blobs(routes, run_bounds(relays)))
+
+
 def _unpacked(batch: pa.RecordBatch, key_type: type) -> Occurrences:
     counts = pc.binary_length(batch["positions"]).to_numpy() // 4
     doc_id = from_blobs(batch["doc_ids"], np.int64)

@@ -24,8 +24,11 @@ def test_every_cover_has_all_differences():
         assert {(one - other) % period for one in cover for other in cover} == set(range(period))
 
 
-@pytest.mark.parametrize("window", [2, 13, 50])
-def test_passages_are_found_at_every_alignment(spark, monkeypatch, configure, window):
+@pytest.mark.parametrize(("window", "relayed"), [(2, False), (13, False), (50, False), (13, True)])
+def test_passages_are_found_at_every_alignment(spark, monkeypatch, configure, window, relayed):
+    if relayed:
+        monkeypatch.setattr(occurrences, "TEXT_BYTES_PER_PART", 20_000)
+        monkeypatch.setattr(occurrences, "MOST_DESTINATIONS", 5)
     monkeypatch.setattr(occurrences, "OCCURRENCES_PER_BLOCK", 100)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     configure("spark.gridpanel.broadcastLimitBytes", 0)
