@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -19,6 +23,39 @@ def random_strings(encoding: str, length: int, count: int) -> list[str]:
     return ["".join(chance.choices(ENCODINGS[encoding], k=length)) for _ in range(count)]
 
 
+def plain_p_value(string: str, alphabet: str) -> float:
+    def tail(z: float) -> float:
+        return 1 / (1 + math.exp(min(1.5976 * z + 0.070566 * z**3, 700)))
+
+    size, expected = len(alphabet), len(string) / len(alphabet)
+    chi_squared = sum((string.count(symbol) - expected) ** 2 / expected for symbol in alphabet)
+    variance = 2 / (9 * (size - 1))
+    product = tail(((chi_squared / (size - 1)) ** (1 / 3) - 1 + variance) / math.sqrt(variance))
+    pairs = [a * b for a, b in pairwise(alphabet.index(c) - (size - 1) / 2 for c in string)]
+    for statistic in (sum(np.sign(pairs)), sum(pairs) * 12 / (size**2 - 1)):
+        product *= 2 * tail(abs(statistic) / math.sqrt(len(pairs)))
+    x = -math.log(product + 1e-300)
+    return math.exp(-x) * (1 + x + x * x / 2)
+
+
+def plain_random_spans(docs: list[tuple[int, str | None]]) -> list[tuple[int, int, int]]:
+    strata, found = defaultdict(list), []
+    for doc_id, text in docs:
+        for run in re.finditer("[A-Za-z0-9+/_-]{20,}", text or ""):
+            fitting = [alphabet for alphabet in ENCODINGS.values() if set(run[0]) <= set(alphabet)]
+            if fitting and not re.fullmatch("[A-Z]?[a-z]+|[A-Z]+|[0-9]+", run[0]):
+                strata[fitting[0], int(2 * math.log2(len(run[0])))].append((doc_id, run))
+    for (alphabet, _), runs in strata.items():
+        p_values = {run[0]: plain_p_value(run[0], alphabet) for _, run in runs}
+        upper_half = sum(p >= 0.5 for p in p_values.values())
+        for level in (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5):
+            true_finds = 2 * (upper_half + math.sqrt(upper_half + 1)) * (1 - level)
+            if true_finds >= 0.95 * sum(p >= level for p in p_values.values()):
+                break
+        found += [(doc_id, *run.span()) for doc_id, run in runs if p_values[run[0]] >= level]
+    return found
+
+
 def test_pattern_spans_match_brute_force(spark, data_dir, tmp_path):
     texts = [
         *ODD_TEXTS,
@@ -40,15 +77,22 @@ def test_pattern_spans_match_brute_force(spark, data_dir, tmp_path):
     assert_rows([(*row[:5], listed) for row, listed in zip(rows, base)], wanted)
 
 
+def test_a_text_of_very_many_matches_is_located_whole(spark):
+    docs = documents(spark, [(1, "é token=abcdef " * 2**17)])
+    spans = scan_secrets(docs).select(F.inline("spans")).toPandas()
+    assert np.array_equal(spans.start, np.arange(2**17) * 15 + 2)
+
+
 def test_keys_are_found_among_many_more_names_and_paths(spark):
     keys = [key for name in ENCODINGS for n in (24, 40) for key in random_strings(name, n, 40)]
     chance, words = random.Random(3), prose(1, 400).replace(".", "").replace("é", "e").split()
     names = [glue.join(chance.choices(words, k=5)) for glue in "_/-" for _ in range(700)]
     names += ["".join(map(str.capitalize, chance.choices(words, k=5))) for _ in range(700)]
     names += ["0123456789abcdef" * 2, "Ab" * 20, "x" * 5000, "1234567890" * 3]
-    docs = documents(spark, enumerate(f"use {string}." for string in keys + names))
-    found = scan_secrets(docs).select("doc_id", F.inline("spans"))
+    docs = list(enumerate(f"use {string}." for string in keys + names))
+    found = scan_secrets(documents(spark, docs)).select("doc_id", F.inline("spans"))
     spans = found.where("kind = 'random'").collect()
+    assert_rows([span[:3] for span in spans], plain_random_spans(docs))
     true = [span for span in spans if span.doc_id < len(keys)]
     assert all((span.start, span.end) == (4, 4 + len(keys[span.doc_id])) for span in true)
     assert len(true) > 0.93 * len(keys) and len(true) > 0.9 * len(spans)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
-from statistics import fmean
+from statistics import NormalDist, fmean
 
-from gridpanel.llm.queries import URL_RULES
+import pytest
+
+from gridpanel.llm.queries import URL_RULES, url_filter
 from gridpanel.llm.url_filter import UrlRule, judge_urls
 from tests.support import assert_rows, frame
 
@@ -39,6 +42,31 @@ def mean_log_chance(url: str, training: list[str]) -> float:
     return fmean(math.log(chance(gram)) for gram in grams(url))
 
 
+def test_the_sample_is_ruled_and_calibrated_as_in_plain_python(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/pages.parquet").fillna("")
+    known = table.selectExpr("page_id", "url", "pmod(xxhash64(url), 5) = 0 AS held_out")
+    rows, held_out = url_filter(spark, data_dir).join(known, "page_id").collect(), defaultdict(dict)
+    for row in rows:
+        host, path = [*re.findall("://([^/?#]*)([^?#]*)", row.url), ("", "")][0]
+        fitting = [
+            (len(rule.host + rule.path), rule.host + rule.path, rule.verdict)
+            for rule in URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        by_model = (0, None, "block" if row.block_chance > 0.5 else "allow")
+        assert row[1:5] == (host.lower(), path, *max(fitting, default=by_model)[1:])
+        if fitting and row.held_out:
+            held_out[row.verdict][row.url] = row.log_ratio
+
+    good, bad = (list(held_out[verdict].values()) for verdict in ("allow", "block"))
+    deviation = math.sqrt(fmean((x - fmean(own)) ** 2 for own in (good, bad) for x in own))
+    for row in rows:
+        allow, block = (
+            len(own) * NormalDist(fmean(own), deviation).pdf(row.log_ratio) for own in (good, bad)
+        )
+        assert row.block_chance == pytest.approx(block / (allow + block))
+
+
 def test_the_longest_fitting_rule_decides(spark):
     long = "/" + "😀a" * 30_000
     cases = {
