@@ -326,3 +326,15 @@ def test_a_spike_lasts_over_midnight_but_not_over_a_gap(spark, tmp_path):
             ("R1", at("2020-01-02 00:10"), at("2020-01-02 00:10"), 1, 200, 28),
         ],
     )
+
+
+def test_exported_control_totals(spark, tmp_path):
+    records = ('"1970/01/02 00:00:00",R1,-10', '"1970/01/02 00:05:00",R1,30', ",R22,")
+    files = {"TRADINGPRICE/a.csv": report("SETTLEMENTDATE,REGIONID,RRP", *records)}
+    totals = jobs.export_study_tables(spark, write_tables(tmp_path, landed_lines=landed(files)))
+    cells = {row[:2]: row[2:] for row in totals.collect()}
+    assert cells["trading_merged", "rrp"] == (3, 2, 40)
+    assert cells["trading_merged", "regionid"] == (3, 3, 7)
+    assert cells["trading_price_daily", "obs_date"] == (1, 1, 86_400)
+    assert cells["master_panel", "rrp_y"] == (1, 1, 10)
+    assert cells["flagged_panel", "rrp_y"] == (0, 0, 0)
