@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridpanel.llm.arrays import (
     as_blobs,
@@ -36,6 +37,7 @@ from gridpanel.llm.expressions import id_and_text
 from gridpanel.llm.maxent import ClassPredictor, MaxentSettings, WordPredictor, working_copy
 from gridpanel.llm.weight_updates import UPDATES, updated, updates_between
 from gridpanel.llm.words import Words
+from gridpanel.storage.files import OwnFolder
 from gridpanel.storage.scratch import materialize, scratch_folder
 
 # Added to the count of every known token, and of one more that stands for all unknown ones.
@@ -45,11 +47,20 @@ DEFAULT_SETTINGS = MaxentSettings()
 _END_OF_TEXT = 0
 _LEAST_SHARE = 1e-20
 _COUNTED_TOGETHER = 3_000_000
+_COUNTS_PER_ROW = 256
 _LEARNED_TOGETHER = 300_000
 # Long texts are dealt to the training tasks in pieces of so many tokens.
 _PIECE_TOKENS = 1 << 14
 # Only words with 1 / (this x shortlist size) of the tokens are ranked, which bounds their number.
 _SHORTLIST_SLACK = 32
+
+# A row holds either a piece of a text, or some of a task's token counts.
+_COUNT = pa.struct({"token": pa.int64(), "count": pa.int64()})
+_TOKENISED = pa.schema(
+    {"key": pa.int64(), "lead": pa.int32(), "codes": pa.binary(), "counts": pa.list_(_COUNT)}
+)
+_STORED = from_arrow_schema(_TOKENISED)
+_COUNTS = "phase=-1"
 _SCORED = (
     "doc_id long, n_tokens long, listed_score double, context_gain double, unlisted array<long>"
 )
@@ -87,8 +98,7 @@ class LanguageModel:
         state = docs.sparkSession.sparkContext.broadcast(self.state)
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = _TaskModel(settings, leaves.value, working_copy(state.value))
-            return model.score(batches, *shortlist.value)
+            return _TaskModel(settings, leaves.value, state.value).score(batches, *shortlist.value)
 
         scored = docs.select(*id_and_text()).mapInArrow(score_texts, _SCORED)
         rows = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
@@ -124,9 +134,10 @@ def train_language_model(
     does not depend on the partitioning. Every row counts, also a repeated one, and equally frequent
     leaves are ranked by number. Without documents, every text has probability 1.
     """
-    texts = docs.select(*id_and_text())
-    counts = texts.mapInArrow(_count_tokens, "token long, count long")
+    folder = _store_tokens(docs, settings)
+    counts = (folder / _COUNTS).read_parquet(_STORED).select(F.inline("counts"))
     vocabulary = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")))
+    folder.remove(_COUNTS)
     train_tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     smoothed_tokens = train_tokens + SMOOTHING * (distinct + 1)
     least_count = train_tokens / _SHORTLIST_SLACK / settings.shortlist_words
@@ -141,12 +152,24 @@ def train_language_model(
     shortlist = context.broadcast((frequent["token"].to_numpy(), chances))
 
     leaves = context.broadcast(_ranked_leaves(vocabulary, smoothed_tokens, settings))
-    state = _learn_weights(texts, train_tokens, leaves, settings)
+    state = _learn_weights(folder, train_tokens, leaves, settings)
     return LanguageModel(
         settings, train_tokens, smoothed_tokens, vocabulary, shortlist, leaves, state
     )
 
 
+def _store_tokens(docs: DataFrame, settings: MaxentSettings) -> OwnFolder:
+    """Read the texts once, for a subfolder of pieces per phase and one of partial token counts."""
+    tokenise = partial(_tokenise, reach=max(map(max, settings.features)))
+    rows = docs.select(*id_and_text()).mapInArrow(tokenise, _STORED)
+    phase = F.expr(f"IF(counts IS NULL, pmod(key, {settings.phases:d}), -1)")
+    keyed = rows.withColumn("key", F.xxhash64("key", "codes")).withColumn("phase", phase)
+    folder = scratch_folder(docs.sparkSession)
+    keyed.write.parquet(folder.path, "append", partitionBy="phase")
+    (folder / _COUNTS).make_folder()
+    return folder
+
+
 def _ranked_leaves(vocabulary: DataFrame, smoothed: float, settings: MaxentSettings) -> _Leaves:
     leaf = F.col("token").bitwiseAND((1 << settings.leaf_bits) - 1).cast("int").alias("leaf")
     chance = ((F.sum("count") + SMOOTHING * F.count("*")) / smoothed).cast("float").alias("chance")
@@ -156,22 +179,17 @@ def _ranked_leaves(vocabulary: DataFrame, smoothed: float, settings: MaxentSetti
 
 
 def _learn_weights(
-    texts: DataFrame, tokens: int, leaves: Broadcast, settings: MaxentSettings
+    folder: OwnFolder, tokens: int, leaves: Broadcast, settings: MaxentSettings
 ) -> np.ndarray:
-    """Store the texts' tokens once, by phase, and give each phase to tasks of a fixed size."""
-    spark, reach = texts.sparkSession, max(map(max, settings.features))
-    pieces = texts.mapInArrow(partial(_pieces, reach=reach), "doc_id long, lead int, codes binary")
-    keyed = pieces.select(F.xxhash64("doc_id", "codes").alias("key"), "lead", "codes")
-    folder, phase = scratch_folder(spark), F.pmod("key", F.lit(settings.phases))
-    keyed.withColumn("phase", phase).write.parquet(folder.path, "append", partitionBy="phase")
+    """Give the pieces of each phase to tasks of a fixed size."""
     tasks = max(tokens // (settings.phases * settings.tokens_per_task), settings.least_tasks)
     # Every learner sends updates however little it read, so their number follows the tokens alone.
     learner = F.pmod(F.hash("key"), F.lit(tasks))
     # One half predicts classes, and the other words.
     state = np.tile(settings.initial_state(), 2)
     for name in folder.partitions("phase").values():
-        share = (folder / name).read_parquet(keyed.schema)
-        start = spark.sparkContext.broadcast(state)
+        share = (folder / name).read_parquet(_STORED).drop("counts")
+        start = folder.spark.sparkContext.broadcast(state)
         learn = partial(_learn, settings=settings, leaves=leaves, start=start)
         dealt_out = share.repartitionById(tasks, learner).sortWithinPartitions("key")
         state = updated(state, dealt_out.mapInArrow(learn, UPDATES), tasks, settings)
@@ -180,23 +198,43 @@ def _learn_weights(
     return state
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Runs of token codes. The first ``lead`` repeat the run before, and serve only as context."""
+def _tokenise(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    waiting = []
+
+    def counted() -> pa.RecordBatch:
+        tokens = np.concatenate(waiting)
+        waiting.clear()
+        tokens.sort()
+        bounds = run_bounds(tokens)
+        counts = pa.StructArray.from_arrays([tokens[bounds[:-1]], np.diff(bounds)], type=_COUNT)
+        lists = as_lists(counts, run_bounds(np.arange(len(counts)) // _COUNTS_PER_ROW))
+        return _tokenised(len(lists), counts=lists)
+
     for batch in text_slices(batches):
-        tokens, counts = _tokens(batch)
-        text, number = enumerate_stretches(-(-counts // _PIECE_TOKENS))
-        start = number * _PIECE_TOKENS
-        lead = np.minimum(start, reach)
-        lengths = np.minimum(counts[text] - start, _PIECE_TOKENS) + lead
-        piece, place = enumerate_stretches(lengths)
-        codes = tokens.astype(np.uint32)[(bounds_of(counts)[text] + start - lead)[piece] + place]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(text),
-                "lead": lead.astype(np.int32),
-                "codes": as_blobs(codes, bounds_of(lengths)),
-            }
-        )
+        tokens, lengths = _tokens(batch)
+        yield _pieces(batch["doc_id"], tokens.astype(np.uint32), lengths, reach)
+        waiting.append(tokens)
+        if sum(map(len, waiting)) >= _COUNTED_TOGETHER:
+            yield counted()
+    if waiting:
+        yield counted()
+
+
+def _pieces(ids: pa.Array, codes: np.ndarray, counts: np.ndarray, reach: int) -> pa.RecordBatch:
+    """Runs of token codes. The first ``lead`` repeat the run before, and serve only as context."""
+    text, number = enumerate_stretches(-(-counts // _PIECE_TOKENS))
+    start = number * _PIECE_TOKENS
+    lead = np.minimum(start, reach)
+    lengths = np.minimum(counts[text] - start, _PIECE_TOKENS) + lead
+    piece, back = enumerate_stretches(lead)
+    cuts = (bounds_of(counts)[text] + start)[piece]
+    runs = as_blobs(np.insert(codes, cuts, codes[cuts - lead[piece] + back]), bounds_of(lengths))
+    return _tokenised(len(text), key=ids.take(text), lead=lead.astype(np.int32), codes=runs)
+
+
+def _tokenised(rows: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    absent = {field.name: pa.nulls(rows, field.type) for field in _TOKENISED}
+    return pa.record_batch(absent | columns, schema=_TOKENISED)
 
 
 def _learn(
@@ -214,24 +252,6 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.counts + 1
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = []
-
-    def counted() -> pa.RecordBatch:
-        tokens = np.concatenate(waiting)
-        waiting.clear()
-        tokens.sort()
-        bounds = run_bounds(tokens)
-        return pa.record_batch({"token": tokens[bounds[:-1]], "count": np.diff(bounds)})
-
-    for batch in text_slices(batches):
-        waiting.append(_tokens(batch)[0])
-        if sum(map(len, waiting)) >= _COUNTED_TOGETHER:
-            yield counted()
-    if waiting:
-        yield counted()
-
-
 class _TaskModel:
     """The model within a task, which knows a token by its *code*, the low half of its fingerprint.
 

@@ -82,6 +82,7 @@ class _Predictor(ABC):
     def __init__(self, settings: MaxentSettings, state: np.ndarray):
         self._settings = settings
         ((self._weights, self._seen),) = settings.tables(state)
+        self._factors: np.ndarray | None = None
 
     def contexts(self, tokens: np.ndarray, position: np.ndarray) -> np.ndarray:
         """A hash per feature and token, from positive token numbers and their places in texts."""
@@ -100,25 +101,33 @@ class _Predictor(ABC):
 
     def log10_gains(self, contexts: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """By how much each token's outcome is more likely in its context than overall."""
+        if self._factors is None:
+            # Exponentials are taken once for the table, instead of once for every token.
+            limit = _LARGEST_WEIGHT_SUM / len(contexts)
+            factors = np.exp(self._weights.clip(-limit, limit))
+            self._factors = working_copy(factors.ravel()).reshape(factors.shape)
         gains = np.ones(len(outcomes))
         for batch, rows, shares, taken in self._decisions(contexts, outcomes):
-            factors, norm = self._softmax_terms(rows, shares)
-            gains[batch] *= factors.ravel()[taken] / norm
+            factors = _combined(self._factors, rows, np.multiply)
+            gains[batch] *= factors.take(taken) / np.einsum("tb,tb->t", factors, shares)
         return np.log10(gains)
 
     def learn(self, contexts: np.ndarray, outcomes: np.ndarray) -> None:
         """Take a gradient step on the log-likelihood for each small batch of the tokens."""
-        settings = self._settings
+        settings, self._factors = self._settings, None
         for _, rows, shares, taken in self._decisions(contexts, outcomes):
-            factors, norm = self._softmax_terms(rows, shares)
-            gradient = factors * shares
-            gradient /= -norm[:, None]
-            gradient.ravel()[taken] += 1
+            odds = _combined(self._weights, rows, np.add)
+            np.exp(odds.clip(-_LARGEST_WEIGHT_SUM, _LARGEST_WEIGHT_SUM, out=odds), out=odds)
+            odds *= shares
+            norm = odds @ np.ones(_BRANCHES, np.float32)
+            # Less the norm at the true branch, the odds are the gradient times minus the norm.
+            odds.ravel()[taken] -= norm
+            rates = -settings.learning_rate / norm
             # Two neighbouring weights are added as one complex number, which halves the scattering.
-            by_pair = np.ascontiguousarray(gradient.view(np.complex64).T)
+            by_pair = np.ascontiguousarray(odds.view(np.complex64).T)
             for touched in rows:
                 np.add.at(self._seen, touched, np.float32(1))
-                steps = settings.learning_rate / (settings.prior_tokens + self._seen.take(touched))
+                steps = rates / (settings.prior_tokens + self._seen.take(touched))
                 changes = by_pair * steps.astype(np.complex64)
                 for weights, own in zip(self._weights.view(np.complex64).T, changes):
                     np.add.at(weights, touched, own)
@@ -127,12 +136,6 @@ class _Predictor(ABC):
     def _decisions(self, contexts: np.ndarray, outcomes: np.ndarray) -> Iterator[_Decisions]:
         """The choices that lead to the outcomes, for each batch and level of the tree."""
 
-    def _softmax_terms(self, rows: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A branch's chance is its share times the first result, over the second."""
-        sums = self._weights.take(rows, axis=0).sum(axis=0)
-        factors = np.exp(sums.clip(-_LARGEST_WEIGHT_SUM, _LARGEST_WEIGHT_SUM, out=sums), out=sums)
-        return factors, np.einsum("tb,tb->t", factors, shares)
-
 
 class ClassPredictor(_Predictor):
     """Predicts a token's class."""
@@ -195,6 +198,14 @@ class WordPredictor(_Predictor):
                 lower_nodes += len(shares)
 
 
+def _combined(table: np.ndarray, rows: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    """For each token, the sum or the product of its features' rows."""
+    result = table.take(rows[0], axis=0)
+    for own in rows[1:]:
+        combine(result, table.take(own, axis=0), out=result)
+    return result
+
+
 def _within_nodes(shares: np.ndarray) -> np.ndarray:
     """Each branch's share of its node."""
     return (shares / np.maximum(shares.sum(axis=1, keepdims=True), 1e-300)).astype(np.float32)
