@@ -44,10 +44,12 @@ def read_named_columns(
         f"{field_text(f'get(fields, places[{index}])')} AS `{name}`"
         for index, name in enumerate(headings)
     )
+    # A header has no fields, as the optimizer may run a caller's filter before the one on it.
+    is_record = F.expr("line_text != header")
     return (
         records.join(layouts.join_side, "file_path")
-        .where("line_text != header")
-        .withColumn("fields", F.expr(split_fields("line_text")))
+        .where(is_record)
+        .withColumn("fields", F.when(is_record, F.expr(split_fields("line_text"))))
         .withColumn("fields", F.expr(f"IF(size(fields) > width, {too_long}, fields)"))
         .selectExpr("file_path", *["line_no"] * numbered, *values)
     )

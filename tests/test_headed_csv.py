@@ -8,6 +8,8 @@ import random
 from dataclasses import astuple, replace
 from datetime import date
 
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 
 from gridpanel import jobs
@@ -17,7 +19,7 @@ from gridpanel.plans.study.panel import PANEL_MEASURES
 from gridpanel.sources.headed_csv import read_named_columns
 from gridpanel.sources.tables import read_table
 from gridpanel.storage.files import Location
-from tests.support import assert_rows, expected, write_files
+from tests.support import assert_matches_sql, assert_rows, expected, write_files
 
 DAY = date(2020, 1, 1)
 EMPTY_TABLES = dict.fromkeys(astuple(DailyTables()), "Date,RegionID\n")
@@ -52,6 +54,22 @@ def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path, configure, as
     assert read_named_columns(folder / "_3.csv", ["a"]).count() == 200
 
 
+def test_a_filter_on_a_typed_column_never_meets_the_header(spark, tmp_path):
+    text = "is_holdout,station_no,substationid\ntrue,1,A\nfalse,2,B"
+    folder = write_files(tmp_path, {"checked_substations.csv": text})
+    checked = read_table(spark, folder, "checked_substations")
+    assert_rows(checked.where("station_no > 1"), [("B", 2, False)])
+    wanted = spark.range(2, 5).toDF("station_no")
+    assert_rows(checked.join(wanted, "station_no"), [(2, "B", False)])
+
+
+def test_jobs_run_on_reordered_csv_tables(spark, data_dir, tmp_path):
+    for table in ("outage_detail", "substation_gazetteer", "market_regions"):
+        rows = pq.read_table(f"{data_dir}/{table}.parquet")
+        pyarrow.csv.write_csv(rows.select(rows.column_names[::-1]), tmp_path / f"{table}.csv")
+    assert_matches_sql(jobs.outages_daily(spark, str(tmp_path)), data_dir, "outages_daily")
+
+
 def test_a_plain_file_is_read_without_a_shuffle(spark, tmp_path):
     write_files(tmp_path, {"market_regions.csv": 'city,state_name,regionid\nelm,"East, Vale",R1'})
     regions = read_table(spark, str(tmp_path), "market_regions")
