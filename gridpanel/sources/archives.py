@@ -72,9 +72,10 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_archives(files: DataFrame, folder: Location) -> DataFrame:
     """The ZIP files in a folder's listing, each named by its path within the folder."""
     encoded = "replace(replace(url_encode(file_path), '+', '%20'), '%2F', '/')"
+    in_utc = "timestampadd(MICROSECOND, modified_ns DIV 1000, TIMESTAMP_NTZ '1970-01-01')"
     archives = files.select(
         F.col("file_path").alias("archive_name"),
-        F.expr("CAST(timestamp_micros(modified_ns DIV 1000) AS TIMESTAMP_NTZ) AS landed_at"),
+        F.expr(f"{in_utc} AS landed_at"),
         F.concat(F.lit(f"{folder.arrow_uri()}/"), F.expr(encoded)).alias("zip_uri"),
         "size_bytes",
     )

@@ -182,6 +182,26 @@ def test_zip_files_are_ingested_however_old_their_file_time(folder, tmp_path):
     assert_rows(archives.archive_outcomes(folder), loaded)
 
 
+def test_a_watched_folder_resumes_after_a_stop_and_keeps_going(folder, tmp_path, run_with_a_stop):
+    def download(name):
+        (tmp_path / "part").write_bytes(zipped({"x.csv": "D,1"}))
+        (tmp_path / "part").rename(tmp_path / "downloads" / name)
+
+    (tmp_path / "downloads").mkdir()
+    names = read_zip_inbox(folder / "downloads")
+    download("_first.zip")
+    run_with_a_stop(lambda: archives.follow_archives(names, folder))
+    running = archives.follow_archives(names, folder, trigger={"processingTime": "1 second"})
+    try:
+        download(".second.zip")
+        polls = (archives.archive_outcomes(folder).count() for _ in range(100))
+        assert 2 in polls
+    finally:
+        running.stop()
+    loaded = [("_first.zip", "loaded", 1, 1), (".second.zip", "loaded", 1, 1)]
+    assert_rows(archives.archive_outcomes(folder), loaded)
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, folder):
     def deliver(name, *versions):
         columns = ("substationid", "lastchanged", "outagestatuscode")
