@@ -7,12 +7,9 @@ that differ, and rewrites only the years that they touch.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.operators.parallel import concurrently
 from gridpanel.operators.reshape import union_by_name
 from gridpanel.schemas import DAY_KEYS, MARKET_DATASETS, MarketDataset
 from gridpanel.sources.hidden_files import read_splits, text_splits
@@ -50,9 +47,8 @@ def sync_market_reports(
     store = output_location(spark, output_dir)
     with scratch_scope():
         files = list_subfolders(Location(spark, data_dir), [each.name for each in MARKET_DATASETS])
-        concurrently(
-            spark, *(partial(_sync, files, data_dir, store, each) for each in MARKET_DATASETS)
-        )
+        for dataset in MARKET_DATASETS:
+            _sync(files, data_dir, store, dataset)
     days = {dataset: stored_days(store, dataset).read() for dataset in MARKET_DATASETS}
     return union_by_name(
         table.selectExpr(
