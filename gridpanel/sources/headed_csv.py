@@ -28,13 +28,14 @@ def read_named_columns(
     headings: Sequence[str],
     optional: Collection[str] = (),
     numbered: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """``file_path``, ``line_no`` if ``numbered``, and the text under each heading, for each record.
 
     ``location`` is a file or a folder of files, each under its own header of any order and width.
     A heading fits in any case, though the exact one goes first. A header must have all but the
-    ``optional`` ones, and no record may be longer than it. Empty and absent values are null.
-    Blank lines and repeats of the header are no records.
+    ``optional`` ones. Values beyond it are ignored, or refused if ``strict``. Empty and absent
+    values are null. Blank lines and repeats of the header are no records.
     """
     records, headers = _records_and_headers(location, numbered)
     layouts = Lookup(_layouts(headers, headings))
@@ -46,13 +47,14 @@ def read_named_columns(
     )
     # A header has no fields, as the optimizer may run a caller's filter before the one on it.
     is_record = F.expr("line_text != header")
-    return (
+    split = (
         records.join(layouts.join_side, "file_path")
         .where(is_record)
         .withColumn("fields", F.when(is_record, F.expr(split_fields("line_text"))))
-        .withColumn("fields", F.expr(f"IF(size(fields) > width, {too_long}, fields)"))
-        .selectExpr("file_path", *["line_no"] * numbered, *values)
     )
+    if strict:
+        split = split.withColumn("fields", F.expr(f"IF(size(fields) > width, {too_long}, fields)"))
+    return split.selectExpr("file_path", *["line_no"] * numbered, *values)
 
 
 def _records_and_headers(location: Location, numbered: bool) -> tuple[DataFrame, DataFrame]:

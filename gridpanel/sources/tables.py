@@ -51,7 +51,7 @@ def read_typed_columns(
         value = f"coalesce(try_cast({text} AS {kind}), {refusal})"
         return f"IF(`{name}` IS NULL, NULL, {value}) AS `{name}`"
 
-    texts = read_named_columns(location, list(types), optional)
+    texts = read_named_columns(location, list(types), optional, strict=True)
     return texts.selectExpr(*(typed(name, kind) for name, kind in types.items()))
 
 
