@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The panel jobs share far more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, which is what wide tables would otherwise get.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
