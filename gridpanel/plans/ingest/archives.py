@@ -19,6 +19,7 @@ from gridpanel.sources.archives import (
     in_groups,
     list_members,
     other_archives,
+    published_name,
     read_archives,
     read_member_chunks,
     sound_members,
@@ -68,7 +69,7 @@ def missing_archive_months(
     )
     stem = rf"\A{ARCHIVE_PREFIX}([A-Z_]+_\d{{6}})010000"
     archives = read_archives(spark, data_dir)
-    landed = archives.select(F.regexp_extract(base_name("archive_name"), stem, 1))
+    landed = archives.select(F.regexp_extract(published_name(archives), stem, 1))
     return wanted.join(landed.toDF("stem").distinct(), "stem", "left_anti").drop("stem")
 
 
@@ -81,8 +82,9 @@ def read_zipped_reports(
     still be left out whole. Such members and corrupt archives are listed in ``skipped_inputs``.
     """
     names = "|".join(dataset.name for dataset in MARKET_DATASETS)
-    dataset = F.regexp_extract(base_name("archive_name"), rf"\A{ARCHIVE_PREFIX}({names})_", 1)
-    chunks = read_member_chunks(read_archives(spark, data_dir).where(dataset != ""))
+    archives = read_archives(spark, data_dir)
+    dataset = F.regexp_extract(published_name(archives), rf"\A{ARCHIVE_PREFIX}({names})_", 1)
+    chunks = read_member_chunks(archives.where(dataset != ""))
     # Parsing costs far more than inflating, so a large archive's chunks go to many tasks.
     dealt_out = chunks.repartition(*_MEMBER, "first_line_no")
     sums = materialize(_member_day_sums(dealt_out.withColumn("dataset", dataset)))

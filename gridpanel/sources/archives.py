@@ -26,11 +26,12 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridpanel.functions.text import base_name
 from gridpanel.operators.parallel import file_splits
 from gridpanel.schemas import schema_of
 from gridpanel.sources.listing import list_files
@@ -82,6 +83,13 @@ def listed_archives(files: DataFrame, folder: Location) -> DataFrame:
     return zip_rows(archives)
 
 
+def published_name(archives: DataFrame) -> Column:
+    """The name that the publisher gave: of a file, without its folder and a leading hiding mark."""
+    if _holds_bytes(archives):
+        return F.col("archive_name")
+    return F.regexp_replace(base_name("archive_name"), r"\A[_.]", "")
+
+
 def with_bytes(archives: DataFrame) -> DataFrame:
     """Archives as rows of the table ``report_archives``, which hold up to 2 GB each."""
     if _holds_bytes(archives):

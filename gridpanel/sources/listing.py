@@ -1,7 +1,7 @@
 """The files in a folder as a table, listed by the executors.
 
 Spark's own readers pass over empty files and over names that start with ``_`` or ``.``, and keep
-every path on the driver. A listing has all files, and can be joined with those already loaded.
+every path in one process. A listing has all files, and can be joined with those already loaded.
 """
 
 from __future__ import annotations

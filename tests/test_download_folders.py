@@ -50,6 +50,18 @@ def test_every_zip_file_is_extracted_whatever_its_name(spark, downloads, tmp_pat
     assert_rows(corrupt.select("archive_name"), [("empty.zip",)])
 
 
+def test_a_hidden_archive_gives_the_same_prices_as_a_visible_one(spark, tmp_path):
+    marks = {1: "", 2: "_", 3: ".", 4: "_old/."}
+    files = {
+        f"{mark}PUBLIC_DVD_DISPATCHPRICE_20200{month}010000_1.zip": zipped({"a.csv": prices(month)})
+        for month, mark in marks.items()
+    }
+    folder = write_files(tmp_path, files)
+    daily = jobs.read_zipped_reports(spark, folder)
+    assert_rows(daily, [("DISPATCHPRICE", date(2020, 1, 1), "R1", 4, 2.5)])
+    assert jobs.missing_archive_months(spark, folder).count() == 474 - 4
+
+
 def test_every_zip_file_is_loaded_into_the_table(spark, downloads):
     table = archives.with_bytes(archives.read_archives(spark, downloads))
     wanted = [(name, Path(downloads, name).read_bytes()) for name in (*NAMES, "empty.zip")]
