@@ -35,7 +35,7 @@ def as_csv(*rows) -> str:
 def test_order_and_further_columns_do_not_matter(spark, tmp_path, remark):
     header = ["State_Name", remark, "voltage_kv", "STATION_NAME", "station_name", "station_no"]
     rows = [["East", remark, "66.0", "other", " Fern, ", 1], [], header, ["West", "", "", "", ""]]
-    write_files(tmp_path, {"substation_gazetteer.csv": "﻿" + as_csv(header, *rows)})
+    write_files(tmp_path, {"substation_gazetteer.csv": "\ufeff" + as_csv(header, *rows)})
     stations = read_table(spark, str(tmp_path), "substation_gazetteer")
     assert_rows(stations, [(1, " Fern, ", "East", 66), (None, None, "West", None)])
 

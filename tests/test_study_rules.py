@@ -26,7 +26,7 @@ def test_outages_need_a_substation_and_a_start_in_the_period(spark):
         ("too early", "2017/12/31 23:59:59", start),
         ("too late", "2024/12/31 00:00:01", None),
         ("impossible", "2021/02/30 08:00:00", None),
-        *((blank, start, start) for blank in (None, "", " \t", "  ")),
+        *((blank, start, start) for blank in (None, "", " \t", "\xa0 ")),
     ]
     columns = ("substationid", "starttime", "endtime")
     records = frame(spark, schema_of("outage_detail"), [dict(zip(columns, row)) for row in rows])
