@@ -10,7 +10,6 @@ Here a word is a run of digits, letters and characters beyond ASCII, with A to Z
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 

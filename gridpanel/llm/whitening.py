@@ -4,7 +4,7 @@ Entries are rounded down to a grid, which makes them integers. A task shifts eac
 at 0 and packs its bit planes across rows into 64-bit words. The cross-product of two dimensions is
 then the sum, over pairs of planes, of the bits they share, weighted by the planes' powers of two.
 Sums stay integers until they are centred, so no offset of the data, however large, costs any
-precision, and the fit does not depend on the partitioning. The driver sees only one matrix.
+precision, and the fit does not depend on the partitioning. Only one matrix is collected.
 """
 
 from __future__ import annotations

@@ -132,7 +132,7 @@ def test_the_sample_and_odd_rows_match_the_plain_repair(spark, data_dir):
     sample = pq.read_table(f"{data_dir}/conversations.parquet").to_pylist()
     rows = [(row["conv_id"] + 1000, row["turn"], row["role"], row["text"]) for row in sample]
     rows += random_rows(2, [*range(1, 13)] * 40)
-    texts = [*ODD_TEXTS, "long " * 400_000 + "end.", "stop. ", "stop.\v"]
+    texts = [*ODD_TEXTS, "long " * 400_000 + "end.", "stop.\xa0", "stop.\v"]
     rows += [(-1, None, ("user", "assistant")[n % 2], text) for n, text in enumerate(texts)]
     sections = repair_conversations(conversations(spark, [*rows, (None, 0, "user", "No id.")]))
     assert_rows(repair_report(sections), plain_report(rows))
