@@ -1,6 +1,6 @@
 """Repairing the structure of conversations at the least cost (see ``edit_lattice``).
 
-Conversations are repaired in *sections* of a bounded number of rows, and nearly all are a single
+Conversations are repaired in *sections* of bounded rows and bytes, and nearly all are a single
 one. A longer conversation is cut into several, which many tasks price between every two states of
 the grammar. Only those prices stream past one task, to choose the state at each cut, so the result
 is exactly that of one search over the whole conversation.
@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +48,9 @@ _LEGAL_NEIGHBOURS = {("s", "u"), ("u", "a"), ("a", "u")}
 _SECTIONS_AT_ONCE = 64
 _REMEMBERED_SEARCHES = 1024
 
+_ROW_BYTES = "bigint(octet_length(row.role)) + octet_length(row.text)"
+_SORTED_ROWS = "sort_array(collect_list(row)) AS rows"
+
 _SECTION = ["conv_id", "section"]
 _KEY = "conv_id long, section long"
 _OUTCOME = f"{', '.join(f'{name} long' for name in COUNTS)}, audit string"
@@ -63,12 +66,17 @@ _ROUTED = f"{_KEY}, entry int, goal int, before {_ENDING}"
 
 @self_contained
 def repair_conversations(
-    turns: DataFrame, costs: EditCosts = DEFAULT_COSTS, section_rows: int = 512
+    turns: DataFrame,
+    costs: EditCosts = DEFAULT_COSTS,
+    section_rows: int = 512,
+    section_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Edit each conversation of ``(conv_id, turn, role, text)`` rows into a legal one.
 
     Gives a row per section, with its repaired ``turns``, the ``cost`` and ``audit`` of its edits,
     and counts of what was wrong. ``repaired_turns`` and ``repair_report`` take it from there.
+    A section has at most ``section_rows`` rows and, but for its last row, ``section_bytes`` of
+    roles and texts. Neither limit changes the repair.
 
     A row's first fault counts: it is *blank*, a *duplicate* of an earlier role and text, or
     *truncated* if it does not end a sentence. The first two kinds are always deleted. ``gaps``
@@ -79,17 +87,18 @@ def repair_conversations(
     a text of any length is judged and kept whole. A repeated row is a duplicate. Rows without a
     ``conv_id`` are left out, other columns are not read, and an empty table gives no rows.
     """
-    if min(costs) < 1 or section_rows < 1:
-        raise ValueError("the costs and section_rows must be positive")
+    if min(*costs, section_rows, section_bytes) < 1:
+        raise ValueError("the costs, section_rows and section_bytes must be positive")
     row = F.struct(F.col("turn").cast("long").alias("turn"), or_empty("role"), or_empty("text"))
     rows = turns.select(F.col("conv_id").cast("long"), row.alias("row")).dropna(subset="conv_id")
-    long_ones = Lookup(rows.groupBy("conv_id").count().where(F.col("count") > section_rows))
+    is_long = F.expr(f"count(*) > {section_rows:d} OR sum({_ROW_BYTES}) > {section_bytes:d}")
+    long_ones = Lookup(rows.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long"))
     if long_ones.rows.isEmpty():
         sections = _uncut(rows)
     else:
         short = rows.join(long_ones.join_side, "conv_id", "left_anti")
         long = rows.join(long_ones.join_side, "conv_id", "left_semi")
-        sections = union_by_name([_uncut(short), _cut(long, costs, section_rows)])
+        sections = union_by_name([_uncut(short), _cut(long, costs, section_rows, section_bytes)])
     return _map_rows(sections, partial(_repair, costs=costs), _REPAIRED)
 
 
@@ -112,24 +121,26 @@ def repair_report(sections: DataFrame) -> DataFrame:
     return whole.union(_map_rows(cut, _add_up, f"conv_id long, {_OUTCOME}, repaired_sha256 string"))
 
 
-def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
-    together = rows.repartition(*keys).groupBy(*keys)
-    return together.agg(F.sort_array(F.collect_list("row")).alias("rows"))
-
-
 def _uncut(rows: DataFrame) -> DataFrame:
-    whole = _gathered(rows, "conv_id")
+    whole = rows.repartition("conv_id").groupBy("conv_id").agg(F.expr(_SORTED_ROWS))
     return whole.selectExpr("*", "0L AS section", f"{START} AS entry", f"{CLOSED} AS goal")
 
 
-def _cut(rows: DataFrame, costs: EditCosts, section_rows: int) -> DataFrame:
+def _cut(rows: DataFrame, costs: EditCosts, section_rows: int, section_bytes: int) -> DataFrame:
     """Sections of long conversations, each with all that it must know of the others."""
     serial = F.monotonically_increasing_id()
     # The serial number lets the sort spread even the copies of one row over many tasks.
     ordered = rows.withColumn("serial", serial).orderBy("conv_id", "row", "serial")
     numbered = materialize(ordered.withColumn("serial", serial))
-    assigned = numbered.withColumn("section", F.expr(f"serial DIV {section_rows:d}"))
-    stored = materialize(_gathered(assigned, *_SECTION))
+    earlier = Window.partitionBy("conv_id", "block").orderBy("serial")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    stored = materialize(
+        numbered.withColumn("block", F.expr(f"serial DIV {section_rows:d}"))
+        .withColumn("bytes_before", F.zeroifnull(F.sum(F.expr(_ROW_BYTES)).over(earlier)))
+        .groupBy("conv_id", "block", F.expr(f"bytes_before DIV {section_bytes:d}"))
+        .agg(F.min("serial").alias("section"), F.expr(_SORTED_ROWS))
+        .select(*_SECTION, "rows")
+    )
     sections = stored.join(Lookup(_seen_earlier(stored)).join_side, _SECTION, "left")
     priced = _map_rows(sections, partial(_price, costs=costs), _PRICED)
     last_first = priced.repartition("conv_id").sortWithinPartitions("conv_id", F.desc("section"))

@@ -146,5 +146,15 @@ def test_long_conversations_are_cut_and_repaired_alike(spark, as_on_a_cluster, s
     assert max(len(row.audit.replace("I", "")) for row in sections.collect()) == section_rows
 
 
+def test_few_turns_with_long_texts_are_cut_by_their_bytes(spark, as_on_a_cluster):
+    roles = ("user", "assistant")
+    rows = [(-1, turn, roles[turn % 2], f"{'long ' * 8 * turn}end.") for turn in range(20)]
+    rows += [(-1, 20, *rows[3][2:]), (-2, 0, "user", "long " * 999), *random_rows(4, [300, 5])]
+    sections = repair_conversations(conversations(spark, rows), section_bytes=200)
+    assert_rows(repair_report(sections), plain_report(rows))
+    for section in sections.where("conv_id = -1").collect():
+        assert sum(len(turn.role + turn.text) for turn in section.turns[:-1]) < 200
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert repair_report(repair_conversations(conversations(spark, []))).collect() == []
