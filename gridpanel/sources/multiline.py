@@ -16,6 +16,8 @@ from gridpanel.sources.landing import spread_lines
 from gridpanel.storage.scratch import Lookup, materialize
 
 LINES_PER_BLOCK = 50_000
+RECORD_LIMIT_SETTING = "spark.gridpanel.recordLimitBytes"
+DEFAULT_RECORD_LIMIT_BYTES = 128 * 1024 * 1024
 
 _BLOCK = ["file_path", "block"]
 
@@ -23,12 +25,16 @@ _BLOCK = ["file_path", "block"]
 def join_continued_lines(lines: DataFrame) -> DataFrame:
     """One row per record, numbered by its first line, with inner line ends kept in the text.
 
-    Only small markers and the lines of multi-line records are grouped; other text is not.
+    Only small markers and the lines of multi-line records are grouped; other text is not. A quote
+    that never closes would make one record of the rest of its file, so these records are measured
+    before they are gathered, and one beyond the limit is an error that names its first line.
     """
     line, dealt_out = ["file_path", "line_no"], spread_lines(lines)
     pieces = materialize(_record_pieces(dealt_out))
     pieces = running_max(pieces, ["file_path"], "block", "line_no", ["first_line"])
-    owners = Lookup(pieces.select(*line, "first_line")).join_side
+    measured = Lookup(pieces.select(*line, "first_line", "size"))
+    _check_sizes(measured.rows)
+    owners = measured.join_side.drop("size")
     in_order = "array_sort(collect_list(struct(line_no, line_text))).line_text"
     joined = (
         lines.join(owners, line)
@@ -39,12 +45,24 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     return dealt_out.join(owners, line, "left_anti").unionByName(joined)
 
 
+def _check_sizes(pieces: DataFrame) -> None:
+    limit = int(pieces.sparkSession.conf.get(RECORD_LIMIT_SETTING, str(DEFAULT_RECORD_LIMIT_BYTES)))
+    record = ["file_path", "first_line"]
+    sizes = pieces.groupBy(*record).agg(F.expr("sum(size) + count(*) - 1 AS size"))
+    if found := sizes.where(F.col("size") > limit).orderBy(*record).first():
+        raise ValueError(
+            f"the record on line {found.first_line} of {found.file_path} has {found.size} bytes; "
+            f"close its quote, or raise {RECORD_LIMIT_SETTING}"
+        )
+
+
 def _record_pieces(lines: DataFrame) -> DataFrame:
     """The lines of multi-line records; ``first_line`` is set on those that start one."""
     markers = lines.select(
         "file_path",
         "line_no",
         F.expr(f"line_no DIV {LINES_PER_BLOCK} AS block"),
+        F.expr("octet_length(line_text) AS size"),
         F.expr(f"{ends_in_quotes('line_text', starts_in_quotes=False)} AS open_if_closed"),
         F.expr(f"{ends_in_quotes('line_text', starts_in_quotes=True)} AS open_if_open"),
     )
@@ -63,7 +81,7 @@ def _record_pieces(lines: DataFrame) -> DataFrame:
         .withColumn("ends_open", F.expr("IF(enters_open, open_if_open, open_if_closed)"))
         .withColumn("starts_open", F.coalesce(F.lag("ends_open").over(in_block), "enters_open"))
         .where("starts_open OR ends_open")
-        .selectExpr(*_BLOCK, "line_no", "IF(starts_open, NULL, line_no) AS first_line")
+        .selectExpr(*_BLOCK, "line_no", "size", "IF(starts_open, NULL, line_no) AS first_line")
     )
 
 

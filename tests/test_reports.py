@@ -157,6 +157,18 @@ def test_records_end_where_the_csv_module_ends_them(
     assert_rows(join_continued_lines(lines_of(spark, files)), wanted)
 
 
+def test_a_record_is_measured_before_it_is_gathered(spark, configure, monkeypatch):
+    monkeypatch.setattr(multiline, "LINES_PER_BLOCK", 4)
+    runaway = 'b,"never closed' + "\nc,\u00e9" * 20
+    lines, size = lines_of(spark, {"x.csv": f'a,"two\nlines"\n{runaway}'}), len(runaway.encode())
+    configure(multiline.RECORD_LIMIT_SETTING, size)
+    records = [("x.csv", 1, 'a,"two\nlines"'), ("x.csv", 3, runaway)]
+    assert_rows(join_continued_lines(lines), records)
+    configure(multiline.RECORD_LIMIT_SETTING, size - 1)
+    with pytest.raises(ValueError, match=f"line 3 of x.csv has {size} bytes"):
+        join_continued_lines(lines)
+
+
 def test_outage_values_go_by_position(spark):
     reason = '"one\r\nD,two, ""quoted"" \\"'
     files = {
