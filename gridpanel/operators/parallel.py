@@ -26,16 +26,20 @@ def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
     return scan.repartition(cores, *keys)
 
 
-def file_splits(files: DataFrame, name: str, split_bytes: int) -> DataFrame:
+def file_splits(files: DataFrame, split_bytes: int) -> DataFrame:
     """Repeat each listed file for its byte ranges ``start`` to ``end``, dealt out over tasks.
 
-    ``files`` is a stored table with ``size_bytes``. Even an empty file has one range.
+    ``files`` is a stored table with ``size_bytes``. Even an empty file has one range. Ranges are
+    dealt in turn, as a hash would give some tasks several and a third of them none, and a few new
+    files take only a few tasks, however large the cluster is.
     """
     starts = f"explode(sequence(0L, greatest(size_bytes - 1, 0), {split_bytes:d})) AS start"
     ends = f"least(start + {split_bytes:d}, size_bytes) AS end"
-    work = files.selectExpr(f"sum(size_bytes / {split_bytes:d} + {_OPENING_COST}D)").first()[0]
-    tasks = max(int(work or 0), files.sparkSession.sparkContext.defaultParallelism)
-    return files.selectExpr("*", starts).selectExpr("*", ends).repartition(tasks, name, "start")
+    splits = files.selectExpr("*", starts).selectExpr("*", ends)
+    cost = f"(end - start) / {split_bytes:d} + {_OPENING_COST}D"
+    count, work = splits.selectExpr("count(*)", f"floor(zeroifnull(sum({cost})))").first()
+    tasks = min(max(work, files.sparkSession.sparkContext.defaultParallelism), count)
+    return splits.repartition(max(tasks, 1))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

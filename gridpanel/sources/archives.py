@@ -195,7 +195,7 @@ def _shares(archives: DataFrame, *columns: str) -> DataFrame:
     if _holds_bytes(archives):
         return archives.select(F.struct("zip_bytes").alias("share"), *columns)
     share = F.struct("zip_uri", "size_bytes", "start", "end").alias("share")
-    return file_splits(archives, "zip_uri", SPLIT_BYTES).select(share, *columns)
+    return file_splits(archives, SPLIT_BYTES).select(share, *columns)
 
 
 def _flat_map(

@@ -32,7 +32,7 @@ def read_hidden_files(folder: Location, sizes: Mapping[str, int]) -> DataFrame:
 
 def text_splits(files: DataFrame) -> DataFrame:
     """A listing of ``(file_path, size_bytes)`` cut up for ``read_splits``."""
-    return file_splits(files.select("file_path", "size_bytes"), "file_path", SPLIT_BYTES)
+    return file_splits(files.select("file_path", "size_bytes"), SPLIT_BYTES)
 
 
 def read_splits(folder: Location, splits: DataFrame, most_lines: int | None = None) -> DataFrame:
