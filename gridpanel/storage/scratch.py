@@ -16,6 +16,9 @@ from gridpanel.storage.files import Location, OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.gridpanel.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# What a broadcast's hash table takes beyond the stored values: slots, pointers and headers.
+_ROW_OVERHEAD_BYTES = 48
+_VALUE_OVERHEAD_BYTES = 24
 
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
@@ -82,6 +85,8 @@ class Lookup:
     Spark cannot tell in advance that a table derived from a huge one is tiny, and would start
     to shuffle the huge side. Storing it uncompressed gives its real size first. Above the limit
     ``join_side`` asks for a sort-merge join, whose hot keys adaptive execution splits.
+
+    The limit applies to the hash table, which for narrow rows is many times their stored size.
     """
 
     def __init__(self, df: DataFrame):
@@ -91,8 +96,15 @@ class Lookup:
         writer.parquet(folder.path, compression="none")
         limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES)))
         self.rows = folder.read_parquet(df.schema)
-        self.fits_in_memory = folder.size_bytes() <= limit
+        self.fits_in_memory = _hash_table_fits(self.rows, folder.size_bytes(), limit)
 
     @property
     def join_side(self) -> DataFrame:
         return F.broadcast(self.rows) if self.fits_in_memory else self.rows.hint("merge")
+
+
+def _hash_table_fits(rows: DataFrame, stored_bytes: int, limit: int) -> bool:
+    """A key takes a stored byte at least, so the rows of a tiny table need no counting."""
+    overhead = _ROW_OVERHEAD_BYTES + _VALUE_OVERHEAD_BYTES * len(rows.columns)
+    most_rows = (limit - stored_bytes) // overhead
+    return most_rows >= 0 and (stored_bytes <= most_rows or rows.count() <= most_rows)

@@ -164,3 +164,10 @@ def test_a_lookup_is_measured_at_its_unpacked_size(spark, configure):
     configure("spark.gridpanel.broadcastLimitBytes", 500_000)
     assert Lookup(spark.range(1000)).fits_in_memory
     assert not Lookup(spark.range(1000).withColumn("same", F.lit("x" * 1000))).fits_in_memory
+
+
+def test_narrow_rows_are_not_broadcast_if_their_hash_table_exceeds_the_limit(spark, configure):
+    configure("spark.gridpanel.broadcastLimitBytes", 500_000)
+    counts = spark.range(20_000).selectExpr("id AS doc_id", "int(id % 90) AS shared")
+    assert Lookup(counts.where("doc_id < 2000")).fits_in_memory
+    assert not Lookup(counts).fits_in_memory
