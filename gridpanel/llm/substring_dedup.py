@@ -58,21 +58,25 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     named = rows.where("doc_id IS NOT NULL")
     parts = part_count(named)
     anchors = repeated_positions(named, cover.anchors, np.uint32, parts, spare_first=False)
-    anchored = named.join(_runs(anchors), "doc_id")
+    shared = Lookup(_runs(anchors))
+    anchored = named.join(shared.join_side, "doc_id")
     windows = repeated_positions(anchored, cover.extensions, np.uint64, parts, spare_first=True)
-    return rows.join(_runs(windows), "doc_id", "left").mapInArrow(
+    # If the texts must be shuffled, both joins stay in one plan, where they share that shuffle.
+    runs = _runs(windows)
+    repeats = Lookup(runs).join_side if shared.fits_in_memory else runs.hint("merge")
+    unnamed, judged = rows.where("doc_id IS NULL"), named.join(repeats, "doc_id", "left")
+    return unnamed.unionByName(judged, allowMissingColumns=True).mapInArrow(
         cover.remove, "doc_id long, n_words long, n_removed long, kept_text string"
     )
 
 
 def _runs(found: DataFrame) -> DataFrame:
     """Sorted positions as the ends of their unbroken runs, ready to be joined to the texts."""
-    runs = found.selectExpr(
+    return found.selectExpr(
         "doc_id",
         "filter(positions, (at, i) -> NOT get(positions, i - 1) <=> at - 1) AS firsts",
         "filter(positions, (at, i) -> NOT get(positions, i + 1) <=> at + 1) AS lasts",
     )
-    return Lookup(runs).join_side
 
 
 class _Cover:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -49,3 +50,15 @@ def test_rows_with_the_same_id_or_none_do_not_count_against_each_other(spark):
     docs = documents(spark, [(None, text), (1, text), (1, text), (2, text), (2, text)])
     wanted = [(None, 20, 0, text), *[(1, 20, 0, text), (2, 20, 20, "")] * 2]
     assert_rows(remove_repeated_passages(docs), wanted)
+
+
+def test_texts_are_shuffled_once_if_their_repeats_cannot_be_broadcast(
+    spark, tmp_path, as_on_a_cluster
+):
+    docs = [(number, f"{prose(number, 30)} {prose(99, 20)}") for number in range(20)]
+    documents(spark, [*docs, (None, prose(99, 20))]).write.parquet(str(tmp_path / "docs"))
+    found = remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+    wanted = [*brute_force.without_repeats(docs), (None, 20, 0, prose(99, 20))]
+    assert_rows(found.collect(), wanted)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#\w+\]", plan)
