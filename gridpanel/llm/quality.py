quality_rules: shuffle less of each text to find its copies

Symptom: The quality rules, also the pipeline's first stage, shuffled 381 MB for 0.51 GB of documents.
Evidence: Dropping copies moved every text's whole array of short words (302 MB) only to choose 24 common words a language, and its word and count arrays again with the histograms (55 MB).
Fix: Shortlist the words first from map-side counts, and drop copies with only those, joined as a text. A language is counted again in full if a word left out could still rank, so results are unchanged.
Effect: at 0.6 GB of input CPU 711 -> 642 s, shuffle 0.38 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.12 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 4374 -> 3940 s, shuffle 3.71 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 11.17 GB, longest task 92 -> 70 s, peak JVM execution memory of a task 344 -> 109 MB; with hot keys, at 0.6 GB of input CPU 450 -> 434 s, shuffle 0.21 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.42 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -28,6 +28,8 @@ _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:", "!?", _SYMBOLS)
 # A language's common words are sought among its short words without capitals.
 _FUNCTION_WORD = r"\A[\p{Ll}\p{Lo}\p{M}]+\z"
 _LONGEST_FUNCTION_WORD = 5
+# So many words are shortlisted for each common word that is sought. It affects only speed.
+_SHORTLIST_FACTOR = 4
 
 _LETTERLESS_WORD = r"\A\P{L}++\z"
 
@@ -159,8 +161,9 @@ def _typical_histograms(
 ) -> list[Reference]:
     """Average the histograms of each label and of all, leaving out unusual documents."""
     labels = F.array_distinct(F.array("lang", F.lit(_POOLED)))
+    passed = measured.where("NOT base_failed").drop("doc_id")
     # Copies count once, so that one text cannot become its language's norm.
-    distinct = materialize(measured.where("NOT base_failed").drop("doc_id").distinct())
+    distinct = materialize(_without_copies(passed, "common_words", "common_counts"))
     usable = distinct.withColumn("lang", F.explode(labels)).where(F.col("lang").isin(list(common)))
     rough = _as_literal(_mean_histograms(usable, dict.fromkeys(common, []), rules))
     own = F.get(F.filter(rough, lambda each: each.lang == F.col("lang")), 0)
@@ -200,26 +203,62 @@ def _common_words(measured: DataFrame, rules: QualityRules) -> dict[str, list[st
     """For each language with enough documents, the short words that most of them use.
 
     Only texts that pass the base rules count, each word once per text and all copies as one.
+
+    Finding the copies shuffles a row per text, so that row holds only a shortlist of words: the
+    most used ones when copies count too. No other word can have more uses than the last of these.
+    Where that is enough to reach the common words, the language is counted again in full.
     """
-    texts = (
-        measured.where("lang IS NOT NULL AND NOT base_failed")
-        .select("lang", "fingerprint", F.array_distinct("candidates").alias("used"))
-        .distinct()
-    )
+    texts = measured.where("lang IS NOT NULL AND NOT base_failed")
+    all_words = F.array_distinct("candidates")
+
+    def counted_once(rows: DataFrame, words: Column) -> dict[str, dict[str, int]]:
+        used = rows.select("lang", "fingerprint", words.alias("used"))
+        return _most_used(_without_copies(used, "used"), rules.common_words, rules)
+
+    length = _SHORTLIST_FACTOR * rules.common_words
+    ceilings = _most_used(texts.withColumn("used", all_words), length, rules)
+    shortlists = {lang: list(uses) for lang, uses in ceilings.items()}
+    shortlist = constant(shortlists, "map<string, array<string>>")[F.col("lang")]
+    common = counted_once(texts, F.array_intersect(shortlist, "candidates"))
+    in_doubt = [
+        lang
+        for lang, uses in common.items()
+        if uses and len(ceilings[lang]) == length
+        if min(uses.values()) <= min(ceilings[lang].values())
+    ]
+    if in_doubt:
+        common |= counted_once(texts.where(F.col("lang").isin(in_doubt)), all_words)
+    return {lang: sorted(uses) for lang, uses in common.items()}
+
+
+def _most_used(texts: DataFrame, limit: int, rules: QualityRules) -> dict[str, dict[str, int]]:
+    """For each language with enough rows, its most ``used`` words and their counts, in order."""
     # Every document has the empty word once, which so counts the documents.
     is_empty = F.col("word") == ""
     by_use = Window.partitionBy("lang").orderBy(is_empty.desc(), F.desc("count"), "word")
+    ranking = F.sort_array(F.collect_list(F.struct("rank", "word", "count")))
     lists = (
         texts.select("lang", F.explode(F.array_append("used", "")).alias("word"))
         .groupBy("lang", "word")
         .agg(F.when(is_empty | F.col("word").rlike(_FUNCTION_WORD), F.count("*")).alias("count"))
         .withColumn("rank", F.row_number().over(by_use))
-        .where(F.col("count").isNotNull() & (F.col("rank") <= rules.common_words + 1))
+        .where(F.col("count").isNotNull() & (F.col("rank") <= limit + 1))
         .groupBy("lang")
-        .agg(F.min_by("count", "word").alias("documents"), F.collect_list("word").alias("words"))
+        .agg(F.min_by("count", "word").alias("documents"), ranking.alias("words"))
         .where(F.col("documents") >= rules.min_reference_documents)
     )
-    return {row.lang: sorted(row.words)[1:] for row in lists.collect()}
+    return {row.lang: {word: count for _, word, count in row.words[1:]} for row in lists.collect()}
+
+
+def _without_copies(rows: DataFrame, *lists: str) -> DataFrame:
+    """The distinct rows. The named arrays, of words or counts, are shuffled as spaced texts.
+
+    In an array, even the shortest word takes 16 bytes.
+    """
+    types = dict(rows.dtypes)
+    joined = {name: F.array_join(F.col(name).cast("array<string>"), " ") for name in lists}
+    restored = {name: F.array_remove(F.split(name, " "), "").cast(types[name]) for name in lists}
+    return rows.withColumns(joined).distinct().withColumns(restored)
 
 
 def _mean_histograms(

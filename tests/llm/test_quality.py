@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import itertools
 import math
 import random
+import re
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -117,6 +120,50 @@ def test_spam_chooses_no_common_words_and_changes_no_other_verdict(spark, data_d
     assert_rows(judge_quality(docs, references=spammed).select("doc_id", "kept"), wanted)
 
 
+def short_words(first_letter, count):
+    """Made-up words of four letters, in alphabetical order."""
+    endings = itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=3), count)
+    return [first_letter + "".join(ending) for ending in endings]
+
+
+def test_rare_words_are_not_shuffled_with_each_text(spark, monkeypatch):
+    kind, shuffled = type(spark.range(0)), []
+    distinct = kind.distinct
+    monkeypatch.setattr(kind, "distinct", lambda rows: shuffled.append(rows) or distinct(rows))
+    rare = short_words("q", 12 * 500)
+    docs = [(i, " ".join([prose(i, 200), *rare[i::12]]), "en") for i in range(12)]
+    (reference,) = learn_references(documents(spark, docs), QualityRules(common_words=8))
+    assert len(reference.words) == 8 and set(reference.words) < set(COMMON_WORDS["en"])
+    assert shuffled and not any("array<string>" in dict(rows.dtypes).values() for rows in shuffled)
+    assert max(len(str(row)) for rows in shuffled for row in rows.collect()) < 1000
+
+
+def test_common_words_are_exact_whatever_copies_do_to_the_shortlist(spark):
+    # The spam is made up for the test.
+    usual, spam = [prose(i, 200) for i in range(12)], " ".join(short_words("z", 200))
+    texts = {
+        "usual": usual + usual[:3],
+        "flooded by copies": usual + [spam] * 50,
+        "tied with words left out": [f"{spam} {'X' * (i + 1)}" for i in range(12)],
+        "few words": [" ".join(["of", *short_words("Q", 60 + i)]) for i in range(12)],
+        "no words": [text.upper() for text in usual],
+        "too few without copies": usual[:9] * 2,
+        "too few": usual[:9],
+        None: usual,
+    }
+    docs = [(1, text, lang) for lang in texts for text in [*texts[lang], None, "", "a b"]]
+    wanted = {}
+    for lang, own in texts.items():
+        if lang and len(set(own)) >= 10:
+            uses = Counter(word for text in set(own) for word in set(text.split()))
+            short = filter(re.compile("[a-zé]{1,5}").fullmatch, uses)
+            wanted[lang] = sorted(sorted(short, key=lambda word: (-uses[word], word))[:8])
+    rules = QualityRules(common_words=8, max_class_distance=1)
+    references = learn_references(documents(spark, docs), rules)
+    assert {each.lang: each.words for each in references} == wanted
+    assert {each.lang: each.documents for each in references}["usual"] == 12
+
+
 def test_short_menus_are_rejected_and_short_prose_stays(spark):
     references = learn_references(documents(spark, [(i, prose(i, 200), "en") for i in range(12)]))
     # The menus are made up for the test.
