@@ -15,6 +15,8 @@ from gridpanel.storage.scratch import Lookup, materialize
 
 # Times are joined by slots of this length. It affects only speed, best near the readings' spacing.
 _SLOT_MINUTES = 5
+# The most stretches of a key's month that one task sorts as they are, which takes some tens of MB.
+_MAX_STRETCHES_A_MONTH = 200_000
 
 
 def expand_intervals(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -129,11 +131,11 @@ def peak_overlap(df: DataFrame, key: str, member: str, start: str, end: str) ->
     """
     stretches = materialize(covered_stretches(df, [key, member], start, end))
     in_month = Window.partitionBy(key, "month").orderBy("instant")
+    # A range takes in all changes of an instant at once, so touching stretches do not overlap.
+    so_far = in_month.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     peaks = (
-        stretches.selectExpr(key, "month", "stack(2, since, 1, until, -1) AS (instant, change)")
-        .groupBy(key, "month", "instant")
-        .agg(F.expr("sum(change) AS change"))
-        .withColumn("open", F.sum("change").over(in_month))
+        _open_changes(stretches, key)
+        .withColumn("open", F.sum("change").over(so_far))
         .groupBy(key)
         .agg(
             F.expr("max(open) AS peak_open"),
@@ -174,6 +176,20 @@ def summarize_within(
     )
 
 
+def _open_changes(stretches: DataFrame, key: str) -> DataFrame:
+    """The ``change`` in open stretches at each ``instant``, for a window over a key's month.
+
+    A stretch is shuffled once, as one row, and only then split into its two ends. If a key's month
+    has too many for one task, the changes are summed per instant instead, at one more shuffle.
+    """
+    ends = key, "month", "stack(2, since, 1, until, -1) AS (instant, change)"
+    crowded = stretches.groupBy(key, "month").count().where(F.col("count") > _MAX_STRETCHES_A_MONTH)
+    if crowded.isEmpty():
+        return stretches.repartition(key, "month").selectExpr(*ends)
+    by_instant = stretches.selectExpr(*ends).groupBy(key, "month", "instant")
+    return by_instant.agg(F.expr("sum(change) AS change"))
+
+
 def _totals_by_slot(values: DataFrame, key: str) -> DataFrame:
     """For each instant: its slot, and the count and sum so far with the time for which they hold.
 

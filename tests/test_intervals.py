@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from statistics import fmean
@@ -86,6 +87,51 @@ def test_peak_overlap_counts_each_member_once(events):
     assert_rows(intervals.peak_overlap(events, "key", "member", "opens", "closes"), wanted)
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_peak_overlap_of_null_repeated_and_touching_rows(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(intervals, "_MAX_STRETCHES_A_MONTH", 1)
+    first, second, third = at("2020-01-31"), at("2020-02-01"), at("2020-02-02")
+    rows = [
+        *(("touching", member, second, third) for member in (1, 2)),
+        *(("touching", member, third, third + TICK) for member in (3, 4)),
+        ("month end", 1, first, second),
+        ("month end", 2, second, third),
+        *[("repeated", 1, first, end) for end in (second, third, first + TICK)] * 3,
+        ("repeated", 2, second + TICK, third),
+        *(("null member", member, first, third) for member in (None, None, 1)),
+        (None, 1, first, third),
+        *(("never open", 1, second, end) for end in (first, second, None)),
+        ("never open", 1, None, third),
+    ]
+    columns = "key", "member", "opens", "closes"
+    assert_rows(
+        intervals.peak_overlap(frame(spark, SCHEMA, rows), *columns),
+        [
+            ("touching", 4, 2, second),
+            ("month end", 2, 1, first),
+            ("repeated", 2, 2, second + TICK),
+            ("null member", 1, 2, first),
+        ],
+    )
+    assert_rows(intervals.peak_overlap(frame(spark, SCHEMA, []), *columns), [])
+
+
+def peak_shuffles_by_month(events):
+    peaks = intervals.peak_overlap(events, "key", "member", "opens", "closes")
+    plan = re.sub(r"#\d+L?", "", peaks._jdf.queryExecution().executedPlan().toString())
+    return re.findall(r"Exchange hashpartitioning\((key, month.*?), \d+\)", plan)
+
+
+def test_peak_overlap_shuffles_stretches_by_month_only_once(events):
+    assert peak_shuffles_by_month(events) == ["key, month"]
+
+
+def test_peak_overlap_sums_a_crowded_month_by_instant_first(events, monkeypatch):
+    monkeypatch.setattr(intervals, "_MAX_STRETCHES_A_MONTH", 1)
+    assert peak_shuffles_by_month(events) == ["key, month", "key, month, instant"]
+
+
 def test_readings_within_an_interval_exclude_its_start(spark):
     chance = random.Random(7)
     known = [
